@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright import Mark, Warehouse, build_table
 from tablewright.functions.casts import SECONDS_SHAPE
+from tablewright.jobs.external_tables import EXTERNAL_SCAN_JSON_SQL
 from tablewright.jobs.inputs import read_input
 from tablewright.jobs.landing import (
     COMPRESSED_PAYMENTS,
@@ -20,6 +21,7 @@ from tablewright.jobs.landing import (
     land,
     payment_files,
     real_time_sql,
+    review_files,
 )
 from tablewright.operators.profile import describe_columns
 from tablewright.operators.relational import stack
@@ -248,6 +250,42 @@ SELECT doc_id, nullif(lang, '') AS lang, nullif(text, '') AS text FROM documents
 """
 
 
+def copy_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the review dumps into a table, keeping cut and mistyped lines in an error table."""
+    warehouse = Warehouse.fresh(spark)
+    source = review_files(land(spark, data_dir, "reviews"))
+    CopyInto(warehouse, "reviews", source, max_errors_per_file=None, error_table="errors").run()
+    return warehouse.read("reviews")
+
+
+COPY_JSON_SQL = EXTERNAL_SCAN_JSON_SQL
+
+
+def copy_parquet_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the other system's Parquet export of members under this warehouse's column names.
+
+    A missing tier defaults to free, nobody has opted in, and rows without an id are not wanted.
+    """
+    columns = [
+        SourceColumn("contact_id", "bigint", source="member_id"),
+        SourceColumn("address", "text", source="email"),
+        SourceColumn("tier", "text", default="free"),
+        SourceColumn("newsletter", "boolean", default=False),
+    ]
+    warehouse = Warehouse.fresh(spark)
+    source = FileSource(data_dir, "parquet", columns, "member_mirror.parquet*")
+    wanted = "contact_id IS NOT NULL"
+    CopyInto(warehouse, "contacts", source, where=wanted, allow_column_mismatch=True).run()
+    return warehouse.read("contacts")
+
+
+COPY_PARQUET_MAPPING_SQL = """
+SELECT member_id AS contact_id, email AS address, coalesce(tier, 'free') AS tier,
+       false AS newsletter
+FROM member_mirror WHERE member_id IS NOT NULL
+"""
+
+
 def _register_files(folder: str, *columns: SourceColumn) -> FileSource:
     return FileSource(folder, "csv", columns, "people/*.csv", "people/*/*", _REGISTER_DIALECT)
 

@@ -12,12 +12,12 @@ from tablewright.jobs.landing import (
     archived_lines,
     land,
     payment_files,
+    review_files,
 )
-from tablewright.operators.incremental import last_delivery
+from tablewright.operators.incremental import last_deliveries
 from tablewright.operators.relational import stack
-from tablewright.session import report_frame, side_by_side
+from tablewright.session import report_frame
 from tablewright.sources import (
-    CsvDialect,
     FileSource,
     PathColumn,
     list_files,
@@ -25,7 +25,7 @@ from tablewright.sources import (
     scan,
     stage_external,
 )
-from tablewright.storage import materialize, scratch_folder, shared_folder
+from tablewright.storage import shared_folder
 
 
 def external_scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,16 +40,7 @@ SELECT payment_id, site_code, paid_at, amount, memo FROM ({GOOD_PAYMENTS_SQL})
 
 def external_scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read review dumps as a typed table, despite missing, extra and reordered keys."""
-    columns = {
-        "review_id": "bigint",
-        "site_code": "text",
-        "stars": "int",
-        "tags": "array(text)",
-        "remark": "text",
-    }
-    folder = land(spark, data_dir, "reviews")
-    lines_end_in_lf = CsvDialect(newline="\n")
-    return scan(spark, FileSource(folder, "json", columns, "reviews/*.json", dialect=lines_end_in_lf))
+    return scan(spark, review_files(land(spark, data_dir, "reviews")))
 
 
 EXTERNAL_SCAN_JSON_SQL = """
@@ -158,9 +149,8 @@ def external_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = IncrementalTable(warehouse, "payment_fact", DeleteInsert("payment_id"))
     files = list_files(spark, source).withColumnRenamed("file_path", SOURCE_FILE.name)
     for in_run in consecutive_ranges(files, SOURCE_FILE.name):
-        with scratch_folder(spark) as scratch:
-            parsed = materialize(payments.where(in_run), scratch)
-            fact.load(last_delivery(parsed, "payment_id", SOURCE_FILE.name))
+        with last_deliveries(payments.where(in_run), "payment_id", SOURCE_FILE.name) as batch:
+            fact.load(batch)
 
     by_site = fact.read().groupBy(F.to_date("paid_at").alias("paid_day"), "site_code")
     sites = read_input(spark, data_dir, "sites")

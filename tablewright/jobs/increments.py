@@ -139,12 +139,12 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = read_input(spark, data_dir, "visits").withColumn("visit_day", F.to_date("visited_at"))
     by_day = TableConfig(partition_by="visit_day")
     summary = IncrementalTable(Warehouse.fresh(spark), "daily_summary", InsertOverwrite(), by_day)
-    day = F.col("visit_day")
+    day = F.unix_date("visit_day")
     for mark, batch in batches(visits, "load_no"):
-        days = [row.visit_day for row in batch.select(day).distinct().collect()]
+        days = [row[0] for row in batch.select(day).distinct().collect()]
         touched = day.isin(days) | (day.isNull() & F.lit(None in days))
         rows = visits.where(touched & (F.col("load_no") <= load_no_of(mark)))
-        totals = rows.groupBy(day, "site_id").agg(
+        totals = rows.groupBy("visit_day", "site_id").agg(
             row_count(), F.count_distinct("member_id").alias("member_count"), amount_total()
         )
         summary.load(totals.withColumn("built_by_load", load_no_of(mark)), mark)

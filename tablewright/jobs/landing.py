@@ -45,6 +45,18 @@ def payment_files(
     return FileSource(folder, "csv", _PAYMENT_COLUMNS, patterns, (), dialect, path_columns)
 
 
+def review_files(folder: str) -> FileSource:
+    """The JSON dumps of customer reviews in a landing folder."""
+    columns = {
+        "review_id": "bigint",
+        "site_code": "text",
+        "stars": "int",
+        "tags": "array(text)",
+        "remark": "text",
+    }
+    return FileSource(folder, "json", columns, "reviews/*.json", dialect=CsvDialect(newline="\n"))
+
+
 def csv_fields_sql(delimiter: str, count: int) -> str:
     """DuckDB SQL for the RFC 4180 fields of ``line_text``; null unless there are ``count``."""
     field = f'("(?:[^"]|"")*"|[^{delimiter}"]*)[{delimiter}]'

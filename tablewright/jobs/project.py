@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright import DeleteInsert, TableConfig, Warehouse
+from tablewright import TableConfig, Warehouse
 from tablewright.jobs.histories import changed_versions_sql
 from tablewright.jobs.inputs import amount_total, input_relation, read_input, row_count
-from tablewright.jobs.upserts import LAST_LOAD_OF_EACH_VISIT_SQL
+from tablewright.jobs.upserts import LAST_LOAD_OF_EACH_VISIT_SQL, UPSERT_VISITS
 from tablewright.plans import (
     DataTest,
     IncrementalModel,
@@ -35,7 +35,7 @@ def shop_project(data_dir: str, site_list: FileSource) -> Project:
         Seed("site_seed", site_list, config=TableConfig(table_type="dimension")),
         ViewModel("member_view", "SELECT * FROM {{ members }}"),
         IncrementalModel(
-            "visit_fact", "SELECT * FROM {{ visits }}", DeleteInsert("visit_id"), batch_by="load_no"
+            "visit_fact", "SELECT * FROM {{ visits }}", UPSERT_VISITS, batch_by="load_no"
         ),
         SnapshotModel(
             "tier_history",

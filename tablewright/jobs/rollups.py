@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tablewright import (
     Append,
-    DeleteInsert,
     IncrementalTable,
     InsertOverwrite,
     Rollup,
@@ -18,7 +17,7 @@ from tablewright import (
 )
 from tablewright.jobs.increments import BY_STATE, INSERT_OVERWRITE_DYNAMIC_SQL
 from tablewright.jobs.inputs import load_no_of, read_input
-from tablewright.jobs.upserts import loaded_table
+from tablewright.jobs.upserts import UPSERT_VISITS, loaded_table
 from tablewright.operators.incremental import batches
 from tablewright.operators.relational import stack
 from tablewright.operators.strategies import Strategy
@@ -115,7 +114,7 @@ def rollup_maintain_delete_insert(spark: SparkSession, data_dir: str) -> DataFra
     measures = ("row_count", "member_count", "amount_total", "amount_min", "amount_max")
     visits = read_input(spark, data_dir, "visits")
     config = _with_totals(["site_id"], *measures)
-    return _totals_after_each_load(visits, DeleteInsert("visit_id"), config)
+    return _totals_after_each_load(visits, UPSERT_VISITS, config)
 
 
 ROLLUP_MAINTAIN_DELETE_INSERT_SQL = f"""

@@ -10,6 +10,8 @@ from tablewright.operators.reconcile import diff_summary
 from tablewright.operators.strategies import Strategy
 from tablewright.session import side_by_side
 
+# A load is a filter on files that never change, so it need not be stored before it is applied.
+UPSERT_VISITS = DeleteInsert("visit_id", staging="view")
 BY_VISIT_DAY = TableConfig(partition_by="to_date(visited_at) AS visit_day")
 
 _VISIT_COLUMNS = ("record_id", "visit_id", "load_no", "visited_at", "status", "amount")
@@ -42,7 +44,7 @@ def revenue_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     is by month of the visit and status.
     """
     visits = read_input(spark, data_dir, "visits")
-    fact = loaded_table(visits, "visit_fact", DeleteInsert("visit_id")).read()
+    fact = loaded_table(visits, "visit_fact", UPSERT_VISITS).read()
     month = F.trunc("visited_at", "month").alias("visit_month")
     return fact.groupBy(month, "status").agg(row_count(), F.sum("amount").alias("revenue"))
 
@@ -57,7 +59,7 @@ FROM ({LAST_LOAD_OF_EACH_VISIT_SQL}) GROUP BY ALL
 def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each load of visits by ``visit_id``, so that a visit keeps its last delivery."""
     visits = read_input(spark, data_dir, "visits")
-    fact = loaded_table(visits, "visit_fact", DeleteInsert("visit_id"))
+    fact = loaded_table(visits, "visit_fact", UPSERT_VISITS)
     return fact.read().select(*_VISIT_COLUMNS)
 
 
@@ -67,7 +69,8 @@ DELETE_INSERT_SQL = f"SELECT {', '.join(_VISIT_COLUMNS)} FROM ({LAST_LOAD_OF_EAC
 def delete_insert_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert member extracts by email address, ignoring its case and outer spaces."""
     extracts = read_input(spark, data_dir, "member_extracts")
-    contacts = loaded_table(extracts, "contacts", DeleteInsert("lower(trim(email))"), by="extracted_at")
+    by_address = DeleteInsert("lower(trim(email))", staging="view")
+    contacts = loaded_table(extracts, "contacts", by_address, by="extracted_at")
     return contacts.read().select("member_id", "extracted_at", "email", "tier")
 
 
@@ -81,7 +84,8 @@ QUALIFY email IS NULL
 def delete_insert_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the town report by state, county and city; a town with a null part never matches."""
     towns = read_input(spark, data_dir, "town_visits")
-    return loaded_table(towns, "towns", DeleteInsert(["state", "county", "city"])).read()
+    by_town = DeleteInsert(["state", "county", "city"], staging="view")
+    return loaded_table(towns, "towns", by_town).read()
 
 
 DELETE_INSERT_COMPOSITE_SQL = """
@@ -97,7 +101,7 @@ def delete_insert_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert visits, but replace only open ones from February on: settled rows are never lost."""
     visits = read_input(spark, data_dir, "visits")
     replaceable = ["status = 'open'", "visited_at >= TIMESTAMP_NTZ '2024-02-01 00:00:00'"]
-    fact = loaded_table(visits, "visit_fact", DeleteInsert("visit_id", replaceable))
+    fact = loaded_table(visits, "visit_fact", DeleteInsert("visit_id", replaceable, staging="view"))
     return fact.read().select(*_VISIT_COLUMNS)
 
 
@@ -114,7 +118,7 @@ def delete_insert_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     A correction can move a visit to another day. Only the days that lose rows are rewritten.
     """
     visits = read_input(spark, data_dir, "visits")
-    fact = loaded_table(visits, "visit_fact", DeleteInsert("visit_id"), BY_VISIT_DAY)
+    fact = loaded_table(visits, "visit_fact", UPSERT_VISITS, BY_VISIT_DAY)
     return fact.read().groupBy("visit_day").agg(row_count(), amount_total())
 
 
@@ -149,8 +153,8 @@ def incremental_lookback_reconcile(spark: SparkSession, data_dir: str) -> DataFr
     visits = read_input(spark, data_dir, "visits")
     compared = ("visit_id", "visited_at", "status", "amount")
     warehouse = Warehouse.fresh(spark)
-    complete = IncrementalTable(warehouse, "complete", DeleteInsert("visit_id"))
-    lookback = IncrementalTable(warehouse, "lookback", DeleteInsert("visit_id"))
+    complete = IncrementalTable(warehouse, "complete", UPSERT_VISITS)
+    lookback = IncrementalTable(warehouse, "lookback", UPSERT_VISITS)
     loads = list(batches(visits, "load_no"))
 
     def load_all(table: IncrementalTable) -> None:

@@ -3,8 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import clock_literal, clock_time
 from tablewright.operators.skew import balanced_join, with_next
 from tablewright.sqltext import Names, column, name_list
+from tablewright.storage import materialize
+
+# A fact is compared with about this many versions of its key at most.
+_VERSIONS_PER_SLICE = 32
 
 
 def _holds_at(moment: Column) -> Column:
@@ -18,8 +23,42 @@ def as_of(history: DataFrame, moment: Column) -> DataFrame:
 
 
 def join_versions(facts: DataFrame, history: DataFrame, keys: Names, at: str) -> DataFrame:
-    """Give each fact the history's columns as they were at its time ``at``, or nulls."""
-    return balanced_join(facts, history, name_list(keys), "left", _holds_at(column(at)))
+    """Give each fact the history's columns as they were at its time ``at``, or nulls.
+
+    The history of a key with many versions is cut into slices of time, which become part of the
+    join key. Otherwise each of its facts would be compared with all of its versions.
+    """
+    keys = name_list(keys)
+    start = _seconds(F.col("valid_from"))
+    spans = history.groupBy(*map(column, keys)).agg(
+        F.floor(F.count("*") / _VERSIONS_PER_SLICE).alias("_last_slice"),
+        F.min(start).alias("_origin"),
+        (F.max(start) - F.min(start)).alias("_span"),
+    )
+    long_histories = spans.where("_last_slice > 0 AND _span > 0")
+    if long_histories.isEmpty():
+        return balanced_join(facts, history, keys, "left", _holds_at(column(at)))
+
+    long_histories = materialize(long_histories)
+
+    def sliced(rows: DataFrame, slices: Column) -> DataFrame:
+        spanned = balanced_join(rows, long_histories, keys, "left")
+        return spanned.select(*map(column, rows.columns), slices.alias("_slice"))
+
+    def slice_of(time: Column) -> Column:
+        """Slice 0 for a short history, and the last slice for a null time."""
+        last = F.coalesce("_last_slice", F.lit(0))
+        position = F.floor((_seconds(time) - F.col("_origin")) / F.col("_span") * last)
+        return F.greatest(F.least(position, last), F.lit(0))
+
+    covered = F.sequence(slice_of(F.col("valid_from")), slice_of(F.col("valid_to")))
+    facts, history = sliced(facts, slice_of(column(at))), sliced(history, F.explode(covered))
+    joined = balanced_join(facts, history, [*keys, "_slice"], "left", _holds_at(column(at)))
+    return joined.drop("_slice")
+
+
+def _seconds(time: Column) -> Column:
+    return (clock_time(time) - clock_literal("1970-01-01")).cast("bigint")
 
 
 def interval_problems(history: DataFrame, keys: Names) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tables that are built once and then brought up to date batch by batch."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from tablewright.operators.skew import balanced_join
 from tablewright.operators.strategies import Append, Strategy
 from tablewright.schemas import SchemaDifference, check_contract, compare_schemas
 from tablewright.sqltext import column
+from tablewright.storage import materialize, scratch_folder
 from tablewright.warehouse import Mark, Table, TableConfig, Warehouse
 from tablewright.warehouse.layout import derived_columns, with_derived_columns
 
@@ -139,16 +141,20 @@ def newer_than_stored(source: DataFrame, stored: DataFrame | None, by: str) -> D
     return source.where(column(by) > F.lit(text).cast(newest.schema["mark"].dataType))
 
 
-def last_delivery(rows: DataFrame, key: str, delivery: str) -> DataFrame:
-    """Fold several deliveries into one batch for an upsert.
+@contextmanager
+def last_deliveries(rows: DataFrame, key: str, delivery: str) -> Iterator[DataFrame]:
+    """Fold several deliveries into one batch for an upsert, to be loaded within the block.
 
     Each key keeps all rows of the greatest ``delivery`` that has it, and rows with a null key are
     all kept. That is what upserting the deliveries one after the other would leave.
     """
-    # Only keys that were delivered again need a look, and those are usually few.
-    spans = rows.groupBy(column(key)).agg(
-        F.min(column(delivery)).alias("_first"), F.max(column(delivery)).alias("_last")
-    )
-    resent = spans.where("_first != _last").drop("_first")
-    marked = balanced_join(rows, resent, [key], "left")
-    return marked.where(F.col("_last").isNull() | (column(delivery) == F.col("_last"))).drop("_last")
+    with scratch_folder(rows.sparkSession) as scratch:
+        rows = materialize(rows, scratch)
+        # Only keys that occur twice need a look, and those are usually few enough to broadcast.
+        spans = rows.groupBy(column(key)).agg(
+            F.count("*").alias("_rows"), F.max(column(delivery)).alias("_last")
+        )
+        repeated = materialize(spans.where("_rows > 1").drop("_rows"), scratch)
+        marked = balanced_join(rows, repeated, [key], "left")
+        last = F.col("_last")
+        yield marked.where(last.isNull() | (column(delivery) == last)).drop("_last")

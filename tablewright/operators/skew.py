@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
+from tablewright.sizing import is_small
 from tablewright.sqltext import column
 from tablewright.storage import materialize
 
@@ -27,17 +28,6 @@ _SALT = "_salt"
 _FILTER_JOINS = ("left_semi", "left_anti")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of some rows, from file sizes. No job is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
-    """Whether rows are within ``allowance`` times the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= allowance * settings.autoBroadcastJoinThreshold()
-
-
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the most frequent keys of ``rows``; None if no key is hot."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
@@ -70,7 +60,7 @@ def balanced_join(
     if how in _FILTER_JOINS and condition is None:
         right = right.select(*map(column, keys)).distinct()
 
-    if fits_broadcast(right, broadcast_allowance):
+    if is_small(right, broadcast_allowance):
         right = F.broadcast(right)
     elif _same_types(left, right, keys) and (is_hot := hot_key_test(left, keys)) is not None:
         salts = max(_MIN_SALTS, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -106,7 +96,7 @@ def with_next(
     """
     key_columns = [column(key) for key in keys]
     following = F.lead(value).over(Window.partitionBy(*key_columns).orderBy(*order))
-    is_hot = None if fits_broadcast(rows) else hot_key_test(rows, keys)
+    is_hot = None if is_small(rows) else hot_key_test(rows, keys)
     if is_hot is None:
         return rows.withColumn(name, following)
 

@@ -1,7 +1,7 @@
 """The ways in which a batch is applied to a table that already has rows.
 
-Every strategy writes the batch first and works out what it replaces from those files. So a batch
-is evaluated once, even if it is expensive, not deterministic, or reads its own target.
+A strategy writes the batch first and works out what it replaces from those files. So a batch is
+evaluated once, even if it is expensive, not deterministic, or reads its own target.
 """
 
 from abc import ABC, abstractmethod
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
-from tablewright.operators.skew import balanced_join, fits_broadcast
+from tablewright.operators.skew import balanced_join
+from tablewright.sizing import is_small
 from tablewright.sqltext import Names, column, name_list, quoted
 from tablewright.storage import materialize, scratch_folder
 from tablewright.warehouse import Load, Table, TableConfig
@@ -35,6 +36,7 @@ class Strategy(ABC):
         """Record the batch's additions and removals in a load."""
 
 
+@dataclass
 class Append(Strategy):
     """Add every row and remove none."""
 
@@ -90,56 +92,71 @@ class DeleteInsert(Strategy):
             that repeat a key within the batch are all kept. Without a key this is an append.
         predicates: SQL conditions that must all hold on a stored row for it to be deleted.
             They also narrow the search, so one on a partition column saves reading the others.
+        staging: ``view`` promises that a batch gives the same rows each time it is evaluated, as
+            a filter on files does. A small one is then written in the same job as the rows that
+            it leaves. With ``table`` a batch is always written first.
     """
 
     unique_key: Names | None = ()
     predicates: Names = ()
+    staging: str = "table"
 
     def __post_init__(self) -> None:
         self.unique_key = name_list(self.unique_key)
         self.predicates = name_list(self.predicates)
-
-    def _keys(self, rows: DataFrame) -> dict[str, Column]:
-        return {
-            f"_key_{position}": column(key) if key in rows.columns else F.expr(key)
-            for position, key in enumerate(self.unique_key)
-        }
+        if self.staging not in ("table", "view"):
+            raise ConfigError(f"a batch is staged as a table or a view, not {self.staging!r}")
+        self._key_names = [f"_key_{position}" for position in range(len(self.unique_key))]
 
     def validate(self, batch: DataFrame, config: TableConfig) -> None:
-        _require_columns(batch, list(self._keys(batch).values()), f"unique_key {self.unique_key}")
-        _require_columns(batch, list(map(F.expr, self.predicates)), f"predicate {self.predicates}")
+        _require_columns(batch, self._keys(batch), f"unique_key {self.unique_key}")
+        _require_columns(batch, [self._deletable()], f"predicates {self.predicates}")
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        written = load.add(batch)
         if not self.unique_key:
-            return
-        table = load.table
-        keys = self._keys(written.rows)
-        names = list(keys)
-        complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
-        deletable = F.expr(" AND ".join(f"({sql})" for sql in self.predicates) or "true")
-        incoming = written.rows.withColumns(keys).select(*names).where(complete)
-
-        def survivors(stored: DataFrame, replaced: DataFrame) -> DataFrame:
-            keyed = stored.withColumns({n: F.when(deletable, key) for n, key in keys.items()})
-            return balanced_join(keyed, replaced, names, "left_anti")
+            load.add(batch)
+        elif self.staging == "view" and is_small(self._complete_keys(batch)):
+            self._replace(load, self._complete_keys(batch), unwritten=batch)
+        else:
+            self._replace(load, self._complete_keys(load.add(batch).rows), unwritten=None)
 
+    def _replace(self, load: Load, incoming: DataFrame, unwritten: DataFrame | None) -> None:
+        table = load.table
         stored = table.read_partitions()
-        if not table.config.partition_by and fits_broadcast(stored):
+        if not table.config.partition_by and is_small(stored):
             # Rewriting a small table costs less than finding out which part of it changes.
-            load.add(survivors(stored, incoming))
+            rows = self._survivors(stored, incoming).drop(PARTITION)
+            load.add(rows if unwritten is None else rows.unionByName(unwritten))
             load.drop(table.partitions())
             return
 
-        candidates = stored.where(deletable).withColumns(keys).select(*names, PARTITION)
-        hits = balanced_join(candidates.where(complete), incoming, names, "left_semi")
+        candidates = self._complete_keys(stored.where(self._deletable()), PARTITION)
+        hits = balanced_join(candidates, incoming, self._key_names, "left_semi")
         with scratch_folder(table.warehouse.spark) as scratch:
-            if not fits_broadcast(incoming):
+            if not is_small(incoming):
                 # Most keys of a large batch are new. Those that are stored usually fit a
                 # broadcast, and then only keys were shuffled, never the table's wide rows.
-                incoming = hits = materialize(hits.distinct(), scratch)
+                hits = materialize(hits.distinct(), scratch)
+                incoming = hits.drop(PARTITION)
             touched = partitions_of(hits)
-            load.rewrite(touched, survivors(table.read_partitions(touched), incoming))
+            kept = self._survivors(table.read_partitions(touched), incoming)
+            load.rewrite(touched, kept, unwritten, shuffled=not is_small(incoming))
+
+    def _keys(self, rows: DataFrame) -> list[Column]:
+        return [column(key) if key in rows.columns else F.expr(key) for key in self.unique_key]
+
+    def _deletable(self) -> Column:
+        return F.expr(" AND ".join(f"({sql})" for sql in self.predicates) or "true")
+
+    def _complete_keys(self, rows: DataFrame, *other_columns: str) -> DataFrame:
+        keys = rows.select(*self._keys(rows), *other_columns).toDF(*self._key_names, *other_columns)
+        return keys.where(" AND ".join(f"{name} IS NOT NULL" for name in self._key_names))
+
+    def _survivors(self, stored: DataFrame, replaced: DataFrame) -> DataFrame:
+        # A row that the predicates protect is given a null key, which matches nothing.
+        keys = (F.when(self._deletable(), key) for key in self._keys(stored))
+        keyed = stored.withColumns(dict(zip(self._key_names, keys, strict=True)))
+        return balanced_join(keyed, replaced, self._key_names, "left_anti").drop(*self._key_names)
 
 
 @dataclass
@@ -186,6 +203,7 @@ def strategy_named(
     predicates: Names = (),
     partitions: Sequence = (),
     order_by: Names = (),
+    staging: str = "table",
 ) -> Strategy:
     """The strategy for a model's settings. Each strategy takes the settings that concern it."""
     match name:
@@ -194,7 +212,7 @@ def strategy_named(
         case "insert_overwrite":
             return InsertOverwrite(partitions)
         case "delete+insert":
-            return DeleteInsert(unique_key, predicates)
+            return DeleteInsert(unique_key, predicates, staging)
         case "keep_newest":
             return KeepNewest(unique_key, order_by)
     raise ConfigError(

@@ -1,5 +1,6 @@
 """Projects: sources, seeds, models, snapshots and tests that are built in dependency order."""
 
+from tablewright.plans.folder import load_project
 from tablewright.plans.nodes import (
     CopiedSource,
     DataTest,
@@ -27,4 +28,5 @@ __all__ = [
     "SnapshotModel",
     "TableModel",
     "ViewModel",
+    "load_project",
 ]

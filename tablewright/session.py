@@ -24,6 +24,20 @@ def get_session(local_cores: int | None = None) -> SparkSession:
     return builder.getOrCreate()
 
 
+def apply_scan_defaults(spark: SparkSession) -> None:
+    """Tune file scans for loading batch by batch, wherever the user has not chosen a setting."""
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        # A batch is a slice of its feed. With one split per core, most cores would get none of it.
+        "spark.sql.files.minPartitionNum": 4 * cores,
+        # Otherwise listing a partitioned table starts one task for every folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    for setting, value in defaults.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few status rows. Going through Arrow avoids starting Python workers."""
     fields = StructType.fromDDL(schema)

@@ -70,7 +70,7 @@ class CopyInto:
                 self._log(self.error_table, batch.rejects(), load_id)
             if self.report_table:
                 self._log(self.report_table, batch.report(), load_id)
-            if self.max_errors_per_file is not None:
+            if self.max_errors_per_file is not None and isinstance(batch, TextBatch):
                 enforce_error_budget(batch, self.max_errors_per_file)
             rows = batch.rows().where(self.where or "true")
             if table and self.allow_column_mismatch and not self.source.columns:
@@ -100,7 +100,7 @@ class CopyInto:
         log.load(entries.withColumn("load_id", F.lit(load_id)))
 
 
-def enforce_error_budget(batch: ColumnarBatch | TextBatch, max_errors_per_file: int) -> None:
+def enforce_error_budget(batch: TextBatch, max_errors_per_file: int) -> None:
     """Refuse a batch in which any file has more bad lines than allowed, naming the worst."""
     over = batch.report().where(F.col("bad_lines") > max_errors_per_file)
     if worst := over.orderBy(F.desc("bad_lines"), "file_path").first():

@@ -1,13 +1,13 @@
 """Writing tables out as files, and restoring archived text files."""
 
 import hashlib
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import BadDataError
+from tablewright.session import side_by_side
 from tablewright.sources.definitions import CsvDialect
 from tablewright.storage import FileSystem
 
@@ -15,7 +15,6 @@ from tablewright.storage import FileSystem
 EXPORT_DIALECT = CsvDialect(newline="\n", multiline=True)
 
 _LINES_PER_BLOCK = 1024
-_PARALLEL_RENAMES = 8
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:
@@ -24,7 +23,8 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     Null and empty text both become an empty field. All other text is kept exactly; records end
     in LF because with CRLF Spark's writer would also change the line breaks inside fields.
     """
-    rows.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+    # A file with multi-line records is read by one task, so files are made even and modest.
+    rows.hint("rebalance").write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         folder,
         header=True,
         escape='"',
@@ -43,40 +43,40 @@ def restore_files(lines: DataFrame, folder: str, newline: str = "\n") -> None:
     ``.gz``. Executors write the content; each file then appears whole, by a rename, so a stream
     may watch the folder meanwhile. Files that are already there are never replaced.
     """
-    files = FileSystem(lines.sparkSession)
-    files.ensure(folder)
+    spark = lines.sparkSession
     paths = [row.file_path for row in lines.select("file_path").distinct().collect()]
     for path in map(PurePosixPath, paths):
         if path.is_absolute() or ".." in path.parts:
             raise BadDataError(f"{path} would lie outside {folder}")
 
-    # Lines are packed into blocks all over the cluster. The one task that has to write a large
-    # file then only streams ready-made blocks.
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    block = F.expr(f"line_no DIV {_LINES_PER_BLOCK}").alias("block")
-    blocks = lines.groupBy("file_path", block).agg(
-        F.array_join(in_order["line_text"], newline).alias("text")
-    )
-
+    files = FileSystem(spark)
     staging = files.create_hidden(folder)
+
+    def write(compressed: bool) -> None:
+        chosen = lines.where(F.col("file_path").endswith(".gz") == compressed)
+        writer = _blocks_by_file(chosen, newline, len(paths)).write.partitionBy("file")
+        codec = "gzip" if compressed else "none"
+        writer.option("maxRecordsPerFile", 0).text(f"{staging}/{codec}", codec, newline)
+
     try:
-        for compressed in {path.endswith(".gz") for path in paths}:
-            chosen = blocks.where(F.col("file_path").endswith(".gz") == compressed)
-            by_file = chosen.withColumn("file", F.sha1("file_path")).repartition(
-                min(len(paths), lines.sparkSession.sparkContext.defaultParallelism), "file"
-            )
-            writer = by_file.sortWithinPartitions("file", "block").select("file", "text").write
-            writer.mode("append").partitionBy("file").option("maxRecordsPerFile", 0).text(
-                staging, compression="gzip" if compressed else "none", lineSep=newline
-            )
-
-        parts = {part.partition("/")[0]: part for part in files.find(staging, "file=*/part-*")}
-
-        def publish(path: str) -> None:
-            part = parts[f"file={hashlib.sha1(path.encode()).hexdigest()}"]
-            files.move(f"{staging}/{part}", f"{folder}/{path}")
-
-        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-            list(pool.map(publish, paths))
+        side_by_side(spark, write, {path.endswith(".gz") for path in paths})
+        names = {f"file={hashlib.sha1(path.encode()).hexdigest()}": path for path in paths}
+        parts = files.find(staging, "*/file=*/part-*")
+        files.move_all({f"{staging}/{p}": f"{folder}/{names[p.split('/')[1]]}" for p in parts})
     finally:
         files.release(staging)
+
+
+def _blocks_by_file(lines: DataFrame, newline: str, file_count: int) -> DataFrame:
+    """The text of each file in order, under the digest of its path.
+
+    Lines are packed into blocks all over the cluster. The one task that has to write a large file
+    then only streams ready-made blocks.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    block = F.expr(f"line_no DIV {_LINES_PER_BLOCK}").alias("block")
+    text = F.array_join(in_order["line_text"], newline).alias("text")
+    blocks = lines.groupBy("file_path", block).agg(text).withColumn("file", F.sha1("file_path"))
+    tasks = min(file_count, lines.sparkSession.sparkContext.defaultParallelism)
+    by_file = blocks.repartition(tasks, "file").sortWithinPartitions("file", "block")
+    return by_file.select("file", "text")

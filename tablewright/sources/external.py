@@ -12,12 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import ConfigError
 from tablewright.sources.definitions import COLUMNAR_FORMATS, FileSource
-from tablewright.sources.paths import (
-    listing_options,
-    path_columns_sql,
-    relative_path_sql,
-    wanted_files_sql,
-)
+from tablewright.sources.paths import WANTED, file_columns_sql, listing_options, path_columns_sql
 from tablewright.sources.records import (
     FIELDS,
     LINE,
@@ -53,13 +48,10 @@ def _scan_of(spark: SparkSession, source: FileSource) -> _Scan:
     if not columns:
         raise ConfigError("an external table needs declared columns")
     options = listing_options(source)
-    steps = [["*", relative_path_sql(spark, source)]]
-    wanted, from_path = wanted_files_sql(source), path_columns_sql(source)
-
+    steps = [["*", *file_columns_sql(spark, source)]]
     if source.format in COLUMNAR_FORMATS:
-        return _Scan(
-            source.format, columnar_schema(source), options, steps, wanted, columnar_outputs(source)
-        )
+        schema, outputs = columnar_schema(source), columnar_outputs(source)
+        return _Scan(source.format, schema, options, steps, WANTED, outputs)
 
     if source.format == "json":
         steps += json_steps(columns)
@@ -77,8 +69,8 @@ def _scan_of(spark: SparkSession, source: FileSource) -> _Scan:
         f"{LINE} string",
         options | _WHOLE_LINES if source.has_header else options,
         steps,
-        f"{wanted} AND {REASON} IS NULL",
-        [quoted(column.name) for column in columns] + from_path,
+        f"{WANTED} AND {REASON} IS NULL",
+        [quoted(column.name) for column in columns] + path_columns_sql(source),
     )
 
 

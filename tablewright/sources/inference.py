@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions.casts import DATE_SHAPE, SECONDS_SHAPE, matches_sql, parse_sql
 from tablewright.schemas import resolve_type
-from tablewright.sqltext import literal, quoted
+from tablewright.sqltext import column, literal, quoted
 from tablewright.warehouse.guards import refusal
 
 # Each type in order of preference, with the narrowest types of the cells that it can hold.
@@ -27,25 +27,27 @@ _COMPACT_TIME = r"\A(\d{4})(\d\d)(\d\d)T(\d\d:\d\d:\d\d)Z\z"
 
 def _iso_time_sql(text: str) -> str:
     """Respell ``20240131T08:00:00Z`` as ``2024-01-31 08:00:00``."""
-    return f"regexp_replace({text}, {literal(_COMPACT_TIME)}, '$1-$2-$3 $4')"
+    respelled = f"regexp_replace({text}, {literal(_COMPACT_TIME)}, '$1-$2-$3 $4')"
+    return f"if(endswith({text}, 'Z'), {respelled}, {text})"
 
 
 def _cell_type_sql(text: str, lossless: bool) -> str:
     """SQL for the bit of the narrowest type that holds a cell; 0 for a missing cell."""
-    whole = r"-?(?:0|[1-9]\d*+)" if lossless else r"-?\d++"
-    is_date = parse_sql(text, T.DateType(), DATE_SHAPE)
-    is_time = parse_sql(_iso_time_sql(text), T.TimestampNTZType(), SECONDS_SHAPE)
+    number = (r"-?(?:0|[1-9]\d*+)" if lossless else r"-?\d++") + r"(?:\.\d++)?"
+    as_date = parse_sql(text, T.DateType(), DATE_SHAPE)
+    as_time = parse_sql(_iso_time_sql(text), T.TimestampNTZType(), SECONDS_SHAPE)
+    as_boolean = parse_sql(text, T.BooleanType())
+    # A cheap test comes before each regular expression, so most cells are matched only once.
     return f"""CASE
         WHEN {text} IS NULL OR {text} = '' THEN 0
-        WHEN {matches_sql(text, whole)} THEN CASE
-            WHEN try_cast({text} AS int) IS NOT NULL THEN {_BIT["int"]}
-            WHEN try_cast({text} AS bigint) IS NOT NULL THEN {_BIT["bigint"]}
-            ELSE {_BIT["string" if lossless else "double"]} END
-        WHEN {matches_sql(text, whole + r"\.\d++")} THEN {_BIT["double"]}
-        WHEN {parse_sql(text, T.BooleanType())} IS NOT NULL THEN {_BIT["boolean"]}
-        WHEN {is_date} IS NOT NULL THEN {_BIT["date"]}
-        WHEN {is_time} IS NOT NULL THEN {_BIT["timestamp_ntz"]}
-        ELSE {_BIT["string"]} END"""
+        WHEN contains({text}, ':') AND {as_time} IS NOT NULL THEN {_BIT["timestamp_ntz"]}
+        WHEN instr({text}, '-') = 5 AND {as_date} IS NOT NULL THEN {_BIT["date"]}
+        WHEN {text} >= 'A' AND {as_boolean} IS NOT NULL THEN {_BIT["boolean"]}
+        WHEN {text} >= 'A' OR NOT {matches_sql(text, number)} THEN {_BIT["string"]}
+        WHEN contains({text}, '.') THEN {_BIT["double"]}
+        WHEN try_cast({text} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {_BIT["int"]}
+        WHEN try_cast({text} AS bigint) IS NOT NULL THEN {_BIT["bigint"]}
+        ELSE {_BIT["string" if lossless else "double"]} END"""
 
 
 def infer_types(rows: DataFrame, columns: Sequence[str], lossless: bool = False) -> dict[str, str]:
@@ -57,22 +59,34 @@ def infer_types(rows: DataFrame, columns: Sequence[str], lossless: bool = False)
     """
     if not columns:
         return {}
-    cells = rows.selectExpr(*(f"{_cell_type_sql(quoted(n), lossless)} AS {quoted(n)}" for n in columns))
-    (bits,) = cells.selectExpr(*(f"coalesce(bit_or({quoted(n)}), 0)" for n in columns)).collect()
+    # One row per cell keeps the generated code small enough to be compiled, however wide the rows.
+    cells = rows.select(F.posexplode(F.array(*map(column, columns))).alias("place", "cell"))
+    by_column = cells.groupBy("place").agg(F.bit_or(F.expr(_cell_type_sql("cell", lossless))))
+    seen = dict(by_column.collect())
     types = {}
-    for name, seen in zip(columns, bits, strict=True):
-        kinds = {kind for kind, bit in _BIT.items() if seen & bit}
+    for place, name in enumerate(columns):
+        kinds = {kind for kind, bit in _BIT.items() if seen.get(place, 0) & bit}
         types[name] = next((kind for kind, holds in _CAN_HOLD.items() if kinds <= holds), "string")
     return types
 
 
-def apply_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Read text columns as types. Missing cells become null; any other misfit refuses the load."""
+def cast_to_inferred(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give text columns the types that :func:`infer_types` found, which every cell fits."""
+    typed = {}
+    for name, kind in types.items():
+        text = _iso_time_sql(quoted(name)) if kind == "timestamp_ntz" else quoted(name)
+        if kind != "string":
+            typed[name] = F.expr(f"CASE WHEN {quoted(name)} != '' THEN CAST({text} AS {kind}) END")
+    return rows.withColumns(typed)
+
+
+def cast_to_declared(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give text columns declared types. A cell that does not fit fails the write."""
     typed = {}
     for name, type_name in types.items():
-        kind, text = resolve_type(type_name), f"nullif({quoted(name)}, '')"
+        kind, text = resolve_type(type_name), quoted(name)
         spelled = _iso_time_sql(text) if isinstance(kind, T.TimestampNTZType) else text
-        misfit = refusal(F.concat(F.lit(f"{name} is not a valid {type_name}: "), F.expr(text)))
+        misfit = refusal(F.concat(F.lit(f"{name} is not a valid {type_name}: "), column(name)))
         value = F.coalesce(F.expr(parse_sql(spelled, kind)), misfit)
-        typed[name] = F.when(F.expr(text).isNotNull(), value)
-    return rows.withColumns(typed) if typed else rows
+        typed[name] = F.when(column(name) != "", value)
+    return rows.withColumns(typed)

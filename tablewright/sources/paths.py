@@ -15,8 +15,10 @@ from tablewright.sqltext import literal, quoted
 from tablewright.storage import FileSystem
 
 FILE = "_file"
+WANTED = "_wanted"
 
-_WILDCARDS_TO_LIKE = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})
+_LIKE_ESCAPES = str.maketrans({"%": r"\%", "_": r"\_", "\\": r"\\"})
+_GLOB_TO_LIKE = _LIKE_ESCAPES | str.maketrans({"*": "%", "?": "_"})
 
 
 def listing_options(source: FileSource) -> dict[str, str]:
@@ -26,21 +28,25 @@ def listing_options(source: FileSource) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{globs}}}"}
 
 
-def relative_path_sql(spark: SparkSession, source: FileSource) -> str:
-    """SQL for ``_file``: the path of a row's file below the source's folder, URI escapes undone."""
-    root = FileSystem(spark).uri(source.location).rstrip("/")
-    tail = f"substr(_metadata.file_path, {len(root) + 2})"
-    return f"if(contains({tail}, '%'), url_decode(replace({tail}, '+', '%2B')), {tail}) AS {FILE}"
+def file_columns_sql(spark: SparkSession, source: FileSource) -> list[str]:
+    """SQL for ``_file``, the path below the source's folder, and for whether it is ``_wanted``."""
+    path, root = "_metadata.file_path", FileSystem(spark).uri(source.location).rstrip("/") + "/"
+    tail = f"substr({path}, {len(root) + 1})"
+    decoded = f"url_decode(replace({tail}, '+', '%2B'))"
 
+    def wanted(text: str, prefix: str = "") -> str:
+        def matches(patterns: tuple[str, ...]) -> str:
+            likes = (prefix.translate(_LIKE_ESCAPES) + p.translate(_GLOB_TO_LIKE) for p in patterns)
+            return " OR ".join(f"{text} LIKE {literal(like)}" for like in likes) or "false"
 
-def wanted_files_sql(source: FileSource) -> str:
-    """SQL that tells whether ``_file`` is one of the source's files."""
+        return f"({matches(source.patterns)}) AND NOT ({matches(source.exclude)})"
 
-    def matches(patterns: tuple[str, ...]) -> str:
-        tests = (f"{FILE} LIKE {literal(p.translate(_WILDCARDS_TO_LIKE))}" for p in patterns)
-        return " OR ".join(tests) or "false"
-
-    return f"({matches(source.patterns)}) AND NOT ({matches(source.exclude)})"
+    # Spark evaluates these for every row too, so a path without URI escapes is used as it is.
+    escaped = f"contains({path}, '%')"
+    return [
+        f"if({escaped}, {decoded}, {tail}) AS {FILE}",
+        f"if({escaped}, {wanted(decoded)}, {wanted(path, root)}) AS {WANTED}",
+    ]
 
 
 def path_columns_sql(source: FileSource) -> list[str]:

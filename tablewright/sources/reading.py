@@ -12,13 +12,13 @@ from tablewright.errors import BadDataError, ConfigError
 from tablewright.operators.skew import balanced_join
 from tablewright.sources.definitions import COLUMNAR_FORMATS, FileSource, SourceColumn
 from tablewright.sources.external import columnar_outputs, columnar_schema
-from tablewright.sources.inference import apply_types, infer_types
+from tablewright.sources.inference import cast_to_inferred, infer_types
 from tablewright.sources.paths import (
     FILE,
+    WANTED,
+    file_columns_sql,
     listing_options,
     path_columns_sql,
-    relative_path_sql,
-    wanted_files_sql,
 )
 from tablewright.sources.records import (
     BLANK,
@@ -40,8 +40,8 @@ _MAX_COLUMNS = 10_000
 def list_files(spark: SparkSession, source: FileSource) -> DataFrame:
     """The source's files by relative ``file_path`` and full ``path``. No content is read."""
     listed = spark.read.load(source.location, "binaryFile", **listing_options(source))
-    named = listed.selectExpr(relative_path_sql(spark, source), "path")
-    return named.where(wanted_files_sql(source)).withColumnRenamed(FILE, "file_path")
+    named = listed.selectExpr(*file_columns_sql(spark, source), "path")
+    return named.where(WANTED).selectExpr(f"{FILE} AS file_path", "path")
 
 
 def read_raw(
@@ -68,8 +68,8 @@ def read_raw(
         reader = reader.format("text").schema(f"{LINE} string")
     if source.has_header:
         content.append("_metadata.file_block_start = 0 AS _in_first_block")
-    files = reader.load(source.location).selectExpr(*content, relative_path_sql(spark, source))
-    return files.where(wanted_files_sql(source))
+    files = reader.load(source.location).selectExpr(*content, *file_columns_sql(spark, source))
+    return files.where(WANTED).drop(WANTED)
 
 
 def _multiline_options(source: FileSource) -> dict[str, str]:
@@ -158,7 +158,7 @@ class TextBatch:
         if not self._source.columns and self._source.format == "csv":
             untyped = [name for name in names if name not in self._column_types]
             inferred = infer_types(rows, untyped, self._lossless)
-            rows = apply_types(rows, {n: kind for n, kind in inferred.items() if kind != "string"})
+            rows = cast_to_inferred(rows, inferred)
         return rows.selectExpr(*map(quoted, names), *path_columns_sql(self._source))
 
     def rejects(self) -> DataFrame:

@@ -3,14 +3,16 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tablewright.errors import BadDataError, ConfigError
 from tablewright.operators.tables import build_table
 from tablewright.sources.copy import enforce_error_budget
 from tablewright.sources.definitions import FileSource
-from tablewright.sources.inference import apply_types, infer_types
+from tablewright.sources.inference import cast_to_declared, cast_to_inferred, infer_types
 from tablewright.sources.reading import TextBatch, read_raw
+from tablewright.sqltext import column
 from tablewright.storage import scratch_folder
 from tablewright.warehouse import Table, TableConfig, Warehouse
 from tablewright.warehouse.guards import refusals_as
@@ -57,10 +59,13 @@ def load_sheet(
 
     Types in ``column_types`` beat inferred ones. Null and empty cells are stored as null.
     """
+    declared = column_types or {}
     untyped = [field.name for field in sheet.schema if isinstance(field.dataType, StringType)]
-    if unknown := set(column_types or ()) - set(untyped):
+    if unknown := set(declared) - set(untyped):
         raise ConfigError(f"the sheet has no text column {', '.join(sorted(unknown))}")
     inferred = infer_types(sheet, untyped)
+    cells = sheet.withColumns({name: F.when(column(name) != "", column(name)) for name in untyped})
+    typed = cast_to_inferred(cells, {name: inferred[name] for name in untyped if name not in declared})
     with refusals_as(BadDataError):
-        build_table(warehouse, name, apply_types(sheet, {**inferred, **(column_types or {})}), config)
+        build_table(warehouse, name, cast_to_declared(typed, declared), config)
     return inferred

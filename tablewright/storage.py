@@ -5,7 +5,8 @@ Paths go through Spark's own Hadoop configuration, so every scheme that Spark ca
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tablewright.errors import ConfigError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PARALLEL_MOVES = 8
+
 
 class FileSystem:
     """Metadata operations on files. It can remove only the folders that it created itself."""
@@ -39,11 +42,6 @@ class FileSystem:
         found = (status.getPath().toString() for status in system.globStatus(path) or ())
         return sorted("/".join(location.split("/")[-depth:]) for location in found)
 
-    def ensure(self, folder: str) -> None:
-        """Make sure that a folder exists, without taking charge of it."""
-        system, path = self._resolve(folder)
-        system.mkdirs(path)
-
     def create(self, folder: str) -> str:
         """Make a folder that did not exist before; :meth:`release` may later remove it."""
         system, path = self._resolve(folder)
@@ -63,8 +61,12 @@ class FileSystem:
             system, path = self._resolve(f"{folder}/{part}")
             system.delete(path, True)
 
-    def move(self, source: str, target: str) -> None:
-        """Give a file its final name. An existing file is never replaced."""
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Give files their final names. An existing file is never replaced."""
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(self._move, targets.keys(), targets.values()))
+
+    def _move(self, source: str, target: str) -> None:
         system, path = self._resolve(target)
         if system.exists(path):
             raise FileExistsError(target)

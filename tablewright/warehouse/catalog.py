@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +46,7 @@ class Warehouse:
         self.files = FileSystem(spark)
         placement = f" LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{placement}")
-        self.location = spark.catalog.getDatabase(quoted(database)).locationUri.rstrip("/")
+        self.location = unquote(spark.catalog.getDatabase(quoted(database)).locationUri).rstrip("/")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Warehouse":

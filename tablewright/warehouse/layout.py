@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.errors import ConfigError
+from tablewright.sizing import is_small
 from tablewright.sqltext import column, literal, named_expressions, quoted
 from tablewright.warehouse.config import TableConfig
 
@@ -119,16 +120,22 @@ class Layout:
         values = (f"{quoted(n)} = {'NULL' if v == _NULL_FOLDER else literal(v)}" for n, v in pairs)
         return f"PARTITION ({', '.join(values)})"
 
-    def arrange(self, rows: DataFrame, folders: list[str]) -> DataFrame:
-        """Spread rows over write tasks so that files are few, even in size and in index order."""
-        if self.config.primary_index:
-            order = [column(name) for name in (*folders, *self.config.primary_index)]
-            # The input task breaks ties, so one very frequent index value spans several files.
-            spread = rows.withColumn("_input_task", F.spark_partition_id())
-            ranges = spread.repartitionByRange(*order, "_input_task").drop("_input_task")
-            return ranges.sortWithinPartitions(*order)
+    def in_index_order(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        """Give each write task one range of the primary index, sorted."""
+        order = [column(name) for name in (*folders, *self.config.primary_index)]
+        # The input task breaks ties, so one very frequent index value spans several files.
+        spread = rows.withColumn("_input_task", F.spark_partition_id())
+        ranges = spread.repartitionByRange(*order, "_input_task").drop("_input_task")
+        return ranges.sortWithinPartitions(*order)
+
+    def grouped_by_folder(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together, so that not every task writes to every folder."""
         if all(isinstance(field.dataType, T.BooleanType) for field in self.folder_fields):
-            # A task can only write to a handful of folders, which is not worth a shuffle.
+            # There can only be a handful of folders, which is not worth a shuffle.
             return rows
-        # Unlike repartition, a rebalance lets Spark split a partition that outgrows one task.
-        return rows.hint("rebalance", *map(column, self.folder_names))
+        folders = [column(name) for name in self.folder_names]
+        if is_small(rows):
+            # Spark would merge so little data into one task, which then opens each file in turn.
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+        # Unlike repartition, a rebalance lets Spark split a folder that outgrows one task.
+        return rows.hint("rebalance", *folders)

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
@@ -240,49 +240,67 @@ class Load:
         self._folders: list[str] = []
 
     def add(self, rows: DataFrame) -> Written:
-        """Write new rows, matched by column name, and hold them to the table's constraints."""
-        written = self._write(rows, keep_batches=False)
-        self._check_constraints(written)
-        return written
+        """Write new rows, matched by column name."""
+        return self._write(new=rows)
 
     def drop(self, partitions: Iterable[str]) -> None:
         """Drop whole partitions."""
         self.dropped.extend(partitions)
 
-    def rewrite(self, partitions: Sequence[str], rows: DataFrame) -> None:
-        """Replace partitions by rows derived from :meth:`Table.read_partitions`.
-
-        A table without partition columns keeps its batches apart. They are then the unit of
-        rewriting, and batches that no later load corrects are never written again.
+    def rewrite(
+        self,
+        partitions: Sequence[str],
+        kept: DataFrame,
+        new: DataFrame | None = None,
+        *,
+        shuffled: bool = False,
+    ) -> None:
+        """Replace partitions by rows ``kept`` from them, and add ``new`` rows in the same job.
+
+        Kept rows come from :meth:`Table.read_partitions`. They are still grouped by partition, and
+        so are written without a shuffle, unless the caller has ``shuffled`` them.
         """
-        if partitions:
-            written = self._write(rows, keep_batches=not self.table.layout.folder_names)
-            self._check_constraints(written)
-            self.drop(partitions)
+        if partitions or new is not None:
+            self._write(new, kept if partitions else None, shuffled)
+        self.drop(partitions)
 
     def discard(self) -> None:
         """Remove what this load has written."""
         for folder in self._folders:
             self.table.warehouse.files.release(folder)
 
-    def _write(self, rows: DataFrame, keep_batches: bool) -> Written:
+    def _write(
+        self, new: DataFrame | None, kept: DataFrame | None = None, shuffled: bool = False
+    ) -> Written:
         table, layout = self.table, self.table.layout
         write_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
         folder = table.warehouse.files.create(table.folder(write_id))
         self._folders.append(folder)
 
-        columns = [quoted(name) for name in table.schema.names]
-        if keep_batches:
+        # A table without partition columns keeps the rows of different loads apart. They are then
+        # the unit of rewriting, and loads that nothing corrects are never written again.
+        by_origin = kept is not None and not layout.folder_names
+        folders = [BATCH] if by_origin else layout.folder_names
+
+        def prepared(rows: DataFrame, batch: str, regroup: bool) -> DataFrame:
+            columns = [*map(quoted, table.schema.names), *[f"{batch} AS {BATCH}"] * by_origin]
+            rows = with_derived_columns(rows, table.config).selectExpr(*columns)
+            rows = layout.with_folder_columns(rows)
+            regroup = regroup and not table.config.primary_index
+            return layout.grouped_by_folder(rows) if regroup else rows
+
+        parts = [] if new is None else [prepared(new, f"'{write_id}'", regroup=True)]
+        if kept is not None:
             origin = f"substring_index(substring_index({PARTITION}, '=', -1), '.', -1)"
-            columns.append(f"'{write_id}.' || {origin} AS {BATCH}")
-            folders, target = [BATCH], folder
-        else:
-            folders, target = layout.folder_names, f"{folder}/{BATCH}={write_id}"
-        rows = with_derived_columns(rows, table.config).selectExpr(*columns)
-        rows = layout.arrange(layout.with_folder_columns(rows), folders)
+            parts.append(prepared(kept, f"'{write_id}.' || {origin}", regroup=shuffled))
+        rows = reduce(DataFrame.union, parts)
+        if table.config.primary_index:
+            rows = layout.in_index_order(rows, folders)
+        target = folder if by_origin else f"{folder}/{BATCH}={write_id}"
         rows.write.mode("append").partitionBy(*folders).parquet(target)
 
         written = Written(table, write_id)
+        self._check_constraints(written)
         self.added.extend(written.partitions)
         return written
 

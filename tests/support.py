@@ -5,10 +5,57 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.operators.skew import HOT_KEY_SETTING
+
+# Nothing is small enough to broadcast, and a key is hot from its third row.
+LARGE_DATA_PLANS = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_SETTING: 3}
+
+
+def local_session(folder: Path) -> SparkSession:
+    """A quiet local session that keeps all of its files in one folder."""
+    spark = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", str(folder / "shared"))
+        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, rigged so that any task that reads a row fails with ``lost task``."""
+    first = rows.columns[0]
+    fails = F.when(F.rand() >= 0.0 - F.rand(), F.raise_error("lost task"))
+    return rows.withColumn(first, fails.otherwise(F.col(first)))
+
+
+@contextmanager
+def crash_at(spark: SparkSession, statement: str, occurrence: int = 1) -> Iterator[None]:
+    """Require a block to be stopped just before a SQL statement that contains some text."""
+    run_sql, seen = spark.sql, []
+
+    def run_or_crash(text: str, *args, **kwargs) -> DataFrame:
+        seen.extend([text] * (statement in text))
+        if len(seen) == occurrence:
+            raise KeyboardInterrupt
+        return run_sql(text, *args, **kwargs)
+
+    with patch.object(spark, "sql", run_or_crash), pytest.raises(KeyboardInterrupt):
+        yield
 
 
 def _frozen(value: object) -> object:
