@@ -193,8 +193,9 @@ GROUP BY ALL
 
 def build_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run a model of visits with their site, and describe the empty table that it builds."""
-    model = read_input(spark, data_dir, "visits").join(read_input(spark, data_dir, "sites"), "site_id")
-    model = model.select("record_id", "visited_at", "amount", "tags", "site_name")
+    visits, sites = read_input(spark, data_dir, "visits"), read_input(spark, data_dir, "sites")
+    columns = ("record_id", "visited_at", "amount", "tags", "site_name")
+    model = visits.join(sites, "site_id").select(*columns)
     table = build_table(Warehouse.fresh(spark), "site_visits", model, empty=True)
     return profile.describe_columns(table.read()).drop("null_count")
 

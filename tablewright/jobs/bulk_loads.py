@@ -45,6 +45,11 @@ log = logging.getLogger(__name__)
 _REGISTER_DIALECT = CsvDialect(delimiter="|", newline="\n")
 
 
+def copy_keeping_errors(warehouse: Warehouse, name: str, source: FileSource) -> CopyInto:
+    """A load that sets bad lines aside in the table ``errors``, however many there are."""
+    return CopyInto(warehouse, name, source, max_errors_per_file=None, error_table="errors")
+
+
 def copy_into(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the payments table from the plain batches, then add the gzip ones.
 
@@ -54,8 +59,7 @@ def copy_into(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = land(spark, data_dir, "payments")
     for position, pattern in enumerate([PLAIN_PAYMENTS, COMPRESSED_PAYMENTS], 1):
         source = payment_files(folder, SOURCE_FILE, patterns=pattern)
-        copy = CopyInto(warehouse, "payments", source, max_errors_per_file=None, error_table="errors")
-        copy.run(Mark("payment_batches", position))
+        copy_keeping_errors(warehouse, "payments", source).run(Mark("payment_batches", position))
     return warehouse.read("payments")
 
 
@@ -84,7 +88,7 @@ def copy_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good payment lines, and return the bad ones as they were kept for repair."""
     warehouse = Warehouse.fresh(spark)
     source = payment_files(land(spark, data_dir, "payments"))
-    CopyInto(warehouse, "payments", source, max_errors_per_file=None, error_table="errors").run()
+    copy_keeping_errors(warehouse, "payments", source).run()
     return warehouse.read("errors").select("file_path", "line_text", "reason")
 
 
@@ -153,7 +157,9 @@ def copy_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
         dialect=CsvDialect(newline="\n", quote=None),
     )
     warehouse = Warehouse.fresh(spark)
-    CopyInto(warehouse, "vouchers", source, allow_column_mismatch=True, max_errors_per_file=None).run()
+    CopyInto(
+        warehouse, "vouchers", source, allow_column_mismatch=True, max_errors_per_file=None
+    ).run()
     return warehouse.read("vouchers")
 
 
@@ -254,7 +260,7 @@ def copy_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the review dumps into a table, keeping cut and mistyped lines in an error table."""
     warehouse = Warehouse.fresh(spark)
     source = review_files(land(spark, data_dir, "reviews"))
-    CopyInto(warehouse, "reviews", source, max_errors_per_file=None, error_table="errors").run()
+    copy_keeping_errors(warehouse, "reviews", source).run()
     return warehouse.read("reviews")
 
 
@@ -297,7 +303,7 @@ def copy_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.fresh(spark)
     source = _register_files(land(spark, data_dir, "people"))
-    CopyInto(warehouse, "people", source, max_errors_per_file=None, error_table="errors").run()
+    copy_keeping_errors(warehouse, "people", source).run()
     return warehouse.read("people")
 
 
@@ -349,7 +355,8 @@ def seed_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 SEED_INFER_TYPES_SQL = rf"""
 WITH cells AS (
     SELECT column_name, nullif(cell, '') AS cell
-    FROM roster_sheet UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_no))))),
+    FROM roster_sheet
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_no))))),
 fitting AS (
     SELECT column_name, count(cell) AS present,
            count(try_cast(cell AS INT)) FILTER (cell SIMILAR TO '-?[0-9]+') AS ints,

@@ -106,7 +106,8 @@ def fn_text_compose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FN_TEXT_COMPOSE_SQL = """
 SELECT member_id, first_name || ' <' || email || '>' AS label,
-       replace(ip_address, '.', '-') AS dashed_address, replace(email, '.example', '') AS bare_email,
+       replace(ip_address, '.', '-') AS dashed_address,
+       replace(email, '.example', '') AS bare_email,
        newsletter::VARCHAR AS newsletter_text, 'member''s file' AS origin
 FROM members
 """
@@ -125,7 +126,7 @@ SELECT record_id, md5(visit_id::VARCHAR) AS visit_key, md5(url) AS url_key FROM
 
 
 def fn_safe_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the roster's free-text answers as each of five types, with null where they do not fit."""
+    """Read the roster's free-text answers as five types, with null where they do not fit."""
     return read_input(spark, data_dir, "roster_sheet").select(
         "row_no",
         fn.safe_cast("answer", "int").alias("as_int"),

@@ -52,7 +52,8 @@ SELECT try_cast(j->>'review_id' AS BIGINT) AS review_id, j->>'site_code' AS site
        j->>'remark' AS remark
 FROM objects
 WHERE json_type(j) = 'OBJECT'
-  AND ((j->>'review_id') IS NULL OR (json_type(j, 'review_id') LIKE '%BIGINT' AND review_id NOTNULL))
+  AND ((j->>'review_id') IS NULL
+       OR (json_type(j, 'review_id') LIKE '%BIGINT' AND review_id NOTNULL))
   AND ((j->>'stars') IS NULL OR (json_type(j, 'stars') LIKE '%BIGINT' AND stars NOTNULL))
   AND ((j->>'site_code') IS NULL OR json_type(j, 'site_code') = 'VARCHAR')
   AND ((j->>'remark') IS NULL OR json_type(j, 'remark') = 'VARCHAR')
@@ -76,8 +77,12 @@ def external_scan_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
     formats = ("parquet", "orc")
     for file_format in formats:
         visits.write.partitionBy("load_no").save(tree, file_format, mode="append")
-    sources = (FileSource(tree, name, columns, patterns=f"*.{name}") for name in formats)
-    return stack([scan(spark, s).select(F.lit(s.format).alias("file_format"), "*") for s in sources])
+
+    def read_back(file_format: str) -> DataFrame:
+        source = FileSource(tree, file_format, columns, patterns=f"*.{file_format}")
+        return scan(spark, source).select(F.lit(file_format).alias("file_format"), "*")
+
+    return stack([read_back(file_format) for file_format in formats])
 
 
 EXTERNAL_SCAN_COLUMNAR_SQL = """
@@ -99,7 +104,8 @@ def external_path_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXTERNAL_PATH_PARTITIONS_SQL = f"""
 SELECT payment_id, amount,
-       if(try_cast(part[2] AS DATE)::VARCHAR = part[2], try_cast(part[2] AS DATE), NULL) AS file_day,
+       if(try_cast(part[2] AS DATE)::VARCHAR = part[2], try_cast(part[2] AS DATE), NULL)
+           AS file_day,
        if(len(part) = 4, part[3], NULL) AS zone
 FROM (SELECT *, string_split(file_path, '/') AS part FROM ({GOOD_PAYMENTS_SQL}))
 """

@@ -60,8 +60,9 @@ SNAPSHOT_CHECK_SQL = changed_versions_sql("email", "tier")
 
 def snapshot_hard_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a history of members that closes those who leave and reopens those who return."""
-    history = _member_history(spark, data_dir, updated_at="updated_at", invalidate_hard_deletes=True)
-    return history.select(*MEMBER_VERSION)
+    return _member_history(
+        spark, data_dir, updated_at="updated_at", invalidate_hard_deletes=True
+    ).select(*MEMBER_VERSION)
 
 
 SNAPSHOT_HARD_DELETE_SQL = """
@@ -103,7 +104,8 @@ SNAPSHOT_MERGE_SQL = """
 SELECT scd_id, tariff_id, price, valid_from,
        coalesce(valid_to, (
            SELECT min(change.valid_to) FROM tariff_changes AS change
-           WHERE change.scd_id = history.scd_id AND change_type IN ('update', 'delete'))) AS valid_to
+           WHERE change.scd_id = history.scd_id AND change_type IN ('update', 'delete')
+       )) AS valid_to
 FROM tariff_history AS history
 UNION ALL
 SELECT scd_id, tariff_id, price, valid_from, valid_to FROM tariff_changes

@@ -30,7 +30,8 @@ def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     log = IncrementalTable(Warehouse.fresh(spark), "visit_log", strategy)
     for position, (mark, batch) in enumerate(batches(visits, "load_no")):
         log.load(batch.select(*reversed(batch.columns)) if position else batch, mark)
-    return log.read().select("record_id", "visit_id", "load_no", "channel", "status", "amount", "tags")
+    shown = ("record_id", "visit_id", "load_no", "channel", "status", "amount", "tags")
+    return log.read().select(*shown)
 
 
 INCREMENTAL_APPEND_SQL = """
@@ -121,7 +122,8 @@ SELECT * FROM town_visits QUALIFY load_no = max(load_no) OVER (PARTITION BY stat
 def insert_overwrite_static(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the town report, clearing two configured states before each load and no others."""
     towns = read_input(spark, data_dir, "town_visits")
-    return loaded_table(towns, "towns", InsertOverwrite(["Norvesk", "Varn, Upper"]), BY_STATE).read()
+    strategy = InsertOverwrite(partitions=["Norvesk", "Varn, Upper"])
+    return loaded_table(towns, "towns", strategy, BY_STATE).read()
 
 
 INSERT_OVERWRITE_STATIC_SQL = """

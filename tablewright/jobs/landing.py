@@ -54,7 +54,7 @@ def review_files(folder: str) -> FileSource:
         "tags": "array(text)",
         "remark": "text",
     }
-    return FileSource(folder, "json", columns, "reviews/*.json", dialect=CsvDialect(newline="\n"))
+    return FileSource(folder, "json", columns, "reviews/*.json")
 
 
 def csv_fields_sql(delimiter: str, count: int) -> str:
@@ -70,7 +70,8 @@ def csv_fields_sql(delimiter: str, count: int) -> str:
 def real_time_sql(text: str, time_format: str = "%Y-%m-%d %H:%M:%S") -> str:
     """DuckDB SQL for the time that a text spells exactly in a format; otherwise null."""
     parsed = f"try_strptime({text}, '{time_format}')"
-    return f"if(year({parsed}) > 0 AND strftime({parsed}, '{time_format}') = {text}, {parsed}, NULL)"
+    exact = f"year({parsed}) > 0 AND strftime({parsed}, '{time_format}') = {text}"
+    return f"if({exact}, {parsed}, NULL)"
 
 
 # Every data line of the payment files, with its typed fields and whether it is good.

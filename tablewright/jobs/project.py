@@ -81,6 +81,7 @@ UNION ALL SELECT 'site_known', if(count(site_id) > 0, 'warn', 'pass'), count(sit
           FROM fact ANTI JOIN sites USING (site_id)
 UNION ALL SELECT 'email_filled', if(missing > 0, 'fail', 'pass'), missing FROM emails
 UNION ALL SELECT 'member_mart', if(missing > 0, 'skipped', 'success'),
-                 if(missing > 0, NULL, (SELECT count(*) FROM members SEMI JOIN fact USING (member_id)))
+                 if(missing > 0, NULL,
+                    (SELECT count(*) FROM members SEMI JOIN fact USING (member_id)))
           FROM emails
 """

@@ -24,14 +24,14 @@ def _log_verdict(check: Check) -> None:
 
 
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the standing tests of visits and members: any failure warns, more than ten are an error."""
+    """Run the standing tests of visits and members: one failure warns, eleven are an error."""
     visits = read_input(spark, data_dir, "visits")
     members = read_input(spark, data_dir, "members")
     failing = {
         "not_null_visit_id": checks.not_null(visits, "visit_id"),
         "unique_visit_id": checks.unique(visits, "visit_id"),
         "accepted_status": checks.accepted_values(visits, "status", VISIT_STATUSES),
-        "known_member": checks.relationships(visits, "member_id", members, "member_id"),
+        "known_member": checks.relationships(visits, members, "member_id", "member_id"),
         "unique_member_id": checks.unique(members, "member_id"),
         "unique_email": checks.unique(members, "email"),
     }
@@ -150,7 +150,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = read_input(spark, data_dir, "visits")
 
     def orphans(key: str, parent: str) -> DataFrame:
-        failing = checks.relationships(visits, key, read_input(spark, data_dir, parent), key)
+        failing = checks.relationships(visits, read_input(spark, data_dir, parent), key, key)
         return failing.selectExpr(f"'{key}' AS column_name", "record_id", f"{key} AS missing_id")
 
     return stack([orphans("member_id", "members"), orphans("site_id", "sites")])
@@ -245,7 +245,8 @@ def _unmatched_sql(*columns: str) -> str:
 
 RELATION_DIFF_SQL = f"""
 SELECT comparison,
-       (SELECT count(*) FROM member_mirror) - (SELECT count(*) FROM members) AS row_count_difference,
+       (SELECT count(*) FROM member_mirror) - (SELECT count(*) FROM members)
+           AS row_count_difference,
        num_mismatched
 FROM (VALUES ('default', (SELECT count(*) FROM ({_unmatched_sql("member_id", *_MIRRORED)}))),
              ('chosen', (SELECT count(*) FROM ({_unmatched_sql("member_id", "tier")})))

@@ -69,7 +69,9 @@ def regex_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_from_start(visits, "url", _SHOP_PAGES)
 
 
-REGEX_FILTER_SQL = f"SELECT record_id, url FROM visits WHERE regexp_matches(url, '^({_SHOP_PAGES})')"
+REGEX_FILTER_SQL = f"""
+SELECT record_id, url FROM visits WHERE regexp_matches(url, '^({_SHOP_PAGES})')
+"""
 
 
 def preview_limit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +104,11 @@ UNION ALL SELECT member_id, email, ip_address, tier FROM member_extracts
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every site a daily series over eight weeks, with zeros where nothing happened."""
     sites = read_input(spark, data_dir, "sites").select("site_id")
-    site_days = generators.with_date_spine(sites, "day", "2024-01-15", "2024-03-11")
-    visits = read_input(spark, data_dir, "visits").withColumn("date_day", F.to_date("visited_at"))
+    start, end = "2024-01-15", "2024-03-11"
+    site_days = generators.with_date_spine(sites, "day", start, end)
+    visited_at = F.col("visited_at")
+    visits = read_input(spark, data_dir, "visits").where((visited_at >= start) & (visited_at < end))
+    visits = visits.withColumn("date_day", F.to_date(visited_at))
     daily = visits.groupBy(*site_days.columns).agg(row_count(), amount_total())
     return site_days.join(daily, site_days.columns, "left").fillna(0, ["row_count", "amount_total"])
 
@@ -115,7 +120,8 @@ WITH site_days AS (
     FROM sites)
 SELECT site_days.site_id, date_day, count(record_id) AS row_count,
        coalesce(sum(amount), 0)::DECIMAL(22,2) AS amount_total
-FROM site_days LEFT JOIN visits ON visits.site_id = site_days.site_id AND visited_at::DATE = date_day
+FROM site_days
+LEFT JOIN visits ON visits.site_id = site_days.site_id AND visited_at::DATE = date_day
 GROUP BY ALL
 """
 

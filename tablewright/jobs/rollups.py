@@ -43,7 +43,9 @@ def _with_totals(keys: list[str], *measures: str) -> TableConfig:
     return TableConfig(rollups=[Rollup("totals", aggregates, keys)])
 
 
-def _totals_after_each_load(visits: DataFrame, strategy: Strategy, config: TableConfig) -> DataFrame:
+def _totals_after_each_load(
+    visits: DataFrame, strategy: Strategy, config: TableConfig
+) -> DataFrame:
     fact = IncrementalTable(Warehouse.fresh(visits.sparkSession), "visit_fact", strategy, config)
     answers = []
     for mark, batch in batches(visits, "load_no"):
@@ -77,7 +79,8 @@ FROM visits GROUP BY GROUPING SETS ((site_id, status), (site_id))
 def rollup_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the totals of all visits, with an exact count of members, and answer from them."""
     counts = ("row_count", "amount_count", "member_count")
-    config = _with_totals([], *counts, "amount_total", "amount_avg", "first_visit_at", "last_visit_at")
+    others = ("amount_total", "amount_avg", "first_visit_at", "last_visit_at")
+    config = _with_totals([], *counts, *others)
     warehouse = Warehouse.fresh(spark)
     build_table(warehouse, "visit_fact", read_input(spark, data_dir, "visits"), config)
     return query_rollup(warehouse, "visit_fact", "totals")
@@ -99,7 +102,8 @@ def rollup_maintain_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _VISITS_SO_FAR_SQL = """
-SELECT * FROM (SELECT DISTINCT load_no AS after_load FROM visits) JOIN visits ON load_no <= after_load
+SELECT * FROM (SELECT DISTINCT load_no AS after_load FROM visits)
+JOIN visits ON load_no <= after_load
 """
 
 ROLLUP_MAINTAIN_APPEND_SQL = f"""
@@ -136,7 +140,8 @@ def rollup_maintain_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
         "latest_visit": "max(last_visit_date)",
     }
     config = replace(BY_STATE, rollups=[Rollup("by_county", aggregates, "county")])
-    towns = loaded_table(read_input(spark, data_dir, "town_visits"), "towns", InsertOverwrite(), config)
+    feed = read_input(spark, data_dir, "town_visits")
+    towns = loaded_table(feed, "towns", InsertOverwrite(), config)
     return query_rollup(towns.warehouse, towns.name, "by_county")
 
 

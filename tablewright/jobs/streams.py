@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tablewright import IncrementalTable, KeepNewest, Mark, Rollup, Snapshot, Warehouse
 from tablewright.functions import date_trunc
+from tablewright.jobs.bulk_loads import copy_keeping_errors
 from tablewright.jobs.histories import MEMBER_VERSION, changed_versions_sql
 from tablewright.jobs.inputs import amount_total, consecutive_ranges, read_input
 from tablewright.jobs.landing import PAYMENT_LINES_SQL, SOURCE_FILE, archived_lines, payment_files
 from tablewright.jobs.quality import VISIT_STATUSES
 from tablewright.jobs.upserts import BY_VISIT_DAY
-from tablewright.sources import CopyInto, restore_files
+from tablewright.sources import restore_files
 from tablewright.storage import shared_folder
 from tablewright.streaming import (
     MissingParent,
@@ -42,22 +43,24 @@ def stream_copy_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, checkpoint = shared_folder(spark, "landing"), shared_folder(spark, "checkpoint")
     warehouse = Warehouse.fresh(spark)
     source = payment_files(folder, SOURCE_FILE)
-    copy = CopyInto(warehouse, "payments", source, max_errors_per_file=None, error_table="errors")
+    copy = copy_keeping_errors(warehouse, "payments", source)
     for in_wave in consecutive_ranges(lines, "file_path"):
         restore_files(lines.where(in_wave), folder)
         drain(raw_file_stream(spark, source), copy.load, checkpoint)
+    if warehouse.kind("payments") is None:
+        # No file has arrived. Loading none creates the two tables, empty.
+        copy.run()
 
-    loaded = warehouse.read("payments").selectExpr("source_file AS file_path", "true good", "amount")
-    rejected = warehouse.read("errors").selectExpr("file_path", "false", "NULL")
-    by_file = loaded.union(rejected).groupBy("file_path")
-    good = F.col("good")
-    return by_file.agg(
-        F.count_if(good).alias("loaded_rows"), F.count_if(~good).alias("rejected_rows"), amount_total()
-    )
+    loaded = warehouse.read("payments").select(SOURCE_FILE.name, F.lit(1), F.lit(0), "amount")
+    rejected = warehouse.read("errors").select("file_path", F.lit(0), F.lit(1), F.lit(None))
+    counts = ("loaded_rows", "rejected_rows")
+    by_file = loaded.union(rejected).toDF("file_path", *counts, "amount").groupBy("file_path")
+    return by_file.agg(*(F.sum(name).alias(name) for name in counts), amount_total())
 
 
 STREAM_COPY_FILES_SQL = f"""
-SELECT file_path, count(*) FILTER (good) AS loaded_rows, count(*) FILTER (NOT good) AS rejected_rows,
+SELECT file_path, count(*) FILTER (good) AS loaded_rows,
+       count(*) FILTER (NOT good) AS rejected_rows,
        (sum(amount) FILTER (good))::DECIMAL(22,2) AS amount_total
 FROM ({PAYMENT_LINES_SQL}) GROUP BY ALL
 """
@@ -105,14 +108,20 @@ STREAM_SNAPSHOT_SQL = changed_versions_sql("email", "ip_address", "tier")
 
 def stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly totals by channel current from a stream; a late visit counts in its own hour."""
-    aggregates = {"row_count": "count(*)", "amount_total": "sum(amount)", "amount_max": "max(amount)"}
+    aggregates = {
+        "row_count": "count(*)",
+        "amount_total": "sum(amount)",
+        "amount_max": "max(amount)",
+    }
     rollup = Rollup("hourly_totals", aggregates, ["visit_hour", "channel"])
     hourly = StreamRollup(Warehouse.fresh(spark), rollup)
 
     def count_in(batch: DataFrame, mark: Mark) -> None:
         hourly.load(batch.withColumn("visit_hour", date_trunc("hour", "visited_at")), mark)
 
-    _stream_in_waves(read_input(spark, data_dir, "visits"), "load_no", count_in)
+    visits = read_input(spark, data_dir, "visits")
+    feed = visits.select("load_no", "visited_at", "channel", "amount")
+    _stream_in_waves(feed, "load_no", count_in)
     return hourly.read()
 
 
@@ -132,7 +141,9 @@ def stream_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "unknown_members": MissingParent("member_id", members, "member_id"),
     }
     monitor = StreamMonitor(Warehouse.fresh(spark), "visit_tests", tests, "site_id", "loaded_at")
-    _stream_in_waves(read_input(spark, data_dir, "visits"), "load_no", monitor.load)
+    audited = ("record_id", "load_no", "loaded_at", "site_id", "visit_id", "status", "member_id")
+    feed = read_input(spark, data_dir, "visits").select(*audited)
+    _stream_in_waves(feed, "load_no", monitor.load)
     return monitor.totals()
 
 

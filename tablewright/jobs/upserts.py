@@ -16,7 +16,7 @@ BY_VISIT_DAY = TableConfig(partition_by="to_date(visited_at) AS visit_day")
 
 _VISIT_COLUMNS = ("record_id", "visit_id", "load_no", "visited_at", "status", "amount")
 
-# The rows that upserting every load by visit_id leaves: each visit's last load, and all keyless rows.
+# What upserting every load by visit_id leaves: each visit's last load, and all keyless rows.
 LAST_LOAD_OF_EACH_VISIT_SQL = """
 SELECT * FROM visits
 QUALIFY visit_id IS NULL OR load_no = max(load_no) OVER (PARTITION BY visit_id)

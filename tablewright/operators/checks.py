@@ -44,8 +44,8 @@ def accepted_values(rows: DataFrame, name: str, values: Iterable) -> DataFrame:
     return others.groupBy(value).agg(F.count("*").alias("n_records"))
 
 
-def relationships(child: DataFrame, name: str, parent: DataFrame, field: str) -> DataFrame:
-    """The child rows whose non-null value is in no parent's ``field``."""
+def relationships(child: DataFrame, parent: DataFrame, name: str, field: str) -> DataFrame:
+    """The child rows whose non-null ``name`` is in no parent's ``field``."""
     referring = child.where(column(name).isNotNull())
     return balanced_join(referring, parent.select(column(field).alias(name)), [name], "left_anti")
 

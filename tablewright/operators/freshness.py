@@ -45,7 +45,8 @@ def freshness_by_source(
     keys = name_list(keys)
     newest = rows.groupBy(*map(column, keys)).agg(_newest(rows, loaded_at))
     warn_seconds, error_seconds = (
-        column(hours).cast("decimal(20,6)") * 3600 for hours in (warn_after_hours, error_after_hours)
+        column(hours).cast("decimal(20,6)") * 3600
+        for hours in (warn_after_hours, error_after_hours)
     )
     grades = _grades(checked_at, warn_seconds, error_seconds)
     return sources.join(newest, list(keys), "left").select(*map(column, keys), *grades)

@@ -16,10 +16,10 @@ def _occurrences(a: DataFrame, b: DataFrame, columns: Names | None) -> DataFrame
     the shuffle.
     """
     compared = [column(name) for name in name_list(columns) or a.columns]
-    both = a.select(*compared, F.lit(True).alias("_from_a")).union(b.select(*compared, F.lit(False)))
-    from_a = F.col("_from_a")
+    both = a.select(*compared, F.lit(True).alias("_is_a")).union(b.select(*compared, F.lit(False)))
+    is_a = F.col("_is_a")
     return both.groupBy(*compared).agg(
-        F.count_if(from_a).alias("_in_a"), F.count_if(~from_a).alias("_in_b")
+        F.count_if(is_a).alias("_in_a"), F.count_if(~is_a).alias("_in_b")
     )
 
 

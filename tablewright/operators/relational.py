@@ -52,7 +52,8 @@ def listagg(
     counted = rows.groupBy(*group, column(measure).alias("_value")).agg(F.count("*").alias("_n"))
     if None not in limits.values():
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.asc_nulls_last("_value")))
-        counted = counted.withColumn("_rank", rank).where(F.col("_rank") <= max(1, *limits.values()))
+        needed = max(1, *limits.values())
+        counted = counted.withColumn("_rank", rank).where(F.col("_rank") <= needed)
     entry = F.when(F.col("_value").isNotNull(), F.struct("_value", "_n"))
     gathered = counted.groupBy(*group).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
 

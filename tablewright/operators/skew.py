@@ -107,7 +107,8 @@ def with_next(
 
     # Each range borrows the first row of the next range, to be followed by it.
     ranges = ranges.withColumns({"_order": F.struct(*order), "_value": value})
-    firsts = ranges.groupBy(*key_columns, "_range").agg(F.min_by("_value", "_order").alias("_value"))
+    first_value = F.min_by("_value", "_order").alias("_value")
+    firsts = ranges.groupBy(*key_columns, "_range").agg(first_value)
     previous_range = F.lag("_range").over(Window.partitionBy(*key_columns).orderBy("_range"))
     borrowed = firsts.withColumn("_range", previous_range)
     within_range = Window.partitionBy(*key_columns, "_range").orderBy(F.asc_nulls_last("_order"))

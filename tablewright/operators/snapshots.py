@@ -95,7 +95,7 @@ class Snapshot:
         table = self._history_for(source)
         if table and table.has_loaded(mark):
             return
-        timed = observations.select(*map(column, source.columns), clock_time(by).alias("valid_from"))
+        timed = observations.withColumn(by, clock_time(by)).withColumnRenamed(by, "valid_from")
         seen = _one_row_each(timed, (*self.unique_key, "valid_from")).select("_row.*")
         seen = seen.withColumn("scd_id", F.lit(None).cast("string"))
 
@@ -211,8 +211,8 @@ def merge_changes(history: Table, changes: DataFrame) -> None:
     An ``insert`` is added unless the history already has its id. Other types are ignored.
     """
     kind = F.col("change_type")
-    closings = changes.where(kind.isin("update", "delete")).groupBy("scd_id")
-    closings = closings.agg(F.min("valid_to").cast(history.schema["valid_to"].dataType).alias("_end"))
+    earliest_end = F.min("valid_to").cast(history.schema["valid_to"].dataType).alias("_end")
+    closings = changes.where(kind.isin("update", "delete")).groupBy("scd_id").agg(earliest_end)
     was_open = _open_versions(history)
     closed = balanced_join(was_open, closings, ["scd_id"], "left")
     closed = closed.withColumn("valid_to", F.col("_end")).drop("_end")
@@ -244,10 +244,11 @@ def _one_row_each(rows: DataFrame, keys: Names) -> DataFrame:
     spans = rows.groupBy(*key_columns).agg(F.min(row).alias("_row"), F.max(row).alias("_last"))
     has_null = reduce(operator.or_, (key.isNull() for key in key_columns))
     key_text = F.to_json(F.struct(*key_columns))
+    conflict = F.concat(F.lit("the snapshot source has differing rows for "), key_text)
     checked = (
         F.when(has_null, refusal(F.lit(f"the snapshot source has a null in {', '.join(keys)}")))
         .when(F.col("_row") == F.col("_last"), F.col("_row"))
-        .otherwise(refusal(F.concat(F.lit("the snapshot source has differing rows for "), key_text)))
+        .otherwise(refusal(conflict))
     )
     return spans.select(*key_columns, checked.alias("_row"))
 

@@ -11,6 +11,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -307,33 +308,27 @@ class DataTest(QueryNode):
     @classmethod
     def not_null(cls, model: str, column: str, **options) -> DataTest:
         """No row of a model has a null in the column."""
-        return cls._generic("not_null", model, column, lambda rows: checks.not_null(rows, column), options)
+        query = partial(checks.not_null, name=column)
+        return cls._generic(query, [model], column, options)
 
     @classmethod
     def unique(cls, model: str, key: Names, **options) -> DataTest:
         """No key of a model occurs twice."""
-        return cls._generic("unique", model, key, lambda rows: checks.unique(rows, key), options)
+        return cls._generic(partial(checks.unique, key=key), [model], key, options)
 
     @classmethod
     def accepted_values(cls, model: str, column: str, values: Iterable, **options) -> DataTest:
         """A column holds only the listed values, or null."""
-        values = list(values)
-
-        def others(rows: DataFrame) -> DataFrame:
-            return checks.accepted_values(rows, column, values)
-
-        return cls._generic("accepted_values", model, column, others, options)
+        query = partial(checks.accepted_values, name=column, values=list(values))
+        return cls._generic(query, [model], column, options)
 
     @classmethod
     def relationships(cls, model: str, column: str, to: str, field: str, **options) -> DataTest:
         """Every non-null value of a column occurs in ``field`` of the relation ``to``."""
-
-        def orphans(rows: DataFrame, parent: DataFrame) -> DataFrame:
-            return checks.relationships(rows, column, parent, field)
-
-        return cls._generic("relationships", model, column, orphans, {"reads": [model, to], **options})
+        query = partial(checks.relationships, name=column, field=field)
+        return cls._generic(query, [model, to], column, options)
 
     @classmethod
-    def _generic(cls, kind: str, model: str, columns: Names, query: Query, options: dict) -> DataTest:
-        name = "_".join([kind, model, *name_list(columns)])
-        return cls(**{"name": name, "query": query, "reads": [model], **options})
+    def _generic(cls, query: partial, reads: list[str], columns: Names, options: dict) -> DataTest:
+        name = "_".join([query.func.__name__, reads[0], *name_list(columns)])
+        return cls(**{"name": name, **options}, query=query, reads=reads)

@@ -38,8 +38,9 @@ class BuildReport:
 
     def to_frame(self) -> DataFrame:
         """One row per node: ``node``, ``status`` and ``row_count``."""
-        rows = ((name, outcome.status, outcome.row_count) for name, outcome in self.outcomes.items())
-        return report_frame(self.warehouse.spark, rows, "node string, status string, row_count bigint")
+        rows = ((name, ended.status, ended.row_count) for name, ended in self.outcomes.items())
+        schema = "node string, status string, row_count bigint"
+        return report_frame(self.warehouse.spark, rows, schema)
 
 
 class Project:
@@ -67,7 +68,8 @@ class Project:
         self._ancestors: dict[str, set[str]] = {}
         try:
             for name in TopologicalSorter(parents).static_order():
-                self._ancestors[name] = parents[name].union(*map(self._ancestors.get, parents[name]))
+                further_up = (self._ancestors[parent] for parent in parents[name])
+                self._ancestors[name] = parents[name].union(*further_up)
         except CycleError as error:
             raise ConfigError(f"nodes read each other: {' -> '.join(error.args[1])}") from error
 
@@ -103,7 +105,8 @@ class Project:
 
     def dry_run(self, spark: SparkSession, threads: int = 4) -> BuildReport:
         """Build every model without rows in a fresh warehouse, to check queries and contracts."""
-        context = Context(Run(Warehouse.fresh(spark, "dry_run")), self.nodes, self.inputs, empty=True)
+        run = Run(Warehouse.fresh(spark, "dry_run"))
+        context = Context(run, self.nodes, self.inputs, empty=True)
         return self._build(context, set(self.nodes), threads, count_rows=False)
 
     def _tests_within(self, names: set[str]) -> set[str]:
@@ -122,7 +125,9 @@ class Project:
                 chosen |= {other for other, above in self._ancestors.items() if name in above}
         return chosen | self._tests_within(chosen) or set(self.nodes)
 
-    def _build(self, context: Context, names: set[str], threads: int, count_rows: bool) -> BuildReport:
+    def _build(
+        self, context: Context, names: set[str], threads: int, count_rows: bool
+    ) -> BuildReport:
         waits_for = {name: self._waits_for[name] & names for name in self.nodes if name in names}
         outcomes: dict[str, Outcome] = {}
 

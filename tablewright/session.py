@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
 
 def get_session(local_cores: int | None = None) -> SparkSession:
     """The session that ``spark-submit`` configured, or a local one with that many cores."""
@@ -26,13 +29,12 @@ def get_session(local_cores: int | None = None) -> SparkSession:
 
 def apply_scan_defaults(spark: SparkSession) -> None:
     """Tune file scans for loading batch by batch, wherever the user has not chosen a setting."""
-    cores = spark.sparkContext.defaultParallelism
-    defaults = {
-        # A batch is a slice of its feed. With one split per core, most cores would get none of it.
-        "spark.sql.files.minPartitionNum": 4 * cores,
-        # Otherwise listing a partitioned table starts one task for every folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
+    context = spark.sparkContext
+    # Otherwise listing a partitioned table starts one task for every folder.
+    defaults = {_LISTING_TASKS: context.defaultParallelism}
+    if context.master.startswith("local"):
+        # What one machine loads in a batch fits in a split or two, which would leave cores idle.
+        defaults[_SPLIT_SIZE] = "16m"
     for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)

@@ -78,7 +78,9 @@ class CopyInto:
             target = IncrementalTable(self.warehouse, self.name, config=self.config)
             target.load(rows, mark, full_refresh)
 
-    def _batch(self, raw: DataFrame, scratch: str, table: Table | None) -> ColumnarBatch | TextBatch:
+    def _batch(
+        self, raw: DataFrame, scratch: str, table: Table | None
+    ) -> ColumnarBatch | TextBatch:
         source = self.source
         if source.format in COLUMNAR_FORMATS:
             return ColumnarBatch(source, raw, self.allow_column_mismatch)

@@ -134,6 +134,12 @@ class FileSource:
     def has_header(self) -> bool:
         return self.format == "csv" and self.dialect.header
 
+    @property
+    def line_options(self) -> dict[str, str]:
+        """Reader options for the line end. JSON lines end in LF; a CR before it is white space."""
+        newline = "\n" if self.format == "json" else self.dialect.newline
+        return {"lineSep": newline} if newline else {}
+
     @property
     def is_multiline(self) -> bool:
         return self.format == "csv" and self.dialect.multiline

@@ -56,14 +56,13 @@ def _scan_of(spark: SparkSession, source: FileSource) -> _Scan:
     if source.format == "json":
         steps += json_steps(columns)
     elif dialect.multiline or any(column.source for column in columns):
-        raise ConfigError("multi-line records and column mappings need a copy, not an external table")
+        raise ConfigError("an external table cannot read multi-line records or mapped columns")
     elif dialect.header and not dialect.skip_blank_lines:
         raise ConfigError("an external table with a header cannot keep blank lines")
     else:
         width = len(columns)
         steps += csv_steps(columns, dialect, range(1, width + 1), f"size({FIELDS}) = {width}")
-    if dialect.newline:
-        options["lineSep"] = dialect.newline
+    options |= source.line_options
     return _Scan(
         "csv" if source.has_header else "text",
         f"{LINE} string",

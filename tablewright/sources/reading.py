@@ -48,10 +48,8 @@ def read_raw(
     spark: SparkSession, source: FileSource, reader: DataFrameReader | DataStreamReader
 ) -> DataFrame:
     """What the source's files hold, not yet typed, as a batch or as a stream."""
-    reader = reader.options(**listing_options(source))
+    reader = reader.options(**listing_options(source), **source.line_options)
     content = ["*"]
-    if source.dialect.newline:
-        reader = reader.option("lineSep", source.dialect.newline)
     if source.format in COLUMNAR_FORMATS:
         reader = reader.format(source.format).option("mergeSchema", True)
         reader = reader.schema(columnar_schema(source)) if source.columns else reader
@@ -60,9 +58,10 @@ def read_raw(
         reader = reader.format("csv").options(**_multiline_options(source))
         reader = reader.schema(", ".join(f"{name} string" for name in (*fields, "_corrupt")))
         cells = ", ".join(f"coalesce({name}, '')" for name in fields)
+        rejoined = f"concat_ws({literal(source.dialect.delimiter)}, {cells})"
         content = [
             f"if(_corrupt IS NULL, array({cells}), array()) AS {FIELDS}",
-            f"coalesce(_corrupt, concat_ws({literal(source.dialect.delimiter)}, {cells})) AS {LINE}",
+            f"coalesce(_corrupt, {rejoined}) AS {LINE}",
         ]
     else:
         reader = reader.format("text").schema(f"{LINE} string")
@@ -114,8 +113,8 @@ class ColumnarBatch:
 
     def rows(self) -> DataFrame:
         """The declared columns, or all that the files have, then the path columns."""
-        outputs = columnar_outputs(self._source)
-        return self._raw.selectExpr(*outputs if self._source.columns else ["*", *outputs]).drop(FILE)
+        undeclared = [] if self._source.columns else ["*"]
+        return self._raw.selectExpr(*undeclared, *columnar_outputs(self._source)).drop(FILE)
 
     def rejects(self) -> DataFrame:
         """No rows, in the shape of :meth:`TextBatch.rejects`."""
@@ -197,8 +196,8 @@ class TextBatch:
             found = {field.name: field.dataType for field in schema}
         elif source.has_header:
             places = self._headers.select(F.posexplode("_names")).where("col != ''").groupBy("col")
-            names = places.agg(F.min("pos").alias("pos")).orderBy("pos", "col").take(_MAX_COLUMNS + 1)
-            found = {row.col: "string" for row in names}
+            names = places.agg(F.min("pos").alias("pos")).orderBy("pos", "col")
+            found = {row.col: "string" for row in names.take(_MAX_COLUMNS + 1)}
         else:
             found = {}
         if not 0 < len(types := found | self._column_types) <= _MAX_COLUMNS:

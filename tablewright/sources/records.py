@@ -79,8 +79,8 @@ def csv_steps(
         nulls = [] if dialect.null_string is None else [dialect.null_string]
         if dialect.empty_field_as_null or not isinstance(kind, T.StringType):
             nulls.append("")
-        filled = [f"{LINE} != ''", f"{text} IS NOT NULL", *(f"{text} != {literal(n)}" for n in nulls)]
-        present = " AND ".join(filled)
+        filled = [f"{text} != {literal(spelling)}" for spelling in nulls]
+        present = " AND ".join([f"{LINE} != ''", f"{text} IS NOT NULL", *filled])
         value = parse_sql(text, kind, column.pattern, _time_format(kind, dialect))
         values.append(f"CASE WHEN {present} THEN {value} END AS _value_{index}")
         presence.append(present)
@@ -108,7 +108,8 @@ def json_steps(columns: Sequence[SourceColumn]) -> Steps:
     fence = f"""'{{"_fence":' || xxhash64({LINE}) || '}}'"""
     document = f"""'{{"items":[' || {fence} || ',' || {LINE} || ',' || {fence} || ']}}'"""
     fenced = " AND ".join(
-        f"try_cast(get(_json.items, {place})._fence AS bigint) = xxhash64({LINE})" for place in (0, 2)
+        f"try_cast(get(_json.items, {place})._fence AS bigint) = xxhash64({LINE})"
+        for place in (0, 2)
     )
     one_object = f"_json._corrupt IS NULL AND {fenced} AND get(_json.items, 1) IS NOT NULL"
 
@@ -125,7 +126,7 @@ def json_steps(columns: Sequence[SourceColumn]) -> Steps:
         presence.append(f"_shape_{index} != 'VOID'")
 
     malformed = {
-        f"{LINE} = ''": literal(BLANK),
+        f"{LINE} IN ('', chr(13))": literal(BLANK),
         f"({one_object}) IS NOT TRUE": "'not exactly one JSON object'",
     }
     return [

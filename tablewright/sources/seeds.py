@@ -65,7 +65,8 @@ def load_sheet(
         raise ConfigError(f"the sheet has no text column {', '.join(sorted(unknown))}")
     inferred = infer_types(sheet, untyped)
     cells = sheet.withColumns({name: F.when(column(name) != "", column(name)) for name in untyped})
-    typed = cast_to_inferred(cells, {name: inferred[name] for name in untyped if name not in declared})
+    undeclared = {name: kind for name, kind in inferred.items() if name not in declared}
+    typed = cast_to_declared(cast_to_inferred(cells, undeclared), declared)
     with refusals_as(BadDataError):
-        build_table(warehouse, name, cast_to_declared(typed, declared), config)
+        build_table(warehouse, name, typed, config)
     return inferred

@@ -5,7 +5,7 @@ Paths go through Spark's own Hadoop configuration, so every scheme that Spark ca
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -55,9 +55,14 @@ class FileSystem:
         """Like :meth:`create`, for a work folder that readers of ``parent`` do not see."""
         return self.create(f"{parent}/_staging_{uuid.uuid4().hex[:12]}")
 
-    def release(self, folder: str, part: str = "") -> None:
-        """Remove a folder made by :meth:`create`, or a part of it. Any other folder is left."""
-        if folder in self._created:
+    def release(self, folder: str) -> None:
+        """Remove a folder that :meth:`create` made. Any other folder is left alone."""
+        self.release_parts(folder, [""])
+        self._created.discard(folder)
+
+    def release_parts(self, folder: str, parts: Iterable[str]) -> None:
+        """Remove subfolders of a folder that :meth:`create` made, and of no other."""
+        for part in parts if folder in self._created else ():
             system, path = self._resolve(f"{folder}/{part}")
             system.delete(path, True)
 

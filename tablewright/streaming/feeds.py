@@ -20,8 +20,8 @@ Sink = Callable[[DataFrame, Mark], None]
 
 
 def _reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+    limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    return spark.readStream.options(**limit)
 
 
 def parquet_stream(
@@ -44,7 +44,9 @@ def raw_file_stream(
     return read_raw(spark, source, _reader(spark, max_files_per_batch))
 
 
-def start(stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Feed a stream to a sink, resuming from a checkpoint folder on the shared file system.
 
     With an interval such as ``"1 minute"`` it runs until stopped. Without one it ends when it has

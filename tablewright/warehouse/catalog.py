@@ -11,7 +11,7 @@ from tablewright.schemas import check_contract
 from tablewright.sqltext import column, literal, quoted
 from tablewright.storage import FileSystem, shared_folder
 from tablewright.warehouse.config import TableConfig
-from tablewright.warehouse.layout import BATCH, derived_columns, with_derived_columns, write_of
+from tablewright.warehouse.layout import derived_columns, with_derived_columns, write_of
 from tablewright.warehouse.table import STATE_PROPERTY, Mark, Table, TableState
 
 _HELPER_MARKER = "__tw_"
@@ -160,12 +160,11 @@ class Warehouse:
         """
         root = f"{self.location}/{name.lower()}"
         table = self.find_table(name)
-        used = {f"{write_of(p)}/{p}" for p in table.partitions()} if table else set()
-        live_writes = {path.partition("/")[0] for path in used}
+        used = set(table.partitions()) if table else set()
+        live_writes = set(map(write_of, used))
         unused = set(self.files.find(root, "*T*-*")) - live_writes
         for write_id in live_writes:
-            levels = f"{write_id}/{BATCH}=*" + "/*=*" * len(table.layout.folder_names)
-            unused |= set(self.files.find(root, levels)) - used
+            unused |= {f"{write_id}/{p}" for p in set(table.written_partitions(write_id)) - used}
         return sorted(f"{root}/{path}" for path in unused)
 
     def _supersede(self, name: str, change: Callable[[], None]) -> None:

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
+from itertools import groupby
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
@@ -178,10 +179,20 @@ class Table:
                 self._spark.sql(f"ALTER TABLE {self._qualified} DROP IF EXISTS {clauses}")
             self._record(replace(self.state, adding=(), dropping=()))
 
-    def release(self, partitions: Iterable[str]) -> None:
+    def release(self, partitions: Sequence[str]) -> None:
         """Free the files of unregistered partitions, if it was this run that wrote them."""
-        for partition in partitions:
-            self.warehouse.files.release(self.folder(write_of(partition)), partition)
+        files = self.warehouse.files
+        for write_id, released in groupby(sorted(partitions), write_of):
+            folder, released = self.folder(write_id), set(released)
+            if released >= set(self.written_partitions(write_id)):
+                files.release(folder)
+            else:
+                files.release_parts(folder, released)
+
+    def written_partitions(self, write_id: str) -> list[str]:
+        """The partitions that lie in the folder of one write, registered or not."""
+        levels = "/".join(["*=*"] * (1 + len(self.layout.folder_names)))
+        return self.warehouse.files.find(self.folder(write_id), levels)
 
     def _record(self, state: TableState) -> None:
         self._spark.sql(f"ALTER TABLE {self._qualified} SET TBLPROPERTIES ({state.to_property()})")
@@ -220,8 +231,7 @@ class Written:
     def __init__(self, table: Table, write_id: str):
         self._table = table
         self.write_id = write_id
-        levels = "/".join(["*=*"] * (1 + len(table.layout.folder_names)))
-        self.partitions = table.warehouse.files.find(table.folder(write_id), levels)
+        self.partitions = table.written_partitions(write_id)
 
     @cached_property
     def rows(self) -> DataFrame:

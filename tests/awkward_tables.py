@@ -10,13 +10,15 @@ import duckdb
 # The share of rows is picked by hashing a row's identity, so exact copies stay exact copies.
 _CHANGES = """
 UPDATE visits SET visit_id = -7 WHERE hash(record_id + 1) % 3 = 0;
-UPDATE visits SET member_id = (SELECT min(member_id) FROM members) WHERE hash(record_id + 2) % 3 = 0;
+UPDATE visits SET member_id = (SELECT min(member_id) FROM members)
+WHERE hash(record_id + 2) % 3 = 0;
 UPDATE visits SET site_id = NULL WHERE load_no = 1 AND hash(record_id + 3) % 3 = 0;
 UPDATE visits SET visited_at = NULL, amount = NULL, tags = NULL WHERE hash(record_id + 4) % 9 = 0;
 UPDATE visits SET visited_at = '0001-01-01', amount = 9999999999.99 WHERE hash(record_id) % 97 = 0;
 UPDATE visits SET channel = '__HIVE_DEFAULT_PARTITION__' WHERE hash(record_id) % 89 = 0;
 UPDATE visits SET load_no = [-3, 2, 2, 10, 4][load_no];
-INSERT INTO visits SELECT visits.* FROM (FROM visits ORDER BY record_id DESC LIMIT 1) visits, range(300);
+INSERT INTO visits
+SELECT visits.* FROM (FROM visits ORDER BY record_id DESC LIMIT 1) visits, range(300);
 
 UPDATE members SET email = 'filled@example.test' WHERE email IS NULL;
 UPDATE members SET term_length = 2147483647 WHERE hash(member_id) % 7 = 0;
@@ -24,7 +26,8 @@ UPDATE members SET joined_at = '2024-03-10 02:30:00' WHERE hash(member_id + 1) %
 UPDATE sites SET site_name = e'two\\nlines, "quoted"' WHERE hash(site_id) % 7 = 0;
 INSERT INTO member_mirror (member_id) SELECT NULL FROM range(60);
 
-UPDATE member_extracts SET email = ' SHARED@example.test' WHERE hash(member_id, extracted_at) % 3 = 0;
+UPDATE member_extracts SET email = ' SHARED@example.test'
+WHERE hash(member_id, extracted_at) % 3 = 0;
 UPDATE member_extracts SET updated_at = '2024-02-26 02:00:00' WHERE hash(member_id) % 3 = 0;
 INSERT INTO member_extracts
 SELECT extracts.* FROM (FROM member_extracts ORDER BY ALL LIMIT 1) extracts, range(200);
@@ -39,11 +42,13 @@ INSERT INTO documents (doc_id, lang, text) VALUES (-1, '', e' "a"\\r\\n\\\\\\r')
 INSERT INTO landed_lines
 SELECT path, 10 * generate_subscripts(lines, 1), unnest(lines) FROM (VALUES
     ('payments/2024-03-01/a b+c%é/odd.csv',
-     ['1,S001,,,first line', '  ', '1,S001,,,first line', ',,,,', '+1,,,,', '2,,,1.5,', '3,,,,a"b']),
+     ['1,S001,,,first line', '  ', '1,S001,,,first line',
+      ',,,,', '+1,,,,', '2,,,1.5,', '3,,,,a"b']),
     ('payments/2024-03-01/deep/er/odd.csv.gz', ['header', '1,S002,2024-03-10 02:30:00,1.00,""']),
     ('vouchers/twice.csv', ['code,code,worth', 'a,b,1', 'a,b,-1', '"q",b,']),
     ('vouchers/nested/ignored.csv', ['code', 'x']),
-    ('legacy/odd.txt', ['''NULL''|||''NULL''', '1||10/03/2024 02:30:00|', '2||01/01/2024 24:00:00|']),
+    ('legacy/odd.txt',
+     ['''NULL''|||''NULL''', '1||10/03/2024 02:30:00|', '2||01/01/2024 24:00:00|']),
     ('reviews/odd.json', ['{}', '{"stars": 4.0}', '{"stars": 1} x', '{"tags": [1]}', '[]'])
 ) AS files(path, lines);
 """

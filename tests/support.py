@@ -39,7 +39,7 @@ def local_session(folder: Path) -> SparkSession:
 def failing(rows: DataFrame) -> DataFrame:
     """The same columns, rigged so that any task that reads a row fails with ``lost task``."""
     first = rows.columns[0]
-    fails = F.when(F.rand() >= 0.0 - F.rand(), F.raise_error("lost task"))
+    fails = F.when(F.spark_partition_id() >= 0, F.raise_error("lost task"))
     return rows.withColumn(first, fails.otherwise(F.col(first)))
 
 

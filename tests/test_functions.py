@@ -3,6 +3,7 @@
 from calendar import monthrange
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -53,15 +54,17 @@ AMOUNTS = st.integers(-50, 50) | st.integers(-(2**31), 2**31 - 1)
 @given(st.lists(st.tuples(st.sampled_from(DATE_PARTS), AMOUNTS, st.datetimes()), min_size=60))
 def test_dateadd_agrees_with_python(frame, cases):
     cases += [("month", 1, datetime(2024, 1, 31)), ("day", 1, IN_A_CLOCK_GAP - timedelta(1))]
-    cases += [(u, n, t) for u in DATE_PARTS for n in (-1, 0, 1) for t in (datetime.min, datetime.max)]
+    cases += product(DATE_PARTS, (-1, 0, 1), (datetime.min, datetime.max))
     rows = frame("unit string, n int, start timestamp_ntz", *cases)
-    assert values(rows, fn.dateadd(F.col("unit"), F.col("n"), "start")) == [added(*c) for c in cases]
+    found = values(rows, fn.dateadd(F.col("unit"), F.col("n"), "start"))
+    assert found == [added(*case) for case in cases]
 
 
 def test_dateadd_takes_units_in_any_ascii_case_only(frame):
     units = ["WeeK", "wee\N{KELVIN SIGN}", " week", "fortnight", None]
     rows = frame("unit string, start date", *((unit, date(2024, 1, 1)) for unit in units))
-    assert values(rows, fn.dateadd(F.col("unit"), 1, "start")) == [datetime(2024, 1, 8), *[None] * 4]
+    found = values(rows, fn.dateadd(F.col("unit"), 1, "start"))
+    assert found == [datetime(2024, 1, 8), *[None] * 4]
     with pytest.raises(ConfigError):
         fn.dateadd("fortnight", 1, "start")
 
@@ -130,12 +133,20 @@ def test_digests_and_booleans_as_text(frame):
     ("type_name", "fitting", "misfits"),
     [
         ("int", {" +7 ": 7, "-007": -7}, ["1.0", "1e3", "2147483648", "\t1", "1\n", "١"]),
-        ("decimal(4,2)", {"1.005": Decimal("1.01"), "-.5": Decimal("-.5"), "12.": 12}, ["99.995", ".", "1e1", "1,2"]),
+        (
+            "decimal(4,2)",
+            {"1.005": Decimal("1.01"), "-.5": Decimal("-.5"), "12.": 12},
+            ["99.995", ".", "1e1", "1,2"],
+        ),
         ("boolean", {"TRUE": True, "false": False}, ["t", "1", "yes"]),
-        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024", "0000-01-01"]),
+        (
+            "date",
+            {"2024-02-29": date(2024, 2, 29)},
+            ["2023-02-29", "2024-2-9", "2024", "0000-01-01"],
+        ),
         (
             "timestamp",
-            {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30), "2024-01-01": datetime(2024, 1, 1)},
+            {text: datetime.fromisoformat(text) for text in ("2024-03-10 02:30:00", "2024-01-01")},
             ["2024-01-01 24:00:00", "2024-01-01T00:00:00", "2024-01-01 00:00:60", "12:00:00"],
         ),
     ],
@@ -168,8 +179,9 @@ def test_warehouse_type_names(declared, spark_type):
 
 def test_arrays_keep_nulls_and_repeats(frame):
     rows = frame("a array<string>, s string", (["x", None], "x"), ([], None), (None, "x"))
-    found = values(rows, fn.array_append("a", "s"), fn.array_concat("a", fn.array_construct(["s", "s"])))
-    assert found == [(["x", None, "x"], ["x", None, "x", "x"]), ([None], [None, None]), (None, None)]
+    assert values(rows, fn.array_append("a", "s")) == [["x", None, "x"], [None], None]
+    doubled = fn.array_concat("a", fn.array_construct(["s", "s"]))
+    assert values(rows, doubled) == [["x", None, "x", "x"], [None, None], None]
     assert rows.select(fn.array_construct([], "text")).dtypes[0][1] == "array<string>"
 
 

@@ -131,7 +131,8 @@ def test_observations_give_the_same_history_however_they_are_batched(spark, fram
 
 
 def test_staged_changes_close_open_versions_and_insert_new_ones(warehouse, frame, both_plans):
-    stored = [("open", 1, day(1), None)] * 3 + [("shut", 2, day(1), day(2)), ("idle", 3, day(1), None)]
+    stored = [("open", 1, day(1), None)] * 3
+    stored += [("shut", 2, day(1), day(2)), ("idle", 3, day(1), None)]
     changes = [
         ("update", "open", 1, day(1), day(5)),
         ("delete", "open", 1, day(1), day(4)),
@@ -159,7 +160,7 @@ def test_a_version_holds_from_its_start_until_just_before_its_end(frame):
 def test_interval_problems_are_found(frame, both_plans):
     expected = {"a": None, "b": "gap", "c": "overlap", "d": "inverted", "e": "overlap", "f": None}
     spans = [(1, 2), (2, 3), (4, 9), (5, 5), (5, None), (6, 7)]
-    rows = [(name, 1, day(start), day(end)) for name, (start, end) in zip(expected, spans, strict=True)]
+    rows = [(name, 1, *map(day, span)) for name, span in zip(expected, spans, strict=True)]
     twins = [("twin", 2, day(1), None)] * 2
     found = interval_problems(frame(HISTORY, *rows, *twins), "k").select("scd_id", "problem")
     assert bag(found) == bag([*((n, p) for n, p in expected.items() if p), ("twin", "overlap")])
@@ -169,10 +170,12 @@ def test_a_long_history_is_joined_in_slices_of_time(frame, both_plans):
     spans = [(n, n + 1) for n in range(1, 300)] + [(300, None), (20, 200), (250, 10)]
     history = [(str(span), 1, *map(day, span)) for span in spans] + [("short", 2, day(5), day(9))]
     facts = [(key, day(n)) for key in (1, 2, 3, None) for n in (None, -5, 999, *range(1, 302, 4))]
-    joined = join_versions(frame("k int, at timestamp_ntz", *facts), frame(HISTORY, *history), "k", "at")
+    fact_rows = frame("k int, at timestamp_ntz", *facts)
+    joined = join_versions(fact_rows, frame(HISTORY, *history), "k", "at")
 
     def holding(key, at):
-        return [i for i, k, start, end in history if k == key and at and start <= at < (end or datetime.max)]
+        own = (version for version in history if version[1] == key and at)
+        return [name for name, _, start, end in own if start <= at < (end or datetime.max)]
 
     expected = [(*fact, version) for fact in facts for version in holding(*fact) or [None]]
     assert bag(joined.select("k", "at", "scd_id")) == bag(expected)

@@ -66,7 +66,8 @@ def test_overwrite_with_a_list_drops_exactly_those_partitions(load):
 def test_listed_partitions_are_typed_tuples(warehouse, frame):
     strategy = InsertOverwrite([("2024-01-01", 1), (date(2024, 1, 2), "2")])
     table = IncrementalTable(warehouse, "t", strategy, TableConfig(partition_by=["day", "n"]))
-    rows = frame("day date, n int, v int", *[(date(2024, 1, d), n, 0) for d in (1, 2) for n in (1, 2)])
+    grid = [(date(2024, 1, day), n, 0) for day in (1, 2) for n in (1, 2)]
+    rows = frame("day date, n int, v int", *grid)
     table.load(rows)
     table.load(rows.limit(0))
     assert bag(table.read().select(F.day("day"), "n")) == bag([(1, 2), (2, 1)])
@@ -204,8 +205,8 @@ def test_a_model_is_told_which_kind_of_run_it_is_in(warehouse, frame):
     table = IncrementalTable(warehouse, "t")
 
     def run(*values, **options):
-        incremental = table.run(partial(newer_than_stored, frame("n int", *values), by="n"), **options)
-        return incremental, sorted(row.n for row in table.read().collect())
+        model = partial(newer_than_stored, frame("n int", *values), by="n")
+        return table.run(model, **options), sorted(row.n for row in table.read().collect())
 
     assert run(2) == (False, [2])
     assert run(1, 2, 3, None) == (True, [2, 3])
@@ -226,8 +227,8 @@ def test_drift_stops_a_load_under_every_setting(warehouse, frame, setting):
 def test_order_case_and_nullability_are_not_drift(spark, warehouse, frame):
     table = IncrementalTable(warehouse, "t")
     table.load(spark.sql("SELECT 1 AS a, array(array('x')) AS tags"))
-    batches = {"short": frame("a int", 2), "turned": frame("TAGS array<array<string>>, a int", ([[None]], None))}
-    assert load_unless_drifted(table, batches).collect() == [
+    turned = frame("TAGS array<array<string>>, a int", ([[None]], None))
+    assert load_unless_drifted(table, {"short": frame("a int", 2), "turned": turned}).collect() == [
         ("short", "", "tags", "", "a", False, 1),
         ("turned", "", "", "", "a,tags", True, 2),
     ]

@@ -33,7 +33,7 @@ def tables(request, spark, data_dir, tmp_path_factory) -> Iterator[str]:
 
 @pytest.fixture(scope="module")
 def started(request, spark, tables) -> Iterator[dict[str, Future]]:
-    """The selected jobs, started a few at a time: on such small tables one cannot fill the cores."""
+    """The selected jobs, started a few at a time, since none fills the cores on small tables."""
     selected = (item for item in request.session.items if item.function is test_job)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(5)
@@ -68,13 +68,15 @@ def catalog_counts_every_column(result, query):
         for position, (column, *_) in enumerate(query(f"DESCRIBE {source}"), 1):
             (counts,) = query(f"SELECT count(*), count(*) - count({column}) FROM {source}")
             expected.append((name, kind, column, position, *counts))
-    assert bag(result.drop("table_database", "table_schema", "table_type", "column_type")) == bag(expected)
+    counted = result.drop("table_database", "table_schema", "table_type", "column_type")
+    assert bag(counted) == bag(expected)
     types = dict(result.select("column_name", "column_type").collect())
     assert (types["amount"], types["tags"]) == ("decimal(12,2)", "array<string>")
 
 
 def inferred_columns_equal_the_declared_ones(result, query):
-    assert [kind for _, kind in result.dtypes] == ["bigint", *["string"] * 3, "timestamp_ntz", "string"]
+    typed = {name: kind for name, kind in result.dtypes if kind != "string"}
+    assert typed == {"person_id": "bigint", "birthday": "timestamp_ntz"}
     assert bag(result) == bag(query(SEED_LOAD_SQL))
 
 

@@ -181,7 +181,8 @@ def test_an_unsupported_setting_in_a_folder_is_refused(tmp_path, setting):
 
 
 def test_the_command_line_builds_the_example(warehouse, data_dir, capsys):
-    assert main(["build", EXAMPLE, "--database", warehouse.database, "--var", f"data={data_dir}"]) == 0
+    options = ["--database", warehouse.database, "--var", f"data={data_dir}"]
+    assert main(["build", EXAMPLE, *options]) == 0
     assert "monthly_revenue" in capsys.readouterr().out
     assert warehouse.read("monthly_revenue").count() > 0
 
@@ -189,5 +190,6 @@ def test_the_command_line_builds_the_example(warehouse, data_dir, capsys):
 def test_the_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "preview_limit" in capsys.readouterr().out
-    assert main(["run", "preview_limit", "--data", data_dir, "--output", str(tmp_path / "out")]) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 100
+    output = str(tmp_path / "out")
+    assert main(["run", "preview_limit", "--data", data_dir, "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 100

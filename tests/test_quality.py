@@ -30,12 +30,13 @@ def test_generic_tests_ignore_nulls_except_the_one_for_nulls(frame, both_plans):
     assert bag(checks.accepted_values(rows, "v", ["a", "hot", None])) == bag([("A", 1), ("", 1)])
     assert checks.accepted_values(rows, "v", []).count() == 4
     parents = frame("id string", "a", "a", "", None)
-    assert bag(checks.relationships(rows, "v", parents, "id")) == bag([("A",), *[("hot",)] * 4])
+    assert bag(checks.relationships(rows, parents, "v", "id")) == bag([("A",), *[("hot",)] * 4])
 
 
 def test_a_row_fails_once_per_null_cell(frame):
     rows = frame("a int, b array<int>", (None, None), (1, [None]), (None, []))
-    assert bag(checks.null_cells(rows, ["a", "b"]).select("column_name")) == bag([("a",), ("a",), ("b",)])
+    failing = checks.null_cells(rows, ["a", "b"]).collect()
+    assert sorted(row.column_name for row in failing) == ["a", "a", "b"]
 
 
 def test_verdicts_apply_the_limit_first_and_judge_the_raw_measure(frame):
@@ -116,7 +117,8 @@ def test_the_catalog_describes_own_columns_of_the_chosen_relations(spark, wareho
     build_table(warehouse, "dim", frame("n int"), TableConfig(table_type="dimension"))
     build_view(warehouse, "v", "SELECT 1 AS one")
     schema = warehouse.database.upper()
-    assert bag(column_catalog(spark, [schema, "nowhere"]).drop("table_database", "table_schema")) == bag(
+    catalog = column_catalog(spark, [schema, "nowhere"])
+    assert bag(catalog.drop("table_database", "table_schema")) == bag(
         [
             ("fact", "FACT", "TABLE", "p", 1, "string", 3, 2),
             ("fact", "FACT", "TABLE", "tags", 2, "array<int>", 3, 1),

@@ -12,10 +12,13 @@ from tablewright.operators.relational import listagg, match_from_start, preview,
 from tablewright.sizing import estimated_bytes
 from tests.support import bag, plan_of, settings
 
+MONTH_ENDS = [date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31)]
+
 
 def test_every_alternative_is_tied_to_the_start(frame):
     rows = frame("s string", "view", "views", "preview", "a table", "x\nview", "table", None)
-    assert [row.s for row in match_from_start(rows, "s", "view|table").collect()] == ["view", "views", "table"]
+    matching = match_from_start(rows, "s", "view|table")
+    assert [row.s for row in matching.collect()] == ["view", "views", "table"]
 
 
 def test_a_preview_is_a_top_k_without_a_full_sort(spark):
@@ -26,7 +29,8 @@ def test_a_preview_is_a_top_k_without_a_full_sort(spark):
 
 
 def test_stacking_matches_names_and_refuses_other_types(frame):
-    assert stack([frame("a int, b int", (1, 2)), frame("b int, a int", (2, 1))]).collect() == [(1, 2)] * 2
+    stacked = stack([frame("a int, b int", (1, 2)), frame("b int, a int", (2, 1))])
+    assert stacked.collect() == [(1, 2)] * 2
     assert stack([frame("a int"), frame("a int")]).dtypes == [("a", "int")]
     with pytest.raises(SchemaMismatchError, match="retyped: a"):
         stack([frame("a int", 1), frame("a bigint")])
@@ -34,9 +38,10 @@ def test_stacking_matches_names_and_refuses_other_types(frame):
 
 @pytest.mark.parametrize("limits", [{"three": 3}, {"three": 3, "every": None}])
 def test_listagg_sorts_keeps_repeats_and_limits(frame, limits):
-    rows = frame("g int, v string", *((1, v) for v in ["b", "é", "", "b", "b", None, "Z"]), (None, None))
+    group = [(1, value) for value in ["b", "é", "", "b", "b", None, "Z"]]
+    listed = listagg(frame("g int, v string", *group, (None, None)), "g", "v", ";", limits)
     expected = [(1, ";Z;b", ";Z;b;b;b;é"), (None, "", "")]
-    assert bag(listagg(rows, "g", "v", ";", limits)) == bag(row[: 1 + len(limits)] for row in expected)
+    assert bag(listed) == bag(row[: 1 + len(limits)] for row in expected)
 
 
 def test_a_dimension_is_broadcast_further_than_a_fact_but_not_without_bound(spark, warehouse):
@@ -63,8 +68,8 @@ def test_a_lookup_needs_both_lists(frame, join_columns, dimension_columns):
     ("part", "start", "end", "expected"),
     [
         ("day", "2023-09-01", "2023-09-10", [date(2023, 9, n) for n in range(1, 10)]),
-        ("month", date(2024, 1, 31), "2024-04-30", [date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31)]),
-        ("hour", "2024-03-10 01:00", "2024-03-10 03:00", [datetime(2024, 3, 10, n) for n in (1, 2)]),
+        ("month", MONTH_ENDS[0], "2024-04-30", MONTH_ENDS),
+        ("hour", "2024-03-10", "2024-03-10 03:00", [datetime(2024, 3, 10, n) for n in range(3)]),
         ("year", "1000-01-01", "3500-01-01", [date(n, 1, 1) for n in range(1000, 3500)]),
         ("day", "2024-01-02", "2024-01-01", []),
     ],

@@ -5,7 +5,6 @@ import gzip
 import io
 from dataclasses import replace
 from datetime import date, datetime
-from decimal import Decimal
 
 import pytest
 from hypothesis import given
@@ -75,7 +74,9 @@ def test_every_line_of_a_copy_is_loaded_rejected_or_skipped(warehouse, land, bot
         "header_only.csv": ["id,memo"],
     }
     source = FileSource(land(files), columns=COLUMNS)
-    CopyInto(warehouse, "t", source, max_errors_per_file=None, error_table="e", report_table="r").run()
+    CopyInto(
+        warehouse, "t", source, max_errors_per_file=None, error_table="e", report_table="r"
+    ).run()
     assert bag(warehouse.read("t")) == bag([*GOOD_LINES.values(), (10, "kept"), (11, "same")])
     errors = warehouse.read("e").where("length(reason) > 0").select("file_path", "line_text")
     assert bag(errors) == bag(("a.csv.gz", line) for line in BAD_LINES)
@@ -101,7 +102,8 @@ def test_lines_from_a_csv_writer_read_back(spark, land, rows, delimiter):
     csv.writer(text, delimiter=delimiter).writerows(rows)
     dialect = CsvDialect(header=False, delimiter=delimiter, empty_field_as_null=False)
     folder = land({"a.csv": text.getvalue().splitlines()})
-    assert bag(scan(spark, FileSource(folder, "csv", dict.fromkeys("abc", "text"), dialect=dialect))) == bag(rows)
+    source = FileSource(folder, "csv", dict.fromkeys("abc", "text"), dialect=dialect)
+    assert bag(scan(spark, source)) == bag(rows)
 
 
 def test_patterns_choose_files_and_paths_become_columns(spark, land):
@@ -115,7 +117,8 @@ def test_patterns_choose_files_and_paths_become_columns(spark, land):
         path_columns=[PathColumn("day", "date", "in/([^/]+)/"), PathColumn("path", "text", "(.*)")],
     )
     days = [date(2024, 2, 29), None, None]
-    assert bag(scan(spark, source)) == bag((1, "x", *found) for found in zip(days, names, strict=True))
+    expected = [(1, "x", day, name) for day, name in zip(days, names, strict=True)]
+    assert bag(scan(spark, source)) == bag(expected)
     assert sorted(row.file_path for row in list_files(spark, source).collect()) == names
 
 
@@ -143,7 +146,8 @@ def test_a_staged_source_keeps_its_definition_and_sees_new_files(warehouse, land
 
 def test_json_lines_must_be_one_object_with_the_declared_types(spark, warehouse, land):
     good = {
-        '{"s": "caf\\u00e9", "n": -0, "tags": ["", null], "x": {"n": [1, {"a": 1, "a": 2}]}}': (0, "café", ["", None]),
+        '{"s": "caf\\u00e9", "n": -0, "tags": ["", null]}': (0, "café", ["", None]),
+        '{"x": {"n": [1, {"a": 1, "a": 2}]}, "n": 1}': (1, None, None),
         ' {"N": 1, "s": null, "tags": []} ': (None, None, []),
         '{"n": "first", "n": 2, "tags": [null]}': (2, None, [None]),
         "{}": (None, None, None),
@@ -187,9 +191,13 @@ def test_each_header_maps_its_own_file(warehouse, land, both_plans):
 
 
 def test_columns_are_mapped_by_position_without_a_header(warehouse, land):
-    columns = [SourceColumn("third", "int", source=3, default=0), SourceColumn("first", "text", source=1)]
+    columns = [
+        SourceColumn("third", "int", source=3, default=0),
+        SourceColumn("first", "text", source=1),
+    ]
+    folder = land({"a.csv": ['"a::b"::x:y::3::more', "short"]})
     dialect = CsvDialect(header=False, delimiter="::")
-    source = FileSource(land({"a.csv": ['"a::b"::x:y::3::more', "short"]}), "csv", columns, dialect=dialect)
+    source = FileSource(folder, "csv", columns, dialect=dialect)
     CopyInto(warehouse, "strict", source, max_errors_per_file=1).run()
     CopyInto(warehouse, "loose", source, allow_column_mismatch=True).run()
     assert warehouse.read("strict").collect() == [(3, "a::b")]
@@ -198,7 +206,8 @@ def test_columns_are_mapped_by_position_without_a_header(warehouse, land):
 
 @pytest.mark.parametrize("keep_empty", [False, True])
 def test_a_foreign_dialect_is_honoured_in_any_time_zone(spark, warehouse, land, keep_empty):
-    lines = ["29/02/2024|10/03/2024 02:30|'it\\'s a\\\\b|c'", "NULL||''", "", "30/02/2024||x", "||a\nb"]
+    lines = ["29/02/2024|10/03/2024 02:30|'it\\'s a\\\\b|c'", "NULL||''", ""]
+    lines += ["30/02/2024||x", "||a\nb"]
     dialect = CsvDialect(
         header=False,
         delimiter="|",
@@ -267,13 +276,15 @@ def test_exported_text_reads_back_exactly(warehouse, frame, tmp_path, declared):
     texts = ["a\r\nb", "a\nb", "\r", "\n\n", " x ", "\\", '\\"', '"', '""', "#a", "\ufeffx", "a\0b"]
     rows = list(enumerate([*texts, "line,\n" * 50_000, None]))
     export_csv(frame("id int, memo string", *rows, (99, "")), str(tmp_path / "out"))
-    source = FileSource(str(tmp_path / "out"), "csv", COLUMNS if declared else (), dialect=EXPORT_DIALECT)
+    columns = COLUMNS if declared else ()
+    source = FileSource(str(tmp_path / "out"), "csv", columns, dialect=EXPORT_DIALECT)
     CopyInto(warehouse, "t", source).run()
     assert bag(warehouse.read("t")) == bag([*rows, (99, None)])
 
 
 def test_a_seed_is_typed_and_replaced_on_every_load(warehouse, land):
-    lines = ["\ufeffid;zip;at;first name", "1;007;20240131T08:00:00Z;", "1;12;2024-02-01 00:00:00;x"]
+    header = "\ufeffid;zip;at;first name"
+    lines = [header, "1;007;20240131T08:00:00Z;", "1;12;2024-02-01 00:00:00;x"]
     source = FileSource(land({"a.csv": lines}), dialect=CsvDialect(delimiter=";"))
     load_seed(warehouse, "s", source, {"zip": "text"}, TableConfig(table_type="dimension"))
     reloaded = load_seed(warehouse, "s", source, {"zip": "text"})
@@ -307,7 +318,8 @@ def test_one_odd_cell_changes_the_type_of_a_column(frame):
         ("string", "2024-01-01", "2024-01-01 00:00:00"),
         ("string", "true", "1"),
     ]
-    odd = ["1e3", "12.", "+1", " 1", "1\n", "١", "2023-02-29", "2024-2-9", "2024-01-01 24:00:00", "y"]
+    odd = ["1e3", "12.", "+1", " 1", "1\n", "١", "y"]
+    odd += ["2023-02-29", "2024-2-9", "2024-01-01 24:00:00"]
     types, *rows = zip(*cases, *(("string", cell, None) for cell in odd), strict=True)
     sheet = frame(", ".join(f"c{place} string" for place in range(len(types))), *rows)
     assert tuple(infer_types(sheet, sheet.columns).values()) == types

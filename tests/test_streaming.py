@@ -77,8 +77,9 @@ def test_landed_files_and_their_errors_are_loaded_once(spark, warehouse, tmp_pat
 def test_a_stream_rollup_merges_its_states_and_counts_late_rows(warehouse, frame):
     aggregates = {"rows": "count(*)", "mean": "avg(n)", "kinds": "count(DISTINCT n)"}
     rollup = StreamRollup(warehouse, Rollup("r", aggregates, "k"), merge_after=2)
-    for position, row in [(0, (1, 1)), (1, (None, None)), (1, (None, None)), (2, (1, 1)), (3, (1, 4))]:
-        rollup.load(frame(SCHEMA, row), Mark("feed", position))
+    rows = [(1, 1), (None, None), (1, 1), (1, 4)]
+    for position in (0, 1, 1, 2, 3):
+        rollup.load(frame(SCHEMA, rows[position]), Mark("feed", position))
     assert bag(rollup.read()) == bag([(1, 3, 2.0, 2), (None, 1, None, 0)])
     assert len(warehouse.table("r").partitions()) == 1
 

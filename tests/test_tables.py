@@ -151,7 +151,8 @@ def test_partition_values_read_back_unchanged(warehouse, frame, kind, values):
 
 
 def test_a_filter_on_partition_values_opens_no_other_files(warehouse, frame):
-    rows = frame("day date, channel string, n int", *[(date(2024, m, 9), c, m) for m in (1, 2) for c in ("", "web")])
+    grid = [(date(2024, month, 9), channel, month) for month in (1, 2) for channel in ("", "web")]
+    rows = frame("day date, channel string, n int", *grid)
     config = TableConfig(partition_by=["trunc(day, 'month') AS month", "channel"])
     table = build_table(warehouse, "t", rows, config)
     for path in data_files(warehouse.location):
@@ -162,10 +163,11 @@ def test_a_filter_on_partition_values_opens_no_other_files(warehouse, frame):
 
 
 def test_a_primary_index_sorts_files_and_splits_a_hot_value(spark, warehouse):
-    rows = spark.range(0, 3000, 1, 8).selectExpr("if(id % 2 = 0, 7, nullif(id % 101, 5)) AS k", "id")
+    rows = spark.range(0, 3000, 1, 8).selectExpr("if(id % 2 = 0, 7, nullif(id % 101, 5)) AS k")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         build_table(warehouse, "t", rows, TableConfig(primary_index="k"))
-    files = [pq.ParquetFile(p).read()["k"].fill_null(-1).to_pylist() for p in sorted(data_files(warehouse.location))]
+    paths = sorted(data_files(warehouse.location))
+    files = [pq.ParquetFile(path).read()["k"].fill_null(-1).to_pylist() for path in paths]
     assert all(keys == sorted(keys) for keys in files)
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(files))
     assert sum(map(len, files)) == 3000 and max(map(len, files)) < 1000
@@ -194,7 +196,8 @@ def test_a_dry_run_has_the_schema_and_reads_no_rows(warehouse, frame):
 
 
 def test_a_contract_orders_a_table_and_names_what_differs(warehouse, frame):
-    config = TableConfig(contract={"id": "INTEGER", "tags": "ARRAY(TEXT NULL)", "day": "varchar(3)"})
+    contract = {"id": "INTEGER", "tags": "ARRAY(TEXT NULL)", "day": "varchar(3)"}
+    config = TableConfig(contract=contract)
     table = build_table(warehouse, "t", frame("DAY string, tags array<string>, id int"), config)
     assert table.read().columns == ["id", "tags", "day"]
     with pytest.raises(ContractError, match="added: other; removed: day; retyped: id"):
@@ -204,7 +207,8 @@ def test_a_contract_orders_a_table_and_names_what_differs(warehouse, frame):
 def test_only_models_that_meet_a_contract_are_built(warehouse):
     models = {"good": "SELECT 'x' AS b, 1 AS a", "bad": "SELECT 1 AS a"}
     report = build_under_contract(warehouse, models, {"a": "int", "b": "text"})
-    assert bag(report.where("accepted").select("materialization", "row_count", "column_names")) == bag(
+    accepted = report.where("accepted").select("materialization", "row_count", "column_names")
+    assert bag(accepted) == bag(
         [("table", 1, "a,b"), ("view", 1, "b,a"), ("incremental", 1, "a,b")]
     )
     assert warehouse.relations() == ["good_incremental", "good_table", "good_view"]
@@ -255,10 +259,8 @@ def test_a_small_loaded_table_is_broadcast_in_joins(spark, warehouse, frame):
 
 
 def test_hooks_run_in_order_and_stop_at_a_failure(warehouse):
-    hooks = Hooks(
-        before=[audit_row("audit", "start")],
-        after=[f"CREATE VIEW {warehouse.qualified('done')} AS SELECT 1 a", audit_row("audit", "end")],
-    )
+    statement = f"CREATE VIEW {warehouse.qualified('done')} AS SELECT 1 AS a"
+    hooks = Hooks([audit_row("audit", "start")], [statement, audit_row("audit", "end")])
     failed, passed = Run(warehouse), Run(warehouse)
     with pytest.raises(ZeroDivisionError), hooks.around(failed):
         raise ZeroDivisionError
