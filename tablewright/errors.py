@@ -13,6 +13,10 @@ class MissingRelationError(TablewrightError, LookupError):
     """The named table or view does not exist in the warehouse."""
 
 
+class ConcurrentWriteError(TablewrightError):
+    """Another writer changed a table after this load had opened it. The load was discarded."""
+
+
 class SchemaMismatchError(TablewrightError):
     """Two schemas that must agree differ in column names or types."""
 

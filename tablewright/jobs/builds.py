@@ -13,10 +13,12 @@ from tablewright import (
     lookup,
 )
 from tablewright.jobs.inputs import (
+    FACT_COLUMNS,
     amount_total,
     first_and_later_loads,
     input_relation,
     read_input,
+    read_visits,
     row_count,
 )
 from tablewright.operators import profile
@@ -59,7 +61,7 @@ FROM members LEFT JOIN visits ON visits.member_id = members.member_id GROUP BY A
 
 def view_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and replace a view of site totals under a contract; it shows later loads at once."""
-    first, later = first_and_later_loads(read_input(spark, data_dir, "visits"))
+    first, later = first_and_later_loads(read_visits(spark, data_dir))
     warehouse = Warehouse.fresh(spark)
     fact = IncrementalTable(warehouse, "visit_fact")
     fact.load(first)
@@ -107,7 +109,8 @@ def relation_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     name = "selected_visits"
 
     def with_status(status: str) -> str:
-        return f"SELECT * FROM {input_relation(data_dir, 'visits')} WHERE status = '{status}'"
+        visits = input_relation(data_dir, "visits")
+        return f"SELECT {', '.join(FACT_COLUMNS)} FROM {visits} WHERE status = '{status}'"
 
     def inspect(phase: int) -> tuple:
         totals = warehouse.read(name).agg(row_count(), amount_total()).first()

@@ -14,7 +14,14 @@ from tablewright import (
     build_view,
 )
 from tablewright.errors import ConstraintError
-from tablewright.jobs.inputs import amount_total, input_relation, load_no_of, read_input, row_count
+from tablewright.jobs.inputs import (
+    amount_total,
+    input_relation,
+    load_no_of,
+    read_input,
+    read_visits,
+    row_count,
+)
 from tablewright.jobs.upserts import loaded_table
 from tablewright.operators.incremental import batches, newer_than_stored
 from tablewright.operators.strategies import strategy_named
@@ -25,13 +32,13 @@ BY_STATE = TableConfig(partition_by="state")
 
 def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each load of visits. Columns match by name, and the unique key removes nothing."""
-    visits = read_input(spark, data_dir, "visits")
+    columns = ("record_id", "visit_id", "load_no", "channel", "status", "amount", "tags")
+    visits = read_visits(spark, data_dir, columns)
     strategy = strategy_named("append", unique_key="visit_id")
     log = IncrementalTable(Warehouse.fresh(spark), "visit_log", strategy)
     for position, (mark, batch) in enumerate(batches(visits, "load_no")):
         log.load(batch.select(*reversed(batch.columns)) if position else batch, mark)
-    shown = ("record_id", "visit_id", "load_no", "channel", "status", "amount", "tags")
-    return log.read().select(*shown)
+    return log.read()
 
 
 INCREMENTAL_APPEND_SQL = """
@@ -44,12 +51,13 @@ def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows that arrive with an older update time are missed, which is the price of this pattern.
     """
-    visits = read_input(spark, data_dir, "visits")
+    columns = ("record_id", "visit_id", "load_no", "updated_at", "status", "amount")
+    visits = read_visits(spark, data_dir, columns)
     table = IncrementalTable(Warehouse.fresh(spark), "visit_log")
     for mark, _ in batches(visits, "load_no"):
         arrived = visits.where(F.col("load_no") <= load_no_of(mark))
         table.run(partial(newer_than_stored, arrived, by="updated_at"))
-    return table.read().select("record_id", "visit_id", "load_no", "updated_at", "status", "amount")
+    return table.read()
 
 
 INCREMENTAL_RUN_SQL = """

@@ -1,6 +1,6 @@
 """The raw tables that the jobs read."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,18 @@ SCHEMAS = {
     "landed_lines": "file_path string, line_no bigint, line_text string",
 }
 
+# What a fact table of visits holds: keys, the event time and the measure, but no URL or tags.
+FACT_COLUMNS = (
+    "record_id",
+    "visit_id",
+    "load_no",
+    "visited_at",
+    "member_id",
+    "site_id",
+    "status",
+    "amount",
+)
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table, in a session that is tuned for reading it."""
@@ -57,6 +69,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_visits(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = FACT_COLUMNS
+) -> DataFrame:
+    """Every row of visits, with the columns that a model stores."""
+    return read_input(spark, data_dir, "visits").select(*columns)
+
+
 def input_relation(data_dir: str, name: str) -> str:
     """SQL that stands for a raw table in a ``FROM`` clause."""
     return "parquet." + quoted(f"{data_dir}/{name}.parquet")

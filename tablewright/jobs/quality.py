@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import Check, IncrementalTable, Thresholds, Warehouse, lookup, run_checks
-from tablewright.jobs.inputs import first_and_later_loads, read_input
+from tablewright.jobs.inputs import first_and_later_loads, read_input, read_visits
 from tablewright.operators import checks
 from tablewright.operators.freshness import freshness_by_source
 from tablewright.operators.reconcile import compare_columns, diff_rows, diff_summary
@@ -170,7 +170,7 @@ def check_store_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
     After further loads the table still shows what the test saw, while the view follows the data.
     """
-    first, later = first_and_later_loads(read_input(spark, data_dir, "visits"))
+    first, later = first_and_later_loads(read_visits(spark, data_dir))
     warehouse = Warehouse.fresh(spark)
     fact = IncrementalTable(warehouse, "visit_fact")
     fact.load(first)

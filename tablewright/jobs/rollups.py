@@ -16,7 +16,7 @@ from tablewright import (
     query_rollup,
 )
 from tablewright.jobs.increments import BY_STATE, INSERT_OVERWRITE_DYNAMIC_SQL
-from tablewright.jobs.inputs import load_no_of, read_input
+from tablewright.jobs.inputs import load_no_of, read_input, read_visits
 from tablewright.jobs.upserts import UPSERT_VISITS, loaded_table
 from tablewright.operators.incremental import batches
 from tablewright.operators.relational import stack
@@ -59,7 +59,7 @@ def rollup_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store visit totals by site and status, and answer at that grain and by site alone."""
     measures = ("row_count", "amount_total", "amount_min", "amount_max", "amount_avg")
     warehouse = Warehouse.fresh(spark)
-    visits = read_input(spark, data_dir, "visits")
+    visits = read_visits(spark, data_dir)
     build_table(warehouse, "visit_fact", visits, _with_totals(["site_id", "status"], *measures))
     fine = query_rollup(warehouse, "visit_fact", "totals")
     coarse = query_rollup(warehouse, "visit_fact", "totals", by="site_id")
@@ -82,7 +82,7 @@ def rollup_global(spark: SparkSession, data_dir: str) -> DataFrame:
     others = ("amount_total", "amount_avg", "first_visit_at", "last_visit_at")
     config = _with_totals([], *counts, *others)
     warehouse = Warehouse.fresh(spark)
-    build_table(warehouse, "visit_fact", read_input(spark, data_dir, "visits"), config)
+    build_table(warehouse, "visit_fact", read_visits(spark, data_dir), config)
     return query_rollup(warehouse, "visit_fact", "totals")
 
 
@@ -98,7 +98,7 @@ FROM visits
 def rollup_maintain_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show site totals after each appended load; each update reads only that load."""
     config = _with_totals(["site_id"], "row_count", "amount_total", "amount_max", "amount_avg")
-    return _totals_after_each_load(read_input(spark, data_dir, "visits"), Append(), config)
+    return _totals_after_each_load(read_visits(spark, data_dir), Append(), config)
 
 
 _VISITS_SO_FAR_SQL = """
@@ -116,7 +116,7 @@ FROM ({_VISITS_SO_FAR_SQL}) GROUP BY ALL
 def rollup_maintain_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show site totals after each upsert, which can take away an extreme or a site's member."""
     measures = ("row_count", "member_count", "amount_total", "amount_min", "amount_max")
-    visits = read_input(spark, data_dir, "visits")
+    visits = read_visits(spark, data_dir)
     config = _with_totals(["site_id"], *measures)
     return _totals_after_each_load(visits, UPSERT_VISITS, config)
 
@@ -156,5 +156,5 @@ def rollup_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each site's distinct members from daily sketches of bounded size."""
     keys = ["site_id", "to_date(visited_at) AS visit_day"]
     config = _with_totals(keys, "row_count", "member_estimate")
-    fact = loaded_table(read_input(spark, data_dir, "visits"), "visit_fact", Append(), config)
+    fact = loaded_table(read_visits(spark, data_dir), "visit_fact", Append(), config)
     return query_rollup(fact.warehouse, fact.name, "totals", by="site_id")

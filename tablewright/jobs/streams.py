@@ -11,7 +11,7 @@ from tablewright import IncrementalTable, KeepNewest, Mark, Rollup, Snapshot, Wa
 from tablewright.functions import date_trunc
 from tablewright.jobs.bulk_loads import copy_keeping_errors
 from tablewright.jobs.histories import MEMBER_VERSION, changed_versions_sql
-from tablewright.jobs.inputs import amount_total, consecutive_ranges, read_input
+from tablewright.jobs.inputs import amount_total, consecutive_ranges, read_input, read_visits
 from tablewright.jobs.landing import PAYMENT_LINES_SQL, SOURCE_FILE, archived_lines, payment_files
 from tablewright.jobs.quality import VISIT_STATUSES
 from tablewright.jobs.upserts import BY_VISIT_DAY
@@ -69,7 +69,7 @@ FROM ({PAYMENT_LINES_SQL}) GROUP BY ALL
 def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a stream of visits to daily partitions, each arriving row exactly once."""
     log = IncrementalTable(Warehouse.fresh(spark), "visit_log", config=BY_VISIT_DAY)
-    _stream_in_waves(read_input(spark, data_dir, "visits"), "load_no", log.load)
+    _stream_in_waves(read_visits(spark, data_dir), "load_no", log.load)
     return log.read().select("record_id", "visit_id", "visit_day", "status", "amount")
 
 
@@ -82,8 +82,9 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last delivered version of each visit current from a stream."""
     newest = KeepNewest("visit_id", order_by=["loaded_at", "record_id"])
     fact = IncrementalTable(Warehouse.fresh(spark), "visit_fact", newest)
-    _stream_in_waves(read_input(spark, data_dir, "visits"), "load_no", fact.load)
-    return fact.read().select("visit_id", "record_id", "loaded_at", "status", "amount")
+    columns = ("visit_id", "record_id", "loaded_at", "status", "amount", "load_no")
+    _stream_in_waves(read_visits(spark, data_dir, columns), "load_no", fact.load)
+    return fact.read().drop("load_no")
 
 
 STREAM_UPSERT_SQL = """
@@ -119,8 +120,7 @@ def stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_in(batch: DataFrame, mark: Mark) -> None:
         hourly.load(batch.withColumn("visit_hour", date_trunc("hour", "visited_at")), mark)
 
-    visits = read_input(spark, data_dir, "visits")
-    feed = visits.select("load_no", "visited_at", "channel", "amount")
+    feed = read_visits(spark, data_dir, ("load_no", "visited_at", "channel", "amount"))
     _stream_in_waves(feed, "load_no", count_in)
     return hourly.read()
 
@@ -142,8 +142,7 @@ def stream_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     monitor = StreamMonitor(Warehouse.fresh(spark), "visit_tests", tests, "site_id", "loaded_at")
     audited = ("record_id", "load_no", "loaded_at", "site_id", "visit_id", "status", "member_id")
-    feed = read_input(spark, data_dir, "visits").select(*audited)
-    _stream_in_waves(feed, "load_no", monitor.load)
+    _stream_in_waves(read_visits(spark, data_dir, audited), "load_no", monitor.load)
     return monitor.totals()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import DeleteInsert, IncrementalTable, KeepNewest, TableConfig, Warehouse
-from tablewright.jobs.inputs import amount_total, read_input, row_count
+from tablewright.jobs.inputs import amount_total, read_input, read_visits, row_count
 from tablewright.operators.incremental import batches
 from tablewright.operators.reconcile import diff_summary
 from tablewright.operators.strategies import Strategy
@@ -43,7 +43,7 @@ def revenue_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     A correction repeats its visit's id, so each load replaces the visits that it names. Revenue
     is by month of the visit and status.
     """
-    visits = read_input(spark, data_dir, "visits")
+    visits = read_visits(spark, data_dir)
     fact = loaded_table(visits, "visit_fact", UPSERT_VISITS).read()
     month = F.trunc("visited_at", "month").alias("visit_month")
     return fact.groupBy(month, "status").agg(row_count(), F.sum("amount").alias("revenue"))
@@ -58,9 +58,8 @@ FROM ({LAST_LOAD_OF_EACH_VISIT_SQL}) GROUP BY ALL
 
 def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each load of visits by ``visit_id``, so that a visit keeps its last delivery."""
-    visits = read_input(spark, data_dir, "visits")
-    fact = loaded_table(visits, "visit_fact", UPSERT_VISITS)
-    return fact.read().select(*_VISIT_COLUMNS)
+    visits = read_visits(spark, data_dir, _VISIT_COLUMNS)
+    return loaded_table(visits, "visit_fact", UPSERT_VISITS).read()
 
 
 DELETE_INSERT_SQL = f"SELECT {', '.join(_VISIT_COLUMNS)} FROM ({LAST_LOAD_OF_EACH_VISIT_SQL})"
@@ -99,10 +98,10 @@ WHERE NOT EXISTS (
 
 def delete_insert_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert visits, but replace only open ones from February on: settled rows are never lost."""
-    visits = read_input(spark, data_dir, "visits")
+    visits = read_visits(spark, data_dir, _VISIT_COLUMNS)
     replaceable = ["status = 'open'", "visited_at >= TIMESTAMP_NTZ '2024-02-01 00:00:00'"]
     fact = loaded_table(visits, "visit_fact", DeleteInsert("visit_id", replaceable, staging="view"))
-    return fact.read().select(*_VISIT_COLUMNS)
+    return fact.read()
 
 
 DELETE_INSERT_PREDICATES_SQL = f"""
@@ -117,7 +116,7 @@ def delete_insert_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A correction can move a visit to another day. Only the days that lose rows are rewritten.
     """
-    visits = read_input(spark, data_dir, "visits")
+    visits = read_visits(spark, data_dir)
     fact = loaded_table(visits, "visit_fact", UPSERT_VISITS, BY_VISIT_DAY)
     return fact.read().groupBy("visit_day").agg(row_count(), amount_total())
 
@@ -131,10 +130,9 @@ FROM ({LAST_LOAD_OF_EACH_VISIT_SQL}) GROUP BY ALL
 
 def incremental_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep exactly the newest version of each visit, even when an older one arrives later."""
-    visits = read_input(spark, data_dir, "visits")
+    columns = ("visit_id", "record_id", "load_no", "updated_at", "status", "amount")
     newest = KeepNewest("visit_id", order_by=["updated_at", "record_id"])
-    fact = loaded_table(visits, "visit_fact", newest).read()
-    return fact.select("visit_id", "record_id", "load_no", "updated_at", "status", "amount")
+    return loaded_table(read_visits(spark, data_dir, columns), "visit_fact", newest).read()
 
 
 INCREMENTAL_LATEST_VERSION_SQL = """

@@ -58,18 +58,11 @@ class IncrementalTable:
         model is then called with None. Otherwise the model gets the stored rows, for instance to
         find a high-water mark, and returns the batch.
         """
-        table = None if full_refresh else self.warehouse.find_table(self.name)
-        incremental = table is not None
-        if table is None:
-            table = self._create(model(None), mark)
-        elif not table.has_loaded(mark):
-            self._apply(table, model(table.read()), mark)
-        refresh_rollups(table)
-        return incremental
+        return self._run(lambda table: model(table and table.read()), mark, full_refresh)
 
     def load(self, batch: DataFrame, mark: Mark | None = None, full_refresh: bool = False) -> None:
         """Apply one batch; the first one creates the table."""
-        self.run(lambda stored: batch, full_refresh=full_refresh, mark=mark)
+        self._run(lambda table: batch, mark, full_refresh)
 
     def load_all(self, feed: DataFrame, by: str, full_refresh: bool = False) -> None:
         """Apply a feed batch by batch in ascending order of ``by``, skipping those it has."""
@@ -80,6 +73,18 @@ class IncrementalTable:
         """How a batch's columns differ from the stored table's."""
         return _drift(self.warehouse.table(self.name), batch)
 
+    def _run(
+        self, rows_for: Callable[[Table | None], DataFrame], mark: Mark | None, full_refresh: bool
+    ) -> bool:
+        table = None if full_refresh else self.warehouse.table_to_load(self.name)
+        incremental = table is not None
+        if table is None:
+            table = self._create(rows_for(None), mark)
+        elif not table.has_loaded(mark):
+            self._apply(table, rows_for(table), mark)
+        refresh_rollups(table)
+        return incremental
+
     def _create(self, rows: DataFrame, mark: Mark | None) -> Table:
         self.strategy.validate(with_derived_columns(rows, self.config), self.config)
         rows = self.strategy.initial_rows(rows)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
-from tablewright.sqltext import Names, column, literal, name_list, named_expressions
+from tablewright.sqltext import Names, column, name_list, named_expressions, one_of
 from tablewright.warehouse import Rollup, Table, Warehouse
 from tablewright.warehouse.catalog import rollup_table_name
 from tablewright.warehouse.layout import PARTITION, write_of
@@ -22,6 +22,9 @@ from tablewright.warehouse.layout import PARTITION, write_of
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _SKETCH_PRECISION = 14
 
+# The column that names the partition which a stored state summarises.
+_SOURCE = "_source"
+
 
 @dataclass(frozen=True)
 class _State:
@@ -115,37 +118,56 @@ def finish_states(states: DataFrame, rollup: Rollup, by: Names | None = None) ->
     return states.groupBy(*map(column, by)).agg(*results)
 
 
+class _StoredRollup:
+    """A rollup's table of states, set against the partitions that its own table has now."""
+
+    def __init__(self, table: Table, rollup: Rollup, open_table: Callable[[str], Table | None]):
+        self._table = table
+        self._rollup = rollup
+        self._name = rollup_table_name(table.name, rollup.name)
+        self._partitions = table.partitions()
+        stored = open_table(self._name)
+        usable = stored and stored.state.notes["definition"] == repr(rollup)
+        self._stored = stored if usable else None
+        # A write can only lose partitions, so their number per write tells what has changed.
+        self._covered = Counter(stored.state.notes["covers"] if usable else ())
+        self._current = Counter(map(write_of, self._partitions))
+
+    def states(self) -> DataFrame:
+        """The states of the current partitions, computed only for those that are not stored."""
+        if self._stored is None:
+            return self._missing_states()
+        states = self._stored.read()
+        if self._covered - self._current:
+            states = states.where(one_of(_SOURCE, self._partitions))
+        if self._current - self._covered:
+            states = states.unionByName(self._missing_states())
+        return states
+
+    def refresh(self) -> None:
+        """Store the current states."""
+        notes = {"definition": repr(self._rollup), "covers": dict(self._current)}
+        if self._stored is None:
+            warehouse = self._table.warehouse
+            warehouse.replace_table(self._name, self.states(), batched=True, notes=notes)
+        elif self._covered - self._current:
+            with self._stored.load(notes=notes) as load:
+                load.add(self.states())
+                load.drop(self._stored.partitions())
+        elif self._current - self._covered:
+            with self._stored.load(notes=notes) as load:
+                load.add(self._missing_states())
+
+    def _missing_states(self) -> DataFrame:
+        missing = [name for name in self._partitions if write_of(name) not in self._covered]
+        states = partial_states(self._table.read_partitions(missing), self._rollup, [PARTITION])
+        return states.withColumnRenamed(PARTITION, _SOURCE)
+
+
 def refresh_rollups(table: Table) -> None:
     """Bring a table's rollups up to date. Safe to repeat, and to call after a stopped load."""
     for rollup in table.config.rollups:
-        _refresh(table, rollup)
-
-
-def _refresh(table: Table, rollup: Rollup) -> Table:
-    name = rollup_table_name(table.name, rollup.name)
-    partitions = table.partitions()
-    # A write can only lose partitions, so their number per write tells what has changed.
-    current = Counter(map(write_of, partitions))
-    stored = table.warehouse.find_table(name)
-    if stored and stored.state.notes["definition"] != repr(rollup):
-        stored = None
-    covered = stored.state.notes["covers"] if stored else {}
-    if stored and covered == current:
-        return stored
-
-    new_partitions = [p for p in partitions if write_of(p) not in covered]
-    states = partial_states(table.read_partitions(new_partitions), rollup, [PARTITION])
-    states = states.withColumnRenamed(PARTITION, "_source")
-    notes = {"definition": repr(rollup), "covers": dict(current)}
-    if not stored:
-        return table.warehouse.replace_table(name, states, batched=True, notes=notes)
-    with stored.load(notes=notes) as load:
-        if any(current[write_id] != count for write_id, count in covered.items()):
-            still_there = f"_source IN ({', '.join(map(literal, partitions)) or 'NULL'})"
-            states = stored.read().where(still_there).unionByName(states)
-            load.drop(stored.partitions())
-        load.add(states)
-    return stored
+        _StoredRollup(table, rollup, table.warehouse.table_to_load).refresh()
 
 
 def query_rollup(
@@ -157,12 +179,12 @@ def query_rollup(
 ) -> DataFrame:
     """Answer from a stored rollup, at its own grain or the coarser grain ``by``.
 
-    ``where`` filters on the rollup's keys. A rollup that a stopped load left behind its table
-    catches up first, so an answer is never stale.
+    ``where`` filters on the rollup's keys. While a running or stopped load has left the rollup
+    behind its table, the partitions that it lacks are read too, so an answer is never stale.
     """
     table = warehouse.table(table_name)
     rollup = next((r for r in table.config.rollups if r.name == rollup_name), None)
     if rollup is None:
         raise ConfigError(f"{table_name} has no rollup {rollup_name}")
-    states = _refresh(table, rollup).read()
+    states = _StoredRollup(table, rollup, warehouse.find_table).states()
     return finish_states(states if where is None else states.where(where), rollup, by)

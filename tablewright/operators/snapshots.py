@@ -181,7 +181,7 @@ class Snapshot:
             raise ConfigError(f"the source of {self.name} has no column {', '.join(unknown)}")
         if reserved := names & {*VERSION_COLUMNS, CURRENT}:
             raise ConfigError(f"a snapshot source cannot have {', '.join(sorted(reserved))}")
-        table = self.warehouse.find_table(self.name)
+        table = self.warehouse.table_to_load(self.name)
         if table is None and self.warehouse.kind(self.name):
             raise ConfigError(f"{self.name} exists and is not a history table")
         if table:

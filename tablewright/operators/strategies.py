@@ -80,7 +80,7 @@ class InsertOverwrite(Strategy):
             for field, value in zip(layout.partition_fields, values, strict=True)
         ]
         row = layout.with_folder_columns(table.warehouse.spark.sql("VALUES (0)").select(*typed))
-        return row.select(layout.partition_name(batched=False)).collect()[0][0]
+        return values_of(row.selectExpr(layout.partition_name_sql(batch="any")).collect()[0][0])
 
 
 @dataclass

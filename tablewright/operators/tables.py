@@ -93,7 +93,7 @@ def read_with_file_numbers(table: Table, name: str = "file_no") -> DataFrame:
 
     Within one write, files are numbered by the index range that they hold.
     """
-    rows = table.read_with_file_paths("_file")
+    rows = table.read("_metadata.file_path AS _file")
     files = sorted(rows.inputFiles(), key=_file_order)
     numbered = ((path.replace(":///", ":/", 1), number) for number, path in enumerate(files, 1))
     numbers = report_frame(rows.sparkSession, numbered, f"_file string, {name} int")

@@ -77,7 +77,8 @@ class Context:
         node = self.nodes.get(name)
         if isinstance(node, Ephemeral):
             return node.rows(self)
-        rows = self.warehouse.spark.sql(f"SELECT * FROM {self.relation(name)}")
+        warehouse = self.warehouse
+        rows = warehouse.read(name) if node else warehouse.spark.sql(f"FROM {self.inputs[name]}")
         return rows.limit(0) if self.empty else rows
 
     def relation(self, name: str) -> str:

@@ -57,7 +57,7 @@ class CopyInto:
 
     def load(self, raw: DataFrame, mark: Mark | None = None, *, full_refresh: bool = False) -> None:
         """Load one batch of file content, as :func:`read_raw` gives it."""
-        table = None if full_refresh else self.warehouse.find_table(self.name)
+        table = None if full_refresh else self.warehouse.table_to_load(self.name)
         if table is None and not (self.auto_create or self.warehouse.kind(self.name)):
             raise MissingRelationError(f"{self.name} does not exist and auto_create is off")
         if table and table.has_loaded(mark):

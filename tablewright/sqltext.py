@@ -22,6 +22,12 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def one_of(expression: str, texts: Iterable[str]) -> str:
+    """A condition that holds if an expression equals one of some texts."""
+    listed = ", ".join(map(literal, texts))
+    return f"{expression} IN ({listed})" if listed else "false"
+
+
 def column(value: Column | str) -> Column:
     """A column given either as an expression or by its exact name."""
     return F.col(quoted(value)) if isinstance(value, str) else value

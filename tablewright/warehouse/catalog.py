@@ -35,9 +35,9 @@ def files_table_name(name: str) -> str:
 class Warehouse:
     """Names, replaces and reads the relations of one database.
 
-    Each table is expected to have one writer at a time. A ``Warehouse`` object stands for one
-    run: it frees superseded files only if it wrote them itself, and leaves those of earlier runs
-    for readers that may still hold them (see :meth:`unreferenced_folders`).
+    Each table takes one writer at a time, and reading never changes anything. A ``Warehouse``
+    object stands for one run: it frees superseded files only if it wrote them itself, and leaves
+    those of earlier runs for readers that may still hold them (see :meth:`unreferenced_folders`).
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
@@ -78,6 +78,14 @@ class Warehouse:
         """The table of that name, or None if it is missing, a view or another tool's table."""
         return self._open(name, self._describe(name))
 
+    def table_to_load(self, name: str) -> Table | None:
+        """Like :meth:`find_table`, for the table's writer. It tidies up after a stopped run."""
+        if (found := self._found_as(name)) not in (name, None):
+            self._rename(found, name)
+        if table := self.find_table(name):
+            table.drop_hidden()
+        return table
+
     def table(self, name: str) -> Table:
         """The table of that name."""
         if table := self.find_table(name):
@@ -86,17 +94,18 @@ class Warehouse:
 
     def ref(self, name: str) -> str:
         """SQL that stands for a relation in a ``FROM`` clause, without technical columns."""
-        if table := self.find_table(name):
-            return f"({table.select_sql()})"
-        if not self._exists(name):
-            raise MissingRelationError(f"{self.database} has no table or view {name}")
-        # A view may lie over files that have landed since Spark last listed them.
-        self.spark.catalog.refreshTable(self.qualified(name))
-        return self.qualified(name)
+        table = self.find_table(name)
+        return f"({table.view_sql()})" if table else self.qualified(name)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
-        return self.spark.sql(f"SELECT * FROM {self.ref(name)}")
+        found = self._found_as(name)
+        if found is None:
+            raise MissingRelationError(f"{self.database} has no table or view {name}")
+        # Files may have landed, or another session may have rebuilt it, since Spark last looked.
+        self.spark.catalog.refreshTable(self.qualified(found))
+        table = self.find_table(name)
+        return table.read() if table else self.spark.table(self.qualified(found))
 
     def replace_table(
         self,
@@ -136,13 +145,14 @@ class Warehouse:
     def drop(self, name: str) -> None:
         """Unregister a table or view, with its helpers. A missing name is not an error."""
         self._supersede(name, lambda: self._unregister(name))
+        self._unregister(helper_name(name, "previous"))
         self._unregister(files_table_name(name))
 
     def swap_in(self, name: str, register: Callable[[str], None]) -> None:
         """Let ``register`` create a relation under a staging name, then give it the real one.
 
-        The relations are external, so renaming them touches no file. If a run stops between the
-        two renames, the next one to look at the name puts the previous relation back.
+        The relations are external, so renaming them touches no file. Between the two renames,
+        and after a run that stops there, readers are given the previous relation.
         """
         staged, retired = helper_name(name, "next"), helper_name(name, "previous")
         self._unregister(staged)
@@ -184,21 +194,20 @@ class Warehouse:
         recorded = description.get("table_properties", {}).get(STATE_PROPERTY)
         if recorded is None:
             return None
-        table = Table(self, name, TableState.from_property(recorded))
-        table.finish_commit()
-        return table
+        return Table(self, name, TableState.from_property(recorded), description["table_name"])
 
     def _exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def _found_as(self, name: str) -> str | None:
+        """The name that a relation is registered under, which differs in the middle of a swap."""
+        return next(filter(self._exists, (name, helper_name(name, "previous"))), None)
+
     def _describe(self, name: str) -> dict:
-        if not self._exists(name):
-            retired = helper_name(name, "previous")
-            if not self._exists(retired):
-                return {}
-            self._rename(retired, name)
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} AS JSON")
-        return json.loads(described.collect()[0][0])
+        if found := self._found_as(name):
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(found)} AS JSON")
+            return json.loads(described.collect()[0][0])
+        return {}
 
     def _keyword(self, name: str) -> str:
         listed = self.spark.catalog.getTable(self.qualified(name))

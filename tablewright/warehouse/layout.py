@@ -4,7 +4,7 @@ A partition is named by its folder, such as ``_batch=<id>/visit_day=2024-02-01``
 write that produced it, so a load adds and drops whole partitions and never edits one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,13 +105,13 @@ class Layout:
         }
         return rows.withColumns(folders) if folders else rows
 
-    def partition_name(self, batched: bool = True) -> Column:
-        """The name of the partition that a stored row lies in."""
-        parts = [
+    def partition_name_sql(self, batch: str | None = None) -> str:
+        """SQL for the name of a stored row's partition. ``batch`` stands in for a batch column."""
+        parts = [f"'{BATCH}=' || {literal(batch) if batch else BATCH}"] + [
             f"{literal(name + '=')} || coalesce(string({quoted(name)}), '{_NULL_FOLDER}')"
-            for name in [BATCH] * batched + self.folder_names
+            for name in self.folder_names
         ]
-        return F.expr(f"concat_ws('/', {', '.join(parts)})")
+        return f"concat_ws('/', {', '.join(parts)})"
 
     @staticmethod
     def partition_clause(partition: str) -> str:

@@ -17,11 +17,10 @@ from itertools import groupby
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.errors import ConstraintError
-from tablewright.sqltext import column, literal, quoted
+from tablewright.errors import ConcurrentWriteError, ConstraintError
+from tablewright.sqltext import column, literal, one_of, quoted
 from tablewright.warehouse.config import TableConfig
 from tablewright.warehouse.layout import (
     BATCH,
@@ -39,6 +38,10 @@ STATE_PROPERTY = "tablewright.state"
 TYPE_PROPERTY = "tablewright.table_type"
 
 
+def _new_id() -> str:
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class Mark:
     """The position of a load in an ordered feed, such as a load number or a stream's batch id.
@@ -59,7 +62,9 @@ class TableState:
         only_batch: set while the table is the output of one write and has no batch column.
         marks: the last position loaded from each feed.
         notes: bookkeeping of the operator that maintains the table.
-        adding, dropping: partitions of a committed load that may not be registered yet.
+        hidden: partitions that the catalog may list although they are not part of the table,
+            because their load is not committed yet or a committed load has dropped them.
+        version: changes with every build and load.
     """
 
     schema: StructType
@@ -67,8 +72,8 @@ class TableState:
     only_batch: str | None = None
     marks: dict = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
-    adding: Sequence[str] = ()
-    dropping: Sequence[str] = ()
+    hidden: Sequence[str] = ()
+    version: str = field(default_factory=_new_id)
 
     def to_property(self) -> str:
         # Spark masks property values that contain words like "url", so the JSON is stored as hex.
@@ -86,7 +91,7 @@ class TableState:
 class Table:
     """A handle on a stored table. It follows its own loads; reopen it to see anyone else's."""
 
-    def __init__(self, warehouse: Warehouse, name: str, state: TableState):
+    def __init__(self, warehouse: Warehouse, name: str, state: TableState, found_as: str = ""):
         self.warehouse = warehouse
         self.name = name
         self.state = state
@@ -94,15 +99,15 @@ class Table:
         self.config = state.config
         self.layout = Layout(state.schema, state.config)
         self._spark = warehouse.spark
-        self._qualified = warehouse.qualified(name)
+        self._qualified = warehouse.qualified(found_as or name)
 
     def partitions(self) -> list[str]:
         """The names of the table's partitions."""
-        sole = self.state.only_batch
+        sole, hidden = self.state.only_batch, set(self.state.hidden)
         if sole and not self.layout.folder_names:
             return [f"{BATCH}={sole}"]
-        listed = self._spark.sql(f"SHOW PARTITIONS {self._qualified}").collect()
-        return [f"{BATCH}={sole}/{row[0]}" if sole else row[0] for row in listed]
+        listed = (row[0] for row in self._spark.sql(f"SHOW PARTITIONS {self._qualified}").collect())
+        return [f"{BATCH}={sole}/{name}" if sole else name for name in listed if name not in hidden]
 
     def folder(self, write_id: str) -> str:
         """The folder that holds the partitions of one write."""
@@ -113,35 +118,32 @@ class Table:
         marks = self.state.marks
         return mark is not None and mark.feed in marks and mark.position <= marks[mark.feed]
 
-    def select_sql(self, *extra: str) -> str:
-        """A query for the table's own columns, followed by any extra expressions."""
-        return f"SELECT {', '.join([*self.layout.select_list(), *extra])} FROM {self._stored_sql()}"
+    def view_sql(self) -> str:
+        """A query for the table's own columns that stays right through later loads."""
+        stored = self._stored_sql(self.warehouse.qualified(self.name), hidden=())
+        return f"SELECT {', '.join(self.layout.select_list())} FROM {stored}"
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        return self._spark.sql(self.select_sql())
-
-    def read_with_file_paths(self, name: str) -> DataFrame:
-        """The table's rows, each with the path of its data file in the column ``name``."""
-        return self._spark.sql(self.select_sql(f"_metadata.file_path AS {quoted(name)}"))
+    def read(self, *extra: str) -> DataFrame:
+        """The table's rows, with any ``extra`` SQL expressions such as ``_metadata.file_path``."""
+        stored = self._stored_sql(self._qualified, self.state.hidden)
+        columns = ", ".join([*self.layout.select_list(), *extra])
+        return self._spark.sql(f"SELECT {columns} FROM {stored}")
 
     def read_partitions(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of some or all partitions, each with its partition's name in ``_partition``."""
-        rows = self._spark.sql(f"SELECT * FROM {self._stored_sql()}")
-        if self.state.only_batch:
-            rows = rows.withColumn(BATCH, F.lit(self.state.only_batch))
-        rows = rows.withColumn(PARTITION, self.layout.partition_name())
-        if partitions is not None:
-            rows = rows.where(f"{PARTITION} IN ({', '.join(map(literal, partitions)) or 'NULL'})")
-        return rows.selectExpr(*self.layout.select_list(), PARTITION)
-
-    def _stored_sql(self) -> str:
+        rows = self.read(f"{self.layout.partition_name_sql(self.state.only_batch)} AS {PARTITION}")
+        return rows if partitions is None else rows.where(one_of(PARTITION, partitions))
+
+    def _stored_sql(self, qualified: str, hidden: Sequence[str]) -> str:
+        folders = self._partition_columns()
+        if not folders:
+            return qualified
+        if hidden:
+            return f"{qualified} WHERE NOT {one_of(self.layout.partition_name_sql(), hidden)}"
         # Spark measures a partitioned table only when it prunes it, and otherwise assumes that it
         # is huge. A filter that keeps every partition gives joins the real size.
-        if folders := self._partition_columns():
-            first = quoted(folders[0])
-            return f"{self._qualified} WHERE {first} IS NULL OR string({first}) != ''"
-        return self._qualified
+        first = quoted(folders[0])
+        return f"{qualified} WHERE {first} IS NULL OR string({first}) != ''"
 
     def _partition_columns(self) -> list[str]:
         return ([] if self.state.only_batch else [BATCH]) + self.layout.folder_names
@@ -158,26 +160,35 @@ class Table:
         """Collect changes and publish them together when the block ends without an error."""
         with _discarded_on_failure(Load(self)) as load:
             yield load
-        marks = {**self.state.marks, mark.feed: mark.position} if mark else self.state.marks
-        state = replace(self.state, marks=marks, notes={**self.state.notes, **(notes or {})})
-        if state.only_batch:
+            current = self.warehouse.table_to_load(self.name)
+            if current is None or current.state.version != self.state.version:
+                raise ConcurrentWriteError(f"{self.name} was changed by another writer")
+        self._qualified, before = self.warehouse.qualified(self.name), current.state
+        after = replace(
+            before,
+            only_batch=None,
+            marks=before.marks | ({mark.feed: mark.position} if mark else {}),
+            notes=before.notes | (notes or {}),
+            version=_new_id(),
+        )
+        if before.only_batch:
             # The first load into a fully built table registers it anew, with a batch column.
             partitions = sorted(set(self.partitions()) - set(load.dropped)) + load.added
-            self.state = replace(state, only_batch=None)
+            self.state = after
             self.warehouse.swap_in(self.name, lambda staged: self._register(staged, partitions))
         else:
-            # This one statement commits the load. Whoever opens the table next can finish it.
-            self._record(replace(state, adding=load.added, dropping=load.dropped))
-            self.finish_commit()
+            self._record(replace(before, hidden=load.added))
+            self._add_partitions(self._qualified, load.added)
+            # This one statement commits the load: it shows what is new and hides what is dropped.
+            self._record(replace(after, hidden=load.dropped))
+            self.drop_hidden()
         self.release(load.dropped)
 
-    def finish_commit(self) -> None:
-        """Register the partitions of the last committed load, if that is still to be done."""
-        if self.state.adding or self.state.dropping:
-            self._add_partitions(self._qualified, self.state.adding)
-            if clauses := ", ".join(map(Layout.partition_clause, self.state.dropping)):
-                self._spark.sql(f"ALTER TABLE {self._qualified} DROP IF EXISTS {clauses}")
-            self._record(replace(self.state, adding=(), dropping=()))
+    def drop_hidden(self) -> None:
+        """Unregister the hidden partitions, which ends a commit or undoes a stopped one."""
+        if clauses := ", ".join(map(Layout.partition_clause, self.state.hidden)):
+            self._spark.sql(f"ALTER TABLE {self._qualified} DROP IF EXISTS {clauses}")
+            self._record(replace(self.state, hidden=()))
 
     def release(self, partitions: Sequence[str]) -> None:
         """Free the files of unregistered partitions, if it was this run that wrote them."""
@@ -283,7 +294,7 @@ class Load:
         self, new: DataFrame | None, kept: DataFrame | None = None, shuffled: bool = False
     ) -> Written:
         table, layout = self.table, self.table.layout
-        write_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        write_id = _new_id()
         folder = table.warehouse.files.create(table.folder(write_id))
         self._folders.append(folder)
 

@@ -58,6 +58,15 @@ def crash_at(spark: SparkSession, statement: str, occurrence: int = 1) -> Iterat
         yield
 
 
+@contextmanager
+def read_only(spark: SparkSession) -> Iterator[None]:
+    """Require that a block runs no statement that changes the catalog."""
+    with patch.object(spark, "sql", wraps=spark.sql) as run_sql:
+        yield
+    verbs = {call.args[0].split()[0] for call in run_sql.call_args_list}
+    assert verbs <= {"SELECT", "SHOW", "DESCRIBE"}
+
+
 def _frozen(value: object) -> object:
     return tuple(map(_frozen, value)) if isinstance(value, list | tuple) else value
 

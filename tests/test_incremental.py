@@ -19,11 +19,11 @@ from tablewright import (
     Warehouse,
     build_view,
 )
-from tablewright.errors import BadDataError, ConfigError, SchemaDriftError
+from tablewright.errors import BadDataError, ConcurrentWriteError, ConfigError, SchemaDriftError
 from tablewright.operators.gates import load_unless_drifted
 from tablewright.operators.incremental import last_deliveries, newer_than_stored
 from tablewright.operators.strategies import strategy_named
-from tests.support import bag, crash_at, data_files, failing
+from tests.support import bag, crash_at, data_files, failing, read_only
 
 SCHEMA = "k int, p string, v string"
 BY_P = TableConfig(partition_by="p")
@@ -171,9 +171,10 @@ def test_a_failed_load_changes_nothing(warehouse, frame, strategy):
     ("statement", "occurrence", "committed"),
     [
         ("SET TBLPROPERTIES", 1, False),
-        ("ADD IF NOT EXISTS", 1, True),
+        ("ADD IF NOT EXISTS", 1, False),
+        ("SET TBLPROPERTIES", 2, False),
         ("DROP IF EXISTS", 1, True),
-        ("SET TBLPROPERTIES", 2, True),
+        ("SET TBLPROPERTIES", 3, True),
     ],
 )
 def test_a_crash_during_a_commit_loses_and_doubles_nothing(
@@ -186,9 +187,21 @@ def test_a_crash_during_a_commit_loses_and_doubles_nothing(
         table.load(frame(SCHEMA, *batch), Mark("feed", 2))
 
     restarted = IncrementalTable(Warehouse(spark, warehouse.database), "t", DeleteInsert("k"))
-    assert bag(restarted.read()) == bag([old[1], *batch] if committed else old)
+    with read_only(spark):
+        assert bag(restarted.read()) == bag([old[1], *batch] if committed else old)
     restarted.load(frame(SCHEMA, *batch), Mark("feed", 2))
     assert bag(restarted.read()) == bag([old[1], *batch])
+    assert spark.table(warehouse.qualified("t")).count() == 3
+
+
+def test_a_load_is_discarded_if_another_writer_came_first(warehouse, frame):
+    table = IncrementalTable(warehouse, "t")
+    table.load(frame("n int", 1))
+    with pytest.raises(ConcurrentWriteError), warehouse.table("t").load() as slower:
+        slower.add(frame("n int", 2))
+        table.load(frame("n int", 3))
+    assert bag(table.read()) == bag([(1,), (3,)])
+    assert warehouse.unreferenced_folders("t") == []
 
 
 def test_a_feed_resumes_after_its_last_stored_load(warehouse, frame):

@@ -17,7 +17,7 @@ from tablewright import (
 )
 from tablewright.errors import ConfigError
 from tablewright.operators.tables import compact, delete_rows
-from tests.support import bag, crash_at, data_files
+from tests.support import bag, crash_at, data_files, read_only
 
 SCHEMA = "k int, p string, g string, n int"
 AGGREGATES = {
@@ -100,8 +100,13 @@ def test_a_rollup_catches_up_after_a_crash(spark, warehouse, frame):
     with crash_at(spark, "rollup_r` SET TBLPROPERTIES"):
         table.load(frame(SCHEMA, *LOADS[1]), Mark("feed", 2))
     restarted = Warehouse(spark, warehouse.database)
+    expected = recomputed(restarted.read("t"), "g")
     assert restarted.table("t").has_loaded(Mark("feed", 2))
-    assert bag(query_rollup(restarted, "t", "r")) == recomputed(restarted.read("t"), "g")
+    with read_only(spark):
+        assert bag(query_rollup(restarted, "t", "r")) == expected
+    IncrementalTable(restarted, "t").load(frame(SCHEMA, *LOADS[1]), Mark("feed", 2))
+    spoil(data_files(restarted.table("t").folder("")))
+    assert bag(query_rollup(restarted, "t", "r")) == expected
 
 
 def test_a_rebuild_replaces_the_rollups(spark, warehouse, frame):

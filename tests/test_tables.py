@@ -27,7 +27,16 @@ from tablewright.errors import (
 from tablewright.operators.gates import build_under_contract
 from tablewright.operators.hooks import Run, audit_row
 from tablewright.operators.tables import compact, delete_rows, update_rows
-from tests.support import bag, crash_at, data_files, failing, local_path, plan_of, settings
+from tests.support import (
+    bag,
+    crash_at,
+    data_files,
+    failing,
+    local_path,
+    plan_of,
+    read_only,
+    settings,
+)
 
 AWKWARD_TEXT = [None, "", " ", "a", "A", "a ", "007", "a/b", "a=b", "50%", "%20", "é", "é"]
 AWKWARD_TEXT += ["it's", "a,b", "..", "\n", "__HIVE_DEFAULT_PARTITION__", "${x}", "NULL", "🌿"]
@@ -79,7 +88,10 @@ def test_a_crash_while_swapping_leaves_one_whole_table(
     with crash_at(spark, statement, occurrence):
         build_table(warehouse, "t", frame("a int", 2))
     restarted = Warehouse(spark, warehouse.database)
-    assert restarted.read("t").collect() == [(survivor,)]
+    with read_only(spark):
+        assert restarted.read("t").collect() == [(survivor,)]
+    IncrementalTable(restarted, "t").load(frame("a int", 9))
+    assert bag(restarted.read("t")) == bag([(survivor,), (9,)])
     build_table(restarted, "t", frame("a int", 3))
     assert [t.name for t in spark.catalog.listTables(warehouse.database)] == ["t"]
 
