@@ -54,8 +54,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs(arguments: argparse.Namespace) -> int:
-    for name, job in sorted(all_jobs().items()):
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    print("\n".join(f"{name:32}{summaries[name]}" for name in sorted(summaries)))
     return 0
 
 

@@ -11,7 +11,7 @@ from tablewright.jobs.inputs import (
     read_input,
     row_count,
 )
-from tablewright.jobs.upserts import LAST_LOAD_OF_EACH_VISIT_SQL, UPSERT_VISITS
+from tablewright.jobs.upserts import BY_VISIT_WEEK, LAST_LOAD_OF_EACH_VISIT_SQL, UPSERT_VISITS
 from tablewright.plans import (
     DataTest,
     IncrementalModel,
@@ -44,7 +44,9 @@ def shop_project(data_dir: str, site_list: FileSource) -> Project:
     nodes = [
         Seed("site_seed", site_list, config=TableConfig(table_type="dimension")),
         ViewModel("member_view", "SELECT * FROM {{ members }}"),
-        IncrementalModel("visit_fact", _visit_fact, UPSERT_VISITS, batch_by="load_no"),
+        IncrementalModel(
+            "visit_fact", _visit_fact, UPSERT_VISITS, BY_VISIT_WEEK, batch_by="load_no"
+        ),
         SnapshotModel(
             "tier_history",
             "SELECT member_id, tier, extracted_at FROM {{ member_extracts }}",

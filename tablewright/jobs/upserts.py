@@ -13,6 +13,7 @@ from tablewright.session import side_by_side
 # A load is a filter on files that never change, so it need not be stored before it is applied.
 UPSERT_VISITS = DeleteInsert("visit_id", staging="view")
 BY_VISIT_DAY = TableConfig(partition_by="to_date(visited_at) AS visit_day")
+BY_VISIT_WEEK = TableConfig(partition_by="trunc(visited_at, 'week') AS visit_week")
 
 _VISIT_COLUMNS = ("record_id", "visit_id", "load_no", "visited_at", "status", "amount")
 
@@ -40,11 +41,12 @@ def loaded_table(
 def revenue_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load new visits and late corrections into the fact table, and report revenue from it.
 
-    A correction repeats its visit's id, so each load replaces the visits that it names. Revenue
-    is by month of the visit and status.
+    A correction repeats its visit's id, so each load replaces the visits that it names. Most
+    corrections are recent, so the table is partitioned by week and a load rewrites only the weeks
+    that it corrects. Revenue is by month of the visit and status.
     """
     visits = read_visits(spark, data_dir)
-    fact = loaded_table(visits, "visit_fact", UPSERT_VISITS).read()
+    fact = loaded_table(visits, "visit_fact", UPSERT_VISITS, BY_VISIT_WEEK).read()
     month = F.trunc("visited_at", "month").alias("visit_month")
     return fact.groupBy(month, "status").agg(row_count(), F.sum("amount").alias("revenue"))
 

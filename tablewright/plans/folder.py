@@ -28,8 +28,11 @@ _GENERIC_TESTS = ("not_null", "unique", "accepted_values", "relationships")
 def load_project(folder: str | Path, variables: Mapping[str, str] | None = None) -> Project:
     """Read a project folder. ``variables`` fill the ``$name`` places of its TOML file."""
     folder = Path(folder)
-    text = Template((folder / "project.toml").read_text("utf-8")).safe_substitute(variables or {})
-    settings = tomllib.loads(text)
+    try:
+        template = Template((folder / "project.toml").read_text("utf-8"))
+        settings = tomllib.loads(template.safe_substitute(variables or {}))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise ConfigError(f"cannot read the project in {folder}: {error}") from error
     if unknown := settings.keys() - {"inputs", "hooks", *_SECTIONS}:
         raise ConfigError(f"unknown sections in project.toml: {', '.join(sorted(unknown))}")
 
