@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.logic import equals
 from tablewright.operators.skew import balanced_join, repeat_rows
 from tablewright.sqltext import Names, column, name_list
 
@@ -53,5 +54,5 @@ def compare_columns(a: DataFrame, b: DataFrame, keys: Names, columns: Names) ->
     keys, columns = name_list(keys), name_list(columns)
     left = a.select(*map(column, keys + columns))
     right = b.select(*map(column, keys), F.struct(*map(column, columns)).alias("_other"))
-    same = (column(n).eqNullSafe(F.col("_other")[n]).alias(f"same_{n}") for n in columns)
+    same = (equals(name, F.col("_other")[name]).alias(f"same_{name}") for name in columns)
     return balanced_join(left, right, keys, "inner").select(*map(column, keys), *same)

@@ -39,8 +39,13 @@ def _sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_PRECISION)
 
 
+def _total_count(counts: Column) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
 _STATES = {
-    "count": _State(F.count, lambda state: F.coalesce(F.sum(state), F.lit(0))),
+    "count": _State(F.count, _total_count),
+    "count_if": _State(F.count_if, _total_count),
     "sum": _State(F.sum, F.sum),
     "min": _State(F.min, F.min),
     "max": _State(F.max, F.max),
@@ -49,10 +54,17 @@ _STATES = {
     "approx_count_distinct": _State(_sketch, F.hll_union_agg),
 }
 
+# These cannot be merged from partial results. Their argument becomes a further key of the stored
+# rollup, so each distinct value is one row and no row holds an unbounded set.
+_FROM_VALUES = {
+    "count_distinct": F.count_distinct,
+    "sum_distinct": F.sum_distinct,
+}
+
 
 def _state_columns(rollup: Rollup) -> dict[str, tuple[_State, str]]:
     """The stored state columns, each with its kind and the expression it aggregates."""
-    kinds = {"avg": ("sum", "count"), "count_distinct": ()}
+    kinds = {"avg": ("sum", "count"), **dict.fromkeys(_FROM_VALUES, ())}
     return {
         f"{name}__{kind}": (_STATES[kind], "1" if argument == "*" else argument)
         for name, (function, argument) in rollup.calls().items()
@@ -61,11 +73,11 @@ def _state_columns(rollup: Rollup) -> dict[str, tuple[_State, str]]:
 
 
 def _distinct_columns(rollup: Rollup) -> dict[str, str]:
-    """Exact distinct counts keep their values as extra keys, so no row holds an unbounded set."""
+    """The further keys of the stored rollup, each with its expression."""
     return {
         f"{name}__{function}": argument
         for name, (function, argument) in rollup.calls().items()
-        if function == "count_distinct"
+        if function in _FROM_VALUES
     }
 
 
@@ -106,8 +118,8 @@ def finish_states(states: DataFrame, rollup: Rollup, by: Names | None = None) ->
     results = []
     for name, (function, _) in rollup.calls().items():
         state = f"{name}__{function}"
-        if function == "count_distinct":
-            value = F.count_distinct(column(state))
+        if function in _FROM_VALUES:
+            value = _FROM_VALUES[function](column(state))
         elif function == "avg":
             value = F.try_divide(merged[f"{name}__sum"].cast("double"), merged[f"{name}__count"])
         elif function == "approx_count_distinct":

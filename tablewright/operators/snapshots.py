@@ -9,11 +9,12 @@ from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.errors import BadDataError, ConfigError, SchemaDriftError
 from tablewright.functions.dates import clock_literal, clock_text, clock_time
+from tablewright.functions.logic import equals
 from tablewright.operators.incremental import batches
 from tablewright.operators.rollups import refresh_rollups
 from tablewright.operators.skew import balanced_join
@@ -98,54 +99,47 @@ class Snapshot:
         timed = observations.withColumn(by, clock_time(by)).withColumnRenamed(by, "valid_from")
         seen = _one_row_each(timed, (*self.unique_key, "valid_from")).select("_row.*")
         seen = seen.withColumn("scd_id", F.lit(None).cast("string"))
-
-        # After repeats are gone a key has one row per extract at most, however frequent it was.
-        in_time = Window.partitionBy(*map(column, self.unique_key)).orderBy("valid_from", "scd_id")
         if table:
-            seen = seen.unionByName(_open_versions(table).drop("valid_to"))
-            stored = F.col("scd_id").isNotNull()
-            whole_key = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            open_since = F.max(F.when(stored, F.col("valid_from"))).over(whole_key)
-            stale = ~stored & (F.col("valid_from") <= open_since)
-            seen = seen.withColumn("_stale", stale.eqNullSafe(True)).where("NOT _stale")
+            seen = self._after_open_versions(seen, _open_versions(table))
 
         checked = F.struct(*map(column, self._checked(source)))
-        changed = ~checked.eqNullSafe(F.lag(checked).over(in_time))
+        changed = ~checked.eqNullSafe(F.lag(checked).over(self._timeline()))
         starts = seen.withColumn("_changed", changed).where("_changed")
         versions = starts.select(
             *map(column, source.columns),
             F.coalesce("scd_id", self._version_id(F.col("valid_from"))).alias("scd_id"),
             "valid_from",
-            F.lead("valid_from").over(in_time).alias("valid_to"),
+            F.lead("valid_from").over(self._timeline()).alias("valid_to"),
         )
         self._store(table, versions, mark)
 
+    def _timeline(self) -> WindowSpec:
+        # Once repeats are gone a key has one row per extract at most, however frequent it was.
+        return Window.partitionBy(*map(column, self.unique_key)).orderBy("valid_from")
+
+    def _after_open_versions(self, seen: DataFrame, current: DataFrame) -> DataFrame:
+        """The open versions, and the observations that are later than their key's."""
+        stored, start = F.col("scd_id").isNotNull(), F.col("valid_from")
+        whole = self._timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        both = seen.unionByName(current.drop("valid_to"))
+        both = both.withColumn("_open_since", F.max(F.when(stored, start)).over(whole))
+        open_since = F.col("_open_since")
+        return both.where(stored | open_since.isNull() | (start > open_since))
+
     def _take(self, source: DataFrame, moment: str, mark: Mark | None) -> None:
-        table = self._history_for(source)
-        if table and table.has_loaded(mark):
-            return
-        as_of = clock_literal(moment)
+        table, as_of = self._history_for(source), clock_literal(moment)
+        if table is None:
+            first = self._new_version(source, self._changed_at(as_of), as_of)
+            self._store(None, _rows_of(_one_row_each(source, self.unique_key), first), mark)
+        elif not table.has_loaded(mark):
+            self._store(table, self._next_versions(table, source, as_of), mark)
+
+    def _next_versions(self, table: Table, source: DataFrame, as_of: Column) -> DataFrame:
+        """The open versions, closed where they end, and the versions that the source starts."""
         keys = list(self.unique_key)
         rows = _one_row_each(source, keys)
         new, old = F.col("_row"), F.col("_open")
-        changed_at = clock_time(new[self.updated_at]) if self.updated_at else as_of
-
-        def version(start: Column) -> Column:
-            # A key that was closed and returns can start twice at one time; the run tells which.
-            identity = (start, as_of) if self.invalidate_hard_deletes else (start,)
-            fields = F.struct(
-                *(new[name].alias(name) for name in source.columns),
-                self._version_id(*identity).alias("scd_id"),
-                start.alias("valid_from"),
-                clock_time(F.lit(None)).alias("valid_to"),
-            )
-            return F.when(start.isNotNull(), fields)
-
-        if table is None:
-            self._store(None, _rows_of(rows, version(changed_at)), mark)
-            return
-
-        first_start = changed_at
+        first_start = changed_at = self._changed_at(as_of)
         if self.updated_at and self.invalidate_hard_deletes:
             closed = table.read().where(f"NOT {CURRENT}").select(*map(column, keys)).distinct()
             rows = rows.join(closed.withColumn("_known", F.lit(True)), keys, "left")
@@ -154,17 +148,31 @@ class Snapshot:
         if self.updated_at:
             supersedes = changed_at > old["valid_from"]
         else:
-            differences = (~new[name].eqNullSafe(old[name]) for name in self._checked(source))
+            differences = (~equals(new[name], old[name]) for name in self._checked(source))
             supersedes = reduce(operator.or_, differences)
 
         current = F.struct(*map(column, (*source.columns, *VERSION_COLUMNS))).alias("_open")
         paired = rows.join(_open_versions(table).select(*map(column, keys), current), keys, "full")
-        gone = as_of if self.invalidate_hard_deletes else F.lit(None)
         start = F.when(old.isNull(), first_start).when(new.isNotNull() & supersedes, changed_at)
-        paired = paired.withColumn("_start", start)
-        end = F.when(new.isNull(), gone).otherwise(F.col("_start"))
-        versions = _rows_of(paired, old.withField("valid_to", end), version(F.col("_start")))
-        self._store(table, versions, mark)
+        gone = new.isNull() & F.lit(self.invalidate_hard_deletes)
+        ended = old.withField("valid_to", F.when(gone, as_of).otherwise(F.col("_start")))
+        started = self._new_version(source, F.col("_start"), as_of)
+        return _rows_of(paired.withColumn("_start", start), ended, started)
+
+    def _changed_at(self, as_of: Column) -> Column:
+        return clock_time(F.col("_row")[self.updated_at]) if self.updated_at else as_of
+
+    def _new_version(self, source: DataFrame, start: Column, as_of: Column) -> Column:
+        """The version that ``_row`` opens at ``start``; null if ``start`` is."""
+        # A key that was closed and returns can start twice at one time; the run tells which.
+        identity = (start, as_of) if self.invalidate_hard_deletes else (start,)
+        fields = F.struct(
+            *(F.col("_row")[name].alias(name) for name in source.columns),
+            self._version_id(*identity).alias("scd_id"),
+            start.alias("valid_from"),
+            clock_time(F.lit(None)).alias("valid_to"),
+        )
+        return F.when(start.isNotNull(), fields)
 
     def _checked(self, source: DataFrame) -> tuple[str, ...]:
         return tuple(source.columns) if self.check_cols == ("all",) else self.check_cols

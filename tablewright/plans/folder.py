@@ -22,7 +22,7 @@ from tablewright.sources import CsvDialect, FileSource, PathColumn, SourceColumn
 from tablewright.warehouse import TableConfig
 
 _STRATEGY_SETTINGS = ("unique_key", "predicates", "partitions", "order_by", "staging")
-_GENERIC_TESTS = ("not_null", "unique", "accepted_values", "relationships")
+_GENERIC_TESTS = ("not_null", "unique", "accepted_values", "relationships", "fresh")
 
 
 def load_project(folder: str | Path, variables: Mapping[str, str] | None = None) -> Project:

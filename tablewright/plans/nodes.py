@@ -11,6 +11,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from tablewright.errors import ConfigError
 from tablewright.operators import checks
 from tablewright.operators.checks import Thresholds, stored_check
+from tablewright.operators.freshness import freshness
 from tablewright.operators.hooks import Hooks, Run
 from tablewright.operators.incremental import IncrementalTable
 from tablewright.operators.snapshots import Snapshot
@@ -133,6 +135,8 @@ class QueryNode(Node):
         frames = [this if name == THIS else context.rows(name) for name in names]
         if not isinstance(query, str):
             return query(*frames)
+        if THIS in names and this is None:
+            raise ConfigError(f"{self.name} may read {THIS} only in an incremental_query")
         if not names:
             return context.warehouse.spark.sql(query)
         pieces = _PLACEHOLDER.split(query)
@@ -329,6 +333,27 @@ class DataTest(QueryNode):
         query = partial(checks.relationships, name=column, field=field)
         return cls._generic(query, [model, to], column, options)
 
+    @classmethod
+    def fresh(
+        cls,
+        model: str,
+        loaded_at: str,
+        warn_after_hours: float | None = None,
+        error_after_hours: float | None = None,
+        **options,
+    ) -> DataTest:
+        """The newest row of a relation is not too old; see :func:`freshness`."""
+        warn_after, error_after = (
+            None if hours is None else timedelta(hours=hours)
+            for hours in (warn_after_hours, error_after_hours)
+        )
+        query = partial(
+            freshness, loaded_at=loaded_at, warn_after=warn_after, error_after=error_after
+        )
+        limits_passed = "max(CASE status WHEN 'warn' THEN 1 WHEN 'error' THEN 2 END)"
+        options["thresholds"] = Thresholds(limits_passed, warn_if=">= 1", error_if=">= 2")
+        return cls._generic(query, [model], loaded_at, options)
+
     @classmethod
     def _generic(cls, query: partial, reads: list[str], columns: Names, options: dict) -> DataTest:
         name = "_".join([query.func.__name__, reads[0], *name_list(columns)])

@@ -64,7 +64,7 @@ class Project:
             if unknown := set(node.parents()) - known:
                 raise ConfigError(f"{node.name} reads unknown {', '.join(sorted(unknown))}")
 
-        parents = {node.name: set(node.parents()) & self.nodes.keys() for node in nodes}
+        parents = {name: set() for name in self.inputs} | {n.name: set(n.parents()) for n in nodes}
         self._ancestors: dict[str, set[str]] = {}
         try:
             for name in TopologicalSorter(parents).static_order():
@@ -123,7 +123,7 @@ class Project:
                 chosen |= self._ancestors[name]
             if selector.endswith("+"):
                 chosen |= {other for other, above in self._ancestors.items() if name in above}
-        return chosen | self._tests_within(chosen) or set(self.nodes)
+        return self.nodes.keys() & (chosen | self._tests_within(chosen) if chosen else self.nodes)
 
     def _build(
         self, context: Context, names: set[str], threads: int, count_rows: bool

@@ -12,6 +12,9 @@ from tablewright.sqltext import Names, name_list
 TEXT_FORMATS = ("csv", "json")
 COLUMNAR_FORMATS = ("parquet", "orc")
 
+# The file name endings by which Spark recognises compressed text.
+_COMPRESSED_ENDINGS = {"gzip": ".gz", "bzip2": ".bz2", "deflate": ".deflate"}
+
 
 @dataclass(frozen=True)
 class SourceColumn:
@@ -102,8 +105,11 @@ class FileSource:
     """The files under a folder that match some patterns.
 
     Patterns match the whole relative path, and case matters. ``*`` stands for any text, slashes
-    included, and ``?`` for one character. Files are decompressed according to their extension.
-    As everywhere in Spark, names that start with a dot or an underscore are ignored.
+    included, and ``?`` for one character. As everywhere in Spark, names that start with a dot or
+    an underscore are ignored.
+
+    Text files are decompressed according to their name's ending, so plain and compressed ones may
+    be mixed. Naming a ``compression`` makes sure that the patterns allow no other ending.
 
     ``columns`` may be given as a mapping from names to types.
     """
@@ -115,6 +121,7 @@ class FileSource:
     exclude: Names = ()
     dialect: CsvDialect = CsvDialect()
     path_columns: Sequence[PathColumn] = ()
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         self.format = self.format.lower()
@@ -126,6 +133,10 @@ class FileSource:
             raise ConfigError(f"the format must be one of {TEXT_FORMATS + COLUMNAR_FORMATS}")
         if self.format != "csv" and any(isinstance(c.source, int) for c in self.columns):
             raise ConfigError("only CSV columns can be mapped by position")
+        if self.compression and self.format in TEXT_FORMATS:
+            ending = _COMPRESSED_ENDINGS.get(self.compression.lower())
+            if not (ending and all(pattern.endswith(ending) for pattern in self.patterns)):
+                raise ConfigError(f"compressed files must be named for it: {_COMPRESSED_ENDINGS}")
         names = [column.name.lower() for column in (*self.columns, *self.path_columns)]
         if len(set(names)) < len(names):
             raise ConfigError(f"column names repeat: {names}")

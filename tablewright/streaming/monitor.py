@@ -42,7 +42,7 @@ class StreamMonitor:
     def __post_init__(self) -> None:
         aggregates = {
             "row_count": "count(*)",
-            **{test: f"count(if({quoted(test)}, 1, NULL))" for test in self.tests},
+            **{test: f"count_if({quoted(test)})" for test in self.tests},
             "max_loaded_at": f"max({quoted(self.loaded_at)})",
         }
         self._totals = StreamRollup(self.warehouse, Rollup(self.name, aggregates, self.sources))

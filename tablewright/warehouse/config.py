@@ -19,11 +19,23 @@ CONSTRAINT_SUPPORT = {
     "foreign_key": "unsupported",
 }
 
-_AGGREGATE = re.compile(
-    r"(?is)(?P<function>count|sum|min|max|avg|bool_or|bool_and|approx_count_distinct)"
-    r"\s*\(\s*(?P<distinct>distinct\b)?(?P<argument>.+)\)"
+# The aggregates that a rollup can store.
+ROLLUP_FUNCTIONS = (
+    "count",
+    "count_if",
+    "sum",
+    "min",
+    "max",
+    "avg",
+    "bool_or",
+    "bool_and",
+    "approx_count_distinct",
+    "count_distinct",
+    "sum_distinct",
 )
 
+_CALL = re.compile(r"(?is)(?P<function>\w+)\s*\(\s*(?P<distinct>distinct\b)?(?P<argument>.+)\)")
+
 
 @dataclass
 class Constraint:
@@ -46,8 +58,8 @@ class Constraint:
 class Rollup:
     """Aggregates of a table that are stored by some keys and kept current through loads.
 
-    ``aggregates`` maps output names to ``count``, ``count(DISTINCT ...)``, ``sum``, ``min``,
-    ``max``, ``avg``, ``bool_or``, ``bool_and`` or ``approx_count_distinct`` of any expression.
+    ``aggregates`` maps output names to SQL such as ``sum(price * amount)`` or
+    ``count(DISTINCT member_id)``: one of ``ROLLUP_FUNCTIONS``, applied to any expression.
     A key is a column or ``expression AS name``; without keys the rollup covers the whole table.
     """
 
@@ -66,10 +78,10 @@ class Rollup:
         """The function and the argument of each aggregate, by output name."""
         calls = {}
         for name, text in self.aggregates.items():
-            call = _AGGREGATE.fullmatch(text.strip())
-            if not call or (call["distinct"] and call["function"].lower() != "count"):
+            call = _CALL.fullmatch(text.strip())
+            function = call and call["function"].lower() + ("_distinct" if call["distinct"] else "")
+            if function not in ROLLUP_FUNCTIONS:
                 raise ConfigError(f"rollup {self.name} cannot store {text!r}")
-            function = "count_distinct" if call["distinct"] else call["function"].lower()
             calls[name] = (function, call["argument"].strip())
         return calls
 

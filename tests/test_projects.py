@@ -65,6 +65,17 @@ def test_failures_skip_their_dependents_and_nothing_else(warehouse, inputs):
         report.raise_errors()
 
 
+@pytest.mark.parametrize(
+    ("limits", "expected"),
+    [((3, 4), ["pass", "success"]), ((1, 3), ["warn", "success"]), ((0, 1), ["fail", "skipped"])],
+)
+def test_a_stale_input_holds_back_the_models_that_read_it(warehouse, limits, expected):
+    inputs = {"raw": "(SELECT localtimestamp() - INTERVAL 2 HOURS AS at)"}
+    nodes = [ViewModel("v", EVERYTHING), DataTest.fresh("raw", "at", *limits)]
+    report = Project(nodes, inputs).build(warehouse, select="+v")
+    assert list(statuses(report).values()) == expected
+
+
 def test_ephemeral_models_are_inlined_into_tables_and_views(warehouse, inputs):
     nodes = [
         Ephemeral("base", "SELECT * FROM {{ raw }} WHERE v RLIKE 'a{1}' -- only a"),

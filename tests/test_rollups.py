@@ -29,6 +29,8 @@ AGGREGATES = {
     "mean": "avg(n)",
     "keys": "count(DISTINCT k)",
     "numbers": "count(distinct n)",
+    "once_each": "sum(DISTINCT n)",
+    "big": "count_if(n > 5)",
     "any_big": "bool_or(n > 5)",
     "all_big": "bool_and(n > 5)",
 }
@@ -127,7 +129,7 @@ def test_sketches_stay_small_and_count_overlaps_once(spark, warehouse):
     assert states.agg(F.max(F.length("members__approx_count_distinct"))).first()[0] < 17_000
 
 
-@pytest.mark.parametrize("aggregates", [{}, {"m": "median(n)"}, {"s": "sum(DISTINCT n)"}])
+@pytest.mark.parametrize("aggregates", [{}, {"m": "median(n)"}, {"s": "avg(DISTINCT n)"}])
 def test_aggregates_that_cannot_be_merged_are_refused(aggregates):
     with pytest.raises(ConfigError):
         Rollup("r", aggregates, "g")

@@ -359,6 +359,7 @@ def test_an_archive_cannot_write_outside_its_folder(frame, tmp_path, path):
     [
         lambda: FileSource("x", columns={"a": None}),
         lambda: FileSource("x", "avro"),
+        lambda: FileSource("x", patterns="*.csv", compression="gzip"),
         lambda: FileSource("x", columns=COLUMNS, path_columns=[PathColumn("ID", "int", "(.)")]),
         lambda: PathColumn("a", "int"),
         lambda: PathColumn("a", regex="(.)"),
