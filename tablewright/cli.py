@@ -5,6 +5,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tablewright.errors import ConfigError
 from tablewright.jobs import all_jobs
 from tablewright.plans import load_project
@@ -37,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of the raw Parquet tables")
     run.add_argument("--output", help="a new folder for the result; by default some rows are shown")
+    run.add_argument("--database", help="a lasting database, for the jobs that can resume in one")
     run.set_defaults(command=_run_job)
 
     build = commands.add_parser("build", help="build a project folder")
@@ -53,6 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _lasting(spark: SparkSession, database: str, location: str | None = None) -> Warehouse:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("this session has no metastore, so the next run will not find its tables")
+    return Warehouse(spark, database, location)
+
+
 def _list_jobs(arguments: argparse.Namespace) -> int:
     summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
     print("\n".join(f"{name:32}{summaries[name]}" for name in sorted(summaries)))
@@ -60,7 +69,12 @@ def _list_jobs(arguments: argparse.Namespace) -> int:
 
 
 def _run_job(arguments: argparse.Namespace) -> int:
-    result = all_jobs()[arguments.job](get_session(arguments.cores), arguments.data)
+    job = all_jobs()[arguments.job]
+    if arguments.database and "warehouse" not in inspect.signature(job).parameters:
+        raise ConfigError(f"{arguments.job} does not take a database")
+    spark = get_session(arguments.cores)
+    options = {"warehouse": _lasting(spark, arguments.database)} if arguments.database else {}
+    result = job(spark, arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -76,10 +90,8 @@ def _build_project(arguments: argparse.Namespace) -> int:
     if arguments.dry_run:
         report = project.dry_run(spark, arguments.threads)
     else:
-        if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            log.warning("this session has no metastore, so the next run will not find its tables")
         report = project.build(
-            Warehouse(spark, arguments.database, arguments.location),
+            _lasting(spark, arguments.database, arguments.location),
             select=arguments.select,
             full_refresh=arguments.full_refresh,
             threads=arguments.threads,

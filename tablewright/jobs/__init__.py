@@ -1,7 +1,8 @@
 """The warehouse jobs of a network of shop sites, written with the library.
 
 A job is a function of a session and the folder that holds the raw Parquet tables. It returns a
-DataFrame. A job that stores something does so in a fresh warehouse in the shared folder.
+DataFrame. A job that stores something does so in a fresh warehouse in the shared folder. The two
+main jobs, ``revenue_after_corrections`` and ``project_build``, can also keep a lasting one current.
 
 Where SQL can state a job's result, a constant named after the job says the same for DuckDB, over
 the raw tables. The tests compare the two.
@@ -24,7 +25,7 @@ def all_jobs() -> dict[str, Job]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if inspect.getfullargspec(function).args == ["spark", "data_dir"]
     }
 
 

@@ -65,17 +65,20 @@ def shop_project(data_dir: str, site_list: FileSource) -> Project:
     return Project(nodes, inputs={name: input_relation(data_dir, name) for name in raw_tables})
 
 
-def project_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_build(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Build the seed, view, fact table, history and marts in order, and report on each node.
 
     Unknown sites only warn. A member without an email fails its test, so the member mart, which
-    feeds mailings, is skipped.
+    feeds mailings, is skipped. In a ``warehouse`` that earlier runs have used, the build resumes.
     """
     sites = read_input(spark, data_dir, "sites")
     folder = shared_folder(spark, "seeds")
     export_csv(sites, folder)
     site_list = FileSource(folder, "csv", dict(sites.dtypes), "*.csv", dialect=EXPORT_DIALECT)
-    report = shop_project(data_dir, site_list).build(Warehouse.fresh(spark), count_rows=True)
+    project = shop_project(data_dir, site_list)
+    report = project.build(warehouse or Warehouse.fresh(spark), count_rows=True)
     return report.raise_errors().to_frame()
 
 

@@ -68,7 +68,8 @@ FROM ({PAYMENT_LINES_SQL}) GROUP BY ALL
 
 def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a stream of visits to daily partitions, each arriving row exactly once."""
-    log = IncrementalTable(Warehouse.fresh(spark), "visit_log", config=BY_VISIT_DAY)
+    warehouse = Warehouse.fresh(spark)
+    log = IncrementalTable(warehouse, "visit_log", config=BY_VISIT_DAY, compact_after=32)
     _stream_in_waves(read_visits(spark, data_dir), "load_no", log.load)
     return log.read().select("record_id", "visit_id", "visit_day", "status", "amount")
 
@@ -81,7 +82,7 @@ SELECT record_id, visit_id, visited_at::DATE AS visit_day, status, amount FROM v
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last delivered version of each visit current from a stream."""
     newest = KeepNewest("visit_id", order_by=["loaded_at", "record_id"])
-    fact = IncrementalTable(Warehouse.fresh(spark), "visit_fact", newest)
+    fact = IncrementalTable(Warehouse.fresh(spark), "visit_fact", newest, compact_after=32)
     columns = ("visit_id", "record_id", "loaded_at", "status", "amount", "load_no")
     _stream_in_waves(read_visits(spark, data_dir, columns), "load_no", fact.load)
     return fact.read().drop("load_no")

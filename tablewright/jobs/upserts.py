@@ -38,17 +38,22 @@ def loaded_table(
     return table
 
 
-def revenue_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_after_corrections(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load new visits and late corrections into the fact table, and report revenue from it.
 
     A correction repeats its visit's id, so each load replaces the visits that it names. Most
     corrections are recent, so the table is partitioned by week and a load rewrites only the weeks
     that it corrects. Revenue is by month of the visit and status.
+
+    In a ``warehouse`` that earlier runs have used, only the loads that are new are applied.
     """
-    visits = read_visits(spark, data_dir)
-    fact = loaded_table(visits, "visit_fact", UPSERT_VISITS, BY_VISIT_WEEK).read()
+    warehouse = warehouse or Warehouse.fresh(spark)
+    fact = IncrementalTable(warehouse, "visit_fact", UPSERT_VISITS, BY_VISIT_WEEK)
+    fact.load_all(read_visits(spark, data_dir), by="load_no")
     month = F.trunc("visited_at", "month").alias("visit_month")
-    return fact.groupBy(month, "status").agg(row_count(), F.sum("amount").alias("revenue"))
+    return fact.read().groupBy(month, "status").agg(row_count(), F.sum("amount").alias("revenue"))
 
 
 REVENUE_AFTER_CORRECTIONS_SQL = f"""

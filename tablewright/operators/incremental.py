@@ -11,6 +11,7 @@ from tablewright.errors import BadDataError, ConfigError, SchemaDriftError
 from tablewright.operators.rollups import refresh_rollups
 from tablewright.operators.skew import balanced_join
 from tablewright.operators.strategies import Append, Strategy
+from tablewright.operators.tables import compact
 from tablewright.schemas import SchemaDifference, check_contract, compare_schemas
 from tablewright.sqltext import column
 from tablewright.storage import materialize, scratch_folder
@@ -26,13 +27,18 @@ _MAX_BATCHES = 100_000
 
 @dataclass
 class IncrementalTable:
-    """A table that takes batches by one strategy. Each batch is applied whole or not at all."""
+    """A table that takes batches by one strategy. Each batch is applied whole or not at all.
+
+    A table that a stream feeds should set ``compact_after``: small batches are then merged
+    whenever that many have gathered in a partition.
+    """
 
     warehouse: Warehouse
     name: str
     strategy: Strategy = field(default_factory=Append)
     config: TableConfig = field(default_factory=TableConfig)
     on_schema_change: str = "ignore"
+    compact_after: int | None = None
 
     def __post_init__(self) -> None:
         if self.on_schema_change not in SCHEMA_CHANGE_SETTINGS:
@@ -82,6 +88,8 @@ class IncrementalTable:
             table = self._create(rows_for(None), mark)
         elif not table.has_loaded(mark):
             self._apply(table, rows_for(table), mark)
+        if self.compact_after:
+            compact(table, self.compact_after)
         refresh_rollups(table)
         return incremental
 

@@ -19,7 +19,9 @@ from tablewright.operators.incremental import batches
 from tablewright.operators.rollups import refresh_rollups
 from tablewright.operators.skew import balanced_join
 from tablewright.schemas import compare_schemas
+from tablewright.sizing import is_small
 from tablewright.sqltext import Names, column, name_list
+from tablewright.storage import materialize, scratch_folder
 from tablewright.warehouse import Mark, Table, TableConfig, Warehouse
 from tablewright.warehouse.guards import refusal, refusals_as
 
@@ -99,19 +101,32 @@ class Snapshot:
         timed = observations.withColumn(by, clock_time(by)).withColumnRenamed(by, "valid_from")
         seen = _one_row_each(timed, (*self.unique_key, "valid_from")).select("_row.*")
         seen = seen.withColumn("scd_id", F.lit(None).cast("string"))
-        if table:
-            seen = self._after_open_versions(seen, _open_versions(table))
+        if table is None:
+            self._store(None, self._versions_among(seen, source), mark)
+            return
 
+        current = _open_versions(table)
+        untouched = current.limit(0)
+        with scratch_folder(self.warehouse.spark) as scratch:
+            if is_small(observations) and not is_small(current):
+                # The open versions that a small batch does not name are kept without a shuffle.
+                seen = materialize(seen, scratch)
+                untouched = balanced_join(current, seen, self.unique_key, "left_anti")
+                current = balanced_join(current, seen, self.unique_key, "left_semi")
+            versions = self._versions_among(self._after_open_versions(seen, current), source)
+            self._store(table, versions.unionByName(untouched), mark)
+
+    def _versions_among(self, seen: DataFrame, source: DataFrame) -> DataFrame:
+        """The rows that differ from their key's previous one, each valid until the next such."""
         checked = F.struct(*map(column, self._checked(source)))
         changed = ~checked.eqNullSafe(F.lag(checked).over(self._timeline()))
         starts = seen.withColumn("_changed", changed).where("_changed")
-        versions = starts.select(
+        return starts.select(
             *map(column, source.columns),
             F.coalesce("scd_id", self._version_id(F.col("valid_from"))).alias("scd_id"),
             "valid_from",
             F.lead("valid_from").over(self._timeline()).alias("valid_to"),
         )
-        self._store(table, versions, mark)
 
     def _timeline(self) -> WindowSpec:
         # Once repeats are gone a key has one row per extract at most, however frequent it was.

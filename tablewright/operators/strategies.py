@@ -190,10 +190,16 @@ class KeepNewest(Strategy):
     def apply(self, load: Load, batch: DataFrame) -> None:
         keys = self.unique_key
         stored = load.table.read().select(*map(column, keys), self._version().alias("_stored"))
-        # Both sides have one row per key, so this join cannot be skewed.
-        paired = self.initial_rows(batch).join(stored, list(keys), "left")
-        newer = paired.where(F.col("_stored").isNull() | (self._version() > F.col("_stored")))
-        DeleteInsert(keys).apply(load, newer)
+        newest = self.initial_rows(batch)
+        with scratch_folder(batch.sparkSession) as scratch:
+            if is_small(batch) and not is_small(stored):
+                # A small batch, as a stream brings, must not make all stored keys be shuffled.
+                newest = materialize(newest, scratch)
+                stored = balanced_join(stored, newest, keys, "left_semi")
+            # Both sides have one row per key, so this join cannot be skewed.
+            paired = newest.join(stored, list(keys), "left")
+            is_newer = F.col("_stored").isNull() | (self._version() > F.col("_stored"))
+            DeleteInsert(keys).apply(load, paired.where(is_newer))
 
 
 def strategy_named(

@@ -72,15 +72,22 @@ def delete_rows(table: Table, where: Column) -> None:
     refresh_rollups(table)
 
 
-def compact(table: Table, min_batches: int = 2) -> None:
+def compact(table: Table, min_batches: int = 2, max_bytes: int | None = 2**30) -> None:
     """Merge the batches of each partition value that has gathered at least ``min_batches``.
 
-    Frequent small loads leave many small files whose index ranges overlap. Compaction restores
-    the layout of a full build and changes no row.
+    Frequent small loads leave many small files whose index ranges overlap. Batches larger than
+    ``max_bytes`` are left alone, so the cost follows the recent loads and not the table. With None
+    the table gets the layout of a full build again. No row changes.
     """
-    partitions = table.partitions()
-    batch_counts = Counter(map(values_of, partitions))
-    scattered = [p for p in partitions if batch_counts[values_of(p)] >= min_batches]
+
+    def crowded(partitions: list[str]) -> list[str]:
+        batch_counts = Counter(map(values_of, partitions))
+        return [p for p in partitions if batch_counts[values_of(p)] >= min_batches]
+
+    scattered = crowded(table.partitions())
+    if max_bytes is not None:
+        size = table.warehouse.files.size
+        scattered = crowded([p for p in scattered if size(table.location(p)) <= max_bytes])
     if scattered:
         with table.load() as load:
             load.add(table.read_partitions(scattered))

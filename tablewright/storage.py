@@ -42,6 +42,11 @@ class FileSystem:
         found = (status.getPath().toString() for status in system.globStatus(path) or ())
         return sorted("/".join(location.split("/")[-depth:]) for location in found)
 
+    def size(self, folder: str) -> int:
+        """The bytes in all files under a folder."""
+        system, path = self._resolve(folder)
+        return system.getContentSummary(path).getLength()
+
     def create(self, folder: str) -> str:
         """Make a folder that did not exist before; :meth:`release` may later remove it."""
         system, path = self._resolve(folder)

@@ -113,6 +113,10 @@ class Table:
         """The folder that holds the partitions of one write."""
         return f"{self.warehouse.location}/{self.name.lower()}/{write_id}"
 
+    def location(self, partition: str) -> str:
+        """The folder that holds the files of one partition."""
+        return f"{self.folder(write_of(partition))}/{partition}"
+
     def has_loaded(self, mark: Mark | None) -> bool:
         """Whether the load with this mark, or a later one of its feed, is already stored."""
         marks = self.state.marks
@@ -209,15 +213,12 @@ class Table:
         self._spark.sql(f"ALTER TABLE {self._qualified} SET TBLPROPERTIES ({state.to_property()})")
         self.state = state
 
-    def _location(self, partition: str) -> str:
-        return literal(f"{self.folder(write_of(partition))}/{partition}")
-
     def _register(self, qualified: str, partitions: Sequence[str]) -> None:
         schema = self.layout.stored_schema(batched=not self.state.only_batch)
         if folders := ", ".join(map(quoted, self._partition_columns())):
             placement = f"PARTITIONED BY ({folders}) LOCATION {literal(self.folder(''))}"
         else:
-            placement = f"LOCATION {self._location(partitions[0])}"
+            placement = f"LOCATION {literal(self.location(partitions[0]))}"
         self._spark.sql(
             f"CREATE TABLE {qualified} ({schema.toDDL()}) USING parquet {placement} "
             f"COMMENT {literal(self.config.description)} TBLPROPERTIES ("
@@ -229,7 +230,7 @@ class Table:
     def _add_partitions(self, qualified: str, partitions: Sequence[str]) -> None:
         clauses = [
             f"{Layout.partition_clause(values_of(p) if self.state.only_batch else p)} "
-            f"LOCATION {self._location(p)}"
+            f"LOCATION {literal(self.location(p))}"
             for p in partitions
         ]
         if clauses:

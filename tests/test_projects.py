@@ -7,6 +7,9 @@ import pytest
 from tablewright import DeleteInsert, Hooks, TableConfig, Thresholds, Warehouse, build_table
 from tablewright.cli import main
 from tablewright.errors import ConfigError, ContractError
+from tablewright.jobs import equivalent_sql
+from tablewright.jobs.project import project_build
+from tablewright.jobs.upserts import revenue_after_corrections
 from tablewright.operators.hooks import audit_row
 from tablewright.operators.incremental import newer_than_stored
 from tablewright.plans import (
@@ -23,7 +26,7 @@ from tablewright.plans import (
     load_project,
 )
 from tablewright.sources import FileSource
-from tests.support import bag, crash_at
+from tests.support import assert_matches_sql, bag, crash_at
 
 EXAMPLE = str(Path(__file__).parents[1] / "examples" / "shop")
 EVERYTHING = "SELECT * FROM {{ raw }}"
@@ -116,6 +119,14 @@ def test_a_stopped_build_ends_with_the_same_tables(spark, warehouse, inputs):
     assert bag(warehouse.read("mart")) == bag(warehouse.read("raw"))
 
 
+@pytest.mark.parametrize("job", [revenue_after_corrections, project_build])
+def test_the_main_jobs_resume_after_a_stop(spark, warehouse, data_dir, job):
+    with crash_at(spark, "`visit_fact` SET TBLPROPERTIES", occurrence=5):
+        job(spark, data_dir, warehouse=warehouse)
+    result = job(spark, data_dir, warehouse=Warehouse(spark, warehouse.database))
+    assert_matches_sql(result, equivalent_sql(job), data_dir)
+
+
 def test_sources_and_seeds_refresh_by_their_own_rules(warehouse, tmp_path):
     source = FileSource(str(tmp_path), columns={"n": "int"})
     project = Project([ExternalSource("e", source), CopiedSource("c", source), Seed("s", source)])

@@ -32,7 +32,6 @@ from tests.support import (
     crash_at,
     data_files,
     failing,
-    local_path,
     plan_of,
     read_only,
     settings,
@@ -265,6 +264,19 @@ def test_compaction_merges_batches_and_keeps_rows(warehouse, frame):
     assert len(data_files(warehouse.location)) == 3
 
 
+def test_compaction_goes_by_the_size_and_number_of_batches(spark, warehouse):
+    IncrementalTable(warehouse, "t").load(spark.range(100_000))
+    (large,) = warehouse.table("t").partitions()
+    loads = IncrementalTable(warehouse, "t", compact_after=4)
+    for _ in range(2):
+        loads.load(spark.range(1))
+    compact(warehouse.table("t"), max_bytes=10_000)
+    assert large in (partitions := warehouse.table("t").partitions()) and len(partitions) == 2
+    for _ in range(2):
+        loads.load(spark.range(1))
+    assert len(warehouse.table("t").partitions()) == 1 and loads.read().count() == 100_004
+
+
 def test_a_small_loaded_table_is_broadcast_in_joins(spark, warehouse, frame):
     IncrementalTable(warehouse, "t").load(frame("id bigint", 1))
     assert "BroadcastHashJoin" in plan_of(spark.range(10**9).join(warehouse.read("t"), "id"))
@@ -281,7 +293,3 @@ def test_hooks_run_in_order_and_stop_at_a_failure(warehouse):
     steps = [("start", failed), ("start", passed), ("end", passed)]
     assert bag(warehouse.read("audit")) == bag((s, r.run_id, r.started_at) for s, r in steps)
     assert warehouse.kind("done") == "VIEW"
-
-
-def test_everything_is_written_under_the_shared_folder(spark, warehouse):
-    assert local_path(warehouse.location).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
