@@ -25,7 +25,8 @@ def all_jobs() -> dict[str, Job]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if inspect.getfullargspec(function).args == ["spark", "data_dir"]
+        if not name.startswith("_")
+        and inspect.getfullargspec(function).args == ["spark", "data_dir"]
     }
 
 

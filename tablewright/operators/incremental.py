@@ -4,8 +4,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, IntegralType, TimestampType
 
 from tablewright.errors import BadDataError, ConfigError, SchemaDriftError
 from tablewright.operators.rollups import refresh_rollups
@@ -129,17 +130,18 @@ def batches(feed: DataFrame, by: str) -> Iterator[tuple[Mark | None, DataFrame]]
     An empty feed gives one empty batch without a mark, so that its table is still created.
     """
     kind = feed.select(column(by)).schema[0].dataType
-    loads = feed.select(column(by)).distinct().select(column(by), column(by).cast("string"))
-    found = loads.orderBy(column(by)).take(_MAX_BATCHES + 1)
+    if isinstance(kind, FractionalType):
+        raise ConfigError(f"batches need whole numbers, times or text in {by}")
+    ordered = feed.select(column(by)).distinct().orderBy(column(by))
+    found = ordered.select(_as_position(column(by), kind)).take(_MAX_BATCHES + 1)
     if len(found) > _MAX_BATCHES:
         raise ConfigError(f"{by} has more than {_MAX_BATCHES} values; load by a coarser column")
     if not found:
         yield None, feed
-    for value, text in found:
-        if value is None:
+    for (position,) in found:
+        if position is None:
             raise BadDataError(f"rows with a null {by} belong to no batch")
-        mark = Mark(by, value if isinstance(value, int) else text)
-        yield mark, feed.where(column(by) == F.lit(text).cast(kind))
+        yield Mark(by, position), feed.where(column(by) == _from_position(position, kind))
 
 
 def newer_than_stored(source: DataFrame, stored: DataFrame | None, by: str) -> DataFrame:
@@ -149,9 +151,22 @@ def newer_than_stored(source: DataFrame, stored: DataFrame | None, by: str) -> D
     """
     if stored is None:
         return source
-    newest = stored.agg(F.max(column(by)).alias("mark"))
-    (text,) = newest.select(F.col("mark").cast("string")).first()
-    return source.where(column(by) > F.lit(text).cast(newest.schema["mark"].dataType))
+    kind = stored.select(column(by)).schema[0].dataType
+    (newest,) = stored.agg(_as_position(F.max(column(by)), kind)).first()
+    return source.where(column(by) > _from_position(newest, kind))
+
+
+def _as_position(value: Column, kind: DataType) -> Column:
+    """A value as a whole number or text, which no time zone changes on its way through Python."""
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(value)
+    return value if isinstance(kind, IntegralType) else value.cast("string")
+
+
+def _from_position(position: int | str | None, kind: DataType) -> Column:
+    if isinstance(kind, TimestampType):
+        return F.timestamp_micros(F.lit(position).cast("bigint"))
+    return F.lit(position).cast(kind)
 
 
 @contextmanager

@@ -79,7 +79,7 @@ class Snapshot:
 
     def take_all(self, extracts: DataFrame, by: str) -> None:
         """Take one snapshot per full extract, in ascending order of the extract time ``by``."""
-        for mark, extract in batches(extracts, by):
+        for mark, extract in batches(extracts.withColumn(by, clock_time(by)), by):
             if mark:
                 self.take(extract.drop(by), mark.position)
             elif self.warehouse.find_table(self.name) is None:

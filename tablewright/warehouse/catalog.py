@@ -1,6 +1,7 @@
 """A warehouse: one database in Spark's catalog, with its tables and views."""
 
 import json
+import re
 from collections.abc import Callable
 from urllib.parse import unquote
 
@@ -44,8 +45,9 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.files = FileSystem(spark)
-        placement = f" LOCATION {literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{placement}")
+        if not spark.catalog.databaseExists(quoted(database)):
+            placement = f" LOCATION {literal(location)}" if location else ""
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{placement}")
         self.location = unquote(spark.catalog.getDatabase(quoted(database)).locationUri).rstrip("/")
 
     @classmethod
@@ -79,11 +81,15 @@ class Warehouse:
         return self._open(name, self._describe(name))
 
     def table_to_load(self, name: str) -> Table | None:
-        """Like :meth:`find_table`, for the table's writer. It tidies up after a stopped run."""
-        if (found := self._found_as(name)) not in (name, None):
+        """The table for its writer, tidied up after any stopped run; None if missing or a view."""
+        if (found := self._found_as(name)) is None:
+            return None
+        if found != name:
             self._rename(found, name)
         if table := self.find_table(name):
             table.drop_hidden()
+        elif self.kind(name) == "TABLE":
+            raise ConfigError(f"{name} is another tool's table; only a full build may replace it")
         return table
 
     def table(self, name: str) -> Table:
@@ -99,13 +105,13 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
-        found = self._found_as(name)
-        if found is None:
+        if table := self.find_table(name):
+            return table.read()
+        if (found := self._found_as(name)) is None:
             raise MissingRelationError(f"{self.database} has no table or view {name}")
-        # Files may have landed, or another session may have rebuilt it, since Spark last looked.
+        # Files may have landed under a view since Spark last listed them.
         self.spark.catalog.refreshTable(self.qualified(found))
-        table = self.find_table(name)
-        return table.read() if table else self.spark.table(self.qualified(found))
+        return self.spark.table(self.qualified(found))
 
     def replace_table(
         self,
@@ -121,6 +127,8 @@ class Warehouse:
 
         ``batched`` gives the table its batch column at once, because loads will follow.
         """
+        if not re.fullmatch(r"\w+", name, re.ASCII):
+            raise ConfigError(f"table name {name!r} must be letters, digits and underscores")
         config = config or TableConfig()
         check_contract(name, rows.schema, config.contract)
         if config.contract:

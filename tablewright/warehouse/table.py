@@ -100,6 +100,7 @@ class Table:
         self.layout = Layout(state.schema, state.config)
         self._spark = warehouse.spark
         self._qualified = warehouse.qualified(found_as or name)
+        self._may_be_cached = bool(found_as)
 
     def partitions(self) -> list[str]:
         """The names of the table's partitions."""
@@ -129,6 +130,10 @@ class Table:
 
     def read(self, *extra: str) -> DataFrame:
         """The table's rows, with any ``extra`` SQL expressions such as ``_metadata.file_path``."""
+        if self._may_be_cached:
+            # Another session may have rebuilt the table since this one last resolved its name.
+            self._spark.catalog.refreshTable(self._qualified)
+            self._may_be_cached = False
         stored = self._stored_sql(self._qualified, self.state.hidden)
         columns = ", ".join([*self.layout.select_list(), *extra])
         return self._spark.sql(f"SELECT {columns} FROM {stored}")

@@ -23,7 +23,7 @@ from tablewright.errors import BadDataError, ConcurrentWriteError, ConfigError,
 from tablewright.operators.gates import load_unless_drifted
 from tablewright.operators.incremental import last_deliveries, newer_than_stored
 from tablewright.operators.strategies import strategy_named
-from tests.support import bag, crash_at, data_files, failing, read_only
+from tests.support import bag, crash_at, data_files, failing, read_only, settings
 
 SCHEMA = "k int, p string, v string"
 BY_P = TableConfig(partition_by="p")
@@ -214,6 +214,23 @@ def test_a_feed_resumes_after_its_last_stored_load(warehouse, frame):
         table.load_all(frame(SCHEMA, (None, "", ""), (12, "", "")), "k")
 
 
+def test_instants_in_a_repeated_hour_are_told_apart(spark, warehouse):
+    twice = spark.sql("SELECT timestamp('2024-11-03 0' || id || ':30:00Z') AS at FROM range(5, 7)")
+    table = IncrementalTable(warehouse, "t")
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        table.load_all(twice, "at")
+        table.run(partial(newer_than_stored, twice, by="at"))
+    assert table.read().count() == table.read().distinct().count() == 2
+
+
+def test_a_load_does_not_replace_the_table_of_another_tool(warehouse, frame, tmp_path):
+    frame("n int", 1).write.saveAsTable(warehouse.qualified("t"), path=str(tmp_path / "theirs"))
+    with pytest.raises(ConfigError, match="another tool"):
+        IncrementalTable(warehouse, "t").load(frame("n int", 2))
+    IncrementalTable(warehouse, "t").load(frame("n int", 2), full_refresh=True)
+    assert data_files(str(tmp_path))
+
+
 def test_a_model_is_told_which_kind_of_run_it_is_in(warehouse, frame):
     table = IncrementalTable(warehouse, "t")
 

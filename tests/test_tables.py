@@ -126,6 +126,19 @@ def test_files_of_an_earlier_run_are_reported_and_never_removed(spark, warehouse
     assert data_files(unused) == earlier
 
 
+def test_a_rebuild_by_another_session_is_seen(spark, warehouse, frame):
+    build_table(warehouse, "t", frame("id bigint", 7))
+    assert warehouse.read("t").collect() == [(7,)]
+    other = spark.newSession()
+    build_table(Warehouse(other, warehouse.database), "t", other.range(1))
+    assert warehouse.read("t").collect() == [(0,)]
+
+
+def test_a_table_name_cannot_lead_out_of_the_warehouse(warehouse, frame):
+    with pytest.raises(ConfigError, match="letters"):
+        build_table(warehouse, "../t", frame("a int", 1))
+
+
 def test_a_managed_table_of_another_tool_is_not_replaced(spark, warehouse, frame):
     frame("a int", 1).write.saveAsTable(warehouse.qualified("theirs"))
     with pytest.raises(ConfigError, match="managed"):
