@@ -24,28 +24,11 @@ from tablewright.jobs.inputs import (
 )
 from tablewright.jobs.upserts import loaded_table
 from tablewright.operators.incremental import batches, newer_than_stored
-from tablewright.operators.strategies import strategy_named
 from tablewright.session import report_frame
 
 BY_STATE = TableConfig(partition_by="state")
 
 
-def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each load of visits. Columns match by name, and the unique key removes nothing."""
-    columns = ("record_id", "visit_id", "load_no", "channel", "status", "amount", "tags")
-    visits = read_visits(spark, data_dir, columns)
-    strategy = strategy_named("append", unique_key="visit_id")
-    log = IncrementalTable(Warehouse.fresh(spark), "visit_log", strategy)
-    for position, (mark, batch) in enumerate(batches(visits, "load_no")):
-        log.load(batch.select(*reversed(batch.columns)) if position else batch, mark)
-    return log.read()
-
-
-INCREMENTAL_APPEND_SQL = """
-SELECT record_id, visit_id, load_no, channel, status, amount, tags FROM visits
-"""
-
-
 def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a model after every load: in full at first, then for rows above its high-water mark.
 

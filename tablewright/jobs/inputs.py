@@ -95,10 +95,12 @@ def load_no_of(mark: Mark | None) -> Column:
 def consecutive_ranges(values: DataFrame, name: str, count: int = 3) -> Iterator[Column]:
     """Conditions that cut a column of load numbers, extract times or files into ascending ranges.
 
-    There are ``count`` ranges if the column has that many values, and always at least one.
+    There are ``count`` ranges if the column has that many values, and together they cover every
+    row. The cuts are picked from a bounded, evenly spread choice of the values.
     """
     value, kind = column(name), values.schema[name].dataType
-    ordered = values.select(value).distinct().orderBy(value).select(value.cast("string")).collect()
+    choice = values.select(value).distinct().orderBy(F.xxhash64(value)).limit(100 * count)
+    ordered = choice.orderBy(value).select(value.cast("string")).collect()
     starts = sorted({len(ordered) * part // count for part in range(1, count)} - {0})
     remaining = F.lit(True)
     for start in starts:
