@@ -6,7 +6,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from tablewright.errors import BadDataError, ConfigError
 from tablewright.operators.skew import balanced_join
@@ -44,6 +44,13 @@ def list_files(spark: SparkSession, source: FileSource) -> DataFrame:
     return named.where(WANTED).selectExpr(f"{FILE} AS file_path", "path")
 
 
+def _schema_in(spark: SparkSession, source: FileSource, files: DataFrame) -> StructType:
+    """The columns that some of a source's Parquet, ORC or JSON files have between them."""
+    paths = [row.path for row in files.collect()]
+    reader = spark.read.options(mergeSchema=True, mode="DROPMALFORMED")
+    return reader.load(paths, source.format).schema if paths else StructType()
+
+
 def read_raw(
     spark: SparkSession, source: FileSource, reader: DataFrameReader | DataStreamReader
 ) -> DataFrame:
@@ -51,8 +58,10 @@ def read_raw(
     reader = reader.options(**listing_options(source), **source.line_options)
     content = ["*"]
     if source.format in COLUMNAR_FORMATS:
-        reader = reader.format(source.format).option("mergeSchema", True)
-        reader = reader.schema(columnar_schema(source)) if source.columns else reader
+        schema = columnar_schema(source) or _schema_in(spark, source, list_files(spark, source))
+        if not schema:
+            raise ConfigError(f"no file in {source.location} tells the columns")
+        reader = reader.format(source.format).schema(schema)
     elif source.is_multiline:
         fields = [f"_{position}" for position in range(_record_width(spark, source))]
         reader = reader.format("csv").options(**_multiline_options(source))
@@ -101,14 +110,15 @@ class ColumnarBatch:
 
     def _require_columns(self) -> None:
         spark, source = self._raw.sparkSession, self._source
-        if list_files(spark, source).isEmpty():
-            return
-        files = spark.read.load(
-            source.location, source.format, mergeSchema=True, **listing_options(source)
-        )
-        found = {name.lower() for name in files.columns}
-        wanted = (declared.source or declared.name for declared in source.columns)
-        if missing := [name for name in wanted if name.lower() not in found]:
+        wanted = [declared.source or declared.name for declared in source.columns]
+
+        def missing_from(files: DataFrame) -> list[str]:
+            found = {name.lower() for name in _schema_in(spark, source, files).names}
+            return [name for name in wanted if found and name.lower() not in found]
+
+        # One file usually settles it, without a look at all the others.
+        files = list_files(spark, source)
+        if missing_from(files.limit(1)) and (missing := missing_from(files)):
             raise BadDataError(f"the files have no column {', '.join(missing)}")
 
     def rows(self) -> DataFrame:
@@ -191,8 +201,8 @@ class TextBatch:
         if source.columns:
             return source.columns
         if source.format == "json":
-            options = listing_options(source) | {"mode": "DROPMALFORMED"}
-            schema = self._raw.sparkSession.read.load(source.location, "json", **options).schema
+            spark = self._raw.sparkSession
+            schema = _schema_in(spark, source, list_files(spark, source))
             found = {field.name: field.dataType for field in schema}
         elif source.has_header:
             places = self._headers.select(F.posexplode("_names")).where("col != ''").groupBy("col")

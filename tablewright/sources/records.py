@@ -122,6 +122,10 @@ def json_steps(columns: Sequence[SourceColumn]) -> Steps:
         else:
             value = f"try_cast({member} AS {kind.simpleString()})"
         fits = matches_sql(f"_shape_{index}", _json_shape(kind))
+        if isinstance(kind, T.ArrayType) and not isinstance(kind.elementType, T.StringType):
+            # The cast would quietly turn an element that does not fit into null.
+            as_text = f"try_cast({member} AS array<string>)"
+            fits += f" AND size(array_compact({value})) = size(array_compact({as_text}))"
         values.append(f"CASE WHEN {fits} THEN {value} END AS _value_{index}")
         presence.append(f"_shape_{index} != 'VOID'")
 

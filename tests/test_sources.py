@@ -167,7 +167,8 @@ def test_json_lines_must_be_one_object_with_the_declared_types(spark, warehouse,
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_typed_files_are_copied_whole_or_by_mapping(warehouse, frame, tmp_path, file_format):
     frame("a bigint, b string", (1, "x"), (2, None)).write.save(str(tmp_path / "in"), file_format)
-    source = FileSource(str(tmp_path / "in"), file_format)
+    frame("c int", 3).write.save(str(tmp_path / "other"), file_format)
+    source = FileSource(str(tmp_path), file_format, patterns="in/*")
     CopyInto(warehouse, "whole", source, where="a > 1", error_table="e").run()
     assert warehouse.read("whole").collect() == [(2, None)]
 
@@ -177,7 +178,23 @@ def test_typed_files_are_copied_whole_or_by_mapping(warehouse, frame, tmp_path,
         with pytest.raises(BadDataError, match="no column c"):
             CopyInto(warehouse, "mapped", mapped).run()
     CopyInto(warehouse, "mapped", mapped, allow_column_mismatch=True).run()
-    assert bag(warehouse.read("mapped")) == bag([("x", None), ("?", None)])
+    stage_external(warehouse, "in_place", mapped)
+    for name in ("mapped", "in_place"):
+        assert bag(warehouse.read(name)) == bag([("x", None), ("?", None)])
+
+
+def test_json_values_and_array_elements_must_fit_their_types(spark, land):
+    good = '{"ns": [1, null], "day": "2024-02-29", "price": 2, "ok": true}'
+    bad = ['{"ns": [1, 99999999999]}', '{"day": "2023-02-29"}', '{"price": 1e9}', '{"ok": 1}']
+    columns = {"ns": "array(int)", "day": "date", "price": "decimal(5,2)", "ok": "boolean"}
+    source = FileSource(land({"a.json": [good, "", *bad]}, "\r\n"), "json", columns)
+    assert scan(spark, source).collect() == [([1, None], date(2024, 2, 29), 2, True)]
+
+
+def test_a_very_wide_file_is_loaded(warehouse, land):
+    header, row = (",".join(f"{prefix}{n}" for n in range(150)) for prefix in ("c.", ""))
+    CopyInto(warehouse, "t", FileSource(land({"a.csv": [header, row]}))).run()
+    assert warehouse.read("t").collect() == [tuple(range(150))]
 
 
 def test_each_header_maps_its_own_file(warehouse, land, both_plans):
