@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tablewright.errors import ConfigError
 from tablewright.jobs import all_jobs
 from tablewright.plans import load_project
-from tablewright.session import apply_scan_defaults, get_session
+from tablewright.session import apply_load_defaults, get_session
 from tablewright.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,7 @@ def _build_project(arguments: argparse.Namespace) -> int:
     variables = {name: value for name, _, value in (pair.partition("=") for pair in arguments.var)}
     project = load_project(arguments.project, variables)
     spark = get_session(arguments.cores)
-    apply_scan_defaults(spark)
+    apply_load_defaults(spark)
     if arguments.dry_run:
         report = project.dry_run(spark, arguments.threads)
     else:

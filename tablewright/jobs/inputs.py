@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.session import apply_scan_defaults
+from tablewright.session import apply_load_defaults
 from tablewright.sqltext import column, quoted
 from tablewright.warehouse import Mark
 
@@ -64,7 +64,7 @@ FACT_COLUMNS = (
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table, in a session that is tuned for reading it."""
-    apply_scan_defaults(spark)
+    apply_load_defaults(spark)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 

@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
-
 
 def get_session(local_cores: int | None = None) -> SparkSession:
     """The session that ``spark-submit`` configured, or a local one with that many cores."""
@@ -27,14 +24,16 @@ def get_session(local_cores: int | None = None) -> SparkSession:
     return builder.getOrCreate()
 
 
-def apply_scan_defaults(spark: SparkSession) -> None:
-    """Tune file scans for loading batch by batch, wherever the user has not chosen a setting."""
+def apply_load_defaults(spark: SparkSession) -> None:
+    """Tune task sizes for loading batch by batch, wherever the user has not chosen a setting."""
     context = spark.sparkContext
     # Otherwise listing a partitioned table starts one task for every folder.
-    defaults = {_LISTING_TASKS: context.defaultParallelism}
+    listing_tasks = context.defaultParallelism
+    defaults = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
     if context.master.startswith("local"):
-        # What one machine loads in a batch fits in a split or two, which would leave cores idle.
-        defaults[_SPLIT_SIZE] = "16m"
+        # What one machine loads in a batch fits in a task or two, which would leave cores idle.
+        defaults["spark.sql.files.maxPartitionBytes"] = "16m"
+        defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "16m"
     for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)

@@ -197,6 +197,14 @@ def test_a_primary_index_sorts_files_and_splits_a_hot_value(spark, warehouse):
     assert sum(map(len, files)) == 3000 and max(map(len, files)) < 1000
 
 
+def test_a_hot_partition_is_written_by_several_tasks_but_not_by_all(spark, warehouse, large_plans):
+    rows = spark.range(0, 64_000, 1, 64).selectExpr("int(id < 100) AS p", "id")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        build_table(warehouse, "t", rows, TableConfig(partition_by="p"))
+    folders = [path.parent.name for path in data_files(warehouse.location)]
+    assert 3 <= folders.count("p=0") <= 8 and folders.count("p=1") == 1
+
+
 @pytest.mark.parametrize(
     "config",
     [
