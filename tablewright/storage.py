@@ -3,11 +3,13 @@
 Paths go through Spark's own Hadoop configuration, so every scheme that Spark can write works.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,15 +87,34 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
 
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="tablewright-")
+
+
+def _shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster names for intermediate data. One machine can do without."""
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ConfigError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return (root or _single_machine_root()).rstrip("/")
+
+
 def shared_folder(spark: SparkSession, label: str) -> str:
     """A fresh path under the shared folder that the cluster names for intermediate data."""
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ConfigError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/tablewright/{label}_{uuid.uuid4().hex[:12]}"
+    return f"{_shared_root(spark)}/tablewright/{label}_{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Evaluate rows once into the shared folder, for a result that outlives the call.
+
+    The copy belongs to the returned frame. With ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    Spark removes it as soon as nothing refers to that frame.
+    """
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
