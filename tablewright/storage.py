@@ -108,8 +108,8 @@ def shared_folder(spark: SparkSession, label: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Evaluate rows once into the shared folder, for a result that outlives the call.
 
-    The copy belongs to the returned frame. With ``spark.cleaner.referenceTracking.cleanCheckpoints``
-    Spark removes it as soon as nothing refers to that frame.
+    The copy belongs to the returned frame. Spark removes it once nothing refers to that frame, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
