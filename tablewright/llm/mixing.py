@@ -18,7 +18,7 @@ from tablewright.errors import ConfigError
 from tablewright.llm.frames import unwrapped
 from tablewright.operators.skew import balanced_join
 from tablewright.sqltext import column
-from tablewright.storage import checkpointed
+from tablewright.storage import checkpointed, materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -103,13 +103,13 @@ def _plan(
     # The root of a source's documents bounds both the size of its shards and their number.
     shard_docs = F.greatest(F.sqrt(F.count("*")), F.lit(_LEAST_SHARD_DOCS))
     counts = rows.groupBy("source").agg(F.ceil(F.count("*") / shard_docs).alias("shards"))
-    rows = balanced_join(rows, checkpointed(counts), ["source"], "inner")
+    rows = balanced_join(rows, materialize(counts), ["source"], "inner")
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("order", "size"), "shards"))
     shards = checkpointed(rows.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")))
 
     sources = shards.groupBy("source").agg(F.sum("shard_size").alias("source_size"))
     targets = _targets(sources.withColumn("weight", _weight(weights)), volume, max_epochs)
-    quotas = checkpointed(_quotas(shards, targets, max_epochs, block_tokens))
+    quotas = materialize(_quotas(shards, targets, max_epochs, block_tokens))
     return _select_blocks(rows.join(quotas, ["source", "shard"]), seed)
 
 
