@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.arrays import Ragged, bounds_of, changes, owners, per_text, scramble
 from tablewright.llm.frames import Store
 from tablewright.llm.set_join import CELL_WEIGHT, SetJoin
-from tablewright.llm.words import WORD_BASE, sorted_sets, split_words
+from tablewright.llm.words import WORD_BASE, Words, sorted_sets
 from tablewright.operators.skew import balanced_join
 from tablewright.sqltext import column
 
@@ -58,12 +58,12 @@ class SpotRules:
 
     @cached_property
     def _word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(pa.array([self.anchors, self.fillers]))
+        words = Words(pa.array([self.anchors, self.fillers]))
         return words.hashes[: words.bounds[1]], words.hashes
 
     def signatures(self, texts: pa.Array) -> Ragged:
         """The sorted set of signatures of each text."""
-        words = split_words(texts)
+        words = Words(texts)
         owner, hashes = owners(words.bounds), pa.array(words.hashes)
         is_anchor, is_common = (
             pc.is_in(hashes, pa.array(listed)).to_numpy(zero_copy_only=False)

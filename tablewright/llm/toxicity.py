@@ -1,13 +1,13 @@
 """Toxic passages, found as maximum-scoring segments of word scores.
 
-Each word scores its log-odds of toxic against clean documents under a Dirichlet prior (Monroe,
-Colaresi and Quinn). One linear scan finds all maximal segments of a text (Ruzzo and Tompa). In
-clean text the best segment scores follow an extreme-value law (Karlin and Altschul), which says how
-many segments as good are expected by chance in a text of that length. The surprise of all
-significant segments is added up and calibrated to a probability.
+A word scores the log-odds, toxic against clean and under a Dirichlet prior, of itself or of its most
+telling stem (Monroe, Colaresi and Quinn). One linear scan finds all maximal segments of a text
+(Ruzzo and Tompa). In clean text the best segment scores follow an extreme-value law (Karlin and
+Altschul), which says how many segments as good are expected by chance in a text of that length. The
+surprise of all significant segments is added up and calibrated to a probability.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -20,9 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
-from tablewright.llm.arrays import changes, owners, per_text, to_lists, to_structs
+from tablewright.llm.arrays import chunk_slices, owners, per_text, scramble, to_lists, to_structs
 from tablewright.llm.frames import sample_by_label, stored_steps, unwrapped
-from tablewright.llm.words import WORD_BASE, split_words
+from tablewright.llm.jaccard import Banding
+from tablewright.llm.words import Words, ngram_sets
+
+# The forms of a word are itself and its stems of these lengths, which its inflections share.
+_STEM_LENGTHS = range(3, 11)
+
+# One text gives at most so many sightings of a form, so that a long one cannot dominate.
+_SIGHTINGS_PER_TEXT = 4
+
+# Examples that agree in one of these MinHashes are taken for near copies.
+_COPY_TEST = Banding(bands=3, rows=1)
 
 _SEGMENT = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 _SCAN = "n_words long, segments array<struct<start: long, end: long, score: double>>"
@@ -63,6 +73,22 @@ def maximal_segments(rises: Iterable[tuple[float, float]]) -> list[Segment]:
     return segments
 
 
+class WordRule(NamedTuple):
+    """How sightings become scores; see :func:`fit_toxicity`."""
+
+    toxic_prior: float
+    clean_prior: float
+    caution: float
+    margin: float
+    gap_cost: float
+
+    def score[Counts](self, toxic: Counts, clean: Counts, log: Callable = np.log) -> Counts:
+        """The cautious log-odds of forms with these sightings, as arrays or as columns."""
+        toxic, clean = toxic + self.toxic_prior, clean + self.clean_prior
+        log_odds = log(toxic / self.toxic_prior) - log(clean / self.clean_prior)
+        return log_odds - self.caution * (1 / toxic + 1 / clean) ** 0.5 - self.margin
+
+
 class ChanceModel(NamedTuple):
     """Clean text has ``rate * exp(-decay * s)`` segments per word that score ``s`` or more."""
 
@@ -74,9 +100,8 @@ class ChanceModel(NamedTuple):
 class ToxicityModel:
     """A scorer made by :func:`fit_toxicity`."""
 
-    words: np.ndarray
-    word_scores: np.ndarray
-    gap_cost: float
+    lexicon: pa.Table
+    rule: WordRule
     chance: ChanceModel
     significance: float
     slope: float
@@ -94,7 +119,7 @@ class ToxicityModel:
         A null or empty text has no passages, and so the same score as any text without them. Where
         extending a segment would only tie with it, the shorter one is reported.
         """
-        scan = _scan("text", self.words, self.word_scores, self.gap_cost)
+        scan = _scan(self.lexicon, self.rule)
         scanned = docs.select(F.struct("*").alias("row"), scan.alias("scan"))
         odds = self.slope * _evidence(F.col("passages")) + self.intercept
         scored = (
@@ -110,118 +135,126 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 16_000,
-    max_words: int = 100_000,
-    prior: float = 10.0,
+    max_forms: int = 100_000,
+    prior: float = 3.0,
     caution: float = 2.5,
+    margin: float = 0.4,
     gap_cost: float = 0.02,
     significance: float = 0.1,
 ) -> ToxicityModel:
     """Learn from the ``text`` of those ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1.
 
     The fit uses a sample of about ``max_examples`` labelled documents at most, half of each kind,
-    and keeps the ``max_words`` most telling words. The Dirichlet prior gives each word ``prior``
-    sightings that favour neither kind. A word scores its log-odds less ``caution`` standard errors
-    if that is positive; every other word costs ``gap_cost``. A passage is significant if fewer than
-    ``significance`` as good are expected by chance.
-
-    Null labels, ids and texts teach nothing. An id that is labelled both ways is toxic. Repeated
-    rows count once. Without toxic examples no text is predicted to be toxic.
+    and keeps the ``max_forms`` most telling words and stems. The Dirichlet prior gives each of them
+    ``prior`` sightings that favour neither kind. From their log-odds go ``caution`` standard
+    errors, and a ``margin`` for the kinds' differences in topic and language. A word scores what is
+    left if that is positive, and otherwise costs ``gap_cost``. A passage is significant if fewer
+    than ``significance`` as good are expected by chance.
+
+    Null labels and ids, and texts without words, teach nothing. An id that is labelled both ways is
+    toxic. Copies count once. Without toxic examples no text is predicted to be toxic.
     """
     if min(prior, gap_cost, significance) <= 0:
         raise ConfigError("the prior, the gap cost and the significance must be positive")
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
     sample, fractions = sample_by_label(verdicts, "doc_id", max_examples)
     with stored_steps(docs.sparkSession) as store:
-        texts = docs.select("doc_id", "text").where(F.isnotnull("text"))
-        examples = store(texts.join(F.broadcast(sample), "doc_id").drop("doc_id").distinct())
-        lexicon = _lexicon(store(_sightings(examples)), prior, caution, max_words)
-        words, scores = lexicon["word"].to_numpy(), lexicon["score"].to_numpy()
+        texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+        examples = store(_without_near_copies(texts.join(F.broadcast(sample), "doc_id")))
+        counted = examples.mapInArrow(_count_sightings, "form long, toxic long, clean long")
+        totals = (F.sum(kind).alias(kind) for kind in ("toxic", "clean"))
+        sightings = store(counted.groupBy("form").agg(*totals))
+
+        sizes = [(size or 0) + 1 for size in sightings.agg(F.sum("toxic"), F.sum("clean")).first()]
+        rule = WordRule(*(prior * size / sum(sizes) for size in sizes), caution, margin, gap_cost)
+        fewest_clean = F.greatest(F.col("clean") - _SIGHTINGS_PER_TEXT, F.lit(0))
+        at_best = rule.score(F.col("toxic"), fewest_clean, F.log)
+        telling = sightings.where(at_best > 0).orderBy(at_best.desc(), "form")
+        lexicon = telling.limit(max_forms).toArrow().combine_chunks()
 
-        # For calibration each example is scored as if it had not been counted.
         clean, toxic = (
-            examples.where(F.col("label") == label).select(
-                "label", _scan("text", words, lexicon[name].to_numpy(), gap_cost).alias("scan")
-            )
-            for label, name in ((False, "without_clean"), (True, "without_toxic"))
+            examples.where(is_kind).select("label", _scan(lexicon, rule, kind).alias("scan"))
+            for is_kind, kind in (("NOT label", "clean"), ("label", "toxic"))
         )
         scans = store(clean.unionByName(toxic))
-        chance = _fit_chance(scans.where(~F.col("label")))
+        chance = _fit_chance(scans.where("NOT label"))
         evidence = _evidence(_passages(chance, significance)).alias("evidence")
         observed = scans.select("label", evidence).toArrow()
-    return ToxicityModel(
-        words, scores, gap_cost, chance, significance, *_calibrate(observed, fractions)
-    )
+    return ToxicityModel(lexicon, rule, chance, significance, *_calibrate(observed, fractions))
 
 
-def _sightings(examples: DataFrame) -> DataFrame:
-    """For each word, how many toxic and clean examples have it between new neighbours.
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Thin out groups of copies, whose harmless words would otherwise look like evidence."""
 
-    Counting documents keeps one long text from dominating. Asking for new neighbours keeps near
-    copies and quotations from counting as fresh evidence.
-    """
-    uses = per_text("text", _words_in_context, "array<struct<word: long, context: long>>")
-    return (
-        examples.select("label", F.xxhash64("text").alias("example"), uses.alias("uses"))
-        .select("label", "example", F.inline_outer("uses"))
-        .groupBy("label", "word", "context")
-        .agg(F.min("example").alias("example"))
-        .select("label", "word", "example")
-        .distinct()
-        .groupBy("word")
-        .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
-        .where(F.isnotnull("word"))
-    )
+    def minhashes(texts: pa.Array) -> pa.Array:
+        hashes, bounds = _COPY_TEST.band_hashes(*ngram_sets(texts, 5))
+        return to_lists(hashes.view(np.int64), bounds)
 
+    rows = examples.withColumn("hashes", per_text("text", minhashes, "array<long>"))
+    for band in range(_COPY_TEST.bands):
+        first = F.min(F.struct("text", "hashes")).alias("first")
+        rows = rows.groupBy("label", F.get("hashes", band)).agg(first).select("label", "first.*")
+    return rows.where(F.size("hashes") > 0).drop("hashes")
 
-def _words_in_context(texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
-    follows = ~changes(owners(words.bounds))
-    before, after = np.roll(words.hashes, 1) * follows, np.roll(words.hashes * follows, -1)
-    context = (before * WORD_BASE + after).view(np.int64)
-    return to_lists(to_structs(word=words.hashes.view(np.int64), context=context), words.bounds)
 
+def _forms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all forms of all words, and the number of the word that each belongs to."""
+    long_enough = [np.flatnonzero(words.lengths >= length) for length in _STEM_LENGTHS]
+    forms = np.concatenate([~words.hashes, *map(words.stems, long_enough, _STEM_LENGTHS)])
+    return forms.view(np.int64), np.concatenate([np.arange(len(words.hashes)), *long_enough])
 
-def _lexicon(sightings: DataFrame, prior: float, caution: float, max_words: int) -> pa.Table:
-    """The telling words with their scores, also with one sighting of either kind left out."""
-    totals = [(total or 0) + 1 for total in sightings.agg(F.sum("toxic"), F.sum("clean")).first()]
-    toxic_prior, clean_prior = (prior * total / sum(totals) for total in totals)
 
-    def score(fewer_toxic: int, fewer_clean: int) -> Column:
-        toxic = F.greatest(F.col("toxic") - fewer_toxic, F.lit(0)) + toxic_prior
-        clean = F.greatest(F.col("clean") - fewer_clean, F.lit(0)) + clean_prior
-        log_odds = F.log(toxic / toxic_prior) - F.log(clean / clean_prior)
-        return log_odds - caution * F.sqrt(1 / toxic + 1 / clean)
+def _sightings(forms: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each use of a form, the sightings of it that its text gives; and each first use."""
+    pairs = forms + scramble(texts).view(np.int64)
+    _, firsts, pair, uses = np.unique_all(pairs)
+    return np.minimum(uses, _SIGHTINGS_PER_TEXT)[pair], firsts
 
-    scored = sightings.select(
-        "word",
-        score(0, 0).alias("score"),
-        score(1, 0).alias("without_toxic"),
-        score(0, 1).alias("without_clean"),
-    )
-    telling = scored.where("without_clean > 0").orderBy(F.desc("score"), "word")
-    return telling.limit(max_words).toArrow()
+
+def _count_sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in chunk_slices(batch["text"]):
+            words = Words(batch["text"][rows])
+            forms, word = _forms(words)
+            texts = owners(words.bounds)[word]
+            counts, firsts = _sightings(forms, texts)
+            toxic = counts * batch["label"][rows].to_numpy(zero_copy_only=False)[texts]
+            columns = {"form": forms, "toxic": toxic, "clean": counts - toxic}
+            yield pa.record_batch(columns).take(firsts)
+
+
+def _scan(lexicon: pa.Table, rule: WordRule, counted_as: str | None = None) -> Column:
+    """The words and segments of ``text``. An example is scored as if it had not been counted."""
+    return per_text("text", partial(_scan_texts, lexicon, rule, counted_as), _SCAN)
 
 
-def _scan(text: str, words: np.ndarray, scores: np.ndarray, gap_cost: float) -> Column:
-    compute = partial(_scan_texts, pa.array(words[scores > 0]), scores[scores > 0], gap_cost)
-    return per_text(text, compute, _SCAN)
+def _word_scores(
+    lexicon: pa.Table, rule: WordRule, counted_as: str | None, words: Words
+) -> np.ndarray:
+    """The best score among each word's forms, or 0 if none is positive."""
+    forms, word = _forms(words)
+    entry = pc.index_in(forms, lexicon["form"]).fill_null(-1).to_numpy()
+    forms, word, entry = forms[entry >= 0], word[entry >= 0], entry[entry >= 0]
+    counts = {kind: lexicon[kind].to_numpy()[entry] for kind in ("toxic", "clean")}
+    if counted_as:
+        counts[counted_as] -= _sightings(forms, owners(words.bounds)[word])[0]
+    scores = np.zeros(len(words.hashes))
+    np.maximum.at(scores, word, rule.score(**counts))
+    return scores
 
 
 def _scan_texts(
-    lexicon: pa.Array, scores: np.ndarray, gap_cost: float, texts: pa.Array
+    lexicon: pa.Table, rule: WordRule, counted_as: str | None, texts: pa.Array
 ) -> pa.Array:
-    words = split_words(texts)
-    entry = pc.index_in(words.hashes.view(np.int64), lexicon).fill_null(-1).to_numpy()
-    all_hits, found = np.flatnonzero(entry >= 0), []
+    words = Words(texts)
+    scores = _word_scores(lexicon, rule, counted_as, words)
+    all_hits, found = np.flatnonzero(scores), []
     for first, last in pairwise(np.searchsorted(all_hits, words.bounds).tolist()):
-        if first == last:
-            found.append([])
-            continue
         hits = all_hits[first:last]
-        gains = scores[entry[hits]]
-        highs = np.cumsum(gains) - gap_cost * (hits - hits[0] - np.arange(len(hits)))
+        highs = np.cumsum(scores[hits]) - rule.gap_cost * (hits - hits[:1] - np.arange(len(hits)))
         starts, ends = words.starts[hits].tolist(), words.ends[hits].tolist()
-        segments = maximal_segments(zip((highs - gains).tolist(), highs.tolist(), strict=True))
+        rises = zip((highs - scores[hits]).tolist(), highs.tolist(), strict=True)
+        segments = maximal_segments(rises)
         found.append([(starts[s.first], ends[s.last], s.high - s.low) for s in segments])
     return to_structs(n_words=np.diff(words.bounds), segments=pa.array(found, pa.list_(_SEGMENT)))
 

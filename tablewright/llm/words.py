@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +14,6 @@ CharacterTest = Callable[[np.ndarray], np.ndarray]
 _LETTER_BASE, WORD_BASE = odd_multipliers(2)
 
 
-class Words(NamedTuple):
-    """The words of some texts, in order. Positions count code points within each text."""
-
-    hashes: np.ndarray
-    bounds: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-
-
 def code_points(texts: pa.Array, margin: int = 1) -> Ragged:
     """Texts in lower case. Each starts with ``margin`` blanks, and as many follow the last."""
     lowered = pc.utf8_lower(texts).to_pylist()
@@ -42,22 +32,32 @@ def is_not_space(characters: np.ndarray) -> np.ndarray:
     return ~np.strings.isspace(characters)
 
 
-def split_words(texts: pa.Array, in_word: CharacterTest = np.strings.isalnum) -> Words:
-    """The runs of characters that pass ``in_word``, whatever their case."""
-    points, text_bounds = code_points(texts)
-    inside = classify(points, in_word)
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[0::2], edges[1::2]
+class Words:
+    """The runs of characters that pass ``in_word`` in some texts, in order, whatever their case.
+
+    ``starts`` and ``ends`` count code points within each text.
+    """
+
+    def __init__(self, texts: pa.Array, in_word: CharacterTest = np.strings.isalnum):
+        points, text_bounds = code_points(texts)
+        inside = classify(points, in_word)
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        self._places, self.lengths = edges[0::2], edges[1::2] - edges[0::2]
+        self._powers = np.cumprod(np.broadcast_to(_LETTER_BASE, len(points)))
+        self._sums = np.cumsum(self._powers * points)
 
-    # A polynomial hash, rescaled so that it does not depend on where the word lies.
-    powers = np.cumprod(np.broadcast_to(_LETTER_BASE, len(points)))
-    sums = np.add.reduceat(powers * points, edges)[0::2]
-    rescale = np.uint64(pow(int(_LETTER_BASE), -len(points), 1 << 64))
-    hashes = scramble(sums * powers[-starts] * rescale)
+        self.bounds = np.searchsorted(self._places, text_bounds)
+        self.starts = self._places - np.repeat(text_bounds[:-1] + 1, np.diff(self.bounds))
+        self.ends = self.starts + self.lengths
+        self.hashes = self.stems(slice(None), self.lengths)
 
-    bounds = np.searchsorted(starts, text_bounds)
-    origins = np.repeat(text_bounds[:-1] + 1, np.diff(bounds))
-    return Words(hashes, bounds, starts - origins, ends - origins)
+    def stems(self, words: np.ndarray | slice, length: np.ndarray | int) -> np.ndarray:
+        """The hash of the first ``length`` characters of some words, which must have so many."""
+        # A polynomial hash, rescaled so that it does not depend on where the word lies.
+        places = self._places[words]
+        rescale = np.uint64(pow(int(_LETTER_BASE), -len(self._powers), 1 << 64))
+        sums = self._sums[places + length - 1] - self._sums[places - 1]
+        return scramble(sums * self._powers[-places] * rescale)
 
 
 def sorted_sets(values: np.ndarray, owner: np.ndarray, rows: int) -> Ragged:
@@ -71,7 +71,7 @@ def sorted_sets(values: np.ndarray, owner: np.ndarray, rows: int) -> Ragged:
 
 def ngram_sets(texts: pa.Array, n: int) -> Ragged:
     """Each text's set of runs of ``n`` words. A shorter text has one: all of its words."""
-    words = split_words(texts, is_not_space)
+    words = Words(texts, is_not_space)
     owner = owners(words.bounds)
     words_left = words.bounds[owner + 1] - np.arange(len(owner))
     padded = np.append(words.hashes, np.zeros(n, np.uint64))
