@@ -211,9 +211,9 @@ def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
 
 
 def _compressor(dictionary: bytes = b"") -> zstandard.ZstdCompressor:
-    """A compressor that searches the same way with and without a dictionary."""
+    """A compressor that stores unmatched bytes as they are, so a saving counts matched ones."""
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY2, window_log=16, hash_log=12, chain_log=12, min_match=6
+        strategy=zstandard.STRATEGY_FAST, target_length=1, window_log=16, hash_log=14, min_match=4
     )
     content = zstandard.ZstdCompressionDict(b" " * 8 + dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=parameters)

@@ -27,6 +27,12 @@ def test_every_template_is_recognised_as_itself_in_any_layout(frame):
     assert [[one.license for one in row] for row in found] == [[name] for name, _ in planted]
 
 
+def test_the_shortest_notices_stand_out_in_any_surroundings(frame):
+    short = ("Released under the MIT License.", "All rights reserved.")
+    texts = [f"{prose(n % 70, n)} the {short[n % 2]} {prose(n % 50, -n)}" for n in range(600)]
+    assert all(len(found) == 1 for found in notices(frame, *texts))
+
+
 def test_harmless_differences_are_reported_and_decisive_ones_refused(frame):
     # Altered licence wordings, made up for the test.
     reworded, *refused = notices(
