@@ -33,6 +33,16 @@ class BadDataError(TablewrightError):
     """The rows of a load were refused. The target table is unchanged."""
 
 
+class UnreadableFileError(BadDataError):
+    """A source's patterns match files that Spark would pass over because of their names."""
+
+    def __init__(self, folder: str, paths: list[str]):
+        super().__init__(
+            f"Spark does not list names that start with a dot or an underscore; rename or exclude "
+            f"{len(paths)} files under {folder}: {', '.join(paths[:10])}"
+        )
+
+
 class ConstraintError(BadDataError):
     """A load holds a null in a column that is declared not null."""
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +30,9 @@ _MAX_BATCHES = 100_000
 class IncrementalTable:
     """A table that takes batches by one strategy. Each batch is applied whole or not at all.
 
-    A table that a stream feeds should set ``compact_after``: small batches are then merged
-    whenever that many have gathered in a partition.
+    Settings that ``config`` adds or changes are applied to the stored table, or refused if they
+    need a full refresh. A table that a stream feeds should set ``compact_after``: small batches
+    are then merged whenever that many have gathered in a partition.
     """
 
     warehouse: Warehouse
@@ -87,8 +88,10 @@ class IncrementalTable:
         incremental = table is not None
         if table is None:
             table = self._create(rows_for(None), mark)
-        elif not table.has_loaded(mark):
-            self._apply(table, rows_for(table), mark)
+        else:
+            table = table.reconfigured(self.config)
+            if not table.has_loaded(mark):
+                self._apply(table, rows_for(table), mark)
         if self.compact_after:
             compact(table, self.compact_after)
         refresh_rollups(table)
@@ -97,11 +100,10 @@ class IncrementalTable:
     def _create(self, rows: DataFrame, mark: Mark | None) -> Table:
         self.strategy.validate(with_derived_columns(rows, self.config), self.config)
         rows = self.strategy.initial_rows(rows)
-        return self.warehouse.replace_table(self.name, rows, self.config, batched=True, mark=mark)
+        config = replace(self.config, slice_by=self.config.slice_by or self.strategy.slice_key())
+        return self.warehouse.replace_table(self.name, rows, config, batched=True, mark=mark)
 
     def _apply(self, table: Table, batch: DataFrame, mark: Mark | None) -> None:
-        if self.config.partition_by not in ((), table.config.partition_by):
-            raise ConfigError(f"{self.name} needs a full refresh to change its partitioning")
         batch = batch.drop(*derived_columns(table.config))
         check_contract(self.name, batch.schema, self.config.contract)
         if difference := _drift(table, batch):
@@ -156,6 +158,27 @@ def newer_than_stored(source: DataFrame, stored: DataFrame | None, by: str) -> D
     return source.where(column(by) > _from_position(newest, kind))
 
 
+def on_days_of(batch: DataFrame, time: str) -> Column:
+    """A condition for the rows whose ``time`` lies on one of a batch's days, null being a day.
+
+    It compares the column itself with ranges of consecutive days, so scans can skip other files.
+    """
+    kind = batch.select(column(time)).schema[0].dataType
+    numbers = batch.select(F.unix_date(F.to_date(column(time)))).distinct()
+    days = {day for (day,) in numbers.collect()}
+    known = days - {None}
+    starts = sorted(day for day in known if day - 1 not in known)
+    ends = sorted(day + 1 for day in known if day + 1 not in known)
+
+    def midnight(day: int) -> Column:
+        return F.date_from_unix_date(F.lit(day)).cast(kind)
+
+    condition = column(time).isNull() if None in days else F.lit(False)
+    for start, end in zip(starts, ends, strict=True):
+        condition |= (column(time) >= midnight(start)) & (column(time) < midnight(end))
+    return condition
+
+
 def _as_position(value: Column, kind: DataType) -> Column:
     """A value as a whole number or text, which no time zone changes on its way through Python."""
     if isinstance(kind, TimestampType):

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
+from tablewright.operators.strategies import partitions_of
 from tablewright.sqltext import Names, column, name_list, named_expressions, one_of
-from tablewright.warehouse import Rollup, Table, Warehouse
+from tablewright.warehouse import Rollup, Table, TableConfig, Warehouse
 from tablewright.warehouse.catalog import rollup_table_name
 from tablewright.warehouse.layout import PARTITION, write_of
 
@@ -160,15 +161,19 @@ class _StoredRollup:
         """Store the current states."""
         notes = {"definition": repr(self._rollup), "covers": dict(self._current)}
         if self._stored is None:
-            warehouse = self._table.warehouse
-            warehouse.replace_table(self._name, self.states(), batched=True, notes=notes)
-        elif self._covered - self._current:
+            warehouse, config = self._table.warehouse, TableConfig(slice_by=_SOURCE)
+            warehouse.replace_table(self._name, self.states(), config, batched=True, notes=notes)
+        elif self._covered != self._current:
+            added = self._missing_states() if self._current - self._covered else None
             with self._stored.load(notes=notes) as load:
-                load.add(self.states())
-                load.drop(self._stored.partitions())
-        elif self._current - self._covered:
-            with self._stored.load(notes=notes) as load:
-                load.add(self._missing_states())
+                if self._covered - self._current:
+                    # Only the slices that hold states of dropped partitions are written again.
+                    is_current = F.expr(one_of(_SOURCE, self._partitions))
+                    touched = partitions_of(self._stored.read_partitions().where(~is_current))
+                    kept = self._stored.read_partitions(touched).where(is_current)
+                    load.rewrite(touched, kept, added)
+                else:
+                    load.add(added)
 
     def _missing_states(self) -> DataFrame:
         missing = [name for name in self._partitions if write_of(name) not in self._covered]

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from tablewright.errors import ConfigError
 from tablewright.operators.skew import balanced_join
@@ -18,7 +19,7 @@ from tablewright.sizing import is_small
 from tablewright.sqltext import Names, column, name_list, quoted
 from tablewright.storage import materialize, scratch_folder
 from tablewright.warehouse import Load, Table, TableConfig
-from tablewright.warehouse.layout import PARTITION, values_of
+from tablewright.warehouse.layout import PARTITION, key_columns, values_of
 
 
 class Strategy(ABC):
@@ -27,6 +28,10 @@ class Strategy(ABC):
     def validate(self, batch: DataFrame, config: TableConfig) -> None:
         """Refuse settings that cannot work, before anything is written."""
 
+    def slice_key(self) -> Names:
+        """The key by which a table should be sliced, so that loads rewrite little of it."""
+        return ()
+
     def initial_rows(self, batch: DataFrame) -> DataFrame:
         """The rows that a batch contributes when it creates the table."""
         return batch
@@ -93,8 +98,8 @@ class DeleteInsert(Strategy):
         predicates: SQL conditions that must all hold on a stored row for it to be deleted.
             They also narrow the search, so one on a partition column saves reading the others.
         staging: ``view`` promises that a batch gives the same rows each time it is evaluated, as
-            a filter on files does. A small one is then written in the same job as the rows that
-            it leaves. With ``table`` a batch is always written first.
+            a filter on files does. It is then written in the same job as the rows that it leaves.
+            With ``table`` a batch is written first.
     """
 
     unique_key: Names | None = ()
@@ -112,38 +117,26 @@ class DeleteInsert(Strategy):
         _require_columns(batch, self._keys(batch), f"unique_key {self.unique_key}")
         _require_columns(batch, [self._deletable()], f"predicates {self.predicates}")
 
+    def slice_key(self) -> Names:
+        return self.unique_key
+
     def apply(self, load: Load, batch: DataFrame) -> None:
         if not self.unique_key:
             load.add(batch)
-        elif self.staging == "view" and is_small(self._complete_keys(batch)):
-            self._replace(load, self._complete_keys(batch), unwritten=batch)
-        else:
-            self._replace(load, self._complete_keys(load.add(batch).rows), unwritten=None)
-
-    def _replace(self, load: Load, incoming: DataFrame, unwritten: DataFrame | None) -> None:
-        table = load.table
-        stored = table.read_partitions()
-        if not table.config.partition_by and is_small(stored):
-            # Rewriting a small table costs less than finding out which part of it changes.
-            rows = self._survivors(stored, incoming).drop(PARTITION)
-            load.add(rows if unwritten is None else rows.unionByName(unwritten))
-            load.drop(table.partitions())
             return
-
-        candidates = self._complete_keys(stored.where(self._deletable()), PARTITION)
-        hits = balanced_join(candidates, incoming, self._key_names, "left_semi")
+        table, unwritten = load.table, batch if self.staging == "view" else None
+        incoming = self._complete_keys(load.add(batch).rows if unwritten is None else batch)
+        stored = self._complete_keys(table.read_partitions().where(self._deletable()), PARTITION)
         with scratch_folder(table.warehouse.spark) as scratch:
-            if not is_small(incoming):
-                # Most keys of a large batch are new. Those that are stored usually fit a
-                # broadcast, and then only keys were shuffled, never the table's wide rows.
-                hits = materialize(hits.distinct(), scratch)
-                incoming = hits.drop(PARTITION)
+            # Most keys of a batch are new. Those that are stored usually fit a broadcast, and
+            # then at most keys are shuffled, never the table's wide rows.
+            hits = materialize(_stored_matches(stored, incoming, self._key_names), scratch)
             touched = partitions_of(hits)
-            kept = self._survivors(table.read_partitions(touched), incoming)
-            load.rewrite(touched, kept, unwritten, shuffled=not is_small(incoming))
+            kept = self._survivors(table.read_partitions(touched), hits.drop(PARTITION))
+            load.rewrite(touched, kept, unwritten, shuffled=not is_small(hits))
 
     def _keys(self, rows: DataFrame) -> list[Column]:
-        return [column(key) if key in rows.columns else F.expr(key) for key in self.unique_key]
+        return key_columns(rows, self.unique_key)
 
     def _deletable(self) -> Column:
         return F.expr(" AND ".join(f"({sql})" for sql in self.predicates) or "true")
@@ -187,19 +180,38 @@ class KeepNewest(Strategy):
         newest = F.max_by(F.struct(*map(column, batch.columns)), self._version()).alias("_newest")
         return keyed.groupBy(*map(column, self.unique_key)).agg(newest).select("_newest.*")
 
+    def slice_key(self) -> Names:
+        return self.unique_key
+
     def apply(self, load: Load, batch: DataFrame) -> None:
-        keys = self.unique_key
-        stored = load.table.read().select(*map(column, keys), self._version().alias("_stored"))
-        newest = self.initial_rows(batch)
+        table, keys = load.table, self.unique_key
+        stored = table.read_partitions()
+        stored = stored.select(*map(column, keys), self._version().alias("_old"), PARTITION)
         with scratch_folder(batch.sparkSession) as scratch:
-            if is_small(batch) and not is_small(stored):
-                # A small batch, as a stream brings, must not make all stored keys be shuffled.
-                newest = materialize(newest, scratch)
-                stored = balanced_join(stored, newest, keys, "left_semi")
-            # Both sides have one row per key, so this join cannot be skewed.
-            paired = newest.join(stored, list(keys), "left")
-            is_newer = F.col("_stored").isNull() | (self._version() > F.col("_stored"))
-            DeleteInsert(keys).apply(load, paired.where(is_newer))
+            newest = materialize(self.initial_rows(batch), scratch)
+            incoming = newest.select(*map(column, keys), self._version().alias("_new"))
+            hits = materialize(_stored_matches(stored, incoming, keys), scratch)
+            outdated, stale = hits.where("_new > _old"), hits.where("_new <= _old")
+            touched = partitions_of(outdated)
+            kept = balanced_join(table.read_partitions(touched), outdated, keys, "left_anti")
+            added = balanced_join(newest, stale, keys, "left_anti")
+            load.rewrite(touched, kept, added, shuffled=not is_small(hits))
+
+
+def _stored_matches(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the distinct rows of ``stored`` to those of ``incoming``. Both start with the keys.
+
+    This is the only scan of the stored keys. It is limited to the range of the incoming ones, so
+    Parquet statistics rule out the slices that lie outside it.
+    """
+    if isinstance(incoming.schema[0].dataType, IntegralType | StringType | DateType):
+        first = column(keys[0])
+        lowest, highest = (incoming.select(end(first)).scalar() for end in (F.min, F.max))
+        stored = stored.where(first.between(lowest, highest))
+    if is_small(incoming):
+        return stored.join(F.broadcast(incoming.distinct()), list(keys)).distinct()
+    # Repeats collapse before the shuffle, so a hot key has one row per partition in the join.
+    return stored.distinct().join(incoming.distinct(), list(keys))
 
 
 def strategy_named(

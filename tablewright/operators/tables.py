@@ -1,7 +1,9 @@
 """Full builds of tables and views, and bulk changes to stored tables."""
 
-from collections import Counter
+import math
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tablewright.schemas import check_contract
 from tablewright.session import report_frame
 from tablewright.sqltext import column
 from tablewright.warehouse import Table, TableConfig, Warehouse
-from tablewright.warehouse.layout import derived_columns, values_of
+from tablewright.warehouse.layout import PARTITION, derived_columns, values_of, write_of
 
 
 def build_table(
@@ -35,7 +37,11 @@ def build_table(
 
 
 def build_view(
-    warehouse: Warehouse, name: str, query: str, contract: Mapping[str, str] | None = None
+    warehouse: Warehouse,
+    name: str,
+    query: str,
+    contract: Mapping[str, str] | None = None,
+    description: str = "",
 ) -> None:
     """Replace whatever has the name by a view, after checking the query against its contract.
 
@@ -43,7 +49,7 @@ def build_view(
     """
     if contract:
         check_contract(name, warehouse.spark.sql(query).schema, contract)
-    warehouse.replace_view(name, query)
+    warehouse.replace_view(name, query, description)
 
 
 def update_rows(table: Table, assignments: Mapping[str, Column], where: Column) -> None:
@@ -72,29 +78,58 @@ def delete_rows(table: Table, where: Column) -> None:
     refresh_rollups(table)
 
 
-def compact(table: Table, min_batches: int = 2, max_bytes: int | None = 2**30) -> None:
-    """Merge the batches of each partition value that has gathered at least ``min_batches``.
+def compact(table: Table, min_batches: int = 1, file_bytes: int = 128 << 20) -> None:
+    """Merge each partition value's small files into sorted ones of about ``file_bytes``.
 
-    Frequent small loads leave many small files whose index ranges overlap. Batches larger than
-    ``max_bytes`` are left alone, so the cost follows the recent loads and not the table. With None
-    the table gets the layout of a full build again. No row changes.
+    Frequent small loads leave many small files whose index ranges overlap. A value is merged if
+    its small files come from ``min_batches`` writes or more, and would become fewer. Folders whose
+    files have half the size already are left alone, so the cost follows the recent loads and not
+    the table, and compacting again changes nothing. It is one load, and changes no row.
     """
-
-    def crowded(partitions: list[str]) -> list[str]:
-        batch_counts = Counter(map(values_of, partitions))
-        return [p for p in partitions if batch_counts[values_of(p)] >= min_batches]
-
-    scattered = crowded(table.partitions())
-    if max_bytes is not None:
-        size = table.warehouse.files.size
-        scattered = crowded([p for p in scattered if size(table.location(p)) <= max_bytes])
-    if scattered:
+    partitions = defaultdict(list)
+    for partition in table.partitions():
+        partitions[values_of(partition)].append(partition)
+    crowded = [own for own in partitions.values() if len(set(map(write_of, own))) >= min_batches]
+    sizes = data_files(table).groupBy(PARTITION).agg(F.count("*"), F.sum("file_size"))
+    measured = {name: (files, size) for name, files, size in sizes.collect()} if crowded else {}
+
+    into_one, into_several, several = [], [], 0
+    for own in crowded:
+        facts = {name: measured.get(name, (1, 0)) for name in own}
+        small = [name for name, (files, size) in facts.items() if 2 * size < files * file_bytes]
+        files, size = (sum(facts[name][part] for name in small) for part in (0, 1))
+        writes, needed = len(set(map(write_of, small))), math.ceil(max(size, 1) / file_bytes)
+        if files <= needed or writes < max(min_batches, 1 if 2 * size < file_bytes else 2):
+            continue
+        if needed == 1:
+            into_one += small
+        else:
+            into_several, several = into_several + small, several + needed
+
+    def by_value(rows: DataFrame) -> DataFrame:
+        folders = [column(name) for name in table.layout.folder_names]
+        return rows.repartition(*folders) if folders else rows.repartition(1)
+
+    if into_one or into_several:
         with table.load() as load:
-            load.add(table.read_partitions(scattered))
-            load.drop(scattered)
+            if into_one:
+                load.add(table.read_partitions(into_one), by_value)
+            if into_several:
+                in_ranges = partial(table.layout.in_ranges, tasks=several)
+                load.add(table.read_partitions(into_several), in_ranges)
+            load.drop(into_one + into_several)
     refresh_rollups(table)
 
 
+def data_files(table: Table) -> DataFrame:
+    """The files that hold rows: their partition values, ``_partition``, path and size."""
+    values = [column(field.name) for field in table.layout.partition_fields]
+    partition = f"{table.layout.partition_name_sql(table.state.only_batch)} AS {PARTITION}"
+    rows = table.read(partition, "_metadata.file_path AS _path", "_metadata.file_size AS _size")
+    files = rows.select(*values, PARTITION, "_path", "_size").distinct()
+    return files.withColumnsRenamed({"_path": "file_path", "_size": "file_size"})
+
+
 def read_with_file_numbers(table: Table, name: str = "file_no") -> DataFrame:
     """The table's rows, each with the position from 1 of the data file that holds it.
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 Names = str | Iterable[str]
 
+# In the SQL of models and hooks, ``{{ name }}`` stands for a relation.
+PLACEHOLDER = re.compile(r"\{\{\s*(\w+)\s*\}\}")
+
 _ALIASED = re.compile(r"(?is)(?P<expression>.+)\s+AS\s+(?P<name>\w+)")
 
 

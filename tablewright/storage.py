@@ -8,17 +8,37 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.errors import ConfigError
+from tablewright.errors import ConfigError, UnreadableFileError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _PARALLEL_MOVES = 8
 
+# The names of the markers and work folders that writers keep beside data files.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_temporary|_(spark_|common_)?metadata|_(committed|started|staging)_\w+"
+    r"|\.spark-staging-.*|\..*\.crc"
+)
+
+_copies_folder: ContextVar[str | None] = ContextVar("copies_folder", default=None)
+
+
+def glob_escaped(path: str) -> str:
+    """A path that Spark and Hadoop take literally where they expect a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark passes over a file or folder of this name when it lists a folder."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
 
 class FileSystem:
     """Metadata operations on files. It can remove only the folders that it created itself."""
@@ -39,15 +59,64 @@ class FileSystem:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths, relative to ``folder``, that match a glob with one part per level."""
-        system, path = self._resolve(f"{folder}/{pattern}")
         depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in system.globStatus(path) or ())
+        found = (status.getPath().toString() for status in self._glob(folder, pattern))
         return sorted("/".join(location.split("/")[-depth:]) for location in found)
 
-    def size(self, folder: str) -> int:
-        """The bytes in all files under a folder."""
-        system, path = self._resolve(folder)
-        return system.getContentSummary(path).getLength()
+    def _glob(self, folder: str, pattern: str):
+        system, path = self._resolve(f"{glob_escaped(folder)}/{pattern}")
+        return system.globStatus(path) or ()
+
+    def is_folder(self, location: str) -> bool:
+        """Whether a folder is there."""
+        system, path = self._resolve(location)
+        return system.isDirectory(path)
+
+    def hidden_files(self, folder: str, start: str = "") -> list[str]:
+        """The files that Spark's listing of a folder misses, apart from writers' bookkeeping.
+
+        Only relative paths that begin with ``start`` are searched.
+        """
+        found = set()
+        for depth in count():
+            level = glob_escaped(start) + "*/" * depth
+            if not self._glob(folder, f"{level}*"):
+                return sorted(found)
+            for path in self.find(folder, f"{level}[._]*"):
+                if is_hidden(path.rpartition("/")[2]):
+                    found.update(self._data_files(folder, path))
+
+    def _data_files(self, folder: str, path: str) -> Iterator[str]:
+        if any(map(_BOOKKEEPING.fullmatch, path.split("/"))):
+            return
+        if not self.is_folder(f"{folder}/{path}"):
+            yield path
+        for child in self.find(folder, f"{glob_escaped(path)}/*"):
+            yield from self._data_files(folder, child)
+
+    def refuse_hidden(self, folder: str, start: str, wanted: str) -> None:
+        """Raise if one of the :meth:`hidden_files` matches the regular expression ``wanted``."""
+        if missed := [f for f in self.hidden_files(folder, start) if re.fullmatch(wanted, f)]:
+            raise UnreadableFileError(folder, missed)
+
+    def read_text(self, location: str) -> str:
+        """The content of a small file; empty if it is not there."""
+        system, path = self._resolve_unchecked(location)
+        if not system.exists(path):
+            return ""
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode(errors="replace")
+
+    def write_text(self, location: str, text: str) -> None:
+        """Set the content of a small file."""
+        system, path = self._resolve_unchecked(location)
+        with closing(system.create(path, True)) as stream:
+            stream.write(text.encode())
+
+    def _resolve_unchecked(self, location: str):
+        """Without local checksum files, with which a half-written file could not even be read."""
+        system, path = self._resolve(location)
+        return system.getRawFileSystem() if system.getScheme() == "file" else system, path
 
     def create(self, folder: str) -> str:
         """Make a folder that did not exist before; :meth:`release` may later remove it."""
@@ -121,8 +190,9 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Evaluate rows once into the shared folder and read them back.
 
     The copy survives the loss of executors, and Spark knows its true size when it plans joins.
+    Without a folder it belongs to the enclosing :func:`owning_copies` block, if there is one.
     """
-    folder = folder or shared_folder(rows.sparkSession, "rows")
+    folder = folder or _copies_folder.get() or shared_folder(rows.sparkSession, "rows")
     location = f"{folder}/{uuid.uuid4().hex[:12]}"
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
@@ -137,3 +207,14 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
     finally:
         files.release(folder)
+
+
+@contextmanager
+def owning_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the copies that results made within it are read from."""
+    with scratch_folder(spark) as folder:
+        token = _copies_folder.set(folder)
+        try:
+            yield
+        finally:
+            _copies_folder.reset(token)

@@ -57,7 +57,8 @@ def start(
     def deliver(batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again with a new checkpoint, and so does the query's id. As the feed's
         # name it keeps a new stream's batches from being taken for replays of an old one's.
-        sink(batch, Mark(context.getLocalProperty("sql.streaming.queryId"), batch_id))
+        feed = context.getLocalProperty("sql.streaming.queryId")
+        sink(batch, Mark(feed, batch_id, continues=batch_id > 0))
 
     writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -1,10 +1,14 @@
 """A warehouse: one database in Spark's catalog, with its tables and views."""
 
 import json
+import logging
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
+from threading import Lock
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import ConfigError, MissingRelationError
@@ -13,10 +17,16 @@ from tablewright.sqltext import column, literal, quoted
 from tablewright.storage import FileSystem, shared_folder
 from tablewright.warehouse.config import TableConfig
 from tablewright.warehouse.layout import derived_columns, with_derived_columns, write_of
+from tablewright.warehouse.registry import Registry
 from tablewright.warehouse.table import STATE_PROPERTY, Mark, Table, TableState
 
+log = logging.getLogger(__name__)
+
 _HELPER_MARKER = "__tw_"
 
+# On the view of an external source: where to look for wanted files that Spark would pass over.
+_SEARCH_PROPERTY = "tablewright.hidden_file_search"
+
 
 def helper_name(name: str, role: str) -> str:
     """The name of a relation that serves another one and is left out of listings."""
@@ -39,16 +49,24 @@ class Warehouse:
     Each table takes one writer at a time, and reading never changes anything. A ``Warehouse``
     object stands for one run: it frees superseded files only if it wrote them itself, and leaves
     those of earlier runs for readers that may still hold them (see :meth:`unreferenced_folders`).
+
+    If the catalog does not know the database, as in a new process without a metastore, the
+    relations that earlier runs left at its location are registered again.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
         self.files = FileSystem(spark)
-        if not spark.catalog.databaseExists(quoted(database)):
+        self._referring = Lock()
+        is_new = not spark.catalog.databaseExists(quoted(database))
+        if is_new:
             placement = f" LOCATION {literal(location)}" if location else ""
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{placement}")
         self.location = unquote(spark.catalog.getDatabase(quoted(database)).locationUri).rstrip("/")
+        self.registry = Registry(self.files, self.location)
+        if is_new:
+            self._register_again()
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Warehouse":
@@ -56,15 +74,24 @@ class Warehouse:
         location = shared_folder(spark, label)
         return cls(spark, location.rpartition("/")[2], location)
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """The warehouse that lies at a location, under a new and unique database name."""
+        return cls(spark, f"warehouse_{uuid.uuid4().hex[:12]}", location)
+
+    def detach(self) -> None:
+        """Make the catalog forget all relations, as the end of the process would. No file goes."""
+        for name in self._registered():
+            if self._describe(name)["type"] != "MANAGED":
+                self._unregister(name)
+
     def qualified(self, name: str) -> str:
         """The name of a relation as it is written in SQL."""
         return f"{quoted(self.database)}.{quoted(name)}"
 
     def relations(self) -> list[str]:
         """The names of the tables and views, without helpers such as rollup tables."""
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
-        names = (row.tableName for row in listed if not row.isTemporary)
-        return sorted(name for name in names if _HELPER_MARKER not in name)
+        return sorted(name for name in self._registered() if _HELPER_MARKER not in name)
 
     def kind(self, name: str) -> str | None:
         """``TABLE``, ``VIEW``, or None if nothing has that name."""
@@ -76,6 +103,10 @@ class Warehouse:
         """The catalog properties of a relation; empty if it does not exist."""
         return self._describe(name).get("table_properties", {})
 
+    def description(self, name: str) -> str | None:
+        """The description of a table or view, if it has one."""
+        return self._describe(name).get("comment") or None
+
     def find_table(self, name: str) -> Table | None:
         """The table of that name, or None if it is missing, a view or another tool's table."""
         return self._open(name, self._describe(name))
@@ -88,10 +119,16 @@ class Warehouse:
             self._rename(found, name)
         if table := self.find_table(name):
             table.drop_hidden()
+            if not self._is_shown(name, table.state):
+                self.show_to_views(name, table)
         elif self.kind(name) == "TABLE":
             raise ConfigError(f"{name} is another tool's table; only a full build may replace it")
         return table
 
+    def table_to_change(self, name: str) -> Table:
+        """Like :meth:`table_to_load`, for a table that must exist."""
+        return self.table_to_load(name) or self.table(name)
+
     def table(self, name: str) -> Table:
         """The table of that name."""
         if table := self.find_table(name):
@@ -99,9 +136,25 @@ class Warehouse:
         raise MissingRelationError(f"{self.database} has no table {name}")
 
     def ref(self, name: str) -> str:
-        """SQL that stands for a relation in a ``FROM`` clause, without technical columns."""
-        table = self.find_table(name)
-        return f"({table.view_sql()})" if table else self.qualified(name)
+        """SQL that stands for a relation in a ``FROM`` clause, fit to be stored in a view.
+
+        It names a helper view that has only committed rows and no technical columns. Every later
+        load and rebuild switches that view, whatever layout or kind the relation then has.
+        """
+        if self._found_as(name) is None:
+            return self.qualified(name)
+        shown = helper_name(name, "rows")
+        with self._referring:
+            if not self._exists(shown):
+                self.spark.sql(f"CREATE VIEW {self.qualified(shown)} AS {self._rows_sql(name)}")
+        return self.qualified(shown)
+
+    def show_to_views(self, name: str, table: Table | None = None) -> bool:
+        """Switch what :meth:`ref` names to a relation's present state; False if nothing uses it."""
+        shown = helper_name(name, "rows")
+        if is_used := self._exists(shown):
+            self.spark.sql(f"ALTER VIEW {self.qualified(shown)} AS {self._rows_sql(name, table)}")
+        return is_used
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
@@ -109,6 +162,8 @@ class Warehouse:
             return table.read()
         if (found := self._found_as(name)) is None:
             raise MissingRelationError(f"{self.database} has no table or view {name}")
+        if search := self.properties(name).get(_SEARCH_PROPERTY):
+            self.files.refuse_hidden(*json.loads(bytes.fromhex(search)))
         # Files may have landed under a view since Spark last listed them.
         self.spark.catalog.refreshTable(self.qualified(found))
         return self.spark.table(self.qualified(found))
@@ -129,6 +184,8 @@ class Warehouse:
         """
         if not re.fullmatch(r"\w+", name, re.ASCII):
             raise ConfigError(f"table name {name!r} must be letters, digits and underscores")
+        if mark and mark.continues:
+            raise MissingRelationError(f"{name} is gone, and with it earlier loads of {mark.feed}")
         config = config or TableConfig()
         check_contract(name, rows.schema, config.contract)
         if config.contract:
@@ -142,21 +199,41 @@ class Warehouse:
         self._supersede(name, lambda: table.create(rows, batched))
         return table
 
-    def replace_view(self, name: str, query: str) -> None:
-        """Register a query under a name, in place of any table or view of that name."""
+    def replace_view(
+        self, name: str, query: str, description: str = "", hidden_file_search: Sequence[str] = ()
+    ) -> None:
+        """Register a query under a name, in place of any table or view of that name.
 
-        def register(staged: str) -> None:
-            self.spark.sql(f"CREATE VIEW {staged} AS {query}")
+        Each read first passes any ``hidden_file_search`` to :meth:`FileSystem.refuse_hidden`.
+        """
+        clauses = [f"COMMENT {literal(description)}"] if description else []
+        if hidden_file_search:
+            search = json.dumps(hidden_file_search).encode().hex()
+            clauses.append(f"TBLPROPERTIES ('{_SEARCH_PROPERTY}' = '{search}')")
+        self._supersede(name, lambda: self.define(name, "VIEW", " ".join([*clauses, "AS", query])))
 
-        self._supersede(name, lambda: self.swap_in(name, register))
+    def define(self, name: str, kind: str, definition: str) -> None:
+        """Swap in the ``VIEW`` or ``TABLE`` that the rest of a ``CREATE`` statement defines."""
+        entry = {"kind": kind, "definition": definition, "in": self.database}
+        self.swap_in(name, lambda to: self.spark.sql(f"CREATE {kind} {to} {definition}"), entry)
 
     def drop(self, name: str) -> None:
         """Unregister a table or view, with its helpers. A missing name is not an error."""
-        self._supersede(name, lambda: self._unregister(name))
-        self._unregister(helper_name(name, "previous"))
-        self._unregister(files_table_name(name))
 
-    def swap_in(self, name: str, register: Callable[[str], None]) -> None:
+        def forget() -> None:
+            for own in filter(self._found_as, (name, files_table_name(name))):
+                self.registry.save(own, None)
+                self._unregister(own)
+                self._unregister(helper_name(own, "previous"))
+
+        self._supersede(name, forget)
+
+    def drop_rollups(self, table: Table, keep: TableConfig) -> None:
+        """Drop the stored rollups of a table, except those that ``keep`` still declares."""
+        for name in {r.name for r in table.config.rollups} - {r.name for r in keep.rollups}:
+            self.drop(rollup_table_name(table.name, name))
+
+    def swap_in(self, name: str, register: Callable[[str], object], entry: dict) -> None:
         """Let ``register`` create a relation under a staging name, then give it the real one.
 
         The relations are external, so renaming them touches no file. Between the two renames,
@@ -165,10 +242,12 @@ class Warehouse:
         staged, retired = helper_name(name, "next"), helper_name(name, "previous")
         self._unregister(staged)
         register(self.qualified(staged))
+        self.registry.save(name, entry)
         if self._exists(name):
             self._unregister(retired)
             self._rename(name, retired)
         self._rename(staged, name)
+        self.show_to_views(name)
         self._unregister(retired)
 
     def unreferenced_folders(self, name: str) -> list[str]:
@@ -195,14 +274,60 @@ class Warehouse:
         change()
         if previous:
             previous.release(partitions)
-            for rollup in previous.config.rollups:
-                self.drop(rollup_table_name(name, rollup.name))
+            self.drop_rollups(previous, keep=TableConfig())
 
     def _open(self, name: str, description: dict) -> Table | None:
         recorded = description.get("table_properties", {}).get(STATE_PROPERTY)
         if recorded is None:
             return None
-        return Table(self, name, TableState.from_property(recorded), description["table_name"])
+        state = TableState.from_text(recorded)
+        if state.fallback and not self._is_shown(name, state):
+            state = TableState.from_text(state.fallback)
+        return Table(self, name, state, description["table_name"])
+
+    def _is_shown(self, name: str, state: TableState) -> bool:
+        """Whether the views of a table, if it has any, read this version of it."""
+        shown = self._describe(helper_name(name, "rows"))
+        return not shown or state.version in shown["view_text"]
+
+    def _rows_sql(self, name: str, table: Table | None = None) -> str:
+        table = table or self.find_table(name)
+        return table.view_sql() if table else f"SELECT * FROM {self.qualified(name)}"
+
+    def _register_again(self) -> None:
+        """Enter the relations of the registry in the catalog, each after those that it reads."""
+        waiting = self.registry.entries()
+        definitions = " ".join(entry.get("definition", "") for entry in waiting.values()).lower()
+        while waiting:
+            failures = {}
+            for name, entry in waiting.items():
+                try:
+                    self._register_entry(name, entry)
+                except AnalysisException as error:
+                    if "state" in entry:
+                        raise
+                    failures[name] = error
+                else:
+                    if quoted(helper_name(name, "rows")).lower() in definitions:
+                        self.ref(name)
+            if len(failures) == len(waiting):
+                for name, error in failures.items():
+                    log.warning("view %s has lost its input and must be rebuilt: %s", name, error)
+                return
+            waiting = {name: waiting[name] for name in failures}
+
+    def _register_entry(self, name: str, entry: dict) -> None:
+        if "state" in entry:
+            table = Table(self, name, TableState.from_text(entry["state"]))
+            table.register(self.qualified(name), entry["partitions"])
+        else:
+            old, new = (f"{quoted(database)}." for database in (entry["in"], self.database))
+            definition = entry["definition"].replace(old, new)
+            self.spark.sql(f"CREATE {entry['kind']} {self.qualified(name)} {definition}")
+
+    def _registered(self) -> list[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
+        return [row.tableName for row in listed if not row.isTemporary]
 
     def _exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))

@@ -98,6 +98,9 @@ class TableConfig:
         constraints: ``not_null`` is enforced on every load and ``unique`` is recorded.
         rollups: aggregates to maintain with the table.
         description, column_descriptions: comments for the catalog.
+        slice_by, slice_rows: columns or expressions by whose ranges each write is cut into folders
+            of at most so many rows. A change to one row then rewrites one such slice. A table that
+            takes upserts is sliced by its key unless this says otherwise.
     """
 
     partition_by: Names = ()
@@ -108,14 +111,19 @@ class TableConfig:
     rollups: Sequence[Rollup] = ()
     description: str = ""
     column_descriptions: Mapping[str, str] = field(default_factory=dict)
+    slice_by: Names = ()
+    slice_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
+        self.slice_by = name_list(self.slice_by)
         self.partition_by = name_list(self.partition_by)
         self.primary_index = name_list(self.primary_index)
         self.table_type = self.table_type.lower()
         self.rollups = tuple(self.rollups)
         if self.table_type not in TABLE_TYPES:
             raise ConfigError(f"table_type must be one of {TABLE_TYPES}, not {self.table_type!r}")
+        if self.slice_rows < 1:
+            raise ConfigError("a slice holds at least one row")
         if len({rollup.name.lower() for rollup in self.rollups}) < len(self.rollups):
             raise ConfigError("the rollups of a table need distinct names")
         for constraint in self.constraints:
@@ -129,6 +137,11 @@ class TableConfig:
         """The columns that are declared not null."""
         return name_list([n for c in self.constraints if c.kind == "not_null" for n in c.columns])
 
+    def declared(self) -> dict[str, object]:
+        """The settings that differ from the defaults."""
+        defaults = vars(TableConfig())
+        return {name: value for name, value in vars(self).items() if value != defaults[name]}
+
     @classmethod
     def from_dict(cls, values: Mapping) -> "TableConfig":
         """The config for plain values, as read from JSON or TOML."""

@@ -1,10 +1,13 @@
 """How the rows of a table map to partition folders and files.
 
 A partition is named by its folder, such as ``_batch=<id>/visit_day=2024-02-01``. The batch is the
-write that produced it, so a load adds and drops whole partitions and never edits one.
+write that produced it, so a load adds and drops whole partitions and never edits one. In a sliced
+table the batch is ``<id>.<slice>``, and rows stay in their slice when it is rewritten.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +26,10 @@ _PLAIN_FOLDER_TYPES = (T.IntegralType, T.DateType, T.BooleanType)
 # accents. Values of these types stay in the files and name their folder in hexadecimal.
 _HEX_FOLDER_TYPES = (T.StringType, T.DecimalType, T.TimestampNTZType)
 
+# Hexadecimal doubles the length of a name. Longer values are percent-encoded if that is shorter,
+# with a checksum that tells twins by case apart.
+_LONGEST_HEX_BYTES = 100
+
 
 def write_of(partition: str) -> str:
     """The id of the write that produced a partition."""
@@ -34,6 +41,11 @@ def values_of(partition: str) -> str:
     return partition.partition("/")[2]
 
 
+def key_columns(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Keys that are each the exact name of a column, or else a SQL expression."""
+    return [column(key) if key in rows.columns else F.expr(key) for key in keys]
+
+
 def derived_columns(config: TableConfig) -> dict[str, str]:
     """The partition columns that are computed from expressions."""
     entries = named_expressions(config.partition_by)
@@ -94,13 +106,13 @@ class Layout:
     def _select(self, field: T.StructField) -> str:
         if field.name not in self._hex_names:
             return quoted(field.name)
-        text = f"string(unhex(substr({quoted(self._hex_names[field.name])}, 2)))"
+        text = _folder_text_sql(quoted(self._hex_names[field.name]))
         return f"CAST({text} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
     def with_folder_columns(self, rows: DataFrame) -> DataFrame:
         """Add the hexadecimal folder values."""
         folders = {
-            folder: F.expr(f"'x' || hex(string({quoted(name)}))")
+            folder: F.expr(_folder_value_sql(f"string({quoted(name)})"))
             for name, folder in self._hex_names.items()
         }
         return rows.withColumns(folders) if folders else rows
@@ -120,13 +132,38 @@ class Layout:
         values = (f"{quoted(n)} = {'NULL' if v == _NULL_FOLDER else literal(v)}" for n, v in pairs)
         return f"PARTITION ({', '.join(values)})"
 
-    def in_index_order(self, rows: DataFrame, folders: list[str]) -> DataFrame:
-        """Give each write task one range of the primary index, sorted."""
-        order = [column(name) for name in (*folders, *self.config.primary_index)]
-        # The input task breaks ties, so one very frequent index value spans several files.
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Deal new rows out to write tasks: by ranges of the index or slice key, or by folder."""
+        if self.config.primary_index or (self.config.slice_by and not is_small(rows)):
+            return self.in_ranges(rows)
+        if self.config.slice_by and not self.folder_names:
+            # So few rows are a single range, which saves sampling them.
+            return rows.repartition(1)
+        return self.grouped_by_folder(rows)
+
+    def in_ranges(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Give each task one range of the folders and of the order within them."""
+        # The input task breaks ties, so one very frequent value spans several files.
         spread = rows.withColumn("_input_task", F.spark_partition_id())
-        ranges = spread.repartitionByRange(*order, "_input_task").drop("_input_task")
-        return ranges.sortWithinPartitions(*order)
+        keys = [*self._order(rows), "_input_task"]
+        return spread.repartitionByRange(*([tasks, *keys] if tasks else keys)).drop("_input_task")
+
+    def in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Sort each task's rows by their folder and then by the index or slice key, if any."""
+        if not (self.config.primary_index or self.config.slice_by):
+            return rows
+        return rows.sortWithinPartitions(*[BATCH] * (BATCH in rows.columns), *self._order(rows))
+
+    def in_slices(self, rows: DataFrame, write_id: str) -> DataFrame:
+        """Add the batch column that cuts each task's sorted rows into slices."""
+        place_in_task = "(monotonically_increasing_id() & (shiftleft(1L, 33) - 1))"
+        number = f"spark_partition_id() || '-' || ({place_in_task} div {self.config.slice_rows})"
+        batch = F.expr(f"'{write_id}.{write_id.rpartition('-')[2]}-' || {number}")
+        return self.in_file_order(rows).withColumn(BATCH, batch)
+
+    def _order(self, rows: DataFrame) -> list[Column]:
+        within = self.config.primary_index or self.config.slice_by
+        return [*map(column, self.folder_names), *key_columns(rows, within)]
 
     def grouped_by_folder(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together, so that not every task writes to every folder."""
@@ -139,3 +176,16 @@ class Layout:
             return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
         # Unlike repartition, a rebalance lets Spark split a folder that outgrows one task.
         return rows.hint("rebalance", *folders)
+
+
+def _folder_value_sql(text: str) -> str:
+    escaped = f"replace(replace(url_encode({text}), '*', '%2A'), '%', '~')"
+    checksum = f"lpad(hex(crc32({text})), 8, '0')"
+    fits = f"octet_length({text}) <= {_LONGEST_HEX_BYTES}"
+    no_gain = f"2 * octet_length({text}) <= 8 + length({escaped})"
+    return f"if({fits} OR {no_gain}, 'x' || hex({text}), 't' || {checksum} || {escaped})"
+
+
+def _folder_text_sql(folder: str) -> str:
+    unescaped = f"url_decode(replace(substr({folder}, 10), '~', '%'))"
+    return f"if(startswith({folder}, 't'), {unescaped}, string(unhex(substr({folder}, 2))))"

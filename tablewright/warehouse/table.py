@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
@@ -17,15 +17,18 @@ from itertools import groupby
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.errors import ConcurrentWriteError, ConstraintError
+from tablewright.errors import ConcurrentWriteError, ConfigError, ConstraintError
+from tablewright.schemas import check_contract
 from tablewright.sqltext import column, literal, one_of, quoted
 from tablewright.warehouse.config import TableConfig
 from tablewright.warehouse.layout import (
     BATCH,
     PARTITION,
     Layout,
+    derived_columns,
     values_of,
     with_derived_columns,
     write_of,
@@ -47,11 +50,13 @@ class Mark:
     """The position of a load in an ordered feed, such as a load number or a stream's batch id.
 
     A table records the mark together with the load's rows. A load at or below the recorded mark
-    is skipped, which makes restarts safe.
+    is skipped, which makes restarts safe. A mark that ``continues`` its feed says that earlier
+    loads were stored and will not come again, so it is refused if their table is gone.
     """
 
     feed: str
     position: int | str
+    continues: bool = False
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,7 @@ class TableState:
         hidden: partitions that the catalog may list although they are not part of the table,
             because their load is not committed yet or a committed load has dropped them.
         version: changes with every build and load.
+        fallback: for a table that views read, the state that holds until they show this version.
     """
 
     schema: StructType
@@ -74,14 +80,18 @@ class TableState:
     notes: dict = field(default_factory=dict)
     hidden: Sequence[str] = ()
     version: str = field(default_factory=_new_id)
+    fallback: str | None = None
 
     def to_property(self) -> str:
+        return f"'{STATE_PROPERTY}' = '{self.to_text()}'"
+
+    def to_text(self) -> str:
         # Spark masks property values that contain words like "url", so the JSON is stored as hex.
         values = {**vars(self), "schema": self.schema.jsonValue(), "config": asdict(self.config)}
-        return f"'{STATE_PROPERTY}' = '{json.dumps(values).encode().hex()}'"
+        return json.dumps(values).encode().hex()
 
     @classmethod
-    def from_property(cls, text: str) -> TableState:
+    def from_text(cls, text: str) -> TableState:
         values = json.loads(bytes.fromhex(text))
         values["schema"] = StructType.fromJson(values["schema"])
         values["config"] = TableConfig.from_dict(values["config"])
@@ -124,9 +134,10 @@ class Table:
         return mark is not None and mark.feed in marks and mark.position <= marks[mark.feed]
 
     def view_sql(self) -> str:
-        """A query for the table's own columns that stays right through later loads."""
-        stored = self._stored_sql(self.warehouse.qualified(self.name), hidden=())
-        return f"SELECT {', '.join(self.layout.select_list())} FROM {stored}"
+        """A query for the committed rows and own columns of this version of the table."""
+        stored = self._stored_sql(self.warehouse.qualified(self.name), self.state.hidden)
+        columns = ", ".join(self.layout.select_list())
+        return f"SELECT /* {self.state.version} */ {columns} FROM {stored}"
 
     def read(self, *extra: str) -> DataFrame:
         """The table's rows, with any ``extra`` SQL expressions such as ``_metadata.file_path``."""
@@ -161,8 +172,46 @@ class Table:
         """Write the first rows, then take the table's name over from whatever holds it."""
         with _discarded_on_failure(Load(self)) as load:
             written = load.add(rows)
-        self.state = replace(self.state, only_batch=None if batched else written.write_id)
-        self.warehouse.swap_in(self.name, lambda staged: self._register(staged, load.added))
+        if not (batched or self.config.slice_by):
+            self.state = replace(self.state, only_batch=written.write_id)
+        self.publish(load.added)
+
+    def publish(self, partitions: Sequence[str]) -> None:
+        """Register the table anew with these partitions, in place of whatever holds its name."""
+        entry = self._entry(self.state, partitions)
+        self.warehouse.swap_in(self.name, lambda staged: self.register(staged, partitions), entry)
+
+    def reconfigured(self, declared: TableConfig) -> Table:
+        """The table with the settings that a model now declares. Others stay as they are.
+
+        Stored rows must meet new constraints. A change that would need them rewritten is refused.
+        """
+        config = replace(self.config, **declared.declared())
+        if config == self.config:
+            return self
+        for setting in ("partition_by", "primary_index"):
+            if getattr(config, setting) != getattr(self.config, setting):
+                raise ConfigError(f"{self.name} needs a full refresh to change its {setting}")
+        if config.contract != self.config.contract:
+            derived = derived_columns(config)
+            own = StructType([field for field in self.schema if field.name not in derived])
+            check_contract(self.name, own, config.contract)
+        state = replace(self.state, config=config, version=_new_id(), fallback=None)
+        table = Table(self.warehouse, self.name, state)
+        if config.constraints != self.config.constraints:
+            table.check_constraints(self.read())
+        table.publish(self.partitions())
+        self.warehouse.drop_rollups(self, keep=config)
+        return table
+
+    def check_constraints(self, rows: DataFrame) -> None:
+        """Refuse rows with a null in a required column."""
+        # Parquet footers count nulls, so clean files are passed without reading their rows.
+        if required := self.config.required_columns:
+            violating = rows.where(" OR ".join(f"{quoted(n)} IS NULL" for n in required))
+            if row := violating.select(*map(column, required)).first():
+                names = ", ".join(n for n, v in zip(required, row, strict=True) if v is None)
+                raise ConstraintError(f"{self.name}: null in not-null column {names}")
 
     @contextmanager
     def load(self, mark: Mark | None = None, notes: dict | None = None) -> Iterator[Load]:
@@ -172,7 +221,8 @@ class Table:
             current = self.warehouse.table_to_load(self.name)
             if current is None or current.state.version != self.state.version:
                 raise ConcurrentWriteError(f"{self.name} was changed by another writer")
-        self._qualified, before = self.warehouse.qualified(self.name), current.state
+        self._qualified = self.warehouse.qualified(self.name)
+        before = replace(current.state, fallback=None)
         after = replace(
             before,
             only_batch=None,
@@ -180,24 +230,38 @@ class Table:
             notes=before.notes | (notes or {}),
             version=_new_id(),
         )
+        partitions = sorted(set(self.partitions()) - set(load.dropped)) + load.added
         if before.only_batch:
             # The first load into a fully built table registers it anew, with a batch column.
-            partitions = sorted(set(self.partitions()) - set(load.dropped)) + load.added
             self.state = after
-            self.warehouse.swap_in(self.name, lambda staged: self._register(staged, partitions))
+            self.publish(partitions)
         else:
-            self._record(replace(before, hidden=load.added))
-            self._add_partitions(self._qualified, load.added)
-            # This one statement commits the load: it shows what is new and hides what is dropped.
-            self._record(replace(after, hidden=load.dropped))
-            self.drop_hidden()
+            self.warehouse.registry.save(self.name, self._entry(after, partitions))
+            self._commit(replace(before, hidden=load.added), replace(after, hidden=load.dropped))
         self.release(load.dropped)
 
+    def _commit(self, pending: TableState, committed: TableState) -> None:
+        """Register the new partitions hidden. One statement then shows them and hides the dropped.
+
+        If views read the table, that statement is the one that switches their relation.
+        """
+        self._record(pending)
+        has_views = self.warehouse.show_to_views(self.name, self)
+        self._add_partitions(self._qualified, pending.hidden)
+        self._record(replace(committed, fallback=pending.to_text() if has_views else None))
+        if has_views:
+            self.warehouse.show_to_views(self.name, self)
+        self.drop_hidden()
+
+    @staticmethod
+    def _entry(state: TableState, partitions: Sequence[str]) -> dict:
+        return {"state": state.to_text(), "partitions": list(partitions)}
+
     def drop_hidden(self) -> None:
         """Unregister the hidden partitions, which ends a commit or undoes a stopped one."""
         if clauses := ", ".join(map(Layout.partition_clause, self.state.hidden)):
             self._spark.sql(f"ALTER TABLE {self._qualified} DROP IF EXISTS {clauses}")
-            self._record(replace(self.state, hidden=()))
+            self._record(replace(self.state, hidden=(), fallback=None))
 
     def release(self, partitions: Sequence[str]) -> None:
         """Free the files of unregistered partitions, if it was this run that wrote them."""
@@ -218,7 +282,8 @@ class Table:
         self._spark.sql(f"ALTER TABLE {self._qualified} SET TBLPROPERTIES ({state.to_property()})")
         self.state = state
 
-    def _register(self, qualified: str, partitions: Sequence[str]) -> None:
+    def register(self, qualified: str, partitions: Sequence[str]) -> None:
+        """Enter the table and its partitions in the catalog, under a name that is free."""
         schema = self.layout.stored_schema(batched=not self.state.only_batch)
         if folders := ", ".join(map(quoted, self._partition_columns())):
             placement = f"PARTITIONED BY ({folders}) LOCATION {literal(self.folder(''))}"
@@ -266,9 +331,9 @@ class Load:
         self.dropped: list[str] = []
         self._folders: list[str] = []
 
-    def add(self, rows: DataFrame) -> Written:
-        """Write new rows, matched by column name."""
-        return self._write(new=rows)
+    def add(self, rows: DataFrame, deal: Callable[[DataFrame], DataFrame] | None = None) -> Written:
+        """Write new rows, matched by column name. ``deal`` overrides how tasks share them."""
+        return self._write(new=rows, deal=deal)
 
     def drop(self, partitions: Iterable[str]) -> None:
         """Drop whole partitions."""
@@ -297,48 +362,49 @@ class Load:
             self.table.warehouse.files.release(folder)
 
     def _write(
-        self, new: DataFrame | None, kept: DataFrame | None = None, shuffled: bool = False
+        self,
+        new: DataFrame | None,
+        kept: DataFrame | None = None,
+        shuffled: bool = False,
+        deal: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Written:
-        table, layout = self.table, self.table.layout
+        table, layout, config = self.table, self.table.layout, self.table.config
         write_id = _new_id()
         folder = table.warehouse.files.create(table.folder(write_id))
         self._folders.append(folder)
 
-        # A table without partition columns keeps the rows of different loads apart. They are then
-        # the unit of rewriting, and loads that nothing corrects are never written again.
-        by_origin = kept is not None and not layout.folder_names
-        folders = [BATCH] if by_origin else layout.folder_names
-
-        def prepared(rows: DataFrame, batch: str, regroup: bool) -> DataFrame:
-            columns = [*map(quoted, table.schema.names), *[f"{batch} AS {BATCH}"] * by_origin]
-            rows = with_derived_columns(rows, table.config).selectExpr(*columns)
-            rows = layout.with_folder_columns(rows)
-            regroup = regroup and not table.config.primary_index
-            return layout.grouped_by_folder(rows) if regroup else rows
-
-        parts = [] if new is None else [prepared(new, f"'{write_id}'", regroup=True)]
+        # Rows stay in their slice, or without slices and partition columns in their load. So the
+        # unit of rewriting never grows, and what nothing corrects is never written again.
+        by_origin = bool(config.slice_by) or (kept is not None and not layout.folder_names)
+        folders = [BATCH] * by_origin + layout.folder_names
+
+        def stored(rows: DataFrame, *more: str) -> DataFrame:
+            names = [*map(quoted, table.schema.names), *more]
+            return layout.with_folder_columns(with_derived_columns(rows, config).selectExpr(*names))
+
+        parts = []
+        if new is not None:
+            new = (deal or layout.dealt)(stored(new))
+            if config.slice_by:
+                new = layout.in_slices(new, write_id)
+            elif by_origin:
+                new = new.withColumn(BATCH, F.lit(write_id))
+            parts.append(new)
         if kept is not None:
-            origin = f"substring_index(substring_index({PARTITION}, '=', -1), '.', -1)"
-            parts.append(prepared(kept, f"'{write_id}.' || {origin}", regroup=shuffled))
-        rows = reduce(DataFrame.union, parts)
-        if table.config.primary_index:
-            rows = layout.in_index_order(rows, folders)
+            batch = f"substr(substring_index({PARTITION}, '/', 1), {len(BATCH) + 2})"
+            origin = f"substring_index({batch}, '.', -1)"
+            kept = stored(kept, *[f"'{write_id}.' || {origin} AS {BATCH}"] * by_origin)
+            parts.append(kept.hint("rebalance", *map(column, folders)) if shuffled else kept)
+        rows = layout.in_file_order(reduce(DataFrame.unionByName, parts))
         target = folder if by_origin else f"{folder}/{BATCH}={write_id}"
         rows.write.mode("append").partitionBy(*folders).parquet(target)
 
         written = Written(table, write_id)
-        self._check_constraints(written)
+        if config.required_columns:
+            table.check_constraints(written.rows)
         self.added.extend(written.partitions)
         return written
 
-    def _check_constraints(self, written: Written) -> None:
-        # Parquet footers count nulls, so clean files are passed without reading their rows.
-        if required := self.table.config.required_columns:
-            violating = written.rows.where(" OR ".join(f"{quoted(n)} IS NULL" for n in required))
-            if row := violating.select(*map(column, required)).first():
-                names = ", ".join(n for n, v in zip(required, row, strict=True) if v is None)
-                raise ConstraintError(f"{self.table.name}: null in not-null column {names}")
-
 
 @contextmanager
 def _discarded_on_failure(load: Load) -> Iterator[Load]:

@@ -10,16 +10,25 @@ from pyspark.sql import functions as F
 
 from tablewright import (
     Append,
+    Constraint,
     DeleteInsert,
     IncrementalTable,
     InsertOverwrite,
     KeepNewest,
     Mark,
+    Rollup,
     TableConfig,
     Warehouse,
     build_view,
+    query_rollup,
+)
+from tablewright.errors import (
+    BadDataError,
+    ConcurrentWriteError,
+    ConfigError,
+    ConstraintError,
+    SchemaDriftError,
 )
-from tablewright.errors import BadDataError, ConcurrentWriteError, ConfigError, SchemaDriftError
 from tablewright.operators.gates import load_unless_drifted
 from tablewright.operators.incremental import last_deliveries, newer_than_stored
 from tablewright.operators.strategies import strategy_named
@@ -290,3 +299,45 @@ def test_unsupported_settings_are_refused(load, warehouse):
     load(Append(), [(1, "", "")])
     with pytest.raises(ConfigError, match="full refresh"):
         load(InsertOverwrite(), [(2, "", "")], config=BY_P)
+
+
+@pytest.mark.parametrize(
+    ("statement", "occurrence", "committed"),
+    [
+        ("SET TBLPROPERTIES", 1, False),
+        ("ALTER VIEW", 1, False),
+        ("ADD IF NOT EXISTS", 1, False),
+        ("SET TBLPROPERTIES", 2, False),
+        ("ALTER VIEW", 2, False),
+        ("DROP IF EXISTS", 1, True),
+        ("SET TBLPROPERTIES", 3, True),
+    ],
+)
+def test_a_view_equals_its_table_wherever_a_commit_stops(
+    spark, warehouse, frame, statement, occurrence, committed
+):
+    old, batch = [(1, "a", "old"), (2, "a", "old")], [(2, "b", "new"), (None, "b", "new")]
+    table = IncrementalTable(warehouse, "t", DeleteInsert("k"))
+    table.load(frame(SCHEMA, *old))
+    build_view(warehouse, "v", f"SELECT * FROM {warehouse.ref('t')}")
+    with crash_at(spark, statement, occurrence):
+        table.load(frame(SCHEMA, *batch), Mark("feed", 2))
+    expected = bag([old[0], *batch] if committed else old)
+    assert bag(spark.table(warehouse.qualified("v"))) == bag(table.read()) == expected
+    table.load(frame(SCHEMA, *batch), Mark("feed", 2))
+    assert bag(warehouse.read("v")) == bag(table.read()) == bag([old[0], *batch])
+
+
+def test_a_changed_declaration_is_applied_or_refused(load, warehouse):
+    def required(name):
+        return TableConfig(constraints=[Constraint("not_null", name)])
+
+    load(Append(), [(1, None, "a")])
+    with pytest.raises(ConstraintError, match="column p"):
+        load(Append(), [(2, "", "b")], config=required("p"))
+    with pytest.raises(ConstraintError, match="column v"):
+        load(Append(), [(2, "", None)], config=required("v"))
+    with pytest.raises(ConfigError, match="full refresh to change its primary_index"):
+        load(Append(), [(2, "", "b")], config=TableConfig(primary_index="k"))
+    load(Append(), [(2, "", "b")], config=TableConfig(rollups=[Rollup("r", {"total": "sum(k)"})]))
+    assert query_rollup(warehouse, "t", "r").collect() == [(3,)]

@@ -4,13 +4,16 @@ import re
 from datetime import datetime
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tablewright import DeleteInsert, IncrementalTable, KeepNewest, Snapshot
+from tablewright import DeleteInsert, IncrementalTable, KeepNewest, Snapshot, TableConfig
 from tablewright.jobs import histories, quality, reports
-from tests.support import bag, plan_of, settings
+from tablewright.jobs.inputs import read_input
+from tablewright.operators.incremental import on_days_of
+from tests.support import bag, data_files, plan_of, settings
 
 STORED_ROWS = 50_000
 
@@ -82,3 +85,37 @@ def test_filters_reach_the_scan(spark, data_dir, job, pushed):
 def test_tests_of_visits_read_no_bulky_column(spark, data_dir, both_plans, job):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(job(spark, data_dir)))
     assert scans and not any("url#" in scan or "tags#" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("strategy", [DeleteInsert("k"), KeepNewest("k", "v")], ids=repr)
+@pytest.mark.parametrize("table_rows", [4000, 40_000])
+def test_one_correction_rewrites_one_slice(spark, warehouse, frame, strategy, table_rows):
+    table = IncrementalTable(warehouse, "t", strategy, TableConfig(slice_rows=1000))
+    table.load(spark.range(0, table_rows, 1, 2).selectExpr("id AS k", "0 AS v"))
+    before = data_files(warehouse.location)
+    plans = written_plans(lambda: table.load(frame("k bigint, v int", (7, 1))))
+    written = data_files(warehouse.location) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) <= 1000
+    assert table.read().agg(F.count("*"), F.sum("v")).first() == (table_rows, 1)
+    # One scan of the stored keys, and one of the slice that changes.
+    assert "".join(plans).count(f"FileScan parquet spark_catalog.{warehouse.database}.t[") == 2
+
+
+def test_a_summary_reads_only_the_days_that_a_load_touches(spark, frame, data_dir):
+    days = frame("visited_at timestamp_ntz", *(datetime(2024, 2, n, 5) for n in (1, 2, 9)), None)
+    visits = read_input(spark, data_dir, "visits")
+    touched = visits.where(on_days_of(days, "visited_at"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert plan_of(touched).count("GreaterThanOrEqual(visited_at") == 2
+    listed = F.to_date("visited_at").isin("2024-02-01", "2024-02-02", "2024-02-09")
+    assert touched.count() == visits.where(listed | F.isnull("visited_at")).count()
+
+
+def test_closed_versions_are_not_read_while_no_key_is_new(warehouse, frame):
+    history = Snapshot(warehouse, "h", "k", updated_at="at", invalidate_hard_deletes=True)
+    for number in (1, 2, 3):
+        for path in data_files(warehouse.location):
+            if "is_current=false" in path.parts:
+                path.write_bytes(b"made up for the test: not Parquet")
+        history.take(frame("k int, at timestamp_ntz", (1, datetime(2024, 1, number))))
+    assert history.read().where("is_current").first().at.day == 3

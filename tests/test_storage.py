@@ -5,7 +5,13 @@ from types import SimpleNamespace
 import pytest
 
 from tablewright.errors import ConfigError
-from tablewright.storage import FileSystem, materialize, scratch_folder, shared_folder
+from tablewright.storage import (
+    FileSystem,
+    materialize,
+    owning_copies,
+    scratch_folder,
+    shared_folder,
+)
 from tests.support import local_path
 
 
@@ -30,3 +36,10 @@ def test_a_folder_that_was_there_before_is_never_taken_over_or_removed(spark, tm
     files.release_parts(str(tmp_path), ["theirs"])
     files.release(str(tmp_path))
     assert (tmp_path / "theirs").exists()
+
+
+def test_copies_behind_a_result_go_with_the_block_that_owns_them(spark):
+    with owning_copies(spark):
+        (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
+        assert local_path(file).exists()
+    assert not local_path(file).exists()

@@ -94,3 +94,11 @@ def test_a_monitor_survives_a_stop_between_its_two_tables(spark, warehouse, fram
     monitor.load(batch, Mark("feed", 0))
     assert bag(monitor.totals()) == bag([(1, 2, 1, 1, late), (None, 1, 0, 0, early)])
     assert bag(monitor.failures()) == bag([("negative", 1, -1, early), ("unknown", 1, -1, early)])
+
+
+def test_a_stream_does_not_resume_into_a_table_that_is_gone(warehouse, arrive, tmp_path):
+    table, checkpoint = IncrementalTable(warehouse, "t"), str(tmp_path / "checkpoint")
+    drain(arrive((1, 1)), table.load, checkpoint)
+    warehouse.drop("t")
+    with pytest.raises(StreamingQueryException, match="t is gone"):
+        drain(arrive((2, 2)), table.load, checkpoint)

@@ -39,6 +39,7 @@ from tests.support import (
 
 AWKWARD_TEXT = [None, "", " ", "a", "A", "a ", "007", "a/b", "a=b", "50%", "%20", "é", "é"]
 AWKWARD_TEXT += ["it's", "a,b", "..", "\n", "__HIVE_DEFAULT_PARTITION__", "${x}", "NULL", "🌿"]
+AWKWARD_TEXT += ["a" * 200, "A" * 200, "é" * 55, "*~%+ /=." + "long" * 40 + "."]
 
 
 def test_rebuilding_replaces_rows_and_schema(warehouse, frame):
@@ -291,7 +292,7 @@ def test_compaction_goes_by_the_size_and_number_of_batches(spark, warehouse):
     loads = IncrementalTable(warehouse, "t", compact_after=4)
     for _ in range(2):
         loads.load(spark.range(1))
-    compact(warehouse.table("t"), max_bytes=10_000)
+    compact(warehouse.table("t"), file_bytes=20_000)
     assert large in (partitions := warehouse.table("t").partitions()) and len(partitions) == 2
     for _ in range(2):
         loads.load(spark.range(1))
@@ -314,3 +315,33 @@ def test_hooks_run_in_order_and_stop_at_a_failure(warehouse):
     steps = [("start", failed), ("start", passed), ("end", passed)]
     assert bag(warehouse.read("audit")) == bag((s, r.run_id, r.started_at) for s, r in steps)
     assert warehouse.kind("done") == "VIEW"
+
+
+def test_a_view_outlives_every_change_of_its_source(warehouse, frame):
+    IncrementalTable(warehouse, "t").load(frame("a string", "1"))
+    build_view(warehouse, "v", f"SELECT * FROM {warehouse.ref('t')}", description="it's all")
+    changes = {
+        "2": lambda rows: build_table(warehouse, "t", rows),
+        "3": lambda rows: build_table(warehouse, "t", rows, TableConfig(partition_by="a")),
+        "4": lambda rows: build_view(warehouse, "t", "SELECT '4' AS a"),
+        "5": lambda rows: IncrementalTable(warehouse, "t").load(rows),
+    }
+    for value, change in changes.items():
+        change(frame("a string", value))
+        assert warehouse.read("v").collect() == [(value,)]
+    assert (warehouse.description("v"), warehouse.description("t")) == ("it's all", None)
+
+
+def test_compaction_makes_sorted_files_of_the_size_asked_for_and_then_rests(spark, warehouse):
+    config = TableConfig(partition_by="p", primary_index="k")
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("int(id < 50) AS p", "xxhash64(id) AS k")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        for _ in range(3):
+            IncrementalTable(warehouse, "t", config=config).load(rows)
+    compact(warehouse.table("t"), file_bytes=150_000)
+    merged = data_files(warehouse.location)
+    compact(warehouse.table("t"), file_bytes=150_000)
+    files = [pq.ParquetFile(path).read()["k"].to_pylist() for path in merged]
+    assert data_files(warehouse.location) == merged and 4 <= len(merged) <= 6
+    assert [path.parent.name for path in merged].count("p=1") == 1
+    assert all(keys == sorted(keys) for keys in files) and sum(map(len, files)) == 60_000
