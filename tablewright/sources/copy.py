@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from tablewright.errors import BadDataError, MissingRelationError
 from tablewright.operators.incremental import IncrementalTable
 from tablewright.operators.strategies import InsertOverwrite
+from tablewright.operators.tables import build_table
+from tablewright.session import report_frame
 from tablewright.sources.definitions import COLUMNAR_FORMATS, FileSource
-from tablewright.sources.reading import ColumnarBatch, TextBatch, read_raw
+from tablewright.sources.reading import ColumnarBatch, TextBatch, list_files, read_raw
 from tablewright.sqltext import column
 from tablewright.storage import scratch_folder
 from tablewright.warehouse import Mark, Table, TableConfig, Warehouse
+from tablewright.warehouse.catalog import helper_name
 from tablewright.warehouse.layout import derived_columns
 
+_FILE_FEED = "new_files"
+_LOADED_FILES = "file_path string, load_no int"
+
 
 class ErrorBudgetExceeded(BadDataError):
     """A file has more bad lines than the load allows."""
@@ -55,6 +61,40 @@ class CopyInto:
         spark = self.warehouse.spark
         self.load(read_raw(spark, self.source, spark.read), mark, full_refresh=full_refresh)
 
+    def run_new(self, *, full_refresh: bool = False) -> int:
+        """Load only the files that this method has not loaded before, and return their number.
+
+        A run first notes its files under its load number. The note counts only once the table has
+        committed that number with the rows, so a stopped run is simply done again.
+        """
+        spark, table = self.warehouse.spark, self.warehouse.table_to_load(self.name)
+        last = None if full_refresh else _last_file_load(table)
+        # A table that replaces another starts a feed of its own, so the old notes do not count.
+        feed = last.feed if last else f"{_FILE_FEED}{table.state.version if table else ''}"
+        mark = Mark(feed, last.position + 1 if last else 1)
+        fresh = list_files(spark, self.source).join(self._noted(last), "file_path", "left_anti")
+        # Spark needs the paths of a scan in one place anyway.
+        if not (files := fresh.select("file_path", "path").collect()):
+            return 0
+        noted = report_frame(spark, ((f.file_path, mark.position) for f in files), _LOADED_FILES)
+        noted, by_load = noted.withColumn("feed", F.lit(feed)), TableConfig(["feed", "load_no"])
+        IncrementalTable(self.warehouse, self._ledger, InsertOverwrite(), by_load).load(noted)
+        raw = read_raw(spark, self.source, spark.read, [file.path for file in files])
+        self.load(raw, mark, full_refresh=full_refresh)
+        return len(files)
+
+    def loaded_files(self) -> DataFrame:
+        """The ``file_path`` of each file that :meth:`run_new` has loaded, with its ``load_no``."""
+        return self._noted(_last_file_load(self.warehouse.find_table(self.name)))
+
+    def create_empty(self) -> None:
+        """Build the table without rows. Files are read only if they must tell the columns."""
+        spark = self.warehouse.spark
+        raw = read_raw(spark, self.source, spark.read)
+        with scratch_folder(spark) as scratch:
+            rows = self._batch(raw.limit(0) if self.source.columns else raw, scratch, None).rows()
+            build_table(self.warehouse, self.name, rows, self.config, empty=True)
+
     def load(self, raw: DataFrame, mark: Mark | None = None, *, full_refresh: bool = False) -> None:
         """Load one batch of file content, as :func:`read_raw` gives it."""
         table = None if full_refresh else self.warehouse.table_to_load(self.name)
@@ -78,6 +118,16 @@ class CopyInto:
             target = IncrementalTable(self.warehouse, self.name, config=self.config)
             target.load(rows, mark, full_refresh)
 
+    @property
+    def _ledger(self) -> str:
+        return helper_name(self.name, "loaded_files")
+
+    def _noted(self, last: Mark | None) -> DataFrame:
+        if last is None:
+            return report_frame(self.warehouse.spark, [], _LOADED_FILES)
+        committed = (F.col("feed") == last.feed) & (F.col("load_no") <= last.position)
+        return self.warehouse.read(self._ledger).where(committed).drop("feed")
+
     def _batch(
         self, raw: DataFrame, scratch: str, table: Table | None
     ) -> ColumnarBatch | TextBatch:
@@ -102,6 +152,11 @@ class CopyInto:
         log.load(entries.withColumn("load_id", F.lit(load_id)))
 
 
+def _last_file_load(table: Table | None) -> Mark | None:
+    marks = table.state.marks if table else {}
+    return next((Mark(*entry) for entry in marks.items() if entry[0].startswith(_FILE_FEED)), None)
+
+
 def enforce_error_budget(batch: TextBatch, max_errors_per_file: int) -> None:
     """Refuse a batch in which any file has more bad lines than allowed, naming the worst."""
     over = batch.report().where(F.col("bad_lines") > max_errors_per_file)

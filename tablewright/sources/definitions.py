@@ -105,8 +105,10 @@ class FileSource:
     """The files under a folder that match some patterns.
 
     Patterns match the whole relative path, and case matters. ``*`` stands for any text, slashes
-    included, and ``?`` for one character. As everywhere in Spark, names that start with a dot or
-    an underscore are ignored.
+    included, and ``?`` for one character. No matching file is passed over, except writers'
+    bookkeeping such as ``_SUCCESS``. Spark cannot read a file whose name starts with a dot or an
+    underscore, so one that matches is an error. Scans and loads do read folders with such names;
+    for streams and staged tables their files are an error too.
 
     Text files are decompressed according to their name's ending, so plain and compressed ones may
     be mixed. Naming a ``compression`` makes sure that the patterns allow no other ending.

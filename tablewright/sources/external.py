@@ -1,8 +1,8 @@
 """External tables: typed rows read straight from files, which are never copied or changed.
 
 Lines that do not fit the declared columns are left out. To keep or count them, load the files
-with :class:`tablewright.sources.CopyInto`. In a CSV file with a header, the header is the first
-line that is not blank.
+with :class:`tablewright.sources.CopyInto`. As there, a header is a file's first line,
+whatever it holds.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import ConfigError
 from tablewright.sources.definitions import COLUMNAR_FORMATS, FileSource
-from tablewright.sources.paths import WANTED, file_columns_sql, listing_options, path_columns_sql
+from tablewright.sources.paths import (
+    FILE,
+    WANTED,
+    batch_roots,
+    file_columns_sql,
+    hidden_file_search,
+    listing_options,
+    path_columns_sql,
+    watched_root,
+)
 from tablewright.sources.records import (
     FIELDS,
     LINE,
@@ -20,57 +29,82 @@ from tablewright.sources.records import (
     Steps,
     csv_steps,
     json_steps,
+    may_be_good_sql,
     with_default_sql,
 )
 from tablewright.sqltext import literal, quoted
 from tablewright.warehouse import Warehouse
 from tablewright.warehouse.catalog import files_table_name
 
-# Unicode noncharacters, which text never holds. As separator and quote they make Spark's CSV
-# reader hand over whole lines, while it still skips each file's header.
-_WHOLE_LINES = {"header": "true", "sep": "\uffff", "quote": "\ufffe", "escape": "\ufffe"}
-
 
 @dataclass(frozen=True)
 class _Scan:
-    """How Spark reads a source's files, and the SQL that turns what it reads into rows."""
+    """How Spark reads a source's files, and the SQL that turns what it reads into rows.
+
+    ``content`` is selected from the files, and ``query`` reads that under the name ``_content``.
+    """
 
     format: str
     schema: str
     options: dict[str, str]
-    steps: Steps
-    condition: str
-    outputs: list[str]
+    content: list[str]
+    query: str
 
 
 def _scan_of(spark: SparkSession, source: FileSource) -> _Scan:
     columns, dialect = source.columns, source.dialect
     if not columns:
         raise ConfigError("an external table needs declared columns")
-    options = listing_options(source)
-    steps = [["*", *file_columns_sql(spark, source)]]
+    options, content = listing_options(source), ["*", *file_columns_sql(spark, source)]
+    rows = f"(SELECT * FROM _content WHERE {WANTED})"
     if source.format in COLUMNAR_FORMATS:
-        schema, outputs = columnar_schema(source), columnar_outputs(source)
-        return _Scan(source.format, schema, options, steps, WANTED, outputs)
+        query = f"SELECT {', '.join(columnar_outputs(source))} FROM {rows}"
+        return _Scan(source.format, columnar_schema(source), options, content, query)
 
     if source.format == "json":
-        steps += json_steps(columns)
+        steps = json_steps(columns)
     elif dialect.multiline or any(column.source for column in columns):
         raise ConfigError("an external table cannot read multi-line records or mapped columns")
-    elif dialect.header and not dialect.skip_blank_lines:
-        raise ConfigError("an external table with a header cannot keep blank lines")
     else:
         width = len(columns)
-        steps += csv_steps(columns, dialect, range(1, width + 1), f"size({FIELDS}) = {width}")
-    options |= source.line_options
-    return _Scan(
-        "csv" if source.has_header else "text",
-        f"{LINE} string",
-        options | _WHOLE_LINES if source.has_header else options,
-        steps,
-        f"{WANTED} AND {REASON} IS NULL",
-        [quoted(column.name) for column in columns] + path_columns_sql(source),
-    )
+        steps = csv_steps(columns, dialect, range(1, width + 1), f"size({FIELDS}) = {width}")
+    if source.has_header:
+        content.append("_metadata.file_block_start = 0 AS _in_first_block")
+        rows = _without_headers(rows, source)
+    outputs = [quoted(column.name) for column in columns] + path_columns_sql(source)
+    query = f"SELECT {', '.join(outputs)} FROM {_after(steps, rows)} WHERE {REASON} IS NULL"
+    return _Scan("text", f"{LINE} string", options | source.line_options, content, query)
+
+
+def _after(steps: Steps, rows: str) -> str:
+    return reduce(lambda inner, step: f"(SELECT {', '.join(step)} FROM {inner})", steps, rows)
+
+
+def _without_headers(lines: str, source: FileSource) -> str:
+    """SQL for the lines, less each file's first one if that could be taken for data.
+
+    An ordinary header does not fit the column types and is left out like any bad line. A pass that
+    parses nothing else finds the other first lines, which are normally none. They are broadcast as
+    one hash per file, which is less than Spark's own list of the files. Only the lines equal to
+    them are shuffled, to drop one in each file.
+    """
+    fits = f"{LINE} = '' OR {may_be_good_sql(LINE, source.columns, source.dialect)}"
+    firsts = f"""
+        SELECT {FILE} AS _first_file, first(xxhash64({LINE})) AS _first_hash
+        FROM {lines} WHERE _in_first_block GROUP BY {FILE} HAVING first({fits})"""
+
+    def matched(how: str) -> str:
+        return f"""
+            SELECT /*+ BROADCAST(firsts) */ {FILE}, {LINE} FROM {lines} {how} JOIN ({firsts}) firsts
+            ON {FILE} = _first_file AND xxhash64({LINE}) = _first_hash"""
+
+    return f"""(
+        {matched("ANTI")}
+        UNION ALL
+        SELECT {FILE}, {LINE} FROM (
+            SELECT *, row_number() OVER (PARTITION BY {FILE} ORDER BY {LINE}) AS _copy
+            FROM ({matched("SEMI")}))
+        WHERE _copy > 1)"""
 
 
 def columnar_schema(source: FileSource) -> str:
@@ -90,9 +124,10 @@ def columnar_outputs(source: FileSource) -> list[str]:
 def scan(spark: SparkSession, source: FileSource) -> DataFrame:
     """The rows of a source's files: its declared columns, then its path columns."""
     plan = _scan_of(spark, source)
-    files = spark.read.load(source.location, plan.format, plan.schema, **plan.options)
-    records = reduce(lambda rows, step: rows.selectExpr(*step), plan.steps, files)
-    return records.where(plan.condition).selectExpr(*plan.outputs)
+    files = spark.read.load(batch_roots(spark, source), plan.format, plan.schema, **plan.options)
+    query = plan.query.replace("{", "{{").replace("}", "}}")
+    content = files.selectExpr(*plan.content)
+    return spark.sql(f"WITH _content AS (FROM {{content}}) {query}", content=content)
 
 
 def stage_external(
@@ -103,25 +138,15 @@ def stage_external(
     An existing definition is kept unless ``full_refresh`` is set. Either way, each
     :meth:`Warehouse.read` of the name sees the files that have landed by then.
     """
-    plan = _scan_of(warehouse.spark, source)
+    plan, root = _scan_of(warehouse.spark, source), watched_root(warehouse.spark, source)
     if warehouse.kind(name) and not full_refresh:
         return False
 
-    options = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in plan.options.items())
-
-    def register_files(staged: str) -> None:
-        warehouse.spark.sql(
-            f"CREATE TABLE {staged} ({plan.schema}) USING {plan.format} "
-            f"OPTIONS ({options}) LOCATION {literal(source.location)}"
-        )
-
     files = files_table_name(name)
-    warehouse.swap_in(files, register_files)
-    records = reduce(
-        lambda rows, step: f"(SELECT {', '.join(step)} FROM {rows})",
-        plan.steps,
-        warehouse.qualified(files),
-    )
-    query = f"SELECT {', '.join(plan.outputs)} FROM {records} WHERE {plan.condition}"
-    warehouse.replace_view(name, query)
+    options = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in plan.options.items())
+    definition = f"({plan.schema}) USING {plan.format} OPTIONS ({options}) LOCATION {literal(root)}"
+    warehouse.define(files, "TABLE", definition)
+    content = f"SELECT {', '.join(plan.content)} FROM {warehouse.qualified(files)}"
+    query = f"WITH _content AS ({content}) {plan.query}"
+    warehouse.replace_view(name, query, hidden_file_search=hidden_file_search(source))
     return True

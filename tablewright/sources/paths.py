@@ -4,15 +4,17 @@ These expressions depend only on ``_metadata.file_path``. Spark applies filters
 lists files, so a file that is filtered out is never opened.
 """
 
+import os.path
 import re
 
 from pyspark.sql import SparkSession
 
+from tablewright.errors import UnreadableFileError
 from tablewright.functions.casts import parse_sql
 from tablewright.schemas import resolve_type
 from tablewright.sources.definitions import FileSource
 from tablewright.sqltext import literal, quoted
-from tablewright.storage import FileSystem
+from tablewright.storage import FileSystem, glob_escaped, is_hidden
 
 FILE = "_file"
 WANTED = "_wanted"
@@ -28,6 +30,51 @@ def listing_options(source: FileSource) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{globs}}}"}
 
 
+def hidden_file_search(source: FileSource) -> tuple[str, str, str]:
+    """The source's folder, the subfolder that all patterns name, and a regex for wanted paths."""
+
+    def any_of(patterns: tuple[str, ...]) -> str:
+        escaped = (re.escape(pattern) for pattern in patterns)
+        return "|".join(text.replace(r"\*", ".*").replace(r"\?", ".") for text in escaped)
+
+    subfolder = _common_prefix(source).rpartition("/")[0]
+    wanted = rf"(?s)(?!(?:{any_of(source.exclude)})\Z)(?:{any_of(source.patterns)})"
+    return source.location, subfolder and f"{subfolder}/", wanted
+
+
+def _common_prefix(source: FileSource) -> str:
+    return os.path.commonprefix([re.match(r"[^*?]*", pattern)[0] for pattern in source.patterns])
+
+
+def batch_roots(spark: SparkSession, source: FileSource) -> list[str]:
+    """The paths that Spark has to list to find all the files that a source has now.
+
+    Listing starts where the patterns do. Folders that Spark would pass over because of their names
+    are given to it by name. It cannot be made to read such a file, so that is an error.
+    """
+    files, (folder, subfolder, wanted) = FileSystem(spark), hidden_file_search(source)
+    prefix = _common_prefix(source)
+    starts = [subfolder] if prefix == subfolder else files.find(folder, f"{glob_escaped(prefix)}*")
+    folders = [start for start in starts if files.is_folder(f"{folder}/{start}")]
+    single = [start for start in starts if start not in (*folders, subfolder)]
+    for start in folders:
+        single += files.hidden_files(folder, start and f"{start.rstrip('/')}/")
+    single = [path for path in single if re.fullmatch(wanted, path)]
+    if unreadable := [path for path in single if is_hidden(path.rpartition("/")[2])]:
+        raise UnreadableFileError(folder, unreadable)
+    return [glob_escaped(f"{folder}/{path}") for path in folders + single or [""]]
+
+
+def watched_root(spark: SparkSession, source: FileSource) -> str:
+    """The one folder that a stream or a staged table lists again and again.
+
+    Wanted files that such a listing would pass over are an error.
+    """
+    files, (folder, subfolder, wanted) = FileSystem(spark), hidden_file_search(source)
+    files.refuse_hidden(folder, subfolder, wanted)
+    return f"{folder}/{subfolder}" if files.is_folder(f"{folder}/{subfolder}") else folder
+
+
 def file_columns_sql(spark: SparkSession, source: FileSource) -> list[str]:
     """SQL for ``_file``, the path below the source's folder, and for whether it is ``_wanted``."""
     path, root = "_metadata.file_path", FileSystem(spark).uri(source.location).rstrip("/") + "/"

@@ -1,14 +1,16 @@
 """Reading files for a load, in which every line must end up loaded, rejected or skipped."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tablewright.errors import BadDataError, ConfigError
+from tablewright.operators.checks import null_cells
 from tablewright.operators.skew import balanced_join
 from tablewright.sources.definitions import COLUMNAR_FORMATS, FileSource, SourceColumn
 from tablewright.sources.external import columnar_outputs, columnar_schema
@@ -16,9 +18,11 @@ from tablewright.sources.inference import cast_to_inferred, infer_types
 from tablewright.sources.paths import (
     FILE,
     WANTED,
+    batch_roots,
     file_columns_sql,
     listing_options,
     path_columns_sql,
+    watched_root,
 )
 from tablewright.sources.records import (
     BLANK,
@@ -32,29 +36,48 @@ from tablewright.sources.records import (
     unquote_sql,
 )
 from tablewright.sqltext import column, literal, quoted
-from tablewright.storage import materialize
+from tablewright.storage import glob_escaped, materialize
 
 _MAX_COLUMNS = 10_000
 
+# A value for each type to which the text "0" cannot be cast.
+_ANY_VALUES = {
+    "date": "DATE '1970-01-01'",
+    "timestamp": "TIMESTAMP_LTZ '1970-01-01'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1970-01-01'",
+    "array": "array()",
+    "map": "map()",
+}
+
 
 def list_files(spark: SparkSession, source: FileSource) -> DataFrame:
     """The source's files by relative ``file_path`` and full ``path``. No content is read."""
-    listed = spark.read.load(source.location, "binaryFile", **listing_options(source))
+    listed = spark.read.load(batch_roots(spark, source), "binaryFile", **listing_options(source))
     named = listed.selectExpr(*file_columns_sql(spark, source), "path")
     return named.where(WANTED).selectExpr(f"{FILE} AS file_path", "path")
 
 
 def _schema_in(spark: SparkSession, source: FileSource, files: DataFrame) -> StructType:
     """The columns that some of a source's Parquet, ORC or JSON files have between them."""
-    paths = [row.path for row in files.collect()]
+    paths = [glob_escaped(row.path) for row in files.collect()]
     reader = spark.read.options(mergeSchema=True, mode="DROPMALFORMED")
     return reader.load(paths, source.format).schema if paths else StructType()
 
 
 def read_raw(
-    spark: SparkSession, source: FileSource, reader: DataFrameReader | DataStreamReader
+    spark: SparkSession,
+    source: FileSource,
+    reader: DataFrameReader | DataStreamReader,
+    only: Sequence[str] = (),
 ) -> DataFrame:
-    """What the source's files hold, not yet typed, as a batch or as a stream."""
+    """What the source's files hold, not yet typed, as a batch or as a stream.
+
+    A batch can be limited to ``only`` some of the paths that :func:`list_files` gives.
+    """
+    if isinstance(reader, DataStreamReader):
+        roots = watched_root(spark, source)
+    else:
+        roots = [glob_escaped(path) for path in only] or batch_roots(spark, source)
     reader = reader.options(**listing_options(source), **source.line_options)
     content = ["*"]
     if source.format in COLUMNAR_FORMATS:
@@ -68,15 +91,18 @@ def read_raw(
         reader = reader.schema(", ".join(f"{name} string" for name in (*fields, "_corrupt")))
         cells = ", ".join(f"coalesce({name}, '')" for name in fields)
         rejoined = f"concat_ws({literal(source.dialect.delimiter)}, {cells})"
+        # Spark hands over a record of any other width as text, which is then split like a line.
+        by_line = replace(source.dialect, multiline=False)
+        split = f"transform({split_sql('_corrupt', by_line)}, f -> {unquote_sql('f', by_line)})"
         content = [
-            f"if(_corrupt IS NULL, array({cells}), array()) AS {FIELDS}",
+            f"if(_corrupt IS NULL, array({cells}), {split}) AS {FIELDS}",
             f"coalesce(_corrupt, {rejoined}) AS {LINE}",
         ]
     else:
         reader = reader.format("text").schema(f"{LINE} string")
     if source.has_header:
         content.append("_metadata.file_block_start = 0 AS _in_first_block")
-    files = reader.load(source.location).selectExpr(*content, *file_columns_sql(spark, source))
+    files = reader.load(roots).selectExpr(*content, *file_columns_sql(spark, source))
     return files.where(WANTED).drop(WANTED)
 
 
@@ -92,13 +118,22 @@ def _multiline_options(source: FileSource) -> dict[str, str]:
 
 
 def _record_width(spark: SparkSession, source: FileSource) -> int:
-    """The fields of a multi-line record: one per declared column, or as in the first file."""
+    """The usual fields of a multi-line record: one per declared column, or as in the first file."""
     if source.columns and not any(declared.source for declared in source.columns):
         return len(source.columns)
     first = list_files(spark, source).orderBy("file_path").first()
     return len(spark.read.csv(first.path, **_multiline_options(source)).columns) if first else 1
 
 
+def _any_value_sql(kind: DataType) -> str:
+    """SQL for some value of a type that is not null."""
+    if isinstance(kind, StructType):
+        value = f"struct({', '.join(['NULL'] * len(kind))})"
+    else:
+        value = _ANY_VALUES.get(kind.typeName(), "'0'")
+    return f"CAST({value} AS {kind.simpleString()})"
+
+
 class ColumnarBatch:
     """Parquet or ORC files. They are typed already, so they have no bad lines."""
 
@@ -109,17 +144,27 @@ class ColumnarBatch:
             self._require_columns()
 
     def _require_columns(self) -> None:
+        """Refuse any file that lacks a column. Tasks find that out, and skip files without nulls.
+
+        Spark reads a column that a file lacks as null, or as the default that the schema gives for
+        that case. So the column is absent where a default makes its nulls go away.
+        """
         spark, source = self._raw.sparkSession, self._source
-        wanted = [declared.source or declared.name for declared in source.columns]
+        schema = StructType.fromDDL(columnar_schema(source))
+
+        def files_with_nulls(rows: DataFrame) -> DataFrame:
+            return null_cells(rows, schema.names).select(FILE, "column_name").distinct()
 
-        def missing_from(files: DataFrame) -> list[str]:
-            found = {name.lower() for name in _schema_in(spark, source, files).names}
-            return [name for name in wanted if found and name.lower() not in found]
+        def with_default(field: StructField) -> StructField:
+            default = {"EXISTS_DEFAULT": _any_value_sql(field.dataType)}
+            return StructField(field.name, field.dataType, metadata=default)
 
-        # One file usually settles it, without a look at all the others.
-        files = list_files(spark, source)
-        if missing_from(files.limit(1)) and (missing := missing_from(files)):
-            raise BadDataError(f"the files have no column {', '.join(missing)}")
+        reader = spark.read.schema(StructType([with_default(field) for field in schema]))
+        filled = reader.load(batch_roots(spark, source), source.format, **listing_options(source))
+        filled = filled.selectExpr("*", *file_columns_sql(spark, source)).where(WANTED)
+        absent = files_with_nulls(self._raw).subtract(files_with_nulls(filled))
+        if row := absent.orderBy(FILE, "column_name").first():
+            raise BadDataError(f"{row[FILE]} has no column {row.column_name}")
 
     def rows(self) -> DataFrame:
         """The declared columns, or all that the files have, then the path columns."""
@@ -191,9 +236,12 @@ class TextBatch:
         placed = self._raw.withColumn("_place", self._place()).where("_place IS NOT NULL")
         first = F.min_by(FIELDS if dialect.multiline else LINE, "_place").alias("_first")
         fields = "_first" if dialect.multiline else split_sql("_first", dialect)
-        names = f"coalesce(transform({fields}, field -> {unquote_sql('field', dialect)}), array())"
+        names = f"transform({fields}, field -> {unquote_sql('field', dialect)})"
         headers = placed.groupBy(FILE).agg(first).selectExpr(FILE, f"{names} AS _names")
-        return materialize(headers, self._scratch)
+        headers = materialize(headers, self._scratch)
+        if broken := headers.where("_names IS NULL").orderBy(FILE).first():
+            raise BadDataError(f"the header of {broken[FILE]} has broken quoting")
+        return headers
 
     @cached_property
     def _columns(self) -> Sequence[SourceColumn]:

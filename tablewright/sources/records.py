@@ -94,6 +94,16 @@ def csv_steps(
     return [*split, ["*", *texts], ["*", *values], _verdict_step(columns, malformed, presence)]
 
 
+def may_be_good_sql(line: str, columns: Sequence[SourceColumn], dialect: CsvDialect) -> str:
+    """One expression that holds for every good line, and fails for nearly every header."""
+    for position, column in enumerate(columns):
+        if not isinstance(kind := column.data_type, T.StringType):
+            text = unquote_sql(f"get({split_sql(line, dialect)}, {position})", dialect)
+            value = parse_sql(text, kind, column.pattern, _time_format(kind, dialect))
+            return f"{value} IS NOT NULL OR {text} IN ('', {literal(dialect.null_string or '')})"
+    return "true"
+
+
 def json_steps(columns: Sequence[SourceColumn]) -> Steps:
     """Steps that read each column from the key of that name; the last one counts if it repeats."""
     keys = [column.source or column.name for column in columns]

@@ -26,12 +26,13 @@ def load_seed(
     config: TableConfig | None = None,
     *,
     full_refresh: bool = False,
+    empty: bool = False,
 ) -> Table:
     """Replace a table by the rows of CSV files. One line that does not fit refuses the load.
 
     If the source declares no columns, the headers name them; types in ``column_types`` beat
     inferred ones. A reload without a ``config`` keeps the stored table's layout, constraints and
-    rollups, unless ``full_refresh`` is set.
+    rollups, unless ``full_refresh`` is set. With ``empty`` the table gets its columns and no rows.
     """
     if source.format != "csv":
         raise ConfigError(f"seed {name} must be CSV")
@@ -43,9 +44,10 @@ def load_seed(
     spark = warehouse.spark
     with scratch_folder(spark) as scratch:
         raw = read_raw(spark, source, spark.read)
+        raw = raw.limit(0) if empty and source.columns else raw
         batch = TextBatch(source, raw, scratch, column_types=column_types, lossless=False)
         enforce_error_budget(batch, 0)
-        return build_table(warehouse, name, batch.rows(), config)
+        return build_table(warehouse, name, batch.rows(), config, empty=empty)
 
 
 def load_sheet(

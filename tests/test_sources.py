@@ -5,13 +5,20 @@ import gzip
 import io
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tablewright import Mark, TableConfig, build_view
-from tablewright.errors import BadDataError, ConfigError, MissingRelationError, SchemaDriftError
+from tablewright.errors import (
+    BadDataError,
+    ConfigError,
+    MissingRelationError,
+    SchemaDriftError,
+    UnreadableFileError,
+)
 from tablewright.sources import (
     EXPORT_DIALECT,
     CopyInto,
@@ -29,6 +36,7 @@ from tablewright.sources import (
     stage_external,
 )
 from tablewright.sources.inference import infer_types
+from tablewright.sources.paths import batch_roots
 from tests.support import bag, crash_at, data_files, settings
 
 COLUMNS = {"id": "int", "memo": "text"}
@@ -387,3 +395,97 @@ def test_an_archive_cannot_write_outside_its_folder(frame, tmp_path, path):
 def test_incomplete_definitions_are_refused(define):
     with pytest.raises(ConfigError):
         define()
+
+
+def read_three_ways(warehouse, source):
+    """What a scan, a staged table and a bulk load each make of a source."""
+    stage_external(warehouse, "staged", source)
+    CopyInto(warehouse, "copied", source, max_errors_per_file=None).run()
+    stored = (warehouse.read(name) for name in ("staged", "copied"))
+    return [bag(rows) for rows in (scan(warehouse.spark, source), *stored)]
+
+
+def test_the_header_is_the_first_line_whatever_it_holds(warehouse, land, both_plans):
+    files = {
+        "blank.csv": ["", "1,a", "2,b"],
+        "spaces.csv.gz": ["  ", "3,c"],
+        "data.csv": ["4,d", "5,e", "4,d", "4,d"],
+        "odd.csv": ["id,memo", "4,d", "6,x￿y", "7,x￿,y"],
+    }
+    kept = [(1, "a"), (2, "b"), (3, "c"), (5, "e"), *[(4, "d")] * 3, (6, "x￿y")]
+    assert read_three_ways(warehouse, FileSource(land(files), columns=COLUMNS)) == [bag(kept)] * 3
+
+
+def test_folders_with_hidden_names_are_read_but_not_those_of_writers(spark, warehouse, land):
+    names = ["in/a.csv", "in/_late/[b].csv", "in/x/.old/y/c.csv"]
+    folder = land(dict.fromkeys([*names, "in/_temporary/0/d.csv", "in/_e.txt"], ["n", "1"]))
+    path = PathColumn("path", "text", "(.*)")
+    source = FileSource(folder, "csv", {"n": "int"}, "in/*.csv", path_columns=[path])
+    CopyInto(warehouse, "t", source).run()
+    assert bag(scan(spark, source)) == bag(warehouse.read("t")) == bag((1, name) for name in names)
+
+
+def test_a_wanted_file_that_spark_cannot_read_is_named(spark, warehouse, land):
+    source = FileSource(land({"in/a.csv": ["n", "1"]}), "csv", {"n": "int"}, "in/*.csv")
+    stage_external(warehouse, "s", source)
+    land({"in/_d.csv": ["n", "2"]})
+    readers = [partial(scan, spark, source), partial(warehouse.read, "s")]
+    for read in (*readers, CopyInto(warehouse, "t", source).run):
+        with pytest.raises(UnreadableFileError, match="in/_d.csv"):
+            read()
+    assert read_three_ways(warehouse, replace(source, exclude="*/_*")) == [bag([(1,)])] * 3
+
+
+def test_listing_starts_where_the_patterns_do(spark, land):
+    folder = land(dict.fromkeys(["in/a/1.csv", "in/ab.csv", "in/b/2.csv", "out/3.csv"], []))
+
+    def roots(*patterns):
+        found = batch_roots(spark, FileSource(folder, patterns=patterns))
+        return [root.removeprefix(f"{folder}/") for root in found]
+
+    assert roots("in/*.csv", "in/b/*") == ["in/"]
+    assert roots("in/a*") == ["in/a", "in/ab.csv"]
+
+
+def test_multi_line_files_of_different_widths_are_mapped_by_their_own_headers(warehouse, land):
+    files = {"1.csv": ["a,b", "1,x"], "2.csv": ["c,b,a", "", 'z,"y,\n""",2', "3,4"], "3.csv": "a5"}
+    columns = [SourceColumn("a", "int", source="a"), SourceColumn("b", "text", source="b")]
+    source = FileSource(land(files), "csv", columns, dialect=EXPORT_DIALECT)
+    copy = CopyInto(warehouse, "t", source, allow_column_mismatch=True, max_errors_per_file=1)
+    copy.run()
+    assert bag(warehouse.read("t")) == bag([(1, "x"), (2, 'y,\n"'), (5, None)])
+    land({"4.csv": ['a"b', "6"]})
+    with pytest.raises(BadDataError, match="header of 4.csv"):
+        copy.run()
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+@pytest.mark.parametrize("kind", ["string", "timestamp_ntz", "array<int>"])
+def test_any_one_file_that_lacks_a_column_is_refused(warehouse, frame, tmp_path, file_format, kind):
+    whole = frame(f"a int, b {kind}", (1, None))
+    for name in "13":
+        whole.write.save(str(tmp_path / name), file_format)
+    columns = {field.name: field.dataType for field in whole.schema}
+    copy = CopyInto(warehouse, "t", FileSource(str(tmp_path), file_format, columns))
+    copy.run()
+    whole.drop("b").write.save(str(tmp_path / "2"), file_format)
+    with pytest.raises(BadDataError, match="2/part.* has no column b"):
+        copy.run()
+
+
+def test_each_file_is_loaded_once_and_never_read_again(spark, warehouse, land, tmp_path):
+    folder = land({"m.csv.gz": ["id,memo", "1,a"], "empty.csv": ["id,memo"]})
+    source = FileSource(folder, columns=COLUMNS)
+    copy = CopyInto(warehouse, "t", source, max_errors_per_file=None, error_table="e")
+    assert copy.run_new() == 2
+    next(tmp_path.rglob("m.csv.gz")).write_bytes(b"not gzip")
+    land({"a b%.csv": ["id,memo", "2,b", "bad"]})
+    with crash_at(spark, "`t` SET TBLPROPERTIES", 2):
+        copy.run_new()
+    assert (copy.run_new(), copy.run_new()) == (1, 0)
+    assert bag(warehouse.read("t")) == bag([(1, "a"), (2, "b")])
+    assert warehouse.read("e").count() == 1
+    assert bag(copy.loaded_files()) == bag([("m.csv.gz", 1), ("empty.csv", 1), ("a b%.csv", 2)])
+    land({"m.csv.gz": ["id,memo"]})
+    assert (copy.run_new(full_refresh=True), copy.run_new()) == (3, 0)
+    assert warehouse.read("t").collect() == [(2, "b")]
