@@ -8,9 +8,13 @@ from tablewright.operators.skew import balanced_join, with_next
 from tablewright.sqltext import Names, column, name_list
 from tablewright.storage import materialize
 
-# A fact is compared with about this many versions of its key at most.
+# A fact is compared with about this many versions of its key.
 _VERSIONS_PER_SLICE = 32
 
+# Each cut divides a slice into many, so a few suffice even for bursts of versions.
+_MAX_CUTS = 3
+_SPAN = ("_last_slice", "_origin", "_span")
+
 
 def _holds_at(moment: Column) -> Column:
     valid_to = F.col("valid_to")
@@ -26,39 +30,83 @@ def join_versions(facts: DataFrame, history: DataFrame, keys: Names, at: str) ->
     """Give each fact the history's columns as they were at its time ``at``, or nulls.
 
     The history of a key with many versions is cut into slices of time, which become part of the
-    join key. Otherwise each of its facts would be compared with all of its versions.
+    join key, and crowded slices are cut again. Otherwise each of the key's facts would be compared
+    with all of its versions. If versions overlap, a fact comes once for each that holds.
+    """
+    own_keys = keys = name_list(keys)
+    history = history.withColumn("_starts_here", F.lit(True))
+    for depth in range(_MAX_CUTS):
+        spans = materialize(_crowded_spans(history, keys))
+        if spans.isEmpty():
+            break
+        name, first, last = f"_slice_{depth}", _slice_of("valid_from"), _slice_of("valid_to")
+        facts = balanced_join(facts, spans, keys, "left").withColumn(name, _slice_of(at))
+        history = (
+            balanced_join(history, spans, keys, "left")
+            .withColumn(name, F.explode(F.sequence(first, F.greatest(first, last))))
+            .withColumn("_starts_here", F.col("_starts_here") & (F.col(name) == first))
+        )
+        facts, history, keys = facts.drop(*_SPAN), history.drop(*_SPAN), (*keys, name)
+    joined = balanced_join(facts, history, keys, "left", _holds_at(column(at)))
+    return joined.drop("_starts_here", *keys[len(own_keys) :])
+
+
+def _crowded_spans(history: DataFrame, keys: Names) -> DataFrame:
+    """The keys or slices in which too many versions start, and the span of those starts."""
+    start = _microseconds("valid_from")
+    slices = F.floor(F.count("*") / _VERSIONS_PER_SLICE)
+    measures = zip((slices, F.min(start), F.max(start) - F.min(start)), _SPAN, strict=True)
+    starting = history.where("_starts_here").groupBy(*map(column, keys))
+    spans = starting.agg(*(measure.alias(name) for measure, name in measures))
+    return spans.where("_last_slice > 1 AND _span > 0")
+
+
+def _slice_of(time: str) -> Column:
+    """Slice 0 where nothing is crowded, and the last slice for a null time."""
+    last = F.coalesce("_last_slice", F.lit(0))
+    position = (_microseconds(time) - F.col("_origin")) / F.col("_span") * last
+    return F.floor(F.greatest(F.least(position, last), F.lit(0)))
+
+
+def _microseconds(time: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", clock_literal("1970-01-01"), clock_time(column(time)))
+
+
+def join_latest_version(
+    facts: DataFrame, history: DataFrame, keys: Names, at: str, ties: Names = ()
+) -> DataFrame:
+    """Like :func:`join_versions` for a history with overlaps: each fact comes exactly once.
+
+    Of the versions that hold, it gets the one with the latest start and then the greatest ``ties``,
+    null being least. So an older version applies again once a newer one ends. The overlaps are
+    settled within the history first, so the facts meet only intervals that are disjoint.
     """
-    keys = name_list(keys)
-    start = _seconds(F.col("valid_from"))
-    spans = history.groupBy(*map(column, keys)).agg(
-        F.floor(F.count("*") / _VERSIONS_PER_SLICE).alias("_last_slice"),
-        F.min(start).alias("_origin"),
-        (F.max(start) - F.min(start)).alias("_span"),
+    keys, start, end = name_list(keys), F.col("valid_from"), F.col("valid_to")
+    key_columns = [column(key) for key in keys]
+    others = [name for name in history.columns if name not in keys]
+    version = F.struct(*map(column, name_list(["valid_from", *name_list(ties), *others])))
+    holding = history.where(end.isNull() | (end > start))
+    versions = holding.select(*key_columns, start, end, version.alias("_version")).distinct()
+    versions = materialize(versions)
+
+    # An open version never applies again once a later open one has started.
+    still_open = with_next(versions.where(end.isNull()), keys, [F.col("_version")], start, "_next")
+    capped = still_open.withColumn("valid_to", F.col("_next")).drop("_next")
+    versions = versions.where(end.isNotNull()).unionByName(capped)
+
+    # Where a version starts, it or a twin wins. Only at other ends must the history be searched.
+    starts = versions.select(*key_columns, start.alias("_at"), "_version")
+    ends = versions.select(*key_columns, end.alias("_at")).subtract(starts.drop("_version"))
+    resumed = join_versions(ends.where("_at IS NOT NULL"), versions, keys, "_at")
+    changes = materialize(
+        starts.unionByName(resumed.select(*map(column, starts.columns)))
+        .groupBy(*key_columns, F.col("_at").alias("valid_from"))
+        .agg(F.max("_version").alias("_version"))
     )
-    long_histories = spans.where("_last_slice > 0 AND _span > 0")
-    if long_histories.isEmpty():
-        return balanced_join(facts, history, keys, "left", _holds_at(column(at)))
-
-    long_histories = materialize(long_histories)
-
-    def sliced(rows: DataFrame, slices: Column) -> DataFrame:
-        spanned = balanced_join(rows, long_histories, keys, "left")
-        return spanned.select(*map(column, rows.columns), slices.alias("_slice"))
-
-    def slice_of(time: Column) -> Column:
-        """Slice 0 for a short history, and the last slice for a null time."""
-        last = F.coalesce("_last_slice", F.lit(0))
-        position = F.floor((_seconds(time) - F.col("_origin")) / F.col("_span") * last)
-        return F.greatest(F.least(position, last), F.lit(0))
-
-    covered = F.sequence(slice_of(F.col("valid_from")), slice_of(F.col("valid_to")))
-    facts, history = sliced(facts, slice_of(column(at))), sliced(history, F.explode(covered))
-    joined = balanced_join(facts, history, [*keys, "_slice"], "left", _holds_at(column(at)))
-    return joined.drop("_slice")
-
-
-def _seconds(time: Column) -> Column:
-    return (clock_time(time) - clock_literal("1970-01-01")).cast("bigint")
+    timeline = with_next(changes, keys, [start], start, "valid_to").where("_version IS NOT NULL")
+    joined = join_versions(facts, materialize(timeline), keys, at)
+    chosen = (F.col("_version")[name].alias(name) for name in others)
+    return joined.select(*map(column, facts.columns), *chosen)
 
 
 def interval_problems(history: DataFrame, keys: Names) -> DataFrame:

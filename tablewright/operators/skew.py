@@ -28,7 +28,7 @@ _SALT = "_salt"
 _FILTER_JOINS = ("left_semi", "left_anti")
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[Column | str]) -> Column | None:
     """A condition that holds for the most frequent keys of ``rows``; None if no key is hot."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
@@ -62,7 +62,7 @@ def balanced_join(
 
     if is_small(right, broadcast_allowance):
         right = F.broadcast(right)
-    elif _same_types(left, right, keys) and (is_hot := hot_key_test(left, keys)) is not None:
+    elif (is_hot := hot_key_test(left, _in_common_types(left, right, keys))) is not None:
         salts = max(_MIN_SALTS, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         # The input task is the same when a task is retried, and it also spreads exact copies.
         left = left.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
@@ -78,13 +78,10 @@ def balanced_join(
     return joined.select(*map(column, left_names + added))
 
 
-def _same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
-    """Equal keys of different types hash differently; Spark's adaptive skew join handles those."""
-    left_types, right_types = (
-        [field.dataType for field in side.select(*map(column, keys)).schema]
-        for side in (left, right)
-    )
-    return left_types == right_types
+def _in_common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Equal keys of different types hash differently, so they are hashed as they are compared."""
+    both = left.select(*map(column, keys)).union(right.select(*map(column, keys)))
+    return [column(key).cast(field.dataType) for key, field in zip(keys, both.schema, strict=True)]
 
 
 def with_next(

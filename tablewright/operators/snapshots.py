@@ -116,6 +116,15 @@ class Snapshot:
             versions = self._versions_among(self._after_open_versions(seen, current), source)
             self._store(table, versions.unionByName(untouched), mark)
 
+    def observe_new(self, extracts: DataFrame, by: str) -> None:
+        """Like :meth:`observe`, reading only the extracts that are later than all taken so far."""
+        table = self.warehouse.table_to_load(self.name)
+        if taken := table and table.state.marks.get(by):
+            extracts = extracts.where(clock_time(by) > clock_literal(taken))
+        (newest,) = extracts.agg(F.max(clock_time(by))).first()
+        if newest or not table:
+            self.observe(extracts, by, newest and Mark(by, clock_text(newest)))
+
     def _versions_among(self, seen: DataFrame, source: DataFrame) -> DataFrame:
         """The rows that differ from their key's previous one, each valid until the next such."""
         checked = F.struct(*map(column, self._checked(source)))
@@ -147,17 +156,34 @@ class Snapshot:
             first = self._new_version(source, self._changed_at(as_of), as_of)
             self._store(None, _rows_of(_one_row_each(source, self.unique_key), first), mark)
         elif not table.has_loaded(mark):
-            self._store(table, self._next_versions(table, source, as_of), mark)
+            with scratch_folder(self.warehouse.spark) as scratch:
+                self._store(table, self._next_versions(table, source, as_of, scratch), mark)
+
+    def _returning_keys(self, table: Table, source: DataFrame, scratch: str) -> DataFrame:
+        """The source keys that have only closed versions.
 
-    def _next_versions(self, table: Table, source: DataFrame, as_of: Column) -> DataFrame:
+        Only keys without an open version are looked up. They are few, so the closed history is not
+        shuffled, and it is not read at all if there are none.
+        """
+        keys = list(self.unique_key)
+        present = source.select(*map(column, keys)).distinct()
+        unopened = materialize(present.join(_open_versions(table), keys, "left_anti"), scratch)
+        if unopened.isEmpty():
+            return unopened
+        closed = table.read().where(f"NOT {CURRENT}").select(*map(column, keys))
+        return balanced_join(closed, unopened, keys, "left_semi").distinct()
+
+    def _next_versions(
+        self, table: Table, source: DataFrame, as_of: Column, scratch: str
+    ) -> DataFrame:
         """The open versions, closed where they end, and the versions that the source starts."""
         keys = list(self.unique_key)
         rows = _one_row_each(source, keys)
         new, old = F.col("_row"), F.col("_open")
         first_start = changed_at = self._changed_at(as_of)
         if self.updated_at and self.invalidate_hard_deletes:
-            closed = table.read().where(f"NOT {CURRENT}").select(*map(column, keys)).distinct()
-            rows = rows.join(closed.withColumn("_known", F.lit(True)), keys, "left")
+            returning = self._returning_keys(table, source, scratch)
+            rows = rows.join(returning.withColumn("_known", F.lit(True)), keys, "left")
             returns = F.col("_known") & changed_at.isNotNull()
             first_start = F.when(returns, as_of).otherwise(changed_at)
         if self.updated_at:
@@ -211,6 +237,8 @@ class Snapshot:
             stored = [f for f in table.schema if f.name not in (*VERSION_COLUMNS, CURRENT)]
             if difference := compare_schemas(source.schema, stored):
                 raise SchemaDriftError(f"the source differs from {self.name} ({difference})")
+            if self.config.declared():
+                return table.reconfigured(history_config(self.config))
         return table
 
     def _store(self, table: Table | None, versions: DataFrame, mark: Mark | None) -> None:

@@ -1,5 +1,6 @@
 """Snapshots, staged merges, and reading and testing histories."""
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,7 +11,12 @@ from pyspark.sql import functions as F
 from tablewright import Snapshot, TableConfig, Warehouse, build_table, build_view
 from tablewright.errors import BadDataError, ConfigError, SchemaDriftError
 from tablewright.functions import string_as_date
-from tablewright.operators.history import as_of, interval_problems, join_versions
+from tablewright.operators.history import (
+    as_of,
+    interval_problems,
+    join_latest_version,
+    join_versions,
+)
 from tablewright.operators.snapshots import history_config, merge_changes
 from tests.support import bag, crash_at, data_files, plan_of
 
@@ -180,3 +186,24 @@ def test_a_long_history_is_joined_in_slices_of_time(frame, both_plans):
     expected = [(*fact, version) for fact in facts for version in holding(*fact) or [None]]
     assert bag(joined.select("k", "at", "scd_id")) == bag(expected)
     assert "_slice" in plan_of(joined)
+
+
+def test_each_fact_gets_the_latest_of_the_versions_that_hold(frame, both_plans):
+    draw = random.Random(0)
+    starts = [400 + draw.randrange(-399, 500) / draw.choice([1, 256]) for _ in range(700)]
+    ends = [draw.choice([*[n + 0.01] * 40, *[n + 1] * 20, n, n - 3, n + 30, None]) for n in starts]
+    spans = zip(starts, ends, strict=True)
+    history = [(f"v{n % 9}", 1 + n // 690, day(a), day(b)) for n, (a, b) in enumerate(spans)]
+    times = [None, day(-9), *(time for version in history[::3] for time in version[2:])]
+    facts = [(key, time) for key in (1, 2, 3, None) for time in times]
+    joined = join_latest_version(
+        frame("k int, at timestamp_ntz", *facts), frame(HISTORY, *history * 2), "k", "at", "scd_id"
+    )
+
+    def latest(key, at):
+        own = (version for version in history if version[1] == key and at)
+        held = [(start, name) for name, _, start, end in own if start <= at < (end or datetime.max)]
+        return max(held, default=(None, None))
+
+    expected = [(*fact, *latest(*fact)) for fact in facts]
+    assert bag(joined.select("k", "at", "valid_from", "scd_id")) == bag(expected)
