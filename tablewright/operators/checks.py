@@ -12,8 +12,6 @@ from tablewright.operators.skew import balanced_join
 from tablewright.sqltext import Names, column, name_list, quoted
 from tablewright.warehouse import Warehouse
 
-_MAX_INT = 2**31 - 1
-
 
 def not_null(rows: DataFrame, name: str) -> DataFrame:
     """The rows in which a column is null."""
@@ -85,7 +83,7 @@ class Check:
         measured = failing.agg(F.expr(limits.fail_calc).alias("measure"))
         return measured.select(
             F.lit(self.name).alias("test_name"),
-            F.expr(f"int(least(coalesce(measure, 0), {_MAX_INT})) AS failures"),
+            F.expr("bigint(coalesce(measure, 0)) AS failures"),
             F.expr(f"if(measure {limits.warn_if}, 'true', 'false') AS should_warn"),
             F.expr(f"if(measure {limits.error_if}, 'true', 'false') AS should_error"),
         )

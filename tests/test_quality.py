@@ -51,7 +51,7 @@ def test_verdicts_apply_the_limit_first_and_judge_the_raw_measure(frame):
         [
             ("limited", 3, "true", "false"),
             ("null", 0, "false", "false"),
-            ("huge", 2**31 - 1, "true", "true"),
+            ("huge", 10_000_000_000, "true", "true"),
             ("clean", 0, "false", "false"),
         ]
     )
@@ -129,3 +129,8 @@ def test_the_catalog_describes_own_columns_of_the_chosen_relations(spark, wareho
     assert column_catalog(spark, relations=[(schema, "DIM")]).count() == 1
     with pytest.raises(ConfigError, match="schema"):
         column_catalog(spark, relations=[(None, "dim")])
+
+
+def test_a_measure_beyond_32_bits_is_reported_as_it_is(frame):
+    check = Check("huge", frame("n bigint", 5_000_000_000), Thresholds("sum(n)"))
+    assert check.evaluate() == ("fail", 5_000_000_000)
