@@ -5,16 +5,13 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from tablewright.errors import ConfigError
 from tablewright.jobs import all_jobs
-from tablewright.plans import load_project
-from tablewright.session import apply_load_defaults, get_session
+from tablewright.plans import Project, load_project
+from tablewright.session import get_session
+from tablewright.storage import owning_copies
 from tablewright.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
@@ -42,26 +39,28 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--database", help="a lasting database, for the jobs that can resume in one")
     run.set_defaults(command=_run_job)
 
-    build = commands.add_parser("build", help="build a project folder")
-    build.add_argument("project", help="the folder that holds project.toml")
+    project = argparse.ArgumentParser(add_help=False)
+    project.add_argument("project", help="the folder that holds project.toml")
+    project.add_argument("--location", help="where the database keeps its files")
+    project.add_argument("--var", action="append", default=[], metavar="NAME=VALUE")
+
+    show = commands.add_parser("show", parents=[project], help="preview a model of a project")
+    show.add_argument("model")
+    show.add_argument("--database", required=True, help="the database that holds its parents")
+    show.add_argument("--limit", type=int, default=5, help="rows to show")
+    show.set_defaults(command=_show_model)
+
+    build = commands.add_parser("build", parents=[project], help="build a project folder")
     target = build.add_mutually_exclusive_group(required=True)
     target.add_argument("--database", help="the database to build in")
     target.add_argument("--dry-run", action="store_true", help="build without rows, elsewhere")
-    build.add_argument("--location", help="where a new database keeps its files")
     build.add_argument("--select", nargs="+", default=(), help="nodes, as name, +name or name+")
     build.add_argument("--full-refresh", action="store_true", help="rebuild incremental models")
     build.add_argument("--threads", type=int, default=4, help="nodes to build at once")
-    build.add_argument("--var", action="append", default=[], metavar="NAME=VALUE")
     build.set_defaults(command=_build_project)
     return parser
 
 
-def _lasting(spark: SparkSession, database: str, location: str | None = None) -> Warehouse:
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning("this session has no metastore, so the next run will not find its tables")
-    return Warehouse(spark, database, location)
-
-
 def _list_jobs(arguments: argparse.Namespace) -> int:
     summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
     print("\n".join(f"{name:32}{summaries[name]}" for name in sorted(summaries)))
@@ -73,25 +72,36 @@ def _run_job(arguments: argparse.Namespace) -> int:
     if arguments.database and "warehouse" not in inspect.signature(job).parameters:
         raise ConfigError(f"{arguments.job} does not take a database")
     spark = get_session(arguments.cores)
-    options = {"warehouse": _lasting(spark, arguments.database)} if arguments.database else {}
-    result = job(spark, arguments.data, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+    options = {"warehouse": Warehouse(spark, arguments.database)} if arguments.database else {}
+    with owning_copies(spark):
+        result = job(spark, arguments.data, **options)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=40)
     return 0
 
 
-def _build_project(arguments: argparse.Namespace) -> int:
+def _project(arguments: argparse.Namespace) -> Project:
     variables = {name: value for name, _, value in (pair.partition("=") for pair in arguments.var)}
-    project = load_project(arguments.project, variables)
+    return load_project(arguments.project, variables)
+
+
+def _show_model(arguments: argparse.Namespace) -> int:
+    warehouse = Warehouse(get_session(arguments.cores), arguments.database, arguments.location)
+    rows = _project(arguments).preview(warehouse, arguments.model, arguments.limit)
+    rows.show(arguments.limit, truncate=40)
+    return 0
+
+
+def _build_project(arguments: argparse.Namespace) -> int:
+    project = _project(arguments)
     spark = get_session(arguments.cores)
-    apply_load_defaults(spark)
     if arguments.dry_run:
         report = project.dry_run(spark, arguments.threads)
     else:
         report = project.build(
-            _lasting(spark, arguments.database, arguments.location),
+            Warehouse(spark, arguments.database, arguments.location),
             select=arguments.select,
             full_refresh=arguments.full_refresh,
             threads=arguments.threads,

@@ -1,16 +1,29 @@
-"""Data steps that run before and after a build."""
+"""Data steps that run before and after a build.
+
+In the SQL of a step, ``{{ this }}`` stands for the relation being built, and ``{{ name }}`` for
+another one. Spark cannot update or delete rows of Parquet tables by SQL, so those are steps of
+their own.
+"""
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from threading import RLock
 
+from pyspark.sql import functions as F
+
+from tablewright.errors import ConfigError
 from tablewright.operators.incremental import IncrementalTable
+from tablewright.operators.tables import delete_rows, update_rows
 from tablewright.session import report_frame
+from tablewright.sqltext import PLACEHOLDER
 from tablewright.warehouse import Warehouse
 
+# The name under which a model and its hooks see the model's own stored rows.
+THIS = "this"
+
 
 def _utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -18,12 +31,28 @@ def _utc_now() -> datetime:
 
 @dataclass(frozen=True)
 class Run:
-    """One invocation of a build: where it writes, its id and its start as a UTC clock time."""
+    """One invocation of a build: where it writes, its id and its start as a UTC clock time.
+
+    ``this`` is the relation being built, and ``relation`` gives the SQL for any other name.
+    """
 
     warehouse: Warehouse
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     started_at: datetime = field(default_factory=_utc_now)
     hook_lock: RLock = field(default_factory=RLock, repr=False, compare=False)
+    this: str | None = None
+    relation: Callable[[str], str] | None = field(default=None, repr=False, compare=False)
+
+    def name_of(self, name: str) -> str:
+        """The relation that a step means by a name."""
+        if name == THIS and not self.this:
+            raise ConfigError(f"only the hooks of a model can refer to {THIS}")
+        return self.this if name == THIS else name
+
+    def resolve(self, sql: str) -> str:
+        """SQL with its placeholders filled in."""
+        relation = self.relation or self.warehouse.ref
+        return PLACEHOLDER.sub(lambda match: relation(self.name_of(match[1])), sql)
 
 
 # A SQL statement, or a function of the run.
@@ -50,11 +79,49 @@ def _run_steps(steps: Sequence[Hook], run: Run) -> None:
         # Models that build side by side often share an audit table, which takes one writer.
         with run.hook_lock:
             if isinstance(step, str):
-                run.warehouse.spark.sql(step)
+                run.warehouse.spark.sql(run.resolve(step))
             else:
                 step(run)
 
 
+@dataclass(frozen=True)
+class Update:
+    """A step that sets columns to SQL expressions in the rows that meet a SQL condition."""
+
+    set: Mapping[str, str]
+    where: str = "true"
+    table: str = THIS
+
+    def __call__(self, run: Run) -> None:
+        table = run.warehouse.table_to_change(run.name_of(self.table))
+        assignments = {name: F.expr(run.resolve(sql)) for name, sql in self.set.items()}
+        update_rows(table, assignments, F.expr(run.resolve(self.where)))
+
+
+@dataclass(frozen=True)
+class Delete:
+    """A step that removes the rows that meet a SQL condition."""
+
+    where: str
+    table: str = THIS
+
+    def __call__(self, run: Run) -> None:
+        table = run.warehouse.table_to_change(run.name_of(self.table))
+        delete_rows(table, F.expr(run.resolve(self.where)))
+
+
+@dataclass(frozen=True)
+class Insert:
+    """A step that appends the rows of a query to a table, which is created if it is missing."""
+
+    query: str
+    table: str = THIS
+
+    def __call__(self, run: Run) -> None:
+        rows = run.warehouse.spark.sql(run.resolve(self.query))
+        IncrementalTable(run.warehouse, run.name_of(self.table)).load(rows)
+
+
 def audit_row(table_name: str, state: str) -> Hook:
     """A step that appends ``state``, the run's id and its start time to an audit table."""
 

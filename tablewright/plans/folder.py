@@ -3,7 +3,8 @@
 Each file in ``models/``, ``snapshots/`` and ``tests/`` is a node named after it. The TOML file
 holds ``[inputs]``, ``[hooks]``, the ``[sources.<name>]`` and ``[seeds.<name>]``, and the settings
 of the other nodes under ``[models.<name>]`` and so on. Settings have the names of the Python
-arguments that they stand for.
+arguments that they stand for. A hook is SQL text, or a table whose ``kind`` is ``update``,
+``delete`` or ``insert``.
 """
 
 import tomllib
@@ -14,7 +15,7 @@ from string import Template
 
 from tablewright.errors import ConfigError
 from tablewright.operators.checks import Thresholds
-from tablewright.operators.hooks import Hooks
+from tablewright.operators.hooks import Delete, Hook, Hooks, Insert, Update
 from tablewright.operators.strategies import strategy_named
 from tablewright.plans import nodes
 from tablewright.plans.project import Project
@@ -22,6 +23,7 @@ from tablewright.sources import CsvDialect, FileSource, PathColumn, SourceColumn
 from tablewright.warehouse import TableConfig
 
 _STRATEGY_SETTINGS = ("unique_key", "predicates", "partitions", "order_by", "staging")
+_HOOK_STEPS = {"update": Update, "delete": Delete, "insert": Insert}
 _GENERIC_TESTS = ("not_null", "unique", "accepted_values", "relationships", "fresh")
 
 
@@ -43,11 +45,21 @@ def load_project(folder: str | Path, variables: Mapping[str, str] | None = None)
             declared.setdefault(path.stem, {})["query"] = path.read_text("utf-8")
         for name, options in declared.items():
             try:
-                options["hooks"] = Hooks(**options.get("hooks", {}))
+                options["hooks"] = _hooks(options.get("hooks", {}))
                 found.append(make_node(name, options))
             except TypeError as error:
                 raise ConfigError(f"{section}.{name}: {error}") from error
-    return Project(found, settings.get("inputs"), Hooks(**settings.get("hooks", {})))
+    return Project(found, settings.get("inputs"), _hooks(settings.get("hooks", {})))
+
+
+def _hooks(declared: Mapping[str, list]) -> Hooks:
+    def step(entry: str | dict) -> Hook:
+        return entry if isinstance(entry, str) else _HOOK_STEPS[entry.pop("kind")](**entry)
+
+    try:
+        return Hooks(**{when: list(map(step, entries)) for when, entries in declared.items()})
+    except (KeyError, TypeError) as error:
+        raise ConfigError(f"a hook is SQL or has a kind of {list(_HOOK_STEPS)}: {error}") from error
 
 
 def _take(options: dict, names: Iterable[str]) -> dict:
@@ -74,8 +86,8 @@ def _file_source(options: dict) -> FileSource:
 def _source(name: str, options: dict) -> nodes.Node:
     source = _file_source(options)
     if options.pop("copy", False):
-        hooks, config = options.pop("hooks"), _table_config(options)
-        return nodes.CopiedSource(name, source, {**options, "config": config}, hooks=hooks)
+        own, config = _take(options, ["hooks", "new_files"]), _table_config(options)
+        return nodes.CopiedSource(name, source, {**options, "config": config}, **own)
     return nodes.ExternalSource(name, source, **options)
 
 

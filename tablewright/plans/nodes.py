@@ -7,10 +7,9 @@ whose parameters are named after them and receive DataFrames.
 from __future__ import annotations
 
 import inspect
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import KW_ONLY, dataclass, field
+from dataclasses import KW_ONLY, dataclass, field, replace
 from datetime import timedelta
 from functools import partial
 
@@ -20,26 +19,21 @@ from tablewright.errors import ConfigError
 from tablewright.operators import checks
 from tablewright.operators.checks import Thresholds, stored_check
 from tablewright.operators.freshness import freshness
-from tablewright.operators.hooks import Hooks, Run
+from tablewright.operators.hooks import THIS, Hooks, Run
 from tablewright.operators.incremental import IncrementalTable
 from tablewright.operators.snapshots import Snapshot
 from tablewright.operators.strategies import Append, Strategy
 from tablewright.operators.tables import build_table, build_view
 from tablewright.sources import CopyInto, FileSource, load_seed, stage_external
-from tablewright.sqltext import Names, name_list
+from tablewright.sqltext import PLACEHOLDER, Names, name_list
 from tablewright.warehouse import TableConfig, Warehouse
 
 Query = str | Callable[..., DataFrame]
 
-# The name under which an incremental model sees its own stored rows.
-THIS = "this"
-
-_PLACEHOLDER = re.compile(r"\{\{\s*(\w+)\s*\}\}")
-
 
 def _names_in(query: Query) -> tuple[str, ...]:
     if isinstance(query, str):
-        return name_list(_PLACEHOLDER.findall(query))
+        return name_list(PLACEHOLDER.findall(query))
     return tuple(inspect.signature(query).parameters)
 
 
@@ -91,6 +85,10 @@ class Context:
         relation = self.inputs[name] if node is None else self.warehouse.ref(name)
         return f"(SELECT * FROM {relation} LIMIT 0)" if self.empty else relation
 
+    def run_of(self, name: str | None = None) -> Run:
+        """The run as the hooks of a node see it, or those of the project."""
+        return replace(self.run, this=name, relation=self.relation)
+
 
 @dataclass
 class Node(ABC):
@@ -128,7 +126,7 @@ class QueryNode(Node):
         """The query as SQL that needs nothing but the catalog."""
         if not isinstance(self.query, str):
             raise ConfigError(f"{self.name} must be SQL text to be part of a view")
-        return _PLACEHOLDER.sub(lambda match: context.relation(match[1]), self.query)
+        return PLACEHOLDER.sub(lambda match: context.relation(match[1]), self.query)
 
     def _evaluate(self, query: Query, context: Context, this: DataFrame | None) -> DataFrame:
         names = self.reads or _names_in(query)
@@ -139,7 +137,7 @@ class QueryNode(Node):
             raise ConfigError(f"{self.name} may read {THIS} only in an incremental_query")
         if not names:
             return context.warehouse.spark.sql(query)
-        pieces = _PLACEHOLDER.split(query)
+        pieces = PLACEHOLDER.split(query)
         pieces[::2] = (text.replace("{", "{{").replace("}", "}}") for text in pieces[::2])
         pieces[1::2] = (f"{{from_{name}}}" for name in pieces[1::2])
         arguments = {f"from_{name}": rows for name, rows in zip(names, frames, strict=True)}
@@ -160,15 +158,21 @@ class ExternalSource(Node):
 class CopiedSource(Node):
     """Files that are copied into a table when it is missing, and again on a full refresh.
 
-    ``options`` are those of :class:`tablewright.sources.CopyInto`.
+    With ``new_files`` every build adds the files that have landed since. ``options`` are those of
+    :class:`tablewright.sources.CopyInto`.
     """
 
     source: FileSource
     options: Mapping = field(default_factory=dict)
+    new_files: bool = False
 
     def build(self, context: Context) -> None:
-        if context.full_refresh or context.warehouse.find_table(self.name) is None:
-            copy = CopyInto(context.warehouse, self.name, self.source, **self.options)
+        copy = CopyInto(context.warehouse, self.name, self.source, **self.options)
+        if context.empty:
+            copy.create_empty()
+        elif self.new_files:
+            copy.run_new(full_refresh=context.full_refresh)
+        elif context.full_refresh or context.warehouse.find_table(self.name) is None:
             copy.run(full_refresh=context.full_refresh)
 
 
@@ -188,6 +192,7 @@ class Seed(Node):
             self.column_types,
             self.config,
             full_refresh=context.full_refresh,
+            empty=context.empty,
         )
 
 
@@ -204,9 +209,10 @@ class ViewModel(QueryNode):
     """A model that is stored as a view."""
 
     contract: Mapping[str, str] | None = None
+    description: str = ""
 
     def build(self, context: Context) -> None:
-        build_view(context.warehouse, self.name, self.sql(context), self.contract)
+        build_view(context.warehouse, self.name, self.sql(context), self.contract, self.description)
 
 
 @dataclass
@@ -285,7 +291,7 @@ class SnapshotModel(QueryNode):
         elif self.updated_at or self.invalidate_hard_deletes:
             snapshot.take_all(rows, self.extracted_at)
         else:
-            snapshot.observe(rows, self.extracted_at)
+            snapshot.observe_new(rows, self.extracted_at)
 
 
 @dataclass

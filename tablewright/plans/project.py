@@ -2,15 +2,17 @@
 
 import logging
 from collections.abc import Iterable, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from graphlib import CycleError, TopologicalSorter
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import ConfigError
 from tablewright.operators.hooks import Hooks, Run
-from tablewright.plans.nodes import Context, DataTest, Ephemeral, Node, Outcome
-from tablewright.session import report_frame, side_by_side
+from tablewright.plans.nodes import Context, DataTest, Ephemeral, Node, Outcome, QueryNode
+from tablewright.session import report_frame
 from tablewright.sqltext import Names, name_list
 from tablewright.warehouse import Warehouse
 
@@ -109,6 +111,13 @@ class Project:
         context = Context(run, self.nodes, self.inputs, empty=True)
         return self._build(context, set(self.nodes), threads, count_rows=False)
 
+    def preview(self, warehouse: Warehouse, name: str, limit: int = 5) -> DataFrame:
+        """The first rows of a node's query over its parents as they are stored. Builds nothing."""
+        node = self.nodes.get(name)
+        if not isinstance(node, QueryNode):
+            raise ConfigError(f"the project has no model {name}")
+        return node.rows(Context(Run(warehouse), self.nodes, self.inputs)).limit(limit)
+
     def _tests_within(self, names: set[str]) -> set[str]:
         return {test for test, tested in self._tests.items() if tested and tested <= names}
 
@@ -142,18 +151,22 @@ class Project:
 
         order = TopologicalSorter(waits_for)
         order.prepare()
-        with self.hooks.around(context.run):
-            while ready := order.get_ready():
-                results = side_by_side(context.warehouse.spark, attempt, ready, threads)
-                outcomes.update(zip(ready, results, strict=True))
-                order.done(*ready)
+        in_job_group = inheritable_thread_target(context.warehouse.spark)
+        with self.hooks.around(context.run_of()), ThreadPoolExecutor(threads) as pool:
+            running = {}
+            while order.is_active():
+                running |= {pool.submit(in_job_group(attempt), n): n for n in order.get_ready()}
+                for finished in wait(running, return_when=FIRST_COMPLETED).done:
+                    name = running.pop(finished)
+                    outcomes[name] = finished.result()
+                    order.done(name)
         shown = {n: o for n, o in outcomes.items() if not isinstance(self.nodes[n], Ephemeral)}
         return BuildReport(context.warehouse, shown)
 
 
 def _build_node(node: Node, context: Context, count_rows: bool) -> Outcome:
     context.warehouse.spark.sparkContext.setJobDescription(f"build {node.name}")
-    with node.hooks.around(context.run):
+    with node.hooks.around(context.run_of(node.name)):
         outcome = node.build(context)
     if outcome is None:
         counted = count_rows and not isinstance(node, Ephemeral)

@@ -10,33 +10,30 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def session_settings(local_cores: int | None = None) -> dict[str, str | int]:
+    """The settings of a session for the library: on a cluster, or on that many local cores."""
+    settings = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    on_one_machine = {
+        "spark.master": f"local[{local_cores}]",
+        "spark.sql.shuffle.partitions": local_cores,
+        # Otherwise listing a partitioned table starts one task for every folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": local_cores,
+        # What one machine loads in a batch fits in a task or two, which would leave cores idle.
+        "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    return settings | on_one_machine if local_cores else settings
+
+
 def get_session(local_cores: int | None = None) -> SparkSession:
     """The session that ``spark-submit`` configured, or a local one with that many cores."""
-    builder = (
-        SparkSession.builder.appName("tablewright")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-    )
-    if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
-        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    return builder.getOrCreate()
-
-
-def apply_load_defaults(spark: SparkSession) -> None:
-    """Tune task sizes for loading batch by batch, wherever the user has not chosen a setting."""
-    context = spark.sparkContext
-    # Otherwise listing a partitioned table starts one task for every folder.
-    listing_tasks = context.defaultParallelism
-    defaults = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    if context.master.startswith("local"):
-        # What one machine loads in a batch fits in a task or two, which would leave cores idle.
-        defaults["spark.sql.files.maxPartitionBytes"] = "16m"
-        defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "16m"
-    for setting, value in defaults.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    builder = SparkSession.builder.appName("tablewright")
+    return builder.config(map=session_settings(local_cores)).getOrCreate()
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,13 +1,23 @@
 """Projects: build order, gating by tests, selection, folders and the command line."""
 
 from pathlib import Path
+from threading import Event
 
 import pytest
 
-from tablewright import DeleteInsert, Hooks, TableConfig, Thresholds, Warehouse, build_table
+from tablewright import (
+    DeleteInsert,
+    Hooks,
+    IncrementalTable,
+    TableConfig,
+    Thresholds,
+    Warehouse,
+    build_table,
+)
 from tablewright.cli import main
 from tablewright.errors import ConfigError, ContractError
 from tablewright.jobs import equivalent_sql
+from tablewright.jobs.builds import BUILD_HOOKS_SQL
 from tablewright.jobs.project import project_build
 from tablewright.jobs.upserts import revenue_after_corrections
 from tablewright.operators.hooks import audit_row
@@ -26,7 +36,7 @@ from tablewright.plans import (
     load_project,
 )
 from tablewright.sources import FileSource
-from tests.support import assert_matches_sql, bag, crash_at
+from tests.support import assert_matches_sql, bag, crash_at, data_files
 
 EXAMPLE = str(Path(__file__).parents[1] / "examples" / "shop")
 EVERYTHING = "SELECT * FROM {{ raw }}"
@@ -110,13 +120,15 @@ def test_later_builds_are_incremental_until_a_full_refresh(warehouse, frame, inp
     assert row_counts(full_refresh=True) == [2, 2, 4]
 
 
-def test_a_stopped_build_ends_with_the_same_tables(spark, warehouse, inputs):
+def test_a_stopped_build_ends_with_the_same_tables(spark, warehouse, frame, inputs):
+    IncrementalTable(warehouse, "raw").load(frame("k int, v string", (2, "a")))
+    inputs = {"raw": warehouse.ref("raw")}
     fact = IncrementalModel("fact", EVERYTHING, DeleteInsert("v"), batch_by="k")
     project = Project([fact, TableModel("mart", "SELECT * FROM {{ fact }}")], inputs)
     with crash_at(spark, "DROP IF EXISTS"):
         project.build(warehouse)
     assert project.build(Warehouse(spark, warehouse.database)).succeeded
-    assert bag(warehouse.read("mart")) == bag(warehouse.read("raw"))
+    assert bag(warehouse.read("mart")) == bag([(2, "a"), (2, None)])
 
 
 @pytest.mark.parametrize("job", [revenue_after_corrections, project_build])
@@ -215,3 +227,64 @@ def test_the_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path, capsys)
     output = str(tmp_path / "out")
     assert main(["run", "preview_limit", "--data", data_dir, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 100
+
+
+def test_a_dry_run_stores_no_rows_of_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n\n1\n")
+    declared, inferred = FileSource(str(tmp_path), columns={"n": "int"}), FileSource(str(tmp_path))
+    nodes = [CopiedSource("a", declared), CopiedSource("b", inferred)]
+    nodes += [Seed("c", declared), Seed("d", inferred)]
+    built = Project(nodes).dry_run(spark).raise_errors().warehouse
+    assert all(built.read(n).isEmpty() and built.read(n).columns == ["n"] for n in "abcd")
+
+
+def test_a_node_does_not_wait_for_one_that_it_does_not_read(warehouse):
+    child_started = Event()
+
+    def slow():
+        assert child_started.wait(60)
+        return warehouse.spark.range(1)
+
+    def child(quick):
+        child_started.set()
+        return quick
+
+    nodes = [TableModel("slow", slow), ViewModel("quick", "SELECT 1 n"), TableModel("child", child)]
+    Project(nodes).build(warehouse).raise_errors()
+
+
+def test_a_history_is_left_alone_until_there_is_a_new_extract(warehouse):
+    def build(*days):
+        rows = ", ".join(f"(1, {n}, TIMESTAMP_NTZ '2024-01-0{n}')" for n in days)
+        query = f"FROM VALUES {rows} AS extracts(k, v, at)"
+        Project([SnapshotModel("h", query, "k", None, "v", extracted_at="at")]).build(warehouse)
+        return data_files(warehouse.location)
+
+    assert build(1, 2) == build(1, 2) != build(1, 2, 3)
+    assert warehouse.read("h").count() == 3
+
+
+def test_a_folder_declares_hooks_that_change_its_tables(warehouse, data_dir, tmp_path):
+    (tmp_path / "project.toml").write_text("""
+        inputs.members = "parquet.`$data/members.parquet`"
+        [models.contacts]
+        materialized = "table"
+        query = "SELECT member_id, email, ip_address, newsletter FROM {{ members }}"
+        hooks.before = [{ kind = "insert", table = "audit", query = "SELECT 'start' AS state" }]
+        hooks.after = [
+          { kind = "update", set = { email = "NULL", ip_address = "NULL" }, where = "!newsletter" },
+          { kind = "insert", query = "FROM {{ this }} |> SET member_id = -1L" },
+          { kind = "delete", where = "member_id = (SELECT min(member_id) FROM {{ this }})" },
+          "SELECT count(*) FROM {{ this }}",
+          { kind = "insert", table = "audit", query = "SELECT 'end' AS state" },
+        ]
+    """)
+    load_project(tmp_path, {"data": data_dir}).build(warehouse).raise_errors()
+    assert_matches_sql(warehouse.read("contacts"), BUILD_HOOKS_SQL, data_dir)
+    assert bag(warehouse.read("audit")) == bag([("start",), ("end",)])
+
+
+def test_the_command_line_previews_a_model_without_building_it(warehouse, data_dir, capsys):
+    options = ["--database", warehouse.database, "--var", f"data={data_dir}", "--limit", "3"]
+    assert main(["show", EXAMPLE, "site_dim", *options]) == 0
+    assert capsys.readouterr().out.count("\n|") == 1 + 3 and warehouse.relations() == []
