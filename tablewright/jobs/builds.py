@@ -13,17 +13,15 @@ from tablewright import (
     lookup,
 )
 from tablewright.jobs.inputs import (
-    FACT_COLUMNS,
     amount_total,
     first_and_later_loads,
     input_relation,
     read_input,
-    read_visits,
     row_count,
 )
 from tablewright.operators import profile
-from tablewright.operators.hooks import Run, audit_row
-from tablewright.operators.tables import read_with_file_numbers, update_rows
+from tablewright.operators.hooks import Run, Update, audit_row
+from tablewright.operators.tables import read_with_file_numbers
 from tablewright.plans import Ephemeral, Project, TableModel
 from tablewright.session import report_frame, side_by_side
 from tablewright.warehouse import Table
@@ -61,7 +59,7 @@ FROM members LEFT JOIN visits ON visits.member_id = members.member_id GROUP BY A
 
 def view_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and replace a view of site totals under a contract; it shows later loads at once."""
-    first, later = first_and_later_loads(read_visits(spark, data_dir))
+    first, later = first_and_later_loads(read_input(spark, data_dir, "visits"))
     warehouse = Warehouse.fresh(spark)
     fact = IncrementalTable(warehouse, "visit_fact")
     fact.load(first)
@@ -110,7 +108,7 @@ def relation_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def with_status(status: str) -> str:
         visits = input_relation(data_dir, "visits")
-        return f"SELECT {', '.join(FACT_COLUMNS)} FROM {visits} WHERE status = '{status}'"
+        return f"SELECT * FROM {visits} WHERE status = '{status}'"
 
     def inspect(phase: int) -> tuple:
         totals = warehouse.read(name).agg(row_count(), amount_total()).first()
@@ -213,18 +211,14 @@ FROM (VALUES ('record_id', 1, 'bigint'), ('visited_at', 2, 'timestamp_ntz'),
 
 def build_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a contact table between audit rows, then blank the contacts of those who opted out."""
-
-    def forget_opted_out(run: Run) -> None:
-        blanks = {"email": F.lit(None), "ip_address": F.lit(None)}
-        update_rows(run.warehouse.table("contacts"), blanks, where=~F.col("newsletter"))
-
+    forget_opted_out = Update({"email": "NULL", "ip_address": "NULL"}, where="NOT newsletter")
     hooks = Hooks(
         before=[audit_row("build_audit", "start")],
         after=[forget_opted_out, audit_row("build_audit", "end")],
     )
     members = read_input(spark, data_dir, "members")
     warehouse = Warehouse.fresh(spark)
-    with hooks.around(Run(warehouse)):
+    with hooks.around(Run(warehouse, this="contacts")):
         contacts = members.select("member_id", "email", "ip_address", "newsletter")
         build_table(warehouse, "contacts", contacts)
     return warehouse.read("contacts")

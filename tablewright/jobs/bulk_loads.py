@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright import Mark, Warehouse, build_table
 from tablewright.functions.casts import SECONDS_SHAPE
 from tablewright.jobs.external_tables import EXTERNAL_SCAN_JSON_SQL
-from tablewright.jobs.inputs import read_input
+from tablewright.jobs.inputs import amount_total, read_input
 from tablewright.jobs.landing import (
     COMPRESSED_PAYMENTS,
     GOOD_PAYMENTS_SQL,
@@ -17,6 +17,7 @@ from tablewright.jobs.landing import (
     PAYMENT_LINES_SQL,
     PLAIN_PAYMENTS,
     SOURCE_FILE,
+    archived_lines,
     csv_fields_sql,
     land,
     payment_files,
@@ -36,6 +37,7 @@ from tablewright.sources import (
     export_csv,
     load_seed,
     load_sheet,
+    restore_files,
     scan,
 )
 from tablewright.storage import shared_folder
@@ -69,6 +71,44 @@ FROM ({GOOD_PAYMENTS_SQL})
 """
 
 
+def copy_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one payments load three times over a growing folder, and report on each file.
+
+    The northern files land first and all others before the second run. The third finds nothing.
+    """
+    lines, northern = archived_lines(spark, data_dir, "payments"), "contains(file_path, '/north/')"
+    warehouse, folder = Warehouse.fresh(spark), shared_folder(spark, "landing")
+    copy = copy_keeping_errors(warehouse, "payments", payment_files(folder, SOURCE_FILE))
+    loading_runs = []
+    for run_no, arrivals in enumerate([northern, f"NOT {northern}", "false"], 1):
+        restore_files(lines.where(arrivals), folder)
+        if copy.run_new():
+            loading_runs.append(run_no)
+
+    loaded = warehouse.read("payments").groupBy(F.col(SOURCE_FILE.name).alias("file_path"))
+    rejected = warehouse.read("errors").groupBy("file_path")
+    run_of_load = F.lit(loading_runs).cast("array<int>")[F.col("load_no") - 1]
+    return (
+        copy.loaded_files()
+        .withColumn("loaded_by_run", run_of_load)
+        .join(loaded.agg(F.count("*").alias("loaded_rows"), amount_total()), "file_path", "left")
+        .join(rejected.agg(F.count("*").alias("rejected_rows")), "file_path", "left")
+        .select("file_path", "loaded_by_run", "loaded_rows", "rejected_rows", "amount_total")
+        .fillna(0, ["loaded_rows", "rejected_rows"])
+    )
+
+
+COPY_NEW_FILES_SQL = rf"""
+WITH files AS (
+    SELECT DISTINCT file_path FROM landed_lines
+    WHERE regexp_full_match(file_path, 'payments/.*\.csv(\.gz)?'))
+SELECT file_path, if(contains(file_path, '/north/'), 1, 2) AS loaded_by_run,
+       count(*) FILTER (good) AS loaded_rows, count(*) FILTER (NOT good) AS rejected_rows,
+       (sum(amount) FILTER (good))::DECIMAL(22,2) AS amount_total
+FROM files LEFT JOIN ({PAYMENT_LINES_SQL}) USING (file_path) GROUP BY ALL
+"""
+
+
 def copy_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the positive payments made from March 2024 on."""
     warehouse = Warehouse.fresh(spark)

@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright import Snapshot, Warehouse, build_table
 from tablewright.functions import string_as_date
 from tablewright.jobs.inputs import read_input
-from tablewright.operators.history import as_of, interval_problems, join_versions
+from tablewright.operators.history import (
+    as_of,
+    interval_problems,
+    join_latest_version,
+    join_versions,
+)
 from tablewright.operators.snapshots import CURRENT, history_config, merge_changes
 
 MEMBER_VERSION = ("member_id", "email", "ip_address", "tier", "valid_from", "valid_to")
@@ -144,6 +149,31 @@ FROM visits LEFT JOIN ({changed_versions_sql("tier")}) AS versions
 """
 
 
+def snapshot_fact_join_long_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price each charge by the version of its tariff that held, though one has very many.
+
+    Where versions overlap, the one that started last counts.
+    """
+    charges = read_input(spark, data_dir, "tariff_charges")
+    spot_prices = read_input(spark, data_dir, "tariff_spot_history")
+    history = read_input(spark, data_dir, "tariff_history").unionByName(spot_prices)
+    priced = join_latest_version(charges, history, "tariff_id", "charged_at", ["scd_id", "price"])
+    return priced.select(
+        "charge_id", "tariff_id", "charged_at", "quantity", "scd_id", "valid_from", "price"
+    )
+
+
+SNAPSHOT_FACT_JOIN_LONG_HISTORY_SQL = """
+SELECT charge_id, charges.tariff_id, charged_at, quantity, scd_id, valid_from, price
+FROM (SELECT *, row_number() OVER () AS delivery FROM tariff_charges) AS charges
+LEFT JOIN (FROM tariff_history UNION ALL BY NAME FROM tariff_spot_history) AS versions
+  ON versions.tariff_id = charges.tariff_id
+ AND valid_from <= charged_at AND charged_at < coalesce(valid_to, 'infinity')
+QUALIFY row_number() OVER (
+    PARTITION BY delivery ORDER BY valid_from DESC, scd_id DESC, price DESC NULLS LAST) = 1
+"""
+
+
 def snapshot_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the inverted intervals, overlaps and gaps in the inherited tariff history."""
     history = read_input(spark, data_dir, "tariff_history")

@@ -19,11 +19,10 @@ from tablewright.jobs.inputs import (
     input_relation,
     load_no_of,
     read_input,
-    read_visits,
     row_count,
 )
 from tablewright.jobs.upserts import loaded_table
-from tablewright.operators.incremental import batches, newer_than_stored
+from tablewright.operators.incremental import batches, newer_than_stored, on_days_of
 from tablewright.session import report_frame
 
 BY_STATE = TableConfig(partition_by="state")
@@ -35,12 +34,12 @@ def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows that arrive with an older update time are missed, which is the price of this pattern.
     """
     columns = ("record_id", "visit_id", "load_no", "updated_at", "status", "amount")
-    visits = read_visits(spark, data_dir, columns)
+    visits = read_input(spark, data_dir, "visits")
     table = IncrementalTable(Warehouse.fresh(spark), "visit_log")
     for mark, _ in batches(visits, "load_no"):
         arrived = visits.where(F.col("load_no") <= load_no_of(mark))
         table.run(partial(newer_than_stored, arrived, by="updated_at"))
-    return table.read()
+    return table.read().select(*columns)
 
 
 INCREMENTAL_RUN_SQL = """
@@ -132,10 +131,8 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = read_input(spark, data_dir, "visits").withColumn("visit_day", F.to_date("visited_at"))
     by_day = TableConfig(partition_by="visit_day")
     summary = IncrementalTable(Warehouse.fresh(spark), "daily_summary", InsertOverwrite(), by_day)
-    day = F.unix_date("visit_day")
     for mark, batch in batches(visits, "load_no"):
-        days = [row[0] for row in batch.select(day).distinct().collect()]
-        touched = day.isin(days) | (day.isNull() & F.lit(None in days))
+        touched = on_days_of(batch, "visited_at")
         rows = visits.where(touched & (F.col("load_no") <= load_no_of(mark)))
         totals = rows.groupBy("visit_day", "site_id").agg(
             row_count(), F.count_distinct("member_id").alias("member_count"), amount_total()

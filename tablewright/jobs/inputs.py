@@ -1,11 +1,10 @@
 """The raw tables that the jobs read."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.session import apply_load_defaults
 from tablewright.sqltext import column, quoted
 from tablewright.warehouse import Mark
 
@@ -49,33 +48,13 @@ SCHEMAS = {
     "landed_lines": "file_path string, line_no bigint, line_text string",
 }
 
-# What a fact table of visits holds: keys, the event time and the measure, but no URL or tags.
-FACT_COLUMNS = (
-    "record_id",
-    "visit_id",
-    "load_no",
-    "visited_at",
-    "member_id",
-    "site_id",
-    "status",
-    "amount",
-)
-
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table, in a session that is tuned for reading it."""
-    apply_load_defaults(spark)
+    """A raw table."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_visits(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = FACT_COLUMNS
-) -> DataFrame:
-    """Every row of visits, with the columns that a model stores."""
-    return read_input(spark, data_dir, "visits").select(*columns)
-
-
 def input_relation(data_dir: str, name: str) -> str:
     """SQL that stands for a raw table in a ``FROM`` clause."""
     return "parquet." + quoted(f"{data_dir}/{name}.parquet")
@@ -87,6 +66,13 @@ def first_and_later_loads(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return feed.where(F.col("load_no") == lowest), feed.where(F.col("load_no") > lowest)
 
 
+def earlier_and_last(feed: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+    """The rows below the greatest load number or extract time, and those that have it."""
+    (greatest,) = feed.agg(F.max(column(by)).cast("string")).first()
+    last = F.lit(greatest).cast(feed.schema[by].dataType)
+    return feed.where(column(by) < last), feed.where(column(by) == last)
+
+
 def load_no_of(mark: Mark | None) -> Column:
     """The number of the load with this mark; null for the one batch of an empty feed."""
     return F.lit(mark.position if mark else None).cast("int")

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright import TableConfig, Warehouse
 from tablewright.jobs.histories import changed_versions_sql
-from tablewright.jobs.inputs import (
-    FACT_COLUMNS,
-    amount_total,
-    input_relation,
-    read_input,
-    row_count,
-)
+from tablewright.jobs.inputs import amount_total, input_relation, read_input, row_count
 from tablewright.jobs.upserts import BY_VISIT_WEEK, LAST_LOAD_OF_EACH_VISIT_SQL, UPSERT_VISITS
 from tablewright.plans import (
     DataTest,
@@ -25,10 +19,6 @@ from tablewright.sources import EXPORT_DIALECT, FileSource, export_csv
 from tablewright.storage import shared_folder
 
 
-def _visit_fact(visits: DataFrame) -> DataFrame:
-    return visits.select(*FACT_COLUMNS)
-
-
 def _site_mart(site_seed: DataFrame, visit_fact: DataFrame) -> DataFrame:
     totals = visit_fact.groupBy("site_id").agg(row_count(), amount_total())
     return site_seed.select("site_id", "site_name", "category").join(totals, "site_id")
@@ -45,7 +35,7 @@ def shop_project(data_dir: str, site_list: FileSource) -> Project:
         Seed("site_seed", site_list, config=TableConfig(table_type="dimension")),
         ViewModel("member_view", "SELECT * FROM {{ members }}"),
         IncrementalModel(
-            "visit_fact", _visit_fact, UPSERT_VISITS, BY_VISIT_WEEK, batch_by="load_no"
+            "visit_fact", "FROM {{ visits }}", UPSERT_VISITS, BY_VISIT_WEEK, batch_by="load_no"
         ),
         SnapshotModel(
             "tier_history",

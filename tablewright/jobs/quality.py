@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import Check, IncrementalTable, Thresholds, Warehouse, lookup, run_checks
-from tablewright.jobs.inputs import first_and_later_loads, read_input, read_visits
+from tablewright.jobs.inputs import first_and_later_loads, read_input
 from tablewright.operators import checks
 from tablewright.operators.freshness import freshness_by_source
 from tablewright.operators.reconcile import compare_columns, diff_rows, diff_summary
@@ -23,6 +23,13 @@ def _log_verdict(check: Check) -> None:
     log.info("test %s: %s with %d failures", check.name, *check.evaluate())
 
 
+def _verdicts(tests: list[Check]) -> DataFrame:
+    """The verdicts with ``failures`` as the int that reports use. An overflow is an error."""
+    narrowed = F.col("failures").try_cast("int")
+    overflow = F.raise_error(F.concat("test_name", F.lit(" has too many failures: "), "failures"))
+    return run_checks(tests).withColumn("failures", F.coalesce(narrowed, overflow))
+
+
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standing tests of visits and members: one failure warns, eleven are an error."""
     visits = read_input(spark, data_dir, "visits")
@@ -36,7 +43,7 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         "unique_email": checks.unique(members, "email"),
     }
     thresholds = Thresholds(warn_if="> 0", error_if="> 10")
-    return run_checks([Check(name, rows, thresholds) for name, rows in failing.items()])
+    return _verdicts([Check(name, rows, thresholds) for name, rows in failing.items()])
 
 
 def _repeated_sql(table: str, key: str) -> str:
@@ -62,7 +69,7 @@ def check_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade repeated keys by their number, by their rows, and up to a limit."""
     repeated_visits = checks.unique(read_input(spark, data_dir, "visits"), "visit_id")
     repeated_members = checks.unique(read_input(spark, data_dir, "members"), "member_id")
-    return run_checks(
+    return _verdicts(
         [
             Check("counted", repeated_visits, Thresholds("count(*)", "> 0", "> 1000")),
             Check("summed", repeated_visits, Thresholds("sum(n_records)", "> 0", "> 1000")),
@@ -170,20 +177,21 @@ def check_store_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
     After further loads the table still shows what the test saw, while the view follows the data.
     """
-    first, later = first_and_later_loads(read_visits(spark, data_dir))
+    first, later = first_and_later_loads(read_input(spark, data_dir, "visits"))
     warehouse = Warehouse.fresh(spark)
     fact = IncrementalTable(warehouse, "visit_fact")
     fact.load(first)
     failing = f"""
-        SELECT record_id, load_no, status, amount FROM {warehouse.ref(fact.name)}
+        SELECT * FROM {warehouse.ref(fact.name)}
         WHERE amount < 0 AND status IS DISTINCT FROM 'refunded'"""
     audits = {store_as: f"negative_amounts_{store_as}" for store_as in ("table", "view")}
     for store_as, name in audits.items():
         _log_verdict(checks.stored_check(warehouse, name, failing, store_as))
     fact.load(later)
+    shown = ("record_id", "load_no", "status", "amount")
     return stack(
         [
-            warehouse.read(name).select(F.lit(store_as).alias("stored_as"), "*")
+            warehouse.read(name).select(F.lit(store_as).alias("stored_as"), *shown)
             for store_as, name in audits.items()
         ]
     )

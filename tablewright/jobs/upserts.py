@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import DeleteInsert, IncrementalTable, KeepNewest, TableConfig, Warehouse
-from tablewright.jobs.inputs import amount_total, read_input, read_visits, row_count
+from tablewright.jobs.inputs import amount_total, read_input, row_count
 from tablewright.operators.incremental import batches
 from tablewright.operators.reconcile import diff_summary
 from tablewright.operators.strategies import Strategy
@@ -51,7 +51,7 @@ def revenue_after_corrections(
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     fact = IncrementalTable(warehouse, "visit_fact", UPSERT_VISITS, BY_VISIT_WEEK)
-    fact.load_all(read_visits(spark, data_dir), by="load_no")
+    fact.load_all(read_input(spark, data_dir, "visits"), by="load_no")
     month = F.trunc("visited_at", "month").alias("visit_month")
     return fact.read().groupBy(month, "status").agg(row_count(), F.sum("amount").alias("revenue"))
 
@@ -65,8 +65,8 @@ FROM ({LAST_LOAD_OF_EACH_VISIT_SQL}) GROUP BY ALL
 
 def delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each load of visits by ``visit_id``, so that a visit keeps its last delivery."""
-    visits = read_visits(spark, data_dir, _VISIT_COLUMNS)
-    return loaded_table(visits, "visit_fact", UPSERT_VISITS).read()
+    visits = read_input(spark, data_dir, "visits")
+    return loaded_table(visits, "visit_fact", UPSERT_VISITS).read().select(*_VISIT_COLUMNS)
 
 
 DELETE_INSERT_SQL = f"SELECT {', '.join(_VISIT_COLUMNS)} FROM ({LAST_LOAD_OF_EACH_VISIT_SQL})"
@@ -105,10 +105,10 @@ WHERE NOT EXISTS (
 
 def delete_insert_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert visits, but replace only open ones from February on: settled rows are never lost."""
-    visits = read_visits(spark, data_dir, _VISIT_COLUMNS)
+    visits = read_input(spark, data_dir, "visits")
     replaceable = ["status = 'open'", "visited_at >= TIMESTAMP_NTZ '2024-02-01 00:00:00'"]
     fact = loaded_table(visits, "visit_fact", DeleteInsert("visit_id", replaceable, staging="view"))
-    return fact.read()
+    return fact.read().select(*_VISIT_COLUMNS)
 
 
 DELETE_INSERT_PREDICATES_SQL = f"""
@@ -123,7 +123,7 @@ def delete_insert_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A correction can move a visit to another day. Only the days that lose rows are rewritten.
     """
-    visits = read_visits(spark, data_dir)
+    visits = read_input(spark, data_dir, "visits")
     fact = loaded_table(visits, "visit_fact", UPSERT_VISITS, BY_VISIT_DAY)
     return fact.read().groupBy("visit_day").agg(row_count(), amount_total())
 
@@ -139,7 +139,8 @@ def incremental_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep exactly the newest version of each visit, even when an older one arrives later."""
     columns = ("visit_id", "record_id", "load_no", "updated_at", "status", "amount")
     newest = KeepNewest("visit_id", order_by=["updated_at", "record_id"])
-    return loaded_table(read_visits(spark, data_dir, columns), "visit_fact", newest).read()
+    fact = loaded_table(read_input(spark, data_dir, "visits"), "visit_fact", newest)
+    return fact.read().select(*columns)
 
 
 INCREMENTAL_LATEST_VERSION_SQL = """
@@ -167,10 +168,10 @@ def incremental_lookback_reconcile(spark: SparkSession, data_dir: str) -> DataFr
             if table is lookback and position > 0:
                 cutoff = batch.select(F.min("loaded_at") - F.expr("INTERVAL 72 HOURS")).scalar()
                 batch = batch.where(F.col("visited_at") >= cutoff)
-            table.load(batch.select(*compared), mark)
+            table.load(batch, mark)
 
     side_by_side(spark, load_all, [complete, lookback])
-    return diff_summary(complete.read(), lookback.read())
+    return diff_summary(complete.read().select(*compared), lookback.read().select(*compared))
 
 
 INCREMENTAL_LOOKBACK_RECONCILE_SQL = f"""

@@ -1,24 +1,31 @@
 """Every job against its equivalent SQL, or against its laws where SQL cannot state the result.
 
 Each job runs on the smallest raw tables, and on an awkward copy of them with the plans for large
-data and in a time zone that has daylight saving.
+data and in a time zone that has daylight saving. A job that stores visits must store whole rows.
 """
 
+import threading
 from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame
 
+from tablewright import Warehouse
 from tablewright.jobs import all_jobs, equivalent_sql
 from tablewright.jobs.bulk_loads import SEED_LOAD_SQL
+from tablewright.jobs.inputs import SCHEMAS
 from tablewright.jobs.landing import PAYMENT_LINES_SQL
+from tablewright.jobs.upserts import LAST_LOAD_OF_EACH_VISIT_SQL
 from tests.awkward_tables import write_awkward_tables
 from tests.support import LARGE_DATA_PLANS, assert_matches_sql, bag, plan_of, run_duckdb, settings
 
 JOBS = all_jobs()
+VISIT_COLUMNS = [entry.split()[0] for entry in SCHEMAS["visits"].split(", ")]
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 
 
@@ -36,14 +43,30 @@ def started(request, spark, tables) -> Iterator[dict[str, Future]]:
     """The selected jobs, started a few at a time, since none fills the cores on small tables."""
     selected = (item for item in request.session.items if item.function is test_job)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    pool = ThreadPoolExecutor(5)
-    yield {name: pool.submit(JOBS[name], spark, tables) for name in names}
-    pool.shutdown(cancel_futures=True)
+    # With a load for every day, this job takes longest by far.
+    names = sorted(names, key=lambda name: name != "table_compaction")
+    pool, own, fresh = ThreadPoolExecutor(5), threading.local(), Warehouse.fresh
+
+    def recording(*args) -> Warehouse:
+        own.warehouses.append(fresh(*args))
+        return own.warehouses[-1]
+
+    def run(name: str) -> tuple[DataFrame, list[Warehouse]]:
+        own.warehouses = []
+        return JOBS[name](spark, tables), own.warehouses
+
+    own.warehouses = []
+    with patch.object(Warehouse, "fresh", recording):
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job(started, tables, name):
-    result = started[name].result()
+    result, warehouses = started[name].result()
+    stored = (warehouse.find_table(n) for warehouse in warehouses for n in warehouse.relations())
+    for columns in (set(table.schema.names) for table in stored if table):
+        assert "visit_id" not in columns or columns >= set(VISIT_COLUMNS)
     assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
     if sql := equivalent_sql(JOBS[name]):
         assert_matches_sql(result, sql, tables)
@@ -51,6 +74,15 @@ def test_job(started, tables, name):
         LAWS[name](result, lambda sql: run_duckdb(sql, tables)[1])
 
 
+@pytest.mark.parametrize("name", ["revenue_after_corrections", "project_build"])
+def test_the_fact_table_holds_whole_rows_and_settings_stay(spark, warehouse, data_dir, name):
+    before = spark.conf.getAll
+    JOBS[name](spark, data_dir, warehouse=warehouse)
+    stored = warehouse.read("visit_fact").drop("visit_week")
+    assert_matches_sql(stored, LAST_LOAD_OF_EACH_VISIT_SQL, data_dir)
+    assert spark.conf.getAll == before
+
+
 def any_value_comes_from_its_group(result, query):
     groups = query("SELECT visit_id, count(*), list(channel) FROM visits GROUP BY ALL")
     assert bag(result.drop("any_channel")) == bag(group[:2] for group in groups)
@@ -110,6 +142,16 @@ def files_follow_the_index(result, query):
     assert all(max(files[a]) <= min(files[b]) for a, b in pairwise(sorted(files)))
 
 
+def compaction_leaves_one_file_and_every_row(result, query):
+    days = query("""
+        SELECT visited_at::DATE, count(DISTINCT loaded_at::DATE), 1, count(*),
+               count(DISTINCT record_id), sum(amount), count(*), sum(amount)
+        FROM visits GROUP BY 1""")
+    loads, rows = {day: count for day, count, *_ in days}, result.collect()
+    assert bag((row[0], *row[2:]) for row in rows) == bag((day[0], *day[2:]) for day in days)
+    assert all(row.files_before >= loads[row.visit_day] for row in rows)
+
+
 LAWS = {
     "agg_any_value": any_value_comes_from_its_group,
     "column_catalog": catalog_counts_every_column,
@@ -117,5 +159,6 @@ LAWS = {
     "copy_rejects": every_bad_line_is_kept_with_a_reason,
     "fn_current_timestamp": every_row_has_the_same_instant,
     "rollup_distinct_approx": estimates_are_within_five_percent,
+    "table_compaction": compaction_leaves_one_file_and_every_row,
     "table_sorted": files_follow_the_index,
 }
