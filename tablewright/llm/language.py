@@ -155,7 +155,7 @@ def fit_languages(
 
     The fit uses a sample of about ``max_examples`` rows at most, shared evenly by the languages,
     and about ``landmarks`` of them as landmarks. Rows without a language or a letter teach nothing,
-    and repeated rows count once. Tasks sum up the normal equations, so the Spark driver sees only
+    and repeated rows count once. Tasks sum up the normal equations, so all that is collected is
     the landmarks' n-grams and a few square matrices of their number.
     """
     labelled = docs.select(

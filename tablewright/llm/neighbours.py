@@ -104,7 +104,7 @@ def build_index(
     *,
     partitions: int | None = None,
     max_sample: int = 8192,
-    degree: int = 10,
+    degree: int = 20,
     block_rows: int = 4096,
     seed: int = 0,
 ) -> NeighbourIndex:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _GRAPH_ROWS_AT_ONCE = 256
-_SMOOTHING_STEPS = 24
+_SMOOTHING_STEPS = 4
 _SWAP_PASSES = 12
 
 _HIDDEN_UNITS = 128
@@ -77,7 +77,7 @@ def _bisect(points: np.ndarray, graph: np.ndarray, size: int) -> np.ndarray:
     def neighbour_sums(values: np.ndarray) -> np.ndarray:
         return np.bincount(ends, values[mates], len(points))
 
-    # Averaging over neighbours turns the principal coordinate into the graph's smoothest one.
+    # Averaging over neighbours bends the principal coordinate to the shape of the graph.
     centered = points - points.mean(axis=0)
     height = centered @ np.linalg.eigh(centered.T @ centered)[1][:, -1]
     degrees = np.bincount(ends, minlength=len(points))

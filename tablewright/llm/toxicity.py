@@ -1,7 +1,7 @@
 """Toxic passages, found as maximum-scoring segments of word scores.
 
-A word scores the log-odds, toxic against clean and under a Dirichlet prior, of itself or of its most
-telling stem (Monroe, Colaresi and Quinn). One linear scan finds all maximal segments of a text
+A word scores the log-odds, toxic against clean and under a Dirichlet prior, of itself or of its
+most telling stem (Monroe, Colaresi and Quinn). One linear scan finds all maximal segments of a text
 (Ruzzo and Tompa). In clean text the best segment scores follow an extreme-value law (Karlin and
 Altschul), which says how many segments as good are expected by chance in a text of that length. The
 surprise of all significant segments is added up and calibrated to a probability.

@@ -68,7 +68,7 @@ def write_warc(
 
     Null HTML is an empty payload, long HTML is stored whole, and a null URL is ``about:blank``.
     A null id ranks after all others. Every row gets a record; rows that tie for the smallest id
-    are all responses. Other columns are ignored. An empty table gives an empty folder.
+    are all responses. Other columns are ignored. An empty table gives no records.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
