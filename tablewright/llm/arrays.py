@@ -92,13 +92,25 @@ def to_structs(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
-def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut rows into runs of about ``chunk_bytes``. A longer text is never cut; it ends its run."""
-    starts = bounds_of(pc.binary_length(texts).to_numpy() + ROW_OVERHEAD)[:-1]
+def chunk_slices(*texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut rows of texts into runs of about ``chunk_bytes``. A longer row ends its run, whole."""
+    sizes = sum(pc.binary_length(side).to_numpy() for side in texts)
+    starts = bounds_of(sizes + ROW_OVERHEAD)[:-1]
     for first, last in pairwise(run_bounds(changes(starts // chunk_bytes)).tolist()):
         yield slice(first, last)
 
 
+def release_memory() -> None:
+    """Hand unused memory back. A worker outlives its tasks, and would keep the peaks of all."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def valid_text(text: Column | str) -> Column:
+    """A text as tasks expect it: empty instead of null, and with invalid bytes replaced."""
+    return F.make_valid_utf8(F.coalesce(column(text), F.lit("")))
+
+
 def per_text(
     text: Column | str,
     compute: Callable[[pa.Array], pa.Array],
@@ -108,6 +120,8 @@ def per_text(
     """A column computed from chunks of whole texts, in which null counts as the empty text."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in chunk_slices(texts, chunk_bytes)])
+        release_memory()
+        chunks = chunk_slices(texts, chunk_bytes=chunk_bytes)
+        return pa.concat_arrays([compute(texts[rows]) for rows in chunks])
 
-    return F.arrow_udf(apply, result_type)(F.make_valid_utf8(F.coalesce(column(text), F.lit(""))))
+    return F.arrow_udf(apply, result_type)(valid_text(text))

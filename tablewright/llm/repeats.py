@@ -21,6 +21,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ from tablewright.llm.arrays import (
     odd_multipliers,
     owners,
     ranges,
+    release_memory,
     run_bounds,
     scramble,
     to_binary,
@@ -52,6 +54,9 @@ _CORPUS_BYTES_PER_SHARD = 1 << 19
 _BYTES_PER_ROW = 64
 _STRIDE = 1 << 15
 
+# Periodic text has one anchor however long it is. It is cut into runs of at most so many windows.
+_LONGEST_RUN = 256
+
 # Anchors with up to so many occurrences share a shard with their neighbours within so many bytes.
 _OCCURRENCES = np.array([64, 1024])
 _STRETCH_BYTES = np.array([4096, 256, 16])
@@ -140,6 +145,7 @@ class _Block:
     """The texts of a block end to end, laid out alike in whatever order the rows arrive."""
 
     def __init__(self, rows: pa.Table):
+        release_memory()
         self.rows = rows.sort_by([("doc_id", "ascending"), ("data", "ascending")])
         self.number = rows["block"][0].as_py()
         self.data, self.bounds = from_binary(self.rows["data"], np.uint8)
@@ -157,7 +163,9 @@ class _Block:
         for first in range(0, len(self.data) - window + 1, _STRIDE):
             anchors = _anchors(self.data[first : first + _STRIDE + window - 1], window)
             anchors[outside[first : first + len(anchors)]] = 0
-            opens = np.flatnonzero(changes(anchors))
+            is_first = changes(anchors)
+            is_first[::_LONGEST_RUN] = True
+            opens = np.flatnonzero(is_first)
             keys.append(anchors[opens])
             starts.append(first + opens)
         keys, starts = np.concatenate(keys), np.concatenate(starts)
@@ -165,6 +173,14 @@ class _Block:
         return scramble(keys[keys != 0]), starts[keys != 0], lengths[keys != 0]
 
 
+class _Passages(NamedTuple):
+    """Runs of windows of a block, in order: the first of each, their number, and their shard."""
+
+    starts: np.ndarray
+    windows: np.ndarray
+    shards: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Plan:
     """What all tasks of a search must agree on."""
@@ -218,40 +234,24 @@ def _route_anchors(plan: _Plan, rows: pa.Table) -> pa.Table:
 
 
 def _deal(plan: _Plan, rows: pa.Table, routes: pa.Table) -> pa.Table:
-    """Send each distinct passage of a block to its shard, as held by its first document.
-
-    Further occurrences in the block go straight back to it: those in later documents as
-    repeats, and those in the first document with the place whose answer they share.
-    """
+    """Send each distinct passage of a block to its shard, as held by its first document."""
     block = _Block(rows)
-    starts, windows, shards = _passages(plan, block, routes)
-    sizes = windows + plan.window - 1
-    texts = _excerpts(block.data, starts, sizes).dictionary_encode()
-    number, ids = texts.indices.to_numpy(), block.id_at(starts)
-    firsts = np.unique(number, return_index=True)[1]
-    first = firsts[number]
-
-    later, again = ids > ids[first], (ids == ids[first]) & (starts > starts[first])
-    span_starts, span_ends = _merged(starts[later], (starts + windows)[later])
-    settled = pa.concat_tables(
-        [
-            _findings(block.number, span_starts, span_ends - span_starts, _REPEATED),
-            _findings(block.number, starts[again], windows[again], starts[first[again]]),
-        ]
-    )
-    home = plan.shard_of(block.number << 32 | settled["start"].to_numpy() // _STRIDE)
+    passages, _, settled = _distinct(plan, block, _routed_passages(plan, block, routes))
+    passages, texts, also_settled = _distinct(plan, block, _hot_ones_apart(plan, block, passages))
     sent = (
-        _findings(block.number, starts[firsts], windows[firsts], _REPEATED)
-        .append_column("shard", [shards[firsts]])
-        .append_column("doc_id", [ids[firsts]])
-        .append_column("passage", texts.dictionary.cast(pa.binary()))
+        _findings(block.number, passages.starts, passages.windows, _REPEATED)
+        .append_column("shard", [passages.shards])
+        .append_column("doc_id", [block.id_at(passages.starts)])
+        .append_column("passage", texts.cast(pa.binary()))
     )
-    settled = settled.append_column("shard", [home])
+    settled = pa.concat_tables([settled, also_settled])
+    by_way_of = plan.shard_of(block.number << 32 | settled["start"].to_numpy() // _STRIDE)
+    settled = settled.append_column("shard", [by_way_of])
     return pa.concat_tables([sent, settled], promote_options="default")
 
 
-def _passages(plan: _Plan, block: _Block, routes: pa.Table) -> tuple[np.ndarray, ...]:
-    """The first window, number of windows and shard of each passage that may repeat."""
+def _routed_passages(plan: _Plan, block: _Block, routes: pa.Table) -> _Passages:
+    """The windows that may repeat. Neighbours that go to the same shard form one passage."""
     keys, starts, windows = block.anchor_runs(plan.window)
     anchor = np.unique(keys, return_inverse=True)[1]
     named = anchor[np.searchsorted(starts, from_binary(routes["start"], np.uint32)[0])]
@@ -260,16 +260,39 @@ def _passages(plan: _Plan, block: _Block, routes: pa.Table) -> tuple[np.ndarray,
     routed = shard_of_anchor[anchor] < plan.shards
     starts, windows, shards = starts[routed], windows[routed], shard_of_anchor[anchor[routed]]
 
-    gaps = starts - bounds_of(windows)[:-1]
-    opens = np.flatnonzero(changes(shards, gaps))
-    starts, windows, shards = starts[opens], np.add.reduceat(windows, opens), shards[opens]
+    skipped = starts - bounds_of(windows)[:-1]
+    opens = np.flatnonzero(changes(shards, skipped) | (shards == _HOT))
+    return _Passages(starts[opens], np.add.reduceat(windows, opens), shards[opens])
+
 
-    pieces = np.where(shards == _HOT, windows, 1)
-    starts, shards = ranges(starts, pieces), np.repeat(shards, pieces)
-    hot = starts[shards == _HOT]
-    factors = enumerate(odd_multipliers(plan.window))
+def _hot_ones_apart(plan: _Plan, block: _Block, passages: _Passages) -> _Passages:
+    """Make each window of a hot anchor a passage, with a shard that follows from all its bytes."""
+    pieces = np.where(passages.shards == _HOT, passages.windows, 1)
+    starts, shards = ranges(passages.starts, pieces), np.repeat(passages.shards, pieces)
+    hot, factors = starts[shards == _HOT], enumerate(odd_multipliers(plan.window))
     shards[shards == _HOT] = plan.shard_of(sum(block.data[hot + i] * f for i, f in factors))
-    return starts, np.repeat(windows // pieces, pieces), shards
+    return _Passages(starts, np.repeat(passages.windows // pieces, pieces), shards)
+
+
+def _distinct(
+    plan: _Plan, block: _Block, passages: _Passages
+) -> tuple[_Passages, pa.Array, pa.Table]:
+    """The first occurrence and the bytes of each passage, and findings for all others.
+
+    One in a later document repeats. One in the same document shares the first one's answer.
+    """
+    starts, windows, _ = passages
+    texts = _excerpts(block.data, starts, windows + plan.window - 1).dictionary_encode()
+    number, ids = texts.indices.to_numpy(), block.id_at(starts)
+    firsts = np.unique(number, return_index=True)[1]
+    first = firsts[number]
+
+    later, again = ids > ids[first], (ids == ids[first]) & (starts > starts[first])
+    span_starts, span_ends = _merged(starts[later], (starts + windows)[later])
+    repeats = _findings(block.number, span_starts, span_ends - span_starts, _REPEATED)
+    echoes = _findings(block.number, starts[again], windows[again], starts[first[again]])
+    distinct = _Passages(*(field[firsts] for field in passages))
+    return distinct, texts.dictionary, pa.concat_tables([repeats, echoes])
 
 
 def _sort_shard(plan: _Plan, rows: pa.Table) -> pa.Table:
@@ -307,8 +330,10 @@ def _cut(plan: _Plan, rows: pa.Table, findings: pa.Table) -> pa.Table:
     starts, windows, sources = (findings[n].to_numpy() for n in ("start", "windows", "source"))
     sure = sources == _REPEATED
     repeated = _covered(len(block.data), starts[sure], (starts + windows)[sure])
-    copied = repeated[ranges(sources[~sure], windows[~sure])]
-    repeated[ranges(starts[~sure], windows[~sure])] = copied
+    # Single windows come first, since a longer passage may share the answer of some of them.
+    for echo in (~sure & (windows == 1), ~sure):
+        copied = repeated[ranges(sources[echo], windows[echo])]
+        repeated[ranges(starts[echo], windows[echo])] = copied
 
     edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
     starts, ends = edges[0::2], edges[1::2] + plan.window - 1

@@ -48,6 +48,7 @@ def test_repeats_equal_brute_force(frame, hot_anchor):
         *(edited(page, n % 4, n) for n in range(24)),
         *(long, long[1000:150_000] + "!" + long[-70:], fifty, f"<{fifty}>", f"[{fifty[:49]}]"),
         *(fifty[:25], fifty[25:], "a" * 300, "a" * 70, "ab" * 90, "ba" * 40, "\0" * 60, "\0" * 55),
+        *("a" * 9000, "abc" * 30_000, "!" + "bca" * 999, "xyz" * 999),
         *(prose(20, "self") * 3, None, "", "short", "short"),
     ]
     random.Random(0).shuffle(texts)
