@@ -58,7 +58,8 @@ def balanced_join(
         raise ConfigError(f"a balanced join cannot be a {how} join")
     keys, left_names = list(keys), left.columns
     if how in _FILTER_JOINS and condition is None:
-        right = right.select(*map(column, keys)).distinct()
+        right = right.select(*map(column, keys))
+        right = right if is_small(right) else right.distinct()
 
     if is_small(right, broadcast_allowance):
         right = F.broadcast(right)

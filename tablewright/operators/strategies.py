@@ -199,17 +199,19 @@ class KeepNewest(Strategy):
 
 
 def _stored_matches(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the distinct rows of ``stored`` to those of ``incoming``. Both start with the keys.
+    """The distinct ``stored`` rows whose key is incoming, with any further incoming columns.
 
-    This is the only scan of the stored keys. It is limited to the range of the incoming ones, so
-    Parquet statistics rule out the slices that lie outside it.
+    ``incoming`` starts with the keys, and has further columns only if it has one row per key. This
+    is the only scan of the stored keys. It is limited to the range of the incoming ones, so Parquet
+    statistics rule out the slices that lie outside it.
     """
     if isinstance(incoming.schema[0].dataType, IntegralType | StringType | DateType):
         first = column(keys[0])
         lowest, highest = (incoming.select(end(first)).scalar() for end in (F.min, F.max))
         stored = stored.where(first.between(lowest, highest))
     if is_small(incoming):
-        return stored.join(F.broadcast(incoming.distinct()), list(keys)).distinct()
+        how = "inner" if len(incoming.columns) > len(keys) else "left_semi"
+        return stored.join(F.broadcast(incoming), list(keys), how).distinct()
     # Repeats collapse before the shuffle, so a hot key has one row per partition in the join.
     return stored.distinct().join(incoming.distinct(), list(keys))
 
@@ -241,7 +243,8 @@ def strategy_named(
 
 def partitions_of(rows: DataFrame) -> list[str]:
     """The partitions that rows from :meth:`Table.read_partitions` lie in."""
-    return [row[0] for row in rows.select(PARTITION).distinct().collect()]
+    names = rows.select(PARTITION)
+    return [row[0] for row in (names.coalesce(1) if is_small(rows) else names).distinct().collect()]
 
 
 def _require_columns(rows: DataFrame, expressions: Sequence[Column], what: str) -> None:

@@ -1,8 +1,8 @@
 """External tables: typed rows read straight from files, which are never copied or changed.
 
 Lines that do not fit the declared columns are left out. To keep or count them, load the files
-with :class:`tablewright.sources.CopyInto`. As there, a header is a file's first line,
-whatever it holds.
+with :class:`tablewright.sources.CopyInto`. As there, a header is a file's first line, whatever it
+holds.
 """
 
 from dataclasses import dataclass
