@@ -16,7 +16,13 @@ from tablewright.llm.mixing import mix, plan_mix, word_count
 from tablewright.llm.neighbours import build_index
 from tablewright.llm.packing import assemble, cut_into_pieces, pack
 from tablewright.llm.repeats import find_repeats, remove_repeats
-from tablewright.llm.spotsigs import SpotRules, fingerprint, likeness, match_fingerprints
+from tablewright.llm.spotsigs import (
+    SpotRules,
+    compare_texts,
+    fingerprint,
+    likeness,
+    match_fingerprints,
+)
 from tablewright.llm.toxicity import fit_toxicity
 from tablewright.llm.warc import index_records, read_warc, write_warc
 
@@ -27,6 +33,7 @@ __all__ = [
     "Template",
     "assemble",
     "build_index",
+    "compare_texts",
     "cut_into_pieces",
     "drop_near_duplicates",
     "find_repeats",

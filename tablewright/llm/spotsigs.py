@@ -18,7 +18,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import Ragged, bounds_of, changes, owners, per_text, scramble
+from tablewright.llm.arrays import (
+    Ragged,
+    bounds_of,
+    changes,
+    chunk_slices,
+    owners,
+    per_text,
+    scramble,
+    to_lists,
+    to_structs,
+    valid_text,
+)
 from tablewright.llm.frames import Store
 from tablewright.llm.set_join import CELL_WEIGHT, SetJoin
 from tablewright.llm.words import WORD_BASE, Words, sorted_sets
@@ -94,15 +105,7 @@ def fingerprint(text: Column | str, rules: SpotRules | None = None) -> Column:
     anchor too; in a text without anchors every word is one, and a text without words is a
     signature in itself. Only a null or empty text has the empty fingerprint.
     """
-    rules = rules or SpotRules()
-
-    def encode(texts: pa.Array) -> pa.Array:
-        values, bounds = rules.signatures(texts)
-        values = values.astype(_SIGNATURE_TYPE)
-        encoded = [base64.b64encode(values[first:last]) for first, last in pairwise(bounds)]
-        return pa.array(encoded, pa.string())
-
-    return per_text(text, encode, "string")
+    return per_text(text, partial(_fingerprints, rules or SpotRules()), "string")
 
 
 def likeness(first: Column | str, second: Column | str, at_least: float = 0.0) -> Column:
@@ -112,23 +115,36 @@ def likeness(first: Column | str, second: Column | str, at_least: float = 0.0) -
     and equal fingerprints have likeness 1 even if they are empty.
     """
 
-    def jaccard(one: str, other: str) -> float:
-        if one == other:
-            return 1.0
-        sizes = [len(text) * 3 // 4 // _SIGNATURE_TYPE.itemsize for text in (one, other)]
-        if min(sizes) / max(sizes) < at_least:
-            return 0.0
-        common = len(np.intersect1d(_decode(one), _decode(other), assume_unique=True))
-        similarity = common / (sum(sizes) - common)
-        return similarity if similarity >= at_least else 0.0
-
     @F.arrow_udf("double")
     def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(jaccard, ones.to_pylist(), others.to_pylist()), pa.float64())
+        return _likenesses(ones, others, at_least)
 
     return compare(*(F.coalesce(column(side), F.lit("")) for side in (first, second)))
 
 
+def compare_texts(
+    text: Column | str, *others: Column | str, rules: SpotRules | None = None
+) -> Column:
+    """An array with the ``fingerprint`` of each text and its ``likeness`` to the first one.
+
+    It equals :func:`likeness` of :func:`fingerprint`, but needs one Python worker and not two.
+    """
+    rules = rules or SpotRules()
+
+    def compare(texts: tuple[pa.Array, ...], rows: slice) -> pa.Array:
+        prints = [_fingerprints(rules, side[rows]) for side in texts]
+        sides = [to_structs(fingerprint=p, likeness=_likenesses(prints[0], p)) for p in prints]
+        by_row = np.arange(len(sides) * len(prints[0])).reshape(len(sides), -1).T
+        bounds = np.arange(len(by_row) + 1) * len(sides)
+        return to_lists(pa.concat_arrays(sides).take(by_row.ravel()), bounds)
+
+    @F.arrow_udf("array<struct<fingerprint: string, likeness: double>>")
+    def compare_all(*texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compare(texts, rows) for rows in chunk_slices(*texts)])
+
+    return compare_all(*map(valid_text, (text, *others)))
+
+
 def match_fingerprints(
     docs: DataFrame, *, threshold: float = 0.8, cell_weight: int = CELL_WEIGHT
 ) -> DataFrame:
@@ -166,6 +182,27 @@ def _pruned_index(nodes: DataFrame, store: Store, threshold: float) -> DataFrame
     return rarest.select("node", F.explode(buckets).alias("bucket"))
 
 
+def _fingerprints(rules: SpotRules, texts: pa.Array) -> pa.Array:
+    values, bounds = rules.signatures(texts)
+    values = values.astype(_SIGNATURE_TYPE)
+    encoded = [base64.b64encode(values[first:last]) for first, last in pairwise(bounds)]
+    return pa.array(encoded, pa.string())
+
+
+def _likenesses(ones: pa.Array, others: pa.Array, at_least: float = 0.0) -> pa.Array:
+    def jaccard(one: str, other: str) -> float:
+        if one == other:
+            return 1.0
+        sizes = [len(text) * 3 // 4 // _SIGNATURE_TYPE.itemsize for text in (one, other)]
+        if min(sizes) / max(sizes) < at_least:
+            return 0.0
+        common = len(np.intersect1d(_decode(one), _decode(other), assume_unique=True))
+        similarity = common / (sum(sizes) - common)
+        return similarity if similarity >= at_least else 0.0
+
+    return pa.array(map(jaccard, ones.to_pylist(), others.to_pylist()), pa.float64())
+
+
 def _decode(text: str) -> np.ndarray:
     return np.frombuffer(base64.b64decode(text), _SIGNATURE_TYPE)
 

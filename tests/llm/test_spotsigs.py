@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tablewright.llm import SpotRules, fingerprint, likeness, match_fingerprints
+from tablewright.llm import SpotRules, compare_texts, fingerprint, likeness, match_fingerprints
 from tests.llm.corpora import DOCS, edited, linked_classes, with_clashing_columns, words
 from tests.support import bag
 
@@ -41,6 +41,9 @@ def test_likeness_is_the_jaccard_of_the_signatures(frame, rules):
     sets = [[signatures(side, rules) for side in pair] for pair in pairs]
     expected = [len(a & b) / len(a | b) if a or b else 1.0 for a, b in sets]
     assert [tuple(row) for row in found.collect()] == [(x, x * (x >= 0.9)) for x in expected]
+    at_once = frame("a string, b string", *pairs).select(compare_texts(*"ab", rules=rules), *prints)
+    for (compared, first, second), similarity in zip(at_once.collect(), expected, strict=True):
+        assert compared == [(first, 1.0), (second, similarity)]
 
 
 def test_a_fingerprint_does_not_depend_on_neighbouring_rows(frame):
