@@ -6,20 +6,23 @@ places in the plan by their rank among the pieces of their length.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.errors import BadDataError, ConfigError
-from tablewright.llm.arrays import from_binary, to_lists
+from tablewright.llm.arrays import bounds_of, from_binary, owners, to_binary, to_lists, valid_text
 from tablewright.llm.frames import shuffle_tasks, unwrapped
-from tablewright.llm.tokens import ID_TYPE, token_ids
+from tablewright.llm.tokens import ID_TYPE, Encoder
 from tablewright.session import report_frame
 from tablewright.storage import checkpointed
 
+_PIECE = "start long, length long, doc_tokens long, ids binary"
 _SLOTS = (
     "length long, first_rank long, each long, times long, first_sequence long, first_offset long"
 )
@@ -36,21 +39,30 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ConfigError("a sequence holds at least one token")
-    width = ID_TYPE.itemsize
-    ids = F.concat(token_ids("text", tokenizer_file), _id_bytes(end_id, 1))
-    tokens = (F.length("ids") / width).cast("long")
-    length = F.least(F.col("doc_tokens") - F.col("start"), F.lit(capacity))
-    starts = F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(capacity))
-    pieces = F.transform(
-        starts, lambda start: F.substring("ids", (start * width + 1).cast("int"), capacity * width)
-    )
-    return (
-        docs.select("doc_id", ids.alias("ids"))
-        .withColumn("doc_tokens", tokens)
-        .select("doc_id", "doc_tokens", F.posexplode(pieces).alias("number", "ids"))
-        .withColumn("start", F.col("number").cast("long") * capacity)
-        .select("doc_id", "start", length.alias("length"), "doc_tokens", "ids")
-    )
+    texts = docs.select("doc_id", valid_text("text").alias("text"))
+    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE)])
+    return texts.mapInArrow(partial(_pieces, Encoder(tokenizer_file), end_id, capacity), schema)
+
+
+def _pieces(
+    encoder: Encoder, end_id: int, capacity: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, (ids, bounds) in encoder.encode(batch["text"]):
+            tokens = np.diff(bounds) + 1
+            piece_bounds = bounds_of(-(-tokens // capacity))
+            doc = owners(piece_bounds)
+            starts = (np.arange(len(doc)) - piece_bounds[doc]) * capacity
+            lengths = np.minimum(tokens[doc] - starts, capacity)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"][rows].take(doc),
+                    "start": starts,
+                    "length": lengths,
+                    "doc_tokens": tokens[doc],
+                    "ids": to_binary(np.insert(ids, bounds[1:], end_id), bounds_of(lengths)),
+                }
+            )
 
 
 def pack(pieces: DataFrame, *, capacity: int = 2048) -> DataFrame:
@@ -97,7 +109,8 @@ def assemble(packed: DataFrame, *, pad_id: int, capacity: int = 2048) -> DataFra
     """One row per sequence: its padded ``input_ids``, and its ``pieces`` for attention masks."""
     parts = F.struct("offset", "length", "doc_id", "start", "ids")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
-    padded = F.concat(joined, _id_bytes(pad_id, capacity)).substr(1, capacity * ID_TYPE.itemsize)
+    padding = np.full(capacity, pad_id, ID_TYPE).tobytes()
+    padded = F.concat(joined, F.lit(padding)).substr(1, len(padding))
 
     @F.arrow_udf("array<int>")
     def as_numbers(cells: pa.Array) -> pa.Array:
@@ -169,7 +182,3 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
             used[length] += each * times
             offset += each * length
         first_sequence += times
-
-
-def _id_bytes(token_id: int, count: int) -> Column:
-    return F.lit(np.full(count, token_id, ID_TYPE).tobytes())

@@ -1,74 +1,136 @@
-"""Token ids of whole texts, from a file of the ``tokenizers`` library."""
+"""Token ids of whole texts, from a file of the ``tokenizers`` library.
 
+For a tokenizer that drops white space and marks word ends, a text's ids are those of its words in
+turn. Each distinct word of a batch is then encoded once. Most words are plain: Latin letters with
+perhaps some punctuation after them. Their letters go straight to the tokenizer's model, past its
+costly normalizer and splitter. The shortcut is taken only if it gives the same ids for a probe.
+"""
+
+import os
+import string
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tablewright.llm.arrays import Ragged, bounds_of, chunk_slices, per_text, ranges, to_binary
+from tablewright.llm.arrays import Ragged, bounds_of, chunk_slices, ranges, release_memory
 
 ID_TYPE = np.dtype("<u4")
 
-# Words repeat, so the larger a chunk of texts, the fewer of its words have to be encoded.
-_CHUNK_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 
-# A tokenizer that drops white space encodes this text exactly as it does its words one by one.
-_PROBE = " One  word,\tit's\n\n2 more\r\nwords \x0b.\x0c end "
-
-
-def token_ids(text: Column | str, tokenizer_file: str) -> Column:
-    """A text's ids as bytes, four for each id in little-endian order. No special id is added.
+# The letters of ASCII and Latin-1. Each is normalized by itself, whatever other one follows it.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PROBE = f" One  word,\tit's\n\n2 McDonald...\r\n\x0b?!\x0c {_LETTERS}{string.punctuation} x2 end "
 
-    A null text has no ids. The file is read once, where the job starts, and sent to the tasks.
-    """
-    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    return per_text(text, encoder.encode, "binary", _CHUNK_BYTES)
 
+class Encoder:
+    """A tokenizer that is read where a job starts, and sent to its tasks. It adds no special id."""
 
-class _Encoder:
-    """Encodes each distinct word of a chunk only once, where the tokenizer allows that."""
+    def __init__(self, tokenizer_file: str):
+        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    def __init__(self, definition: str):
-        self.definition = definition
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+        """Consecutive runs of the texts, each with the ids of its texts."""
+        if self._goes_by_words:
+            return self._by_words(texts)
+        return ((rows, self._whole(texts[rows].to_pylist())) for rows in chunk_slices(texts))
 
     @cached_property
-    def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
+    def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core, so the tokenizer should start no threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if self._ids(_PROBE) != b"".join(map(self._ids, _PROBE.split())):
-            return pa.array([self._ids(text) for text in texts.to_pylist()], pa.binary())
+    @cached_property
+    def _goes_by_words(self) -> bool:
+        tokenizer = self._tokenizer
+        marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not marks_ends or None in (tokenizer.normalizer, tokenizer.pre_tokenizer):
+            return False
+        added = tokenizer.get_added_tokens_decoder().values()
+        if any(not token.content.lstrip(_LETTERS).strip(string.punctuation) for token in added):
+            return False
+        _, (ids, _) = next(self._by_words(pa.array([_PROBE])))
+        return np.array_equal(ids, self._whole([_PROBE])[0])
+
+    def _whole(self, texts: list[str]) -> Ragged:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.array([token for text in encoded for token in text.ids], ID_TYPE)
+        return ids, bounds_of([len(text) for text in encoded])
 
-        words = pc.ascii_split_whitespace(texts)
-        word_bounds, words = words.offsets.to_numpy(), words.values.dictionary_encode()
-        ids, id_bounds = self._word_ids(words.dictionary)
-        numbers, counts = words.indices.to_numpy(), np.diff(id_bounds)
-        parts = []
+    @cached_property
+    def _bare_model(self) -> tuple[Tokenizer, dict[int, str], np.ndarray]:
+        """The model alone, how it expects each letter to be spelled, and which ids end a word."""
+        full = self._tokenizer
+        bare = Tokenizer(full.model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        split, normalize = full.pre_tokenizer.pre_tokenize_str, full.normalizer.normalize_str
+        spellings = {ord(letter): split(normalize(letter))[0][0] for letter in _LETTERS}
+        suffix, ends_word = full.model.end_of_word_suffix, np.zeros(full.get_vocab_size(), bool)
+        ends_word[[n for token, n in full.get_vocab().items() if token.endswith(suffix)]] = True
+        return bare, spellings, ends_word
+
+    def _plain(self, words: list[str]) -> Ragged:
+        bare, spellings, ends_word = self._bare_model
+        (encoded,) = bare.encode_batch_fast([" ".join(words).translate(spellings)])
+        ids = np.array(encoded.ids, ID_TYPE)
+        ends = np.append(0, np.flatnonzero(ends_word[ids]) + 1)
+        return ids, ends[bounds_of(list(map(bool, words)))]
+
+    def _by_words(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+        release_memory()
+        chunks, dictionaries = [], []
         for rows in chunk_slices(texts):
-            bounds = word_bounds[rows.start : rows.stop + 1]
-            chosen = numbers[bounds[0] : bounds[-1]]
-            lengths = counts[chosen]
-            text_bounds = bounds_of(lengths)[bounds - bounds[0]]
-            parts.append(to_binary(ids[ranges(id_bounds[chosen], lengths)], text_bounds))
-        return pa.concat_arrays(parts)
-
-    def _ids(self, text: str) -> bytes:
-        encoded = self.tokenizer.encode(text, add_special_tokens=False)
-        return np.array(encoded.ids, ID_TYPE).tobytes()
-
-    def _word_ids(self, words: pa.Array) -> Ragged:
-        ids, counts = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, ID_TYPE))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return np.concatenate(ids), bounds_of(np.concatenate(counts))
+            split = pc.ascii_split_whitespace(texts[rows])
+            words = split.values.dictionary_encode()
+            chunks.append((rows, split.offsets.to_numpy(), words.indices.to_numpy()))
+            dictionaries.append(words.dictionary)
+        entries = pa.chunked_array(dictionaries, texts.type).dictionary_encode().chunks
+        del dictionaries
+        release_memory()
+        parts, pairs = self._word_parts(entries[0].dictionary) if entries else (None, None)
+        for (rows, word_bounds, words), entry in zip(chunks, entries, strict=True):
+            ids, bounds = _gathered(parts, pairs[entry.indices.to_numpy()].ravel())
+            ids, bounds = _gathered((ids, bounds[::2]), words)
+            yield rows, (ids, bounds[word_bounds])
+
+    def _word_parts(self, words: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """A table of ids, and each word's two rows in it: its letters if plain, and the rest."""
+        after_letters = pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(after_letters, string.punctuation), "")
+        letters = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), "")
+        rest = pc.if_else(is_plain, after_letters, words)
+        heads, head_bounds, head = _each_once(pc.utf8_lower(letters), self._plain)
+        tails, tail_bounds, tail = _each_once(rest, self._whole)
+        parts = np.append(heads, tails), np.append(head_bounds, len(heads) + tail_bounds)
+        return parts, np.column_stack([head, len(head_bounds) + tail])
+
+
+def _each_once(
+    words: pa.Array, encode: Callable[[list[str]], Ragged]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids and bounds of the distinct words, and each word's number among those."""
+    words, ids, lengths = words.dictionary_encode(), [], []
+    release_memory()
+    for first in range(0, len(words.dictionary), _WORDS_PER_CALL):
+        some = words.dictionary[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+        values, bounds = encode(some.tolist())
+        ids.append(values)
+        lengths.append(np.diff(bounds))
+    return np.concatenate(ids), bounds_of(np.concatenate(lengths)), words.indices.to_numpy()
+
+
+def _gathered(table: Ragged, rows: np.ndarray) -> Ragged:
+    values, bounds = table
+    starts = bounds[rows]
+    lengths = bounds[1:][rows] - starts
+    return values[ranges(starts, lengths)], bounds_of(lengths)

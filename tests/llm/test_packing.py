@@ -3,9 +3,9 @@
 import os
 import random
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import pairwise, product
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tablewright.errors import BadDataError
 from tablewright.llm import assemble, cut_into_pieces, pack
 from tablewright.llm.packing import fullest_subset, plan_sequences
-from tablewright.llm.tokens import token_ids
+from tablewright.llm.tokens import Encoder
 from tests.llm.corpora import DOCS, prose, with_clashing_columns
 from tests.support import bag
 
@@ -22,7 +22,7 @@ PIECES = "doc_id long, start long, length long"
 AWKWARD = [
     "It's 2024:\tİstanbul's ΟΔΟΣ, é ́x\xa0y z\x1cq\x85r 😀語",
     "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>",
-    *(" \n", "", None, "x" * 5000, "'s 't ''ll"),
+    *(" \n", "", None, "x" * 5000, "'s 't ''ll", "x^2 ^ :^"),
 ]
 
 
@@ -54,12 +54,14 @@ def test_the_plan_for_billions_of_pieces_is_short_and_tight():
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_are_those_of_the_tokenizer(frame, name):
-    texts = [*AWKWARD, prose(500, 1, "south")]
+def test_ids_are_those_of_the_tokenizer(name):
+    draw, characters = random.Random(0), [*map(chr, range(0x180)), *"aEs'.  \u0301Σ" * 40]
+    noise = ("".join(draw.choices(characters, k=200)) for _ in range(1000))
+    texts = [text or "" for text in (*AWKWARD, *[""] * 2000, prose(500, 1, "south"), *noise)]
+    runs = Encoder(tokenizer_file(name)).encode(pa.array(texts))
+    found = [ids[a:b].tolist() for _, (ids, bounds) in runs for a, b in pairwise(bounds)]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    found = frame("text string", *texts).coalesce(1).select(token_ids("text", tokenizer_file(name)))
-    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert [np.frombuffer(row[0], "<u4").tolist() for row in found.collect()] == expected
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_documents_can_be_read_back_from_the_sequences(frame):
