@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -86,41 +86,53 @@ def compact(table: Table, min_batches: int = 1, file_bytes: int = 128 << 20) ->
     files have half the size already are left alone, so the cost follows the recent loads and not
     the table, and compacting again changes nothing. It is one load, and changes no row.
     """
-    partitions = defaultdict(list)
-    for partition in table.partitions():
-        partitions[values_of(partition)].append(partition)
-    crowded = [own for own in partitions.values() if len(set(map(write_of, own))) >= min_batches]
-    sizes = data_files(table).groupBy(PARTITION).agg(F.count("*"), F.sum("file_size"))
-    measured = {name: (files, size) for name, files, size in sizes.collect()} if crowded else {}
-
-    into_one, into_several, several = [], [], 0
-    for own in crowded:
-        facts = {name: measured.get(name, (1, 0)) for name in own}
-        small = [name for name, (files, size) in facts.items() if 2 * size < files * file_bytes]
-        files, size = (sum(facts[name][part] for name in small) for part in (0, 1))
-        writes, needed = len(set(map(write_of, small))), math.ceil(max(size, 1) / file_bytes)
-        if files <= needed or writes < max(min_batches, 1 if 2 * size < file_bytes else 2):
-            continue
-        if needed == 1:
-            into_one += small
-        else:
-            into_several, several = into_several + small, several + needed
+    merges = list(_worthwhile_merges(table, min_batches, file_bytes))
+    into_one = [name for names, files in merges if files == 1 for name in names]
+    into_several = [name for names, files in merges if files > 1 for name in names]
 
     def by_value(rows: DataFrame) -> DataFrame:
         folders = [column(name) for name in table.layout.folder_names]
         return rows.repartition(*folders) if folders else rows.repartition(1)
 
-    if into_one or into_several:
+    if merges:
         with table.load() as load:
             if into_one:
                 load.add(table.read_partitions(into_one), by_value)
             if into_several:
-                in_ranges = partial(table.layout.in_ranges, tasks=several)
+                tasks = sum(files for _, files in merges if files > 1)
+                in_ranges = partial(table.layout.in_ranges, tasks=tasks)
                 load.add(table.read_partitions(into_several), in_ranges)
             load.drop(into_one + into_several)
     refresh_rollups(table)
 
 
+def _worthwhile_merges(
+    table: Table, min_batches: int, file_bytes: int
+) -> Iterator[tuple[list[str], int]]:
+    """For each partition value that needs it, the partitions to merge and the files to make."""
+
+    def writes(names: list[str]) -> int:
+        return len(set(map(write_of, names)))
+
+    by_value = defaultdict(list)
+    for name in table.partitions():
+        by_value[values_of(name)].append(name)
+    if not (crowded := [names for names in by_value.values() if writes(names) >= min_batches]):
+        return
+    sizes = data_files(table).groupBy(PARTITION).agg(F.count("*"), F.sum("file_size")).collect()
+    # A partition without rows has one file that no scan reports.
+    files = defaultdict(lambda: 1, {name: count for name, count, _ in sizes})
+    size = defaultdict(int, {name: total for name, _, total in sizes})
+    for names in crowded:
+        small = [name for name in names if 2 * size[name] < files[name] * file_bytes]
+        total = sum(size[name] for name in small)
+        needed = math.ceil(max(total, 1) / file_bytes)
+        # The uneven files of one large write may well be those of the last compaction.
+        least_writes = max(min_batches, 1 if 2 * total < file_bytes else 2)
+        if needed < sum(files[name] for name in small) and writes(small) >= least_writes:
+            yield small, needed
+
+
 def data_files(table: Table) -> DataFrame:
     """The files that hold rows: their partition values, ``_partition``, path and size."""
     values = [column(field.name) for field in table.layout.partition_fields]

@@ -116,7 +116,8 @@ class FileSystem:
     def _resolve_unchecked(self, location: str):
         """Without local checksum files, with which a half-written file could not even be read."""
         system, path = self._resolve(location)
-        return system.getRawFileSystem() if system.getScheme() == "file" else system, path
+        is_checked = system.getUri().getScheme() == "file" and "getChecksumFile" in dir(system)
+        return system.getRawFileSystem() if is_checked else system, path
 
     def create(self, folder: str) -> str:
         """Make a folder that did not exist before; :meth:`release` may later remove it."""
