@@ -28,6 +28,7 @@ from tablewright.llm.arrays import (
     run_bounds,
     to_lists,
     to_structs,
+    valid_text,
 )
 from tablewright.llm.components import component_roots
 from tablewright.llm.frames import Store, stored_steps
@@ -67,17 +68,19 @@ class SetJoin:
         texts = docs.where(F.col("doc_id").isNotNull()).select(
             F.col("doc_id").cast("long").alias("node"),
             F.xxhash64(text).alias("version"),
-            F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias("text"),
+            valid_text(text).alias("text"),
         )
         with stored_steps(docs.sparkSession) as store:
-            members = store(self._sketched(texts))
-            nodes = store(_merge_equal_sets(members))
+            with stored_steps(docs.sparkSession) as store_briefly:
+                sketched = store_briefly(self._sketched(texts))
+                members = store(sketched.select("node", "digest"))
+                nodes = store(_merge_equal_sets(sketched))
             visits = _tile_visits(nodes, self.buckets_of(nodes, store), self.cell_weight, store)
             found = store(self._compared(visits, texts))
             roots = component_roots(found.where("root < node").select("node", "root"), store)
             classes = store(_node_classes(nodes, found, roots))
             return checkpointed(
-                balanced_join(members.select("node", "digest"), classes, ["digest"], "left").select(
+                balanced_join(members, classes, ["digest"], "left").select(
                     F.col("node").alias("doc_id"),
                     F.coalesce("class_id", "node").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links"),
