@@ -11,7 +11,7 @@ Only the table of sources, and one source's shard totals, are ever seen by a sin
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
@@ -26,6 +26,9 @@ Weights = Mapping[str | None, float] | Sequence[float]
 _LEAST_BLOCKS_PER_SOURCE = 1000
 _LEAST_SHARD_DOCS = 256
 
+# Each pass at least halves a shard's rounding error, as long as it has short documents to spare.
+_SETTLING_PASSES = 2
+
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
@@ -52,7 +55,8 @@ def plan_mix(
 
     * ``size``, ``source_size`` and ``target``, the tokens wanted from the document's source.
     * ``taken``: the document's tokens in the mix, repeats counted; ``max_epochs`` sizes at most.
-    * ``copies``: ``taken`` rounded to whole documents.
+    * ``copies``: how often a mix of whole documents takes it. This is ``taken`` rounded, except
+      that a few documents gain or lose a copy to keep their source near its target.
 
     Null is a source of its own, after all others. A null or negative size counts as 0, and nothing
     is taken of such a document. Every row is a document, whether its id is null or repeated. Tied
@@ -110,7 +114,7 @@ def _plan(
     sources = shards.groupBy("source").agg(F.sum("shard_size").alias("source_size"))
     targets = _targets(sources.withColumn("weight", _weight(weights)), volume, max_epochs)
     quotas = materialize(_quotas(shards, targets, max_epochs, block_tokens))
-    return _select_blocks(rows.join(quotas, ["source", "shard"]), seed)
+    return _with_copies(_select_blocks(rows.join(quotas, ["source", "shard"]), seed))
 
 
 def _weight(weights: Weights) -> Column:
@@ -188,14 +192,19 @@ def apportion(
     )
 
 
-def _select_blocks(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``taken`` and ``copies``: how often the shard's run of blocks covers each document."""
+def _ring_up_to(last: int) -> WindowSpec:
+    """A shard's documents in their seeded order, from the first one on."""
     in_ring = Window.partitionBy("source", "shard").orderBy("order", "size")
+    return in_ring.rowsBetween(Window.unboundedPreceding, last)
+
+
+def _select_blocks(rows: DataFrame, seed: int) -> DataFrame:
+    """Add ``taken``: the tokens of each document that the shard's run of blocks covers."""
     size, ring, block = F.col("size"), F.col("ring"), F.col("block")
     first_block = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), F.ceil(ring / block))
     placed = rows.withColumn("ring", F.greatest("shard_size", F.lit(1))).withColumns(
         {
-            "end": F.sum(size).over(in_ring.rowsBetween(Window.unboundedPreceding, 0)),
+            "end": F.sum(size).over(_ring_up_to(Window.currentRow)),
             "arc_start": first_block * block,
             "arc": F.expr("quota * block % ring"),
             "laps": F.expr("quota * block div ring"),
@@ -209,5 +218,33 @@ def _select_blocks(rows: DataFrame, seed: int) -> DataFrame:
         return F.least(F.greatest(position - start, nothing), arc) + wrapped
 
     taken = F.col("laps") * size + arc_before(F.col("end")) - arc_before(F.col("end") - size)
-    copies = F.coalesce(F.round(F.try_divide("taken", size)), F.lit(0)).cast("long")
-    return placed.withColumn("taken", taken).withColumn("copies", copies)
+    return placed.withColumn("taken", taken)
+
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copies``: the shard's full laps, and one more for the documents of its last lap.
+
+    A short last lap leaves out the documents that it cuts, and a long one takes them. Either way
+    the larger part of the ring is left to make up the difference.
+    """
+    times, is_short = F.try_divide("taken", "size"), 2 * F.col("arc") < F.col("ring")
+    copies = F.when(is_short, F.floor(times)).otherwise(F.ceil(times))
+    rows = rows.withColumn("copies", F.coalesce(copies, F.lit(0)))
+    for _ in range(_SETTLING_PASSES):
+        rows = _settle_rounding(rows)
+    return rows
+
+
+def _settle_rounding(rows: DataFrame) -> DataFrame:
+    """Move documents into or out of the last lap, until a shard has about the tokens it should.
+
+    They are chosen in seeded order, among those that are no longer than the error.
+    """
+    size, copies, owed = F.col("size"), F.col("copies"), F.col("owed")
+    shortfall = F.sum(F.col("taken") - copies * size).over(_ring_up_to(Window.unboundedFollowing))
+    moved_copies = F.col("laps") + (owed > 0).cast("long")
+    movable = (copies != moved_copies) & size.between(1, F.abs(owed))
+    moved_tokens = F.sum(F.when(movable, size)).over(_ring_up_to(Window.currentRow))
+    comes_nearer = movable & (2 * moved_tokens - size < 2 * F.abs(owed))
+    settled = F.when(comes_nearer, moved_copies).otherwise(copies)
+    return rows.withColumn("owed", shortfall).withColumn("copies", settled)

@@ -77,6 +77,19 @@ def test_the_mix_repeats_whole_rows_chosen_by_the_seed(frame):
     assert copies.total() in (60, 61)
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_whole_documents_of_very_uneven_size_meet_the_targets(frame, seed):
+    draw = random.Random(seed)
+    sizes = [20_000, 6000, 3000, 0, *(draw.randint(1, 300) for _ in range(200))]
+    rows = [(source, size) for source in "abcdefghijkl" for size in sizes]
+    plan = plan_mix(frame(SIZED, *((n, *row) for n, row in enumerate(rows))), (5, 2, 1), seed=seed)
+    found, tokens = plan.collect(), Counter()
+    for row in found:
+        tokens[row.source] += row.copies * row.size
+        assert abs(row.copies - row.target / row.source_size) < 1 if row.size else not row.copies
+    assert tokens == pytest.approx({row.source: row.target for row in found}, rel=0.01)
+
+
 def test_words_are_separated_by_ascii_white_space_only(frame):
     texts = frame("text string", None, "", " \t\n\x0b\x0c\r", "a\xa0b c\x0bd", "w " * 300_000)
     assert [row[0] for row in texts.select(word_count("text")).collect()] == [0, 0, 0, 3, 300_000]
