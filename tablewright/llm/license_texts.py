@@ -61,6 +61,26 @@ UNLICENSE = """
 This is free and unencumbered software released into the public domain.
 """
 
+# How the full texts of long licences open. A mere mention of a licence has no date or first words.
+OPENINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0\n1. Definitions",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}
+
+# Licences that are known by their SPDX tag alone.
+TAG_ONLY = ["MIT-0", "0BSD", "BSD-4-Clause", "Zlib", "EPL-1.0", "EPL-2.0", "MPL-1.1"]
+
 # The names by which a short notice, "licensed under ...", refers to a licence.
 NAMES = {
     "MIT": ["the MIT License"],
@@ -92,7 +112,17 @@ CREATIVE_COMMONS_VERSIONS = ["3.0", "4.0"]
 
 
 def standard_templates() -> Iterator[Template]:
-    """The grants of short licences, the headers of long ones, and notices that name a licence."""
+    """The wordings of common licences in prose, and then the SPDX tag of each licence."""
+    wordings = list(_wordings())
+    gnu = (name for name, opening in OPENINGS.items() if opening.startswith("GNU"))
+    ranged = (f"{name}-{reach}" for name in gnu for reach in ("only", "or-later"))
+    identifiers = dict.fromkeys([*(wording.license for wording in wordings), *ranged, *TAG_ONLY])
+    yield from wordings
+    yield from (Template(name, f"SPDX-License-Identifier: {name}") for name in identifiers)
+
+
+def _wordings() -> Iterator[Template]:
+    """The grants of short licences, the headers and openings of long ones, and short notices."""
     yield Template("MIT", MIT)
     yield Template("ISC", ISC)
     yield Template("BSD-2-Clause", BSD_CONDITIONS)
@@ -101,14 +131,13 @@ def standard_templates() -> Iterator[Template]:
     yield Template("MPL-2.0", MOZILLA_HEADER)
     yield Template("Unlicense", UNLICENSE)
     yield Template("LicenseRef-All-Rights-Reserved", "All rights reserved.")
+    yield from map(Template._make, OPENINGS.items())
     for identifier, names in NAMES.items():
-        yield Template(identifier, f"SPDX-License-Identifier: {identifier}")
         yield from (Template(identifier, f"under {name}") for name in names)
     for short, (name, versions) in GNU.items():
         for version in versions:
             identifier = f"{short}-{version}"
             yield Template(f"{identifier}-or-later", GNU_HEADER.format(name=name, version=version))
-            yield Template(identifier, f"SPDX-License-Identifier: {identifier}")
             yield Template(identifier, f"under the {name}, version {version}")
     for short, name in CREATIVE_COMMONS.items():
         for version in CREATIVE_COMMONS_VERSIONS:

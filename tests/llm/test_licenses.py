@@ -50,6 +50,25 @@ def test_harmless_differences_are_reported_and_decisive_ones_refused(frame):
     assert refused == [[]] * 5
 
 
+def test_full_texts_are_known_by_their_openings_and_mentions_are_not(frame):
+    found = notices(
+        frame,
+        f"   GNU LESSER GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n{prose(900, 1)}",
+        f"Mozilla Public License Version 2.0\n=========\n\n1. Definitions\n-----\n{prose(900, 2)}",
+        "A talk about the GNU Lesser General Public License, version 3, and its history.",
+    )
+    assert [[one.license for one in row] for row in found] == [["LGPL-3.0"], ["MPL-2.0"], []]
+
+
+def test_a_tag_is_not_taken_for_the_shorter_one_that_it_starts_with(frame):
+    names = ["GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "MIT", "MIT-0"] * 40
+    texts = (
+        f"{prose(n % 70, n)}\n// SPDX-License-Identifier: {name}\n{prose(n % 50, -n)}"
+        for n, name in enumerate(names)
+    )
+    assert [one.license for (one,) in notices(frame, *texts)] == names
+
+
 def test_all_notices_of_a_long_text_are_located(frame):
     text = f"😀 {MIT * 30} {prose(200_000, 1)} Licensed under CC BY-NC 4.0. All rights reserved."
     (found,) = notices(frame, text)
