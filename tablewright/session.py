@@ -17,6 +17,12 @@ def session_settings(local_cores: int | None = None) -> dict[str, str | int]:
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Loads repeat the same plans. Their compiled code is reused only if the cache holds all of
+        # it, and if the copies of the session that streams run in share one class loader.
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Otherwise every column expression costs several calls to the JVM, to note its source line.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     on_one_machine = {
         "spark.master": f"local[{local_cores}]",

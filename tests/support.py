@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.skew import HOT_KEY_SETTING
+from tablewright.session import session_settings
 
 # Nothing is small enough to broadcast, and a key is hot from its third row.
 LARGE_DATA_PLANS = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_SETTING: 3}
@@ -23,14 +24,12 @@ def local_session(folder: Path) -> SparkSession:
     """A quiet local session that keeps all of its files in one folder."""
     spark = (
         SparkSession.builder.master("local[*]")
+        .config(map=session_settings())
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("OFF")
