@@ -2,7 +2,8 @@
 
 The text around cue words forms candidate blocks. A block is compressed once by itself and once with
 each template as a raw Zstandard dictionary; the more bytes a template saves, the more of it the
-block holds, wherever it lies. Compression cannot tell a "2" from a "3", so the winners are then
+block holds, wherever it lies. Compression cannot tell a "2" from a "3", and can overlook a short
+notice altogether, so savings only rank the templates. Each one whose words the block has is then
 compared word by word.
 """
 
@@ -42,7 +43,6 @@ _SPELLINGS = {"licence": "license", "licenced": "licensed", "version": "", "v":
 _WORD = re.compile(r"^[^\w\n]{0,16}\d[.)](?=[ \t]+\w)|(\d+(?:\.\d+)*|[^\W\d_]+)", re.MULTILINE)
 
 _REACH = 300
-_LEAST_SAVING = 0.2
 _NOTICE = pa.struct(
     {
         "license": pa.string(),
@@ -77,7 +77,8 @@ def scan_licenses(
     * ``licenses``: their distinct identifiers, sorted.
 
     Null and empty texts have none. Repeated rows stay, each with its result. Words belong to one
-    notice only: that of the template which saves more bytes, or of the earlier one in a tie.
+    notice only. A wording that lies within a longer one yields to it; otherwise the template which
+    saves more bytes wins, or the earlier one in a tie.
     """
     templates = tuple(standard_templates() if templates is None else templates)
     for template in templates:
@@ -97,27 +98,42 @@ class _Wording(NamedTuple):
     missing: list[str]
     added: list[str]
 
+    def lies_within(self, other: "_Wording") -> bool:
+        is_shorter = self.last - self.first < other.last - other.first
+        return is_shorter and other.first <= self.first and self.last <= other.last
+
 
 class _Matcher:
     """One template, as a compression dictionary and as words."""
 
-    def __init__(self, template: Template):
+    def __init__(self, template: Template, tolerance: float):
         self.license = template.license
         self.words = _words(template.text)[0]
-        content = " ".join(self.words).encode()
-        self.compressor = _compressor(content)
-        self.own_saving = len(_compressor().compress(content)) - self.compressed_size(content)
+        self.vocabulary = frozenset(self.words)
+        self.allowed = int(tolerance * len(self.words))
+        self.compressor = _compressor(" ".join(self.words).encode())
 
     def compressed_size(self, content: bytes) -> int:
         return len(self.compressor.compress(content))
 
-    def confirm(self, words: list[str], tolerance: float) -> _Wording | None:
+    def may_be_among(self, words: Iterable[str]) -> bool:
+        """Whether enough of the template's words occur, in any order. No notice fails this."""
+        return len(self.vocabulary.difference(words)) <= self.allowed
+
+    def wordings(self, words: list[str]) -> Iterator[_Wording]:
+        """All stretches of words that are confirmed. They do not overlap."""
+        words = words.copy()
+        while wording := self.confirm(words):
+            _strike(words, wording)
+            yield wording
+
+    def confirm(self, words: list[str]) -> _Wording | None:
         """The first stretch of words that is the template but for harmless differences."""
-        size, allowed = len(self.words), int(tolerance * len(self.words))
-        vocabulary, opening = set(self.words), set(self.words[: allowed + 1])
+        size, allowed = len(self.words), self.allowed
+        opening = set(self.words[: allowed + 1])
         for first in (place for place, word in enumerate(words) if word in opening):
             stretch = words[first : first + size + allowed]
-            if len(vocabulary.difference(stretch)) > allowed:
+            if not self.may_be_among(stretch):
                 continue
             wording = self._align(stretch, first)
             differences = wording.missing + wording.added
@@ -147,7 +163,7 @@ class _Scanner:
 
     @cached_property
     def matchers(self) -> list[_Matcher]:
-        return [_Matcher(template) for template in self.templates]
+        return [_Matcher(template, self.tolerance) for template in self.templates]
 
     @cached_property
     def plain(self) -> zstandard.ZstdCompressor:
@@ -183,12 +199,21 @@ class _Scanner:
             del words[-1:]
         content = " ".join(words).encode()
         alone = len(self.plain.compress(content))
-        savings = [(alone - matcher.compressed_size(content), matcher) for matcher in self.matchers]
+        present = set(words)
+        confirmed = {
+            matcher: wordings
+            for matcher in self.matchers
+            if matcher.may_be_among(present) and (wordings := list(matcher.wordings(words)))
+        }
+        rivals = [wording for wordings in confirmed.values() for wording in wordings]
+        savings = [(alone - matcher.compressed_size(content), matcher) for matcher in confirmed]
         for saved, matcher in sorted(savings, key=lambda entry: -entry[0]):
-            is_winner = saved >= _LEAST_SAVING * matcher.own_saving
-            while is_winner and (wording := matcher.confirm(words, self.tolerance)):
+            for wording in matcher.wordings(words) if "" in words else confirmed[matcher]:
+                if any(map(wording.lies_within, rivals)):
+                    continue
+                _strike(words, wording)
+                rivals = [rival for rival in rivals if all(words[rival.first : rival.last + 1])]
                 first, last, missing, added = wording
-                words[first : last + 1] = [""] * (last + 1 - first)
                 yield {
                     "license": matcher.license,
                     "start": start + spans[first][0],
@@ -199,6 +224,11 @@ class _Scanner:
                 }
 
 
+def _strike(words: list[str], wording: _Wording) -> None:
+    """Blank out the words of a notice, so that no other one can use them."""
+    words[wording.first : wording.last + 1] = [""] * (wording.last + 1 - wording.first)
+
+
 def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     """Words in a standard spelling, and where each lies. Layout and punctuation do not count."""
     words, spans = [], []

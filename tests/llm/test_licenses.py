@@ -6,10 +6,18 @@ import pytest
 
 from tablewright.errors import ConfigError
 from tablewright.llm import Template, scan_licenses
-from tablewright.llm.license_texts import MIT, standard_templates
+from tablewright.llm.license_texts import CREATIVE_COMMONS, MIT, standard_templates
 from tests.llm.corpora import DOCS, prose, with_clashing_columns
 from tests.support import plan_of
 
+# German-like prose, made up for the test. After it, a short template saves next to no bytes.
+GERMAN = (
+    "Der zu auü einäener. Auungkeit der. Einiever ster tzieber der erber enst einver erpfheit ä "
+    "inerachente ie en üheit und ist sch. Chpf dem enau geer ver und enerte eintzber. Die enenpf, "
+    "den in. Schverber im berä den erau die engekeit berpf. Der chtzzu und der ereinheitach, und. "
+    "Der gelichlich und ener heitßer."
+)
+
 
 def notices(frame, *texts: str | None) -> list:
     return [row.notices for row in scan_licenses(frame("text string", *texts)).collect()]
@@ -33,6 +41,23 @@ def test_the_shortest_notices_stand_out_in_any_surroundings(frame):
     assert all(len(found) == 1 for found in notices(frame, *texts))
 
 
+def test_short_notices_are_found_where_compression_overlooks_them(frame):
+    planted = [
+        (f"CC-{short}-4.0", f"{GERMAN[cut:]}\nLicensed under CC {short} 4.0.")
+        for short in CREATIVE_COMMONS
+        for cut in range(0, 100, 5)
+    ]
+    found = notices(frame, *(text for _, text in planted))
+    assert [[one.license for one in row] for row in found] == [[name] for name, _ in planted]
+
+
+def test_a_longer_tag_keeps_its_words_beside_the_shorter_one(frame):
+    pairs = [("MIT", "MIT-0"), ("MIT-0", "MIT"), ("GPL-2.0-only", "GPL-2.0")] * 100
+    tag = "\nSPDX-License-Identifier: "
+    found = notices(frame, *(tag.join([GERMAN[n:], *pair]) for n, pair in enumerate(pairs)))
+    assert [tuple(one.license for one in row) for row in found] == pairs
+
+
 def test_harmless_differences_are_reported_and_decisive_ones_refused(frame):
     # Altered licence wordings, made up for the test.
     reworded, *refused = notices(
