@@ -25,6 +25,7 @@ from tablewright.llm.arrays import (
     chunk_slices,
     owners,
     per_text,
+    run_bounds,
     scramble,
     to_lists,
     to_structs,
@@ -59,6 +60,7 @@ _SIGNATURE_TYPE = np.dtype("<u8")
 class SpotRules:
     """How signatures are made: ``chain`` content words, each ``distance`` after the one before.
 
+    A stretch without anchors is long if it has at least ``gap`` words, or half of its text's.
     The rules do not depend on a corpus, so fingerprints of different crawls can be compared.
     """
 
@@ -66,6 +68,7 @@ class SpotRules:
     fillers: str = FILLERS
     chain: int = 2
     distance: int = 1
+    gap: int = 50
 
     @cached_property
     def _word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
@@ -80,8 +83,10 @@ class SpotRules:
             pc.is_in(hashes, pa.array(listed)).to_numpy(zero_copy_only=False)
             for listed in self._word_hashes
         )
-        anchored = np.bincount(owner[is_anchor], minlength=len(texts)) > 0
-        spots = np.flatnonzero(is_anchor | changes(owner) | ~anchored[owner])
+        stretches = np.diff(run_bounds(changes(owner, is_anchor)))
+        least = np.minimum(self.gap, np.diff(words.bounds) / 2)
+        in_gap = np.repeat(stretches, stretches) >= least[owner]
+        spots = np.flatnonzero(is_anchor | changes(owner) | in_gap)
 
         content = np.append(words.hashes[~is_common], np.uint64(0))
         content_before = bounds_of(~is_common)
@@ -102,7 +107,7 @@ def fingerprint(text: Column | str, rules: SpotRules | None = None) -> Column:
     """The spot signatures of a whole text, however long, as one Base64 string.
 
     Case and punctuation are ignored. So that every text has signatures, its first word is an
-    anchor too; in a text without anchors every word is one, and a text without words is a
+    anchor too; in a long stretch without anchors every word is one, and a text without words is a
     signature in itself. Only a null or empty text has the empty fingerprint.
     """
     return per_text(text, partial(_fingerprints, rules or SpotRules()), "string")

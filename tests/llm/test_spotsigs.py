@@ -2,11 +2,12 @@
 
 import random
 import re
+from itertools import groupby
 
 import pytest
 
 from tablewright.llm import SpotRules, compare_texts, fingerprint, likeness, match_fingerprints
-from tests.llm.corpora import DOCS, edited, linked_classes, with_clashing_columns, words
+from tests.llm.corpora import DOCS, edited, linked_classes, prose, with_clashing_columns, words
 from tests.support import bag
 
 
@@ -18,10 +19,12 @@ def sentence(count: int, seed: object) -> str:
 def signatures(text: str | None, rules: SpotRules) -> set:
     tokens = re.findall(r"[^\W_]+", (text or "").lower())
     anchors = set(rules.anchors.split())
-    common, anchored = anchors | set(rules.fillers.split()), anchors & set(tokens)
+    common = anchors | set(rules.fillers.split())
+    stretches = [list(run) for _, run in groupby(tokens, anchors.__contains__)]
+    is_long = [len(run) >= min(rules.gap, len(tokens) / 2) for run in stretches for _ in run]
     found = set()
     for place, token in enumerate(tokens):
-        if token in anchors or not place or not anchored:
+        if token in anchors or not place or is_long[place]:
             content = [word for word in tokens[place + 1 : place + 200] if word not in common]
             found.add((token, *content[rules.distance - 1 :: rules.distance][: rules.chain]))
     return found or ({text} if text else set())
@@ -34,6 +37,7 @@ def test_likeness_is_the_jaccard_of_the_signatures(frame, rules):
         *((text, other) for other in (text.upper(), edited(text, 30, 1), sentence(300, 3), None)),
         (long, long + " the very last words"),
         ("no anchors here today folks", "no anchors here today people"),
+        *((text, f"{text} the {prose(rules.gap + n, 4)} the {text}") for n in (-1, 0)),
         *(("?!", "?!"), ("?!", "..."), ("", None), ("the", "the of")),
     ]
     prints = [fingerprint(side, rules) for side in "ab"]
@@ -46,6 +50,23 @@ def test_likeness_is_the_jaccard_of_the_signatures(frame, rules):
         assert compared == [(first, 1.0), (second, similarity)]
 
 
+@pytest.mark.parametrize("count", [30, 200])
+def test_a_few_anchors_do_not_hide_the_rest_of_a_text(frame, count):
+    header, body, other = "this is the shared page header", prose(count, 1), prose(count, 2)
+    pairs = frame(
+        "a string, b string", (body, f"{body} the end"), (f"{header} {body}", f"{header} {other}")
+    )
+    compared = pairs.select(likeness(fingerprint("a"), fingerprint("b"))).collect()
+    (same_body,), (same_header,) = compared
+    assert same_body > 0.8
+    assert same_header < 0.1
+
+
+def test_a_short_menu_beside_prose_is_ignored(frame):
+    pages = (f"{sentence(300, 1)} home news {prose(30, seed)}" for seed in (2, 3))
+    assert frame("text string", *pages).select(fingerprint("text")).distinct().count() == 1
+
+
 def test_a_fingerprint_does_not_depend_on_neighbouring_rows(frame):
     texts = [sentence(40, 1), "", "***", "ends in the", sentence(40, 1), None, "ends in the", "***"]
     found = frame("text string", *texts).coalesce(1).select(fingerprint("text")).collect()
