@@ -1,14 +1,20 @@
 """The standard wordings by which common licences are granted, under their SPDX identifiers."""
 
 from collections.abc import Iterator
+from itertools import starmap
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording that grants a licence. A licence can have several."""
+    """One wording that grants a licence. A licence can have several.
+
+    Words in ``[[double brackets]]`` stand for any name. The wording does not count where the text
+    right after it matches the regular expression ``unless``, in any case.
+    """
 
     license: str
     text: str
+    unless: str | None = None
 
 
 MIT = """
@@ -37,11 +43,38 @@ and the following disclaimer in the documentation and/or other materials provide
 distribution.
 """
 
+BSD_ADVERTISING = """
+3. All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by [[the copyright holder]].
+"""
+
 BSD_NO_ENDORSEMENT = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
-or promote products derived from this software without specific prior written permission.
+{number}. Neither the name of [[the copyright holder]] nor the names of its contributors may be used
+to endorse or promote products derived from this software without specific prior written permission.
 """
 
+BSD_NO_AUTHOR_ENDORSEMENT = """
+{number}. The name of [[the author]] may not be used to endorse or promote products derived from
+this software without specific prior written permission.
+"""
+
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED [[BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS]] "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO
+"""
+
+# Neither a disclaimer nor another grant starts here.
+_SAME_PART = r"(?!\bas\W+is\b|warrant|redistribution\W+and\W+use|permission\W+(?:is|to\W+use))"
+_DEMAND = rf"(?:{_SAME_PART}[^.]){{0,400}}?\b(?:must|shall|may\W+not|neither|endorse|advertising)\b"
+
+# A list of conditions goes on: with a later item, with a sentence that demands something, or with
+# other words before its disclaimer. The offer of another licence is no condition.
+FURTHER_CLAUSE = (
+    r"\W*+(?!alternatively|th(?:is|e)\W+software\W+is\W+provided)"
+    rf"(?:(?:[3-9c-e]|iii|iv|v)[.)]\s|{_DEMAND}|(?:{_SAME_PART}[\s\S]){{1,2000}}?"
+    rf"(?:\s[3-9][.)]\s{_DEMAND}|this\W+software\W+is\W+provided))"
+)
+
 APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -79,7 +112,7 @@ OPENINGS = {
 }
 
 # Licences that are known by their SPDX tag alone.
-TAG_ONLY = ["MIT-0", "0BSD", "BSD-4-Clause", "Zlib", "EPL-1.0", "EPL-2.0", "MPL-1.1"]
+TAG_ONLY = ["MIT-0", "0BSD", "Zlib", "EPL-1.0", "EPL-2.0", "MPL-1.1"]
 
 # The names by which a short notice, "licensed under ...", refers to a licence.
 NAMES = {
@@ -88,6 +121,7 @@ NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License"],
+    "BSD-4-Clause": ["the BSD 4-Clause License", "the 4-Clause BSD License"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
     "CC0-1.0": ["CC0 1.0 Universal", "the CC0 1.0 License"],
 }
@@ -125,13 +159,14 @@ def _wordings() -> Iterator[Template]:
     """The grants of short licences, the headers and openings of long ones, and short notices."""
     yield Template("MIT", MIT)
     yield Template("ISC", ISC)
-    yield Template("BSD-2-Clause", BSD_CONDITIONS)
-    yield Template("BSD-3-Clause", BSD_CONDITIONS + BSD_NO_ENDORSEMENT)
+    for identifier, conditions in _bsd_conditions():
+        yield Template(identifier, conditions + BSD_DISCLAIMER)
+        yield Template(identifier, conditions, unless=FURTHER_CLAUSE)
     yield Template("Apache-2.0", APACHE_HEADER)
     yield Template("MPL-2.0", MOZILLA_HEADER)
     yield Template("Unlicense", UNLICENSE)
     yield Template("LicenseRef-All-Rights-Reserved", "All rights reserved.")
-    yield from map(Template._make, OPENINGS.items())
+    yield from starmap(Template, OPENINGS.items())
     for identifier, names in NAMES.items():
         yield from (Template(identifier, f"under {name}") for name in names)
     for short, (name, versions) in GNU.items():
@@ -143,3 +178,10 @@ def _wordings() -> Iterator[Template]:
         for version in CREATIVE_COMMONS_VERSIONS:
             yield Template(f"CC-{short}-{version}", f"under CC {short} {version}")
             yield Template(f"CC-{short}-{version}", f"Creative Commons {name} {version}")
+
+
+def _bsd_conditions() -> Iterator[tuple[str, str]]:
+    yield "BSD-2-Clause", BSD_CONDITIONS
+    for clause in (BSD_NO_ENDORSEMENT, BSD_NO_AUTHOR_ENDORSEMENT):
+        yield "BSD-3-Clause", BSD_CONDITIONS + clause.format(number=3)
+        yield "BSD-4-Clause", BSD_CONDITIONS + BSD_ADVERTISING + clause.format(number=4)

@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import cached_property
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from tablewright.llm.license_texts import Template, standard_templates
 # Every template has one of these, in any case, at least every few lines.
 CUES = (
     r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|warrant|public\s+domain"
-    r"|creative\s+commons|\bcc[\s-]by\b|\bcc0\b"
+    r"|creative\s+commons|\bcc[\s-]by\b|\bcc0\b|advertising\s+materials"
 )
 
 # Words that change what a notice grants. As with numbers, no difference in them is tolerated.
@@ -42,6 +43,10 @@ _SPELLINGS = {"licence": "license", "licenced": "licensed", "version": "", "v":
 # A dotted number or a word. The numbers that start the items of a list match outside the group.
 _WORD = re.compile(r"^[^\w\n]{0,16}\d[.)](?=[ \t]+\w)|(\d+(?:\.\d+)*|[^\W\d_]+)", re.MULTILINE)
 
+# A template's place for a name, and how many words a name may have before they count as added.
+_NAME = re.compile(r"\[\[.*?\]\]", re.DOTALL)
+_NAME_WORDS = 20
+
 _REACH = 300
 _NOTICE = pa.struct(
     {
@@ -108,7 +113,10 @@ class _Matcher:
 
     def __init__(self, template: Template, tolerance: float):
         self.license = template.license
-        self.words = _words(template.text)[0]
+        self.unless = template.unless and re.compile(template.unless, re.IGNORECASE)
+        parts = [_words(part)[0] for part in _NAME.split(template.text)]
+        self.words = list(chain.from_iterable(parts))
+        self.name_places = list(accumulate(map(len, parts[:-1])))
         self.vocabulary = frozenset(self.words)
         self.allowed = int(tolerance * len(self.words))
         self.compressor = _compressor(" ".join(self.words).encode())
@@ -120,6 +128,10 @@ class _Matcher:
         """Whether enough of the template's words occur, in any order. No notice fails this."""
         return len(self.vocabulary.difference(words)) <= self.allowed
 
+    def is_ruled_out(self, text: str, end: int) -> bool:
+        """Whether what follows a wording that ends there makes it another licence."""
+        return bool(self.unless and self.unless.match(text, end))
+
     def wordings(self, words: list[str]) -> Iterator[_Wording]:
         """All stretches of words that are confirmed. They do not overlap."""
         words = words.copy()
@@ -129,13 +141,16 @@ class _Matcher:
 
     def confirm(self, words: list[str]) -> _Wording | None:
         """The first stretch of words that is the template but for harmless differences."""
-        size, allowed = len(self.words), self.allowed
+        size, allowed = len(self.words) + _NAME_WORDS * len(self.name_places), self.allowed
         opening = set(self.words[: allowed + 1])
         for first in (place for place, word in enumerate(words) if word in opening):
             stretch = words[first : first + size + allowed]
             if not self.may_be_among(stretch):
                 continue
             wording = self._align(stretch, first)
+            # A stretch that starts too early can cut off the end of the notice.
+            if wording.first > first:
+                continue
             differences = wording.missing + wording.added
             decisive = any(word in DECISIVE_WORDS or not word.isalpha() for word in differences)
             lead = 2 + len(wording.missing)
@@ -149,7 +164,12 @@ class _Matcher:
         ours = {run.a + step for run in runs for step in range(run.size)}
         theirs = {run.b + step for run in runs for step in range(run.size)}
         missing = [word for place, word in enumerate(self.words) if place not in ours]
-        added = [stretch[place] for place in range(min(theirs), max(theirs)) if place not in theirs]
+        added = []
+        for before, after in pairwise(runs[:-1]):
+            between = stretch[before.b + before.size : after.b]
+            at_name = any(before.a + before.size <= place <= after.a for place in self.name_places)
+            if not (at_name and _may_be_name(between)):
+                added += between
         return _Wording(offset + min(theirs), offset + max(theirs), missing, added)
 
 
@@ -209,11 +229,12 @@ class _Scanner:
         savings = [(alone - matcher.compressed_size(content), matcher) for matcher in confirmed]
         for saved, matcher in sorted(savings, key=lambda entry: -entry[0]):
             for wording in matcher.wordings(words) if "" in words else confirmed[matcher]:
-                if any(map(wording.lies_within, rivals)):
+                first, last, missing, added = wording
+                is_part = any(map(wording.lies_within, rivals))
+                if is_part or matcher.is_ruled_out(text, start + spans[last][1]):
                     continue
                 _strike(words, wording)
                 rivals = [rival for rival in rivals if all(words[rival.first : rival.last + 1])]
-                first, last, missing, added = wording
                 yield {
                     "license": matcher.license,
                     "start": start + spans[first][0],
@@ -224,6 +245,10 @@ class _Scanner:
                 }
 
 
+def _may_be_name(words: list[str]) -> bool:
+    return len(words) <= _NAME_WORDS and all(words) and DECISIVE_WORDS.isdisjoint(words)
+
+
 def _strike(words: list[str], wording: _Wording) -> None:
     """Blank out the words of a notice, so that no other one can use them."""
     words[wording.first : wording.last + 1] = [""] * (wording.last + 1 - wording.first)

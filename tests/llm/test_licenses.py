@@ -6,7 +6,7 @@ import pytest
 
 from tablewright.errors import ConfigError
 from tablewright.llm import Template, scan_licenses
-from tablewright.llm.license_texts import CREATIVE_COMMONS, MIT, standard_templates
+from tablewright.llm.license_texts import BSD_CONDITIONS, CREATIVE_COMMONS, MIT, standard_templates
 from tests.llm.corpora import DOCS, prose, with_clashing_columns
 from tests.support import plan_of
 
@@ -75,6 +75,43 @@ def test_harmless_differences_are_reported_and_decisive_ones_refused(frame):
     assert refused == [[]] * 5
 
 
+def test_bsd_licences_are_told_apart_by_all_their_clauses(frame):
+    # The holder and the clause about postcards are made up for the test.
+    holder = "the Example Institute of Applied Things, Sampletown"
+    advertising = (
+        "All advertising materials mentioning features or use of this software must display the "
+        f"following acknowledgement: This product includes software developed by {holder}."
+    )
+    use = (
+        "be used to endorse or promote products derived from this software without specific prior "
+        "written permission."
+    )
+    endorsement = f"Neither the name of {holder} nor the names of its contributors may {use}"
+    postcard = "Whoever runs this program must send a postcard to its authors once every year."
+    disclaimer = (
+        f'THIS SOFTWARE IS PROVIDED BY {holder} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+        "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY ARE DISCLAIMED."
+    )
+    expected = {
+        (): ["BSD-2-Clause"],
+        (endorsement,): ["BSD-3-Clause"],
+        (f"The name of {holder} may not {use}",): ["BSD-3-Clause"],
+        (advertising, endorsement): ["BSD-4-Clause"],
+        (postcard,): [],
+        (endorsement, postcard): [],
+        (advertising, endorsement, postcard): [],
+    }
+    planted = [
+        (names, "\n".join([BSD_CONDITIONS, *map(item.format, range(3, 6), clauses), ending]))
+        for clauses, names in expected.items()
+        for item in ("{0}. {1}", " * {1}")
+        for ending in (disclaimer, "", prose(80, 1))
+    ]
+    found = notices(frame, *(text for _, text in planted))
+    assert [[one.license for one in row] for row in found] == [names for names, _ in planted]
+    assert not any(one.missing or one.added for row in found for one in row)
+
+
 def test_full_texts_are_known_by_their_openings_and_mentions_are_not(frame):
     found = notices(
         frame,
