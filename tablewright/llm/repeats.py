@@ -279,22 +279,38 @@ def _distinct(
 ) -> tuple[_Passages, pa.Array, pa.Table]:
     """The first occurrence and the bytes of each passage, and findings for all others.
 
-    One in a later document repeats. One in the same document shares the first one's answer.
+    One in a later document repeats. One in the same document is an *echo*: it shares the answer
+    of the occurrence before it.
     """
     starts, windows, _ = passages
     texts = _excerpts(block.data, starts, windows + plan.window - 1).dictionary_encode()
     number, ids = texts.indices.to_numpy(), block.id_at(starts)
     firsts = np.unique(number, return_index=True)[1]
-    first = firsts[number]
 
-    later, again = ids > ids[first], (ids == ids[first]) & (starts > starts[first])
+    later = ids > ids[firsts[number]]
     span_starts, span_ends = _merged(starts[later], (starts + windows)[later])
     repeats = _findings(block.number, span_starts, span_ends - span_starts, _REPEATED)
-    echoes = _findings(block.number, starts[again], windows[again], starts[first[again]])
+    echoes = _findings(block.number, *_echo_runs(starts[~later], windows[~later], number[~later]))
     distinct = _Passages(*(field[firsts] for field in passages))
     return distinct, texts.dictionary, pa.concat_tables([repeats, echoes])
 
 
+def _echo_runs(
+    starts: np.ndarray, windows: np.ndarray, number: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, windows and source of each run of passages whose ``number`` came before.
+
+    Neighbours that lie equally far from their previous occurrences form one run, which may overlap
+    its source. So periodic text takes a few runs however long it is, even window by window.
+    """
+    order = np.argsort(number, kind="stable")
+    distances = np.empty_like(starts)
+    distances[order] = np.where(changes(number[order]), 0, np.diff(starts[order], prepend=0))
+    starts, windows, distances = (field[distances > 0] for field in (starts, windows, distances))
+    opens = np.flatnonzero(changes(distances, starts - bounds_of(windows)[:-1]))
+    return starts[opens], np.add.reduceat(windows, opens), (starts - distances)[opens]
+
+
 def _sort_shard(plan: _Plan, rows: pa.Table) -> pa.Table:
     """Find the runs of windows of a shard's passages that an earlier document has."""
     settled = rows.filter(pc.is_null(rows["passage"])).select(range(4))
@@ -327,13 +343,12 @@ def _sort_shard(plan: _Plan, rows: pa.Table) -> pa.Table:
 def _cut(plan: _Plan, rows: pa.Table, findings: pa.Table) -> pa.Table:
     """Turn the repeated windows of a block into removed spans and kept bytes."""
     block = _Block(rows)
+    findings = findings.sort_by("start")
     starts, windows, sources = (findings[n].to_numpy() for n in ("start", "windows", "source"))
     sure = sources == _REPEATED
     repeated = _covered(len(block.data), starts[sure], (starts + windows)[sure])
-    # Single windows come first, since a longer passage may share the answer of some of them.
-    for echo in (~sure & (windows == 1), ~sure):
-        copied = repeated[ranges(sources[echo], windows[echo])]
-        repeated[ranges(starts[echo], windows[echo])] = copied
+    echoes = ranges(starts[~sure], windows[~sure])
+    repeated[echoes] = repeated[_originals(echoes, ranges(sources[~sure], windows[~sure]))]
 
     edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
     starts, ends = edges[0::2], edges[1::2] + plan.window - 1
@@ -360,6 +375,16 @@ def _cut(plan: _Plan, rows: pa.Table, findings: pa.Table) -> pa.Table:
     )
 
 
+def _originals(echoes: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """Follow ascending echoes back to windows that are none, doubling the reach with each step."""
+    link = np.searchsorted(echoes, sources)
+    ends = np.flatnonzero(echoes[link] != sources)
+    link[ends] = ends
+    while not np.array_equal(further := link[link], link):
+        link = further
+    return sources[link]
+
+
 def _anchors(data: np.ndarray, window: int) -> np.ndarray:
     """The anchor of every window, never 0. Hashes and minima are built by doubling their reach."""
     length = window // 2

@@ -32,6 +32,17 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
     return result
 
 
+def shuffled_rows(plan) -> int:
+    """How many rows all shuffles of an executed plan wrote."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+
+
 @settings(max_examples=400)
 @given(st.lists(st.integers(0, 2), max_size=60) | st.lists(st.sampled_from([0, 7, 2**30])))
 def test_suffixes_are_sorted(symbols):
@@ -65,6 +76,25 @@ def test_dense_overlapping_repeats_of_other_lengths(frame, size):
     assert bag(found) == bag(brute_force(rows, size))
 
 
+@pytest.mark.parametrize("length", [6000, 60_000])
+@pytest.mark.parametrize("phrase", ["-", "tick tock. "])
+def test_hot_periodic_text_shuffles_a_few_rows_per_document(frame, phrase, length):
+    rows = [(n, (phrase * 2 * length)[: length + n]) for n in range(40)]
+    found = find_repeats(frame(DOCS, *rows), hot_anchor=3)
+    assert bag(found) == bag(brute_force(rows, 50))
+    moved = shuffled_rows(found._jdf.queryExecution().executedPlan())
+    assert len(rows) < moved < 20 * len(rows)
+
+
+@pytest.mark.parametrize("hot_anchor", [16_384, 3])
+def test_every_turn_of_a_refrain_loses_just_the_part_seen_earlier(frame, hot_anchor):
+    refrain = prose(25, "refrain")
+    verses = "".join(f"{prose(3, n)} {refrain * (1 + n % 7)}" for n in range(30))
+    rows = [(1, refrain[20:75]), (2, verses), (2, refrain * 200), (3, refrain * 2)]
+    found = find_repeats(frame(DOCS, *rows), hot_anchor=hot_anchor)
+    assert bag(found) == bag(brute_force(rows, 50))
+
+
 def test_removal_keeps_columns_and_whole_characters(frame):
     shared = prose(20, 1)
     rows = [(1, f"{shared}é"), (2, f"<{shared}è>"), (3, shared), (4, None), (5, "")]
